@@ -2,14 +2,96 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("raw_licenses", "raw_requests", "raw_lots", "api_pages", "request_feed", "resume_tokens")
+from wardlake.datasets import CURSOR, DATASETS, REQUESTS, YEAR, Dataset
+from wardlake.sources.stored import StoredTable
+
+
+def _texts(*names: str) -> list[tuple]:
+    return [(name, pa.string()) for name in names]
+
+
+TABLES = {
+    **{f"raw_{dataset.name}": _texts(*dataset.columns, YEAR) for dataset in DATASETS},
+    "api_pages": [
+        ("response_id", pa.int64()),
+        ("dataset", pa.string()),
+        ("page_id", pa.int64()),
+        ("attempt", pa.int32()),
+        ("fetched_at", pa.timestamp("us")),
+        ("http_status", pa.int32()),
+        ("body", pa.string()),
+    ],
+    "request_feed": [("feed_id", pa.int64()), ("received_at", pa.timestamp("us")), *_texts(*REQUESTS.columns)],
+    "resume_tokens": _texts("dataset", "run_year", "last_cursor"),
+}
+
+
+def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows under the schema of a data folder's table; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), pa.schema(TABLES[name]))
+
+
+def write_folder(folder: Path, **rows: list[dict]) -> str:
+    """Write a data folder with the given rows; the other tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLES:
+        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def raw_frame(spark: SparkSession, dataset: Dataset, rows: Iterable[dict]) -> DataFrame:
+    """A raw table. Rows are of the 2025 extract and share a cursor unless they say otherwise."""
+    defaults = {YEAR: "2025", CURSOR: "2024-06-01T00:00:00.000"}
+    return spark.createDataFrame(arrow_table(f"raw_{dataset.name}", (defaults | row for row in rows)))
+
+
+def response(response_id: int, dataset: str, page_id: int, body: list | str | None, status: int | None = 200) -> dict:
+    """A row of a response log; a list of records becomes its JSON text."""
+    text = json.dumps(body) if isinstance(body, list) else body
+    return {"response_id": response_id, "dataset": dataset, "page_id": page_id, "http_status": status, "body": text}
+
+
+def response_log(spark: SparkSession, *responses: dict) -> DataFrame:
+    return spark.createDataFrame(arrow_table("api_pages", responses))
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at_commit(folder_suffix: str) -> Iterator[None]:
+    """Stop whatever is about to commit to a table whose path ends so, after its data has been written."""
+    commit = StoredTable.commit
+
+    def stop_or_commit(table: StoredTable, *arguments) -> None:
+        if table.folder.path.endswith(folder_suffix):
+            raise Stopped(folder_suffix)
+        commit(table, *arguments)
+
+    with patch.object(StoredTable, "commit", stop_or_commit), pytest.raises(Exception, match=folder_suffix):
+        yield
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,9 +2,12 @@
 
 An opening is the first license of a business at a site, and belongs to the nearest lot. Complaints around
 that lot in the year after the opening's quarter are set against the year before. The same change is measured
-at comparison lots: those of the same borough, land use and size with no opening anywhere near in those two
-years. The difference between the two changes is the estimated effect; it is causal as far as both kinds of
-lot would otherwise have moved alike, which `pre_trend` checks on the year before.
+at comparison lots of the same borough and size. Nothing has opened near those from the start of the complaint
+data to the end of that second year, so no earlier opening's effect is mistaken for the normal trend.
+
+Businesses open where it is busier, so the comparison is in proportion: the effect is what remains after the
+year before is grown at the comparison lots' rate. It is causal as far as both kinds of lot would otherwise
+have grown alike, which `pre_trend` checks by the same sum between the halves of the year before.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ CLEAR_METRES = 2 * NEARBY_METRES
 WINDOW_QUARTERS = 4
 NORMAL_95 = 1.96
 
-_MEASURES = ("before", "after", "drift")
+_MEASURES = ("early", "before", "after")
 
 
 def _quarter(time: str) -> Column:
@@ -48,30 +51,35 @@ def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame) -> Dat
     """Per place and study quarter: nearby complaints before and after, and whether any opening disturbs it."""
     sites = places.select("bbl", *POINT)
     nearby = within(sites, complaints, NEARBY_METRES).select("bbl", "quarter", "count")
-    opened = within(sites, openings.select(*POINT, "quarter").distinct(), CLEAR_METRES)
+    quarters = _study_quarters(complaints)
+    observed = openings.where(F.col("quarter") >= min(quarters, default=0) - WINDOW_QUARTERS)
+    opened = within(sites, observed.groupBy(*POINT).agg(F.min("quarter").alias("quarter")), CLEAR_METRES)
     timelines = (
-        stack([nearby, opened.selectExpr("bbl", "quarter", "1 AS opened")])
+        stack([nearby, opened.selectExpr("bbl", "quarter", "quarter AS opened")])
         .groupBy("bbl", "quarter")
-        .agg(F.expr("coalesce(sum(count), 0) AS complaints"), F.expr("count(opened) AS openings"))
+        .agg(F.sum("count").alias("complaints"), F.min("opened").alias("opened"))
         .groupBy("bbl")
-        .agg(F.expr("map_from_entries(collect_list(struct(quarter, struct(complaints, openings)))) AS timeline"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(quarter, complaints))) AS timeline"),
+            F.min("opened").alias("first_opening"),
+        )
     )
 
-    def summed(measure: str, first: int, last: int) -> str:
-        return " + ".join(f"coalesce(timeline[quarter + {step}].{measure}, 0)" for step in range(first, last + 1))
+    def summed(first: int, last: int) -> str:
+        return " + ".join(f"coalesce(timeline[quarter + {step}], 0)" for step in range(first, last + 1))
 
     span, half = WINDOW_QUARTERS, WINDOW_QUARTERS // 2
     return (
         places.join(timelines, "bbl", "left")
-        .withColumn("quarter", F.explode(F.lit(_study_quarters(complaints)).cast("array<int>")))
+        .withColumn("quarter", F.explode(F.lit(quarters).cast("array<int>")))
         .selectExpr(
             "bbl",
             "kind",
             "quarter",
-            f"{summed('complaints', -span, -1)} AS before",
-            f"{summed('complaints', 1, span)} AS after",
-            f"{summed('complaints', -half, -1)} - ({summed('complaints', -span, -half - 1)}) AS drift",
-            f"{summed('openings', -span, span)} > 0 AS disturbed",
+            f"{summed(-span, -1)} AS before",
+            f"{summed(1, span)} AS after",
+            f"{summed(-span, -half - 1)} AS early",
+            f"coalesce(first_opening <= quarter + {span}, false) AS disturbed",
         )
     )
 
@@ -90,7 +98,7 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
         .select(*POINT, "first.license_category", _quarter("first.license_created_date"))
     )
     counted = requests.where(is_located()).groupBy(*POINT, _quarter("created_at")).count().dropna()
-    kind = "to_json(struct(borough, land_use_code, floor(log(4, greatest(total_units, 1))) AS size)) AS kind"
+    kind = "to_json(struct(borough, floor(log(4, greatest(total_units, 1))) AS size)) AS kind"
     one_per_point = top_per_group(lots.where(is_located()), POINT, ["bbl"], 1).selectExpr("bbl", *POINT, kind)
     openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, counted, one_per_point])
 
@@ -104,7 +112,9 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
     events = hosts.join(openings, "inner").select("bbl", "quarter", "license_category").distinct()
     compared = Lookup(controls, ["kind", "quarter"]).join(events.join(panel, ["bbl", "quarter"]), "inner")
 
-    excess = "(after - before) - (control_after - control_before)"
+    growth = "coalesce(try_divide(sum(control_after), sum(control_before)), 1)"
+    pre_growth = "coalesce(try_divide(sum(control_before - control_early), sum(control_early)), 1)"
+    variance = f"variance(after) - 2 * {growth} * covar_samp(after, before) + pow({growth}, 2) * variance(before)"
     return (
         compared.rollup("license_category")
         .agg(
@@ -114,9 +124,9 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
             F.avg("after").alias("complaints_after"),
             F.avg("control_before").alias("comparison_before"),
             F.avg("control_after").alias("comparison_after"),
-            F.expr("avg(drift - control_drift) AS pre_trend"),
-            F.expr(f"avg({excess}) AS effect"),
-            F.expr(f"stddev({excess}) / sqrt(count(*)) AS standard_error"),
+            F.expr(f"avg(before - early) - avg(early) * {pre_growth} AS pre_trend"),
+            F.expr(f"avg(after) - avg(before) * {growth} AS effect"),
+            F.expr(f"sqrt(abs({variance}) / count(*)) AS standard_error"),
         )
         .selectExpr(
             "scope",
@@ -132,5 +142,5 @@ def business_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_effects(
         staged_licenses(spark, data_dir),
         current_requests(spark, data_dir, "created_at", *POINT),
-        identified_lots(spark, data_dir, "borough", "land_use_code", "total_units", *POINT),
+        identified_lots(spark, data_dir, "borough", "total_units", *POINT),
     )

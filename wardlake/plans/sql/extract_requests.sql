@@ -1,20 +1,2 @@
--- uses: served_records
-SELECT
-    record ->> 'unique_key' AS unique_key,
-    record ->> 'created_date' AS created_date,
-    record ->> 'closed_date' AS closed_date,
-    record ->> 'agency' AS agency,
-    record ->> 'agency_name' AS agency_name,
-    record ->> 'complaint_type' AS complaint_type,
-    record ->> 'descriptor' AS descriptor,
-    record ->> 'incident_zip' AS incident_zip,
-    record ->> 'borough' AS borough,
-    record ->> 'status' AS status,
-    record ->> 'latitude' AS latitude,
-    record ->> 'longitude' AS longitude,
-    record ->> 'bbl' AS bbl,
-    record ->> 'incident_address' AS incident_address,
-    record ->> 'resolution_description' AS resolution_description,
-    record ->> ':updated_at' AS updated_at,
-    '2026' AS partition_0
-FROM served_records WHERE dataset = 'requests' AND (record ->> ':updated_at') > '1970-01-01T00:00:00.000'
+-- uses: request_records
+SELECT *, '2026' AS partition_0 FROM request_records WHERE updated_at > '1970-01-01T00:00:00.000'

@@ -96,6 +96,15 @@ def refresh_warehouse(warehouse: Warehouse, full_refresh: bool = False, fraction
     replace_mart(warehouse, "complaints_by_land_value", marts.land_value_comparison(ratios, profile))
 
 
+def reopen(warehouse: Warehouse) -> None:
+    """Give a built warehouse its catalog names again, as a session without a lasting metastore must."""
+    warehouse.register_lake()
+    publish_licenses(warehouse)
+    for model in MODELS:
+        if warehouse.storage(model).exists():
+            warehouse.publish(model)
+
+
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct ZIPs of each published model: the summary of a transform run."""
     names = warehouse.spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("model"))

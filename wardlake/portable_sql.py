@@ -35,3 +35,8 @@ def complete(text: str) -> str:
 def statement(name: str) -> str:
     """The named statement, ready to run over the tables of a data folder."""
     return complete(_text_of(name))
+
+
+def statement_names() -> set[str]:
+    """The names of all statements. One that shares a job's name states that job's whole result."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}

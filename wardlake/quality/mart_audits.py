@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LOTS, REQUESTS, Dataset
-from wardlake.functions.measures import total
+from wardlake.functions.measures import guarded_ratio, total
 from wardlake.models import marts
 from wardlake.models.staging import current_lots, current_requests, staged_licenses
 from wardlake.operators.combine import stack
@@ -95,3 +95,23 @@ def zip_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         marts.complaint_counts(current_requests(spark, data_dir, *marts.REQUEST_INPUTS)),
         marts.lot_profile(current_lots(spark, data_dir, *marts.LOT_INPUTS)),
     )
+
+
+def _complaint_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.complaint_ratio(
+        marts.business_density(staged_licenses(spark, data_dir)),
+        marts.complaint_counts(current_requests(spark, data_dir, *marts.REQUEST_INPUTS)),
+    )
+
+
+def one_sided_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the ratio mart that have no ratio, because a count was missing and is filled with 0."""
+    return _complaint_ratio(spark, data_dir).where("complaints_per_business IS NULL").drop("complaints_per_business")
+
+
+def ratio_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published whole-number ratio beside its two-place value, to show what truncation hides."""
+    two_places = guarded_ratio("complaint_count", "active_license_count", fractional=True)
+    return _complaint_ratio(spark, data_dir).withColumn(
+        "two_place_ratio", F.when(F.isnotnull("complaints_per_business"), two_places)
+    )

@@ -229,12 +229,13 @@ class LiveApi:
         span = connection.summarize(
             f"min({API_CURSOR}) AS oldest, max({API_CURSOR}) AS newest", f"{API_CURSOR} > {_quoted(after)}"
         )
-        bounds = [after]
+        # With nothing above the cursor, one empty range lets the load see an answer and complete.
+        bounds = [after, after]
         if span.get("newest"):
             oldest, newest = (datetime.fromisoformat(span[end]).replace(tzinfo=None) for end in ("oldest", "newest"))
             count = self._settings.connections * RANGES_PER_CONNECTION
             cuts = {oldest + (newest - oldest) * step / count for step in range(1, count)} - {newest}
-            bounds += [*sorted({cut.isoformat(timespec="milliseconds") for cut in cuts}), span["newest"]]
+            bounds = [after, *sorted({cut.isoformat(timespec="milliseconds") for cut in cuts}), span["newest"]]
         ranges = [
             (number * PAGES_PER_RANGE, json.dumps({"after": low, "through": high}))
             for number, (low, high) in enumerate(pairwise(bounds))

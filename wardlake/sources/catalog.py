@@ -32,7 +32,7 @@ def _literal(text: str) -> str:
 
 
 def _column_list(columns: Iterable[StructField]) -> str:
-    return ", ".join(f"{identifier(column.name)} {column.dataType.simpleString()}" for column in columns)
+    return StructType(list(columns)).toNullable().toDDL()
 
 
 def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -49,23 +49,29 @@ def publish_view(spark: SparkSession, view: str, table: str, expressions: Iterab
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(expressions)} FROM {table}")
 
 
-def _create_or_widen(spark: SparkSession, table: str, schema: StructType, layout: str) -> bool:
-    """Create the table and return True, or add the columns it lacks. Columns are never dropped."""
+def _existing_columns(spark: SparkSession, table: str) -> StructType | None:
+    """The table's schema, or None if there is no such table. A table that owns its files is never touched."""
     if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} ({_column_list(schema)}) USING parquet {layout}")
-        return True
-    known = {name.lower() for name in spark.table(table).columns}
-    added = [column for column in schema if column.name.lower() not in known]
-    if added:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
-    return False
+        return None
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    return spark.table(table).schema
+
+
+def _create(spark: SparkSession, table: str, schema: StructType, layout: str) -> None:
+    spark.sql(f"CREATE TABLE {table} ({_column_list(schema)}) USING parquet {layout}")
 
 
 def register_files(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    """Point a table at a Parquet file or folder. Readers switch from the old files in one step."""
+    """Point a table at a Parquet file or folder. Unless its columns change, readers switch in one step."""
     location = f"LOCATION {_literal(path)}"
-    if not _create_or_widen(spark, table, schema, location):
+    existing = _existing_columns(spark, table)
+    if existing is not None and existing.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {table} SET {location}")
+        return
+    if existing is not None:
+        spark.sql(f"DROP TABLE {table}")
+    _create(spark, table, schema, location)
 
 
 def _partition(year: str, batch: str) -> str:
@@ -84,9 +90,9 @@ def registered_batches(spark: SparkSession, table: str) -> set[tuple[str, str]]:
 
 
 def register_dataset(lake: RawLake, dataset: Dataset, table: str) -> None:
-    """Present a dataset's year folders as one table with every column of any year.
+    """Present a dataset's year folders as one table with the declared columns and every column of any year.
 
-    Call it again after a load: new years, batches and columns appear, and replaced batches go.
+    Call it again after a load: new years, batches and columns appear, and replaced batches go. Columns never do.
     """
     spark = lake.spark
     heads = [(landed, landed.head()) for landed in lake.years(dataset)]
@@ -95,15 +101,19 @@ def register_dataset(lake: RawLake, dataset: Dataset, table: str) -> None:
         for landed, head in heads
         for batch in head.batches
     }
-    columns = [head.schema for _, head in heads] if folders else [dataset.schema]
-    layout = f"PARTITIONED BY ({YEAR}, {BATCH}) LOCATION {_literal(f'{lake.root}/{dataset.name}')}"
-    created = _create_or_widen(spark, table, merge_schemas([*columns, text_schema(YEAR, BATCH)]), layout)
-
-    registered = set() if created else registered_batches(spark, table)
+    schema = merge_schemas([text_schema(*dataset.columns), *(head.schema for _, head in heads), text_schema(YEAR, BATCH)])
+    existing = _existing_columns(spark, table)
+    if existing is None:
+        location = _literal(f"{lake.root}/{dataset.name}")
+        _create(spark, table, schema, f"PARTITIONED BY ({YEAR}, {BATCH}) LOCATION {location}")
+    elif new_columns := merge_schemas([existing, schema]).fields[len(existing) :]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(new_columns)})")
+
+    registered = set() if existing is None else registered_batches(spark, table)
     if replaced := sorted(registered - folders.keys()):
         spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(_partition(*key) for key in replaced))
     if added := sorted(folders.keys() - registered):
         places = " ".join(f"{_partition(*key)} LOCATION {_literal(folders[key])}" for key in added)
         spark.sql(f"ALTER TABLE {table} ADD {places}")
-    elif not created:
+    elif existing is not None:
         spark.catalog.refreshTable(table)

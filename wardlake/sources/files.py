@@ -24,6 +24,10 @@ class Folder:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, which means the same to every reader."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def path_of(self, name: str) -> str:
         """The full path of an entry; the empty name is the folder itself."""
         return f"{self.path}/{name}" if name else self.path

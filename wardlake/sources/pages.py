@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from wardlake.datasets import API_CURSOR, CURSOR, YEAR, text_schema
 from wardlake.sources.catalog import BATCH
+from wardlake.sources.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -96,3 +97,9 @@ def records_to_table(responses: DataFrame, keys: Sequence[str], keep: Sequence[s
     """
     records = F.from_json("body", ArrayType(text_schema(*keys)), STRICT_JSON)
     return responses.select(*keep, F.inline(records)).toDF(*keep, *map(column_for, keys))
+
+
+def served_records(responses: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The `dataset` and the given keys, or all there are, of every record that a log serves; nothing is landed."""
+    pages = materialize(page_outcomes(judge_responses(responses)))
+    return records_to_table(serving_responses(responses, pages), keys or served_keys(pages), ["dataset"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.datasets import DATASETS, Dataset
 from wardlake.session import map_together
 from wardlake.sources.catalog import ensure_schema, register_dataset, register_files
-from wardlake.sources.files import unique_name
+from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import raw_path, read_raw_as_stored, read_tokens
 from wardlake.sources.lake import RawLake
 from wardlake.sources.scratch import scratch_path
@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).uri()
         self.lake = RawLake(spark, f"{self.root}/{RAW}")
         self._prefix = prefix
         self._ready_layers: set[str] = set()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,16 @@ def each_batch(stream: DataFrame, step: Callable[[DataFrame], None], mode: str =
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: step(batch))
 
 
+@contextmanager
+def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Leave none of a job's queries running once one of them has failed."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job that follows Parquet files arriving under `inbox` and keeps its tables and checkpoints in `root`.
 
@@ -71,7 +83,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start all queries with the given `DataStreamWriter.trigger` arguments."""
-        stream = self._stream_session().readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+        stream = self._stream_session.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
         return [
             sink.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(**trigger).start()
             for name, sink in self.sinks(stream).items()
@@ -79,13 +91,14 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the checkpoint, then stop."""
-        queries = self.start(availableNow=True)
-        try:
+        with _stopping(self.start(availableNow=True)) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+
+    def follow(self, interval: str) -> None:
+        """Process arrivals at an interval such as '5 minutes', until a query fails or is stopped."""
+        with _stopping(self.start(processingTime=interval)):
+            self._stream_session.streams.awaitAnyTermination()
 
     def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill from stored rows: deliver them in arrival order, catching up after each delivery."""
@@ -106,6 +119,7 @@ class StreamJob(ABC):
         inbox.remove(holding)
         return self.result()
 
+    @cached_property
     def _stream_session(self) -> SparkSession:
         """A session with the caller's settings on top of `STATE_SETTINGS`; the caller's own is not changed."""
         session = self.spark.newSession()

@@ -38,10 +38,15 @@ class PageLanding(StreamJob):
     tags = ("page_id", "response_id")
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, inbox: str | None = None, run_date: date | None = None
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        inbox: str | None = None,
+        run_date: date | None = None,
+        lake: RawLake | None = None,
     ):
         super().__init__(spark, root, inbox)
-        self.lake = RawLake(spark, f"{self.root}/raw")
+        self.lake = lake or RawLake(spark, f"{self.root}/raw")
         self.year = run_year(run_date)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -153,7 +153,7 @@ class LotEnrichment(StreamJob):
         self.enriched = self.table("enriched_requests")
         self._lots, self._businesses = run_together(
             spark,
-            lambda: Lookup(lots.selectExpr("bbl", "true AS is_lot", *LOT_TRAITS), ["bbl"]),
+            lambda: Lookup(lots.dropna(subset="bbl").selectExpr("bbl", "true AS is_lot", *LOT_TRAITS), ["bbl"]),
             lambda: Lookup(businesses_per_zip(licenses), ["zip_code"]),
         )
 
