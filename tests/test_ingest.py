@@ -4,7 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, raw_frame, response, response_log, rows_of, stopping_at_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    raw_frame,
+    response,
+    response_log,
+    rows_of,
+    stopping_at_commit,
+)
 from wardlake.datasets import CURSOR, LICENSES, LOTS, REQUESTS, START_CURSOR, YEAR, run_year
 from wardlake.operators.cursors import CursorIndex, keyset_scan
 from wardlake.plans.compaction import compact_dataset, compact_year

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, run_sql
 from wardlake.learning import lot_models, request_models
 from wardlake.learning.openings import business_opening_effect, opening_effects
-from wardlake.learning.zip_models import PREDICTORS, complaint_driver_regression, peer_groups, ratio_regression, zip_segments
-from wardlake.models.staging import current_requests, identified_lots
+from wardlake.learning.zip_models import (
+    PREDICTORS,
+    complaint_driver_regression,
+    peer_groups,
+    ratio_regression,
+    zip_segments,
+)
+from wardlake.models.readers import current_requests, identified_lots
 from wardlake.portable_sql import complete, statement
 from wardlake.reports.lots import lots_with_complaints
 from wardlake.session import small_frame

@@ -12,7 +12,7 @@ from wardlake.operators.graph import connected_components, trace_roots
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import cumulative_counts
 from wardlake.operators.similarity import similar_members
-from wardlake.operators.spatial import nearest, within
+from wardlake.operators.spatial import count_within, nearest
 from wardlake.session import small_frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -90,7 +90,8 @@ def test_distance_joins_hold_at_the_poles_and_the_date_line(spark):
     targets = small_frame(spark, [(n, *at) for n, at in enumerate(there)], "target int, latitude double, longitude double")
     distances = {(i, j): metres_between(a, b) for (i, a), (j, b) in product(enumerate(here), enumerate(there))}
 
-    assert_rows(within(points, targets, 250).select("point", "target"), [pair for pair, far in distances.items() if far <= 250])
+    in_reach = [(*here[i], j, 1) for (i, j), far in distances.items() if far <= 250]
+    assert_rows(count_within(points, targets, 250, by="target"), in_reach)
     closest = {i: min((distances[i, j], j) for j in range(len(there))) for i in range(len(here))}
     found = {(row.latitude, row.longitude): row for row in nearest(points, targets, 250, "target").collect()}
     assert {at: (row.distance_m, row.target) for at, row in found.items()} == {

@@ -7,7 +7,8 @@ import pytest
 from tests.support import plan_of, raw_frame
 from wardlake.cli import folder_jobs
 from wardlake.datasets import REQUESTS, YEAR
-from wardlake.models.staging import current_requests, extract_year, latest_active_licenses
+from wardlake.models.extracts import extract_year
+from wardlake.models.readers import current_requests, latest_active_licenses
 from wardlake.operators.incremental import incremental_filter
 from wardlake.plans.cursor_loads import ordered_page
 

@@ -1,5 +1,6 @@
 """Stream jobs give the same result after stops, restarts, replays and any arrival order."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stopping_at_commit
 from wardlake.datasets import REQUESTS
-from wardlake.models.staging import current_lots, staged_licenses
+from wardlake.models.readers import current_lots, staged_licenses
 from wardlake.portable_sql import complete, statement
 from wardlake.sources.inputs import read_feed, read_raw
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup, stream_dedup_requests
@@ -57,8 +58,11 @@ def test_live_tables(spark, odd_dir, tmp_path, job, name, stop_at):
 
 def test_enrichment(spark, odd_dir, tmp_path):
     job = LotEnrichment(spark, current_lots(spark, odd_dir), staged_licenses(spark, odd_dir), str(tmp_path))
-    result = run_with_mishaps(lambda: job, tmp_path, newest_first(odd_dir), "/enriched_requests")
-    assert_matches_sql(result, odd_dir, statement("stream_enrich_with_lots"))
+    run_with_mishaps(lambda: job, tmp_path, newest_first(odd_dir))
+    # A stop in mid-batch leaves data files that no finished batch lists.
+    for path in list(tmp_path.glob("enriched_requests/part-*")):
+        shutil.copy(path, path.with_name(f"stopped-{path.name}"))
+    assert_matches_sql(job.result(), odd_dir, statement("stream_enrich_with_lots"))
 
 
 def test_upsert_and_its_keyless_rows(spark, odd_dir, tmp_path):
@@ -75,7 +79,7 @@ def test_page_landing_and_its_failed_responses(spark, odd_dir, tmp_path):
     )
     assert_matches_sql(result, odd_dir, statement("stream_land_pages"))
     failed = complete("-- uses: judged_responses\nSELECT response_id FROM judged_responses WHERE records IS NULL")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/failed_responses").select("response_id"), odd_dir, failed)
+    assert_matches_sql(PageLanding(spark, str(tmp_path)).failed.read().select("response_id"), odd_dir, failed)
 
 
 VERSIONS = "SELECT DISTINCT unique_key, updated_at FROM request_feed WHERE unique_key IS NOT NULL"

@@ -13,19 +13,25 @@ def is_located() -> Column:
     return F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)")
 
 
-def haversine(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """The haversine of the angle between two points. It orders like distance and is cheaper to compute."""
-    return F.expr(
+def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The great-circle distance between two positions, by the haversine formula."""
+    haversine = (
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
     )
+    return F.expr(f"asin(sqrt(least({haversine}, 1)))") * (2 * EARTH_RADIUS_M)
 
 
-def haversine_of(metres: float) -> float:
-    """The `haversine` of two points that lie this far apart."""
-    return math.sin(metres / EARTH_RADIUS_M / 2) ** 2
+def in_space(prefix: str) -> list[str]:
+    """A SQL select list with a row's position as `x`, `y` and `z` after `prefix`, in metres from the Earth's centre."""
+    from_axis = f"{EARTH_RADIUS_M!r}D * cos(radians(latitude))"
+    return [
+        f"{from_axis} * cos(radians(longitude)) AS {prefix}x",
+        f"{from_axis} * sin(radians(longitude)) AS {prefix}y",
+        f"{EARTH_RADIUS_M!r}D * sin(radians(latitude)) AS {prefix}z",
+    ]
 
 
-def metres_of(haversine_column: str) -> Column:
-    """The distance that a `haversine` stands for."""
-    return F.expr(f"asin(sqrt(least({haversine_column}, 1)))") * (2 * EARTH_RADIUS_M)
+def chord_m(metres: float) -> float:
+    """The length of the straight line between two positions that lie this far apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

@@ -11,9 +11,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.models.staging import identified_lots
+from wardlake.models.readers import identified_lots
 from wardlake.operators.lookup import Lookup
 from wardlake.reports.lots import lots_with_complaints
+from wardlake.session import cached
 from wardlake.sources.scratch import materialize_measured
 
 TRAITS = ("zip_code", "land_use_code", "year_built", "floor_count", "total_units", "residential_units")
@@ -50,11 +51,8 @@ def _linear_predictor(training: DataFrame, training_rows: int, family: str) -> C
         return F.lit(0.0)
     features = [f"double({feature})" for feature in FEATURES]
     examples = training.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
-    examples.persist()
-    try:
+    with cached(examples):
         model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=12, tol=1e-3).fit(examples)
-    finally:
-        examples.unpersist()
     terms = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.tolist(), features))
     return F.expr(f"greatest(-50D, least(50D, {model.intercept!r}D + {terms}))")
 

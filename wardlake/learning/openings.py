@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.geo import is_located
-from wardlake.models.staging import current_requests, identified_lots, staged_licenses
+from wardlake.models.readers import current_requests, identified_lots, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import top_per_group
-from wardlake.operators.spatial import POINT, nearest, within
-from wardlake.session import map_together
+from wardlake.operators.spatial import POINT, count_within, nearest
+from wardlake.session import map_together, run_together
 from wardlake.sources.scratch import materialize
 
 NEARBY_METRES = 50
@@ -40,7 +40,7 @@ def _quarter(time: str) -> Column:
 
 def _study_quarters(complaints: DataFrame) -> list[int]:
     """The quarters with a full window of data on both sides. Thin quarters are stray dates, not coverage."""
-    sizes = dict(complaints.groupBy("quarter").sum("count").collect())
+    sizes = dict(complaints.groupBy("quarter").count().collect())
     typical = sum(size**2 for size in sizes.values()) / max(sum(sizes.values()), 1)
     covered = {quarter for quarter, size in sizes.items() if size >= typical / 20}
     window = range(-WINDOW_QUARTERS, WINDOW_QUARTERS + 1)
@@ -49,16 +49,18 @@ def _study_quarters(complaints: DataFrame) -> list[int]:
 
 def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame) -> DataFrame:
     """Per place and study quarter: nearby complaints before and after, and whether any opening disturbs it."""
-    sites = places.select("bbl", *POINT)
-    nearby = within(sites, complaints, NEARBY_METRES).select("bbl", "quarter", "count")
     quarters = _study_quarters(complaints)
     observed = openings.where(F.col("quarter") >= min(quarters, default=0) - WINDOW_QUARTERS)
-    opened = within(sites, observed.groupBy(*POINT).agg(F.min("quarter").alias("quarter")), CLEAR_METRES)
+    nearby, opened = run_together(
+        places.sparkSession,
+        lambda: count_within(places, complaints, NEARBY_METRES, by="quarter"),
+        lambda: count_within(places, observed, CLEAR_METRES, by="quarter"),
+    )
     timelines = (
-        stack([nearby, opened.selectExpr("bbl", "quarter", "quarter AS opened")])
-        .groupBy("bbl", "quarter")
+        stack([nearby, opened.selectExpr(*POINT, "quarter", "quarter AS opened")])
+        .groupBy(*POINT, "quarter")
         .agg(F.sum("count").alias("complaints"), F.min("opened").alias("opened"))
-        .groupBy("bbl")
+        .groupBy(*POINT)
         .agg(
             F.expr("map_from_entries(collect_list(struct(quarter, complaints))) AS timeline"),
             F.min("opened").alias("first_opening"),
@@ -70,7 +72,7 @@ def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame) -> Dat
 
     span, half = WINDOW_QUARTERS, WINDOW_QUARTERS // 2
     return (
-        places.join(timelines, "bbl", "left")
+        places.join(timelines, POINT, "left")
         .withColumn("quarter", F.explode(F.lit(quarters).cast("array<int>")))
         .selectExpr(
             "bbl",
@@ -97,10 +99,10 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
         .agg(F.min(F.struct("license_created_date", "license_category")).alias("first"))
         .select(*POINT, "first.license_category", _quarter("first.license_created_date"))
     )
-    counted = requests.where(is_located()).groupBy(*POINT, _quarter("created_at")).count().dropna()
+    dated = requests.where(is_located()).select(*POINT, _quarter("created_at")).dropna()
     kind = "to_json(struct(borough, floor(log(4, greatest(total_units, 1))) AS size)) AS kind"
     one_per_point = top_per_group(lots.where(is_located()), POINT, ["bbl"], 1).selectExpr("bbl", *POINT, kind)
-    openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, counted, one_per_point])
+    openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, dated, one_per_point])
 
     panel = materialize(_panel(places, complaints, openings))
     controls = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import total
 from wardlake.functions.periods import MICROS_PER_HOUR, micros_between
-from wardlake.models.staging import current_requests, identified_requests
+from wardlake.models.readers import current_requests, identified_requests
 from wardlake.reports.agencies import HAS_SOUND_TIMES
 from wardlake.sources.scratch import materialize, materialize_measured, scratch_path
 

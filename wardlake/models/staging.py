@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardlake.datasets import API_CURSOR, CURSOR, LICENSES, LOTS, REQUESTS, YEAR, Dataset
 from wardlake.functions.casts import as_text, try_date, try_double, try_int, try_timestamp
 from wardlake.functions.text import blank_to_null, decode_borough, normalize_zip
 from wardlake.operators.ranking import latest_per_key
-from wardlake.sources.inputs import read_raw
 
 IS_ACTIVE = "license_status = 'Active'"
 """Only this exact spelling makes a license active; its dates are not consulted."""
@@ -32,12 +29,14 @@ class StagingModel:
     """The staged form of a dataset.
 
     Methods that take `columns` return just those: staged names, or raw names for columns that staging
-    leaves out. Without any they return all staged columns.
+    leaves out. Without any they return all staged columns. `carried` are raw columns that reports need;
+    a warehouse stores them in the staging table without publishing them.
     """
 
     dataset: Dataset
     key: str
     fields: Mapping[str, Field]
+    carried: tuple[str, ...] = ()
 
     def expressions(self, available: Sequence[str], columns: Sequence[str] = ()) -> list[str]:
         """The SQL select list over a raw table that has the `available` columns."""
@@ -145,6 +144,7 @@ STAGED_REQUESTS = StagingModel(
         "longitude": Field("longitude", try_double),
         "extract_date": Field(YEAR, try_int),
     },
+    carried=("bbl", "incident_address", CURSOR),
 )
 
 STAGED_LOTS = StagingModel(
@@ -166,83 +166,7 @@ STAGED_LOTS = StagingModel(
         "longitude": Field("longitude", try_double),
         "extract_date": Field(YEAR, try_int),
     },
+    carried=("zonedist1", "appbbl"),
 )
 
 STAGING_MODELS = (STAGED_LICENSES, STAGED_REQUESTS, STAGED_LOTS)
-
-
-def extract_year() -> Column:
-    """A raw row's extract year as a number; null if it is unreadable."""
-    return F.expr(try_int(as_text(YEAR)))
-
-
-class Extracts:
-    """The yearly extracts in a raw table: one small entry per run, listed once.
-
-    Its filters compare the raw year column with literals, so they reach the scan of any table layout.
-    """
-
-    def __init__(self, raw: DataFrame):
-        self._raw = raw
-        self._year_of = dict(raw.select(YEAR).distinct().withColumn("year", extract_year()).collect())
-        self.years: list[int] = sorted(set(self._year_of.values()) - {None})
-
-    def _where(self, keep: Callable[[int | None], bool]) -> DataFrame:
-        return self._raw.where(F.col(YEAR).isin([text for text, year in self._year_of.items() if keep(year)]))
-
-    def latest(self) -> DataFrame:
-        """The rows of the greatest year."""
-        return self._where(lambda year: year in self.years[-1:])
-
-    def before_latest(self) -> DataFrame:
-        """All rows but those of the greatest year."""
-        return self._where(lambda year: year not in self.years[-1:])
-
-    def through(self, last: int) -> DataFrame:
-        """The rows that existed after the run of year `last`. An unreadable year counts as oldest."""
-        return self._where(lambda year: year is None or year <= last)
-
-    def next_year(self) -> Column:
-        """The year of the extract that follows a staged row's own; null after the last."""
-        steps = " ".join(f"WHEN {earlier} THEN {later}" for earlier, later in pairwise(self.years))
-        return F.expr(f"CASE extract_date {steps} END" if steps else "int(NULL)")
-
-
-def staged_licenses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every license row of every extract, staged."""
-    return STAGED_LICENSES.stage(read_raw(spark, data_dir, LICENSES), *columns)
-
-
-def latest_active_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active licenses of the newest extract, staged."""
-    return STAGED_LICENSES.stage(Extracts(read_raw(spark, data_dir, LICENSES)).latest()).where(IS_ACTIVE)
-
-
-def stage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw request, typed and renamed and with a clean ZIP: the batch that the staging merge takes."""
-    return STAGED_REQUESTS.stage(read_raw(spark, data_dir, REQUESTS))
-
-
-def stage_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw tax lot, typed and renamed, with a clean ZIP and the borough spelled out."""
-    return STAGED_LOTS.stage(read_raw(spark, data_dir, LOTS))
-
-
-def current_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The latest version of each request, and all requests without an id."""
-    return STAGED_REQUESTS.current(read_raw(spark, data_dir, REQUESTS), *columns)
-
-
-def current_lots(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The latest version of each tax lot, and all lots without an id."""
-    return STAGED_LOTS.current(read_raw(spark, data_dir, LOTS), *columns)
-
-
-def identified_lots(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`bbl` and the given columns of the current lots that have an id: one row per `bbl`."""
-    return STAGED_LOTS.winners(read_raw(spark, data_dir, LOTS), "bbl", *columns)
-
-
-def identified_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`request_id` and the given columns of the current requests that have an id: one row per id."""
-    return STAGED_REQUESTS.winners(read_raw(spark, data_dir, REQUESTS), "request_id", *columns)

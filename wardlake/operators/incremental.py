@@ -21,10 +21,14 @@ def incremental_filter(source: DataFrame, position: Column, mark: Any, inclusive
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """`target` with the rows of `batch` in place of those with the same key, and the rest of `batch` added.
+    """`target` with the whole rows of `batch` in place of those with the same key, and the rest of `batch` added.
 
-    Nothing is deleted. Rows without a key match nothing and bypass the join, where they would share a task.
+    Both have one row per key and no null key. Nothing is deleted. Each side is read once, and a batch that
+    was just reduced to one row per key is not shuffled again.
     """
-    has_key = F.col(key).isNotNull()
-    untouched = target.where(has_key).join(batch.select(key), key, "left_anti")
-    return batch.unionByName(untouched).unionByName(target.where(~has_key))
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*target.drop(key).columns).alias(name))
+
+    both = packed(target, "old").join(packed(batch, "new"), key, "full")
+    return both.selectExpr(key, "coalesce(new, old) AS kept").select(key, "kept.*").select(*target.columns)

@@ -31,11 +31,14 @@ class Lookup:
             stored.rows <= BROADCAST_ROWS and Folder(self.rows.sparkSession, stored.path).size() <= BROADCAST_BYTES
         )
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """`facts` joined to the lookup rows on the key columns; `how` is 'left' or 'inner'."""
+    def join(self, facts: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """`facts` joined to the lookup rows on the key columns; `how` is 'left' or 'inner'.
+
+        A stream cannot be counted in advance, so its hot keys are taken from a table that it is `like`.
+        """
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self._keys, how)
-        hot = F.broadcast(self._hot_keys(facts))
+        hot = F.broadcast(self._hot_keys(facts if like is None else like))
         # Facts with a null key match nothing, so they may scatter freely.
         keyless = " OR ".join(f"{key} IS NULL" for key in self._keys)
         salt = f"CASE WHEN {keyless} THEN _hash ELSE pmod(_hash, coalesce(_ways, 1)) END"

@@ -1,8 +1,10 @@
 """Pairs of nearly equal texts, by the Jaccard similarity of their three-character pieces.
 
 Candidates come from MinHash banding (Broder 1997; Indyk and Motwani 1998), so a huge group is split over
-many small buckets instead of being compared with itself. Every candidate is then scored exactly: no pair is
-false, and a pair at a similarity of 0.7 is found with probability 0.997, at 0.8 practically always.
+many small buckets instead of being compared with itself. A bucket that a common phrase has crowded is split
+again by prefix filtering (Chaudhuri, Ganti and Kaushik 2006), which loses none of its true pairs. Every
+candidate is then scored exactly: no pair is false, and a pair at a similarity of 0.7 is found with probability
+0.996, at 0.8 practically always.
 """
 
 from __future__ import annotations
@@ -12,25 +14,30 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.lookup import Lookup
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, materialize_measured
 
 PIECE_LENGTH = 3
 BANDS = 64
 HASHES_PER_BAND = 7
 
+CROWDED_BUCKET = 200
+"""A bucket with more texts than this is split before its texts are paired."""
+
 MEMBERS_PER_BLOCK = 500
-"""Holders of one text are paired in blocks of about this many, so that no task makes all their pairs."""
+"""A large group is paired in blocks of about this many, so that no task makes all its pairs."""
 
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pieces(text: str) -> str:
-    return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(.{{{PIECE_LENGTH}}})).', 1))"
+def _piece_hashes(scope: str, text: str) -> str:
+    """The distinct pieces of a text as 64-bit hashes, which differ from scope to scope."""
+    pieces = f"regexp_extract_all({text}, '(?s)(?=(.{{{PIECE_LENGTH}}})).', 1)"
+    return f"array_distinct(transform({pieces}, piece -> xxhash64({scope}, piece)))"
 
 
 def _band_keys(piece_hashes: pa.Array) -> pa.Array:
@@ -46,30 +53,46 @@ def _band_keys(piece_hashes: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * BANDS, keys.T.ravel().view(np.int64))
 
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """(`a`, `b`, `similarity`) for texts of one `scope` that reach the threshold, which should be 0.7 or more.
+def _split_by_rare_pieces(crowds: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Move each text of a crowded bucket to one smaller bucket for each of its rarest pieces.
 
-    `texts` has a unique `text_id`, a `scope` and a `text` of at least three characters, and should be stored.
-    Each pair of ids comes once.
+    Two texts that reach the threshold have too few pieces apart to differ in all of those.
     """
+    pieces = crowds.join(texts, "text_id").selectExpr("bucket", "text_id", "size(pieces) AS size", "explode(pieces) AS piece")
+    rarest_first = Window.partitionBy("bucket", "text_id").orderBy("count", "piece")
+    return (
+        Lookup(pieces.groupBy("bucket", "piece").count(), ["bucket", "piece"])
+        .join(pieces, "inner")
+        .withColumn("rarer", F.row_number().over(rarest_first) - 1)
+        .where(F.expr("(size - rarer) / size") >= threshold)
+        .selectExpr("text_id", "xxhash64(bucket, piece) AS bucket")
+    )
+
+
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of text ids `a` < `b` that share a bucket, each once."""
     band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    piece_hashes = F.expr(f"transform({_pieces('text')}, piece -> xxhash64(scope, piece))")
-    # The planner does not count exploded rows and would take the buckets for small enough to broadcast.
-    buckets = texts.select("text_id", F.explode_outer(band_keys(piece_hashes)).alias("bucket")).hint("merge")
-    candidates = buckets.toDF("a", "bucket").join(buckets.toDF("b", "bucket"), "bucket").where("a < b")
+    buckets = materialize(texts.select("text_id", F.explode_outer(band_keys("pieces")).alias("bucket")))
+    crowded = materialize_measured(buckets.groupBy("bucket").count().where(f"count > {CROWDED_BUCKET}"))
+    if crowded.rows:
+        marked = Lookup(crowded, ["bucket"]).join(buckets)
+        crowds, rest = (marked.where(f"count IS {state}").select(*buckets.columns) for state in ("NOT NULL", "NULL"))
+        buckets = rest.union(materialize(_split_by_rare_pieces(crowds, texts, threshold)))
+    pairs = buckets.toDF("a", "bucket").join(buckets.toDF("b", "bucket"), "bucket")
+    return pairs.where("a < b").select("a", "b").distinct()
+
 
-    def side(name: str) -> DataFrame:
-        return texts.selectExpr(f"text_id AS {name}", f"scope AS {name}_scope", f"text AS {name}_text")
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """(`a`, `b`, `similarity`) for the pairs of text ids that reach the threshold, which should be 0.7 or more.
 
-    jaccard = "size(array_intersect(a_pieces, b_pieces)) / size(array_union(a_pieces, b_pieces))"
+    `texts` has a unique `text_id` and non-empty `pieces`, and should be stored.
+    """
+    pairs = _candidates(texts, threshold)
+    for side in "ab":
+        pairs = pairs.join(texts.selectExpr(f"text_id AS {side}", f"pieces AS {side}_pieces"), side)
     return (
-        candidates.select("a", "b")
-        .distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .where("a_scope = b_scope")
-        .selectExpr("a", "b", f"{_pieces('a_text')} AS a_pieces", f"{_pieces('b_text')} AS b_pieces")
-        .selectExpr("a", "b", f"{jaccard} AS similarity")
+        pairs.withColumn("shared", F.expr("size(array_intersect(a_pieces, b_pieces))"))
+        .selectExpr("a", "b", "shared / (size(a_pieces) + size(b_pieces) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -77,22 +100,28 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
 def similar_members(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of members whose texts are equal or similar, from one row per `scope` and `member` with its `text`.
 
-    Returns `scope`, `member_a` < `member_b` and `similarity`. Each distinct text is compared once, however
-    many members hold it, and members with equal texts are always paired.
+    Texts have at least three characters. Returns `scope`, `member_a` < `member_b` and `similarity`. Each
+    distinct text is compared once, however many members hold it, and members with equal texts are always paired.
     """
     members = materialize(members)
-    distinct = members.groupBy("scope", "text").count()
-    texts = Lookup(
-        distinct.selectExpr("*", "monotonically_increasing_id() AS text_id", f"ceil(count / {MEMBERS_PER_BLOCK}) AS blocks"),
-        ["scope", "text"],
+    distinct = (
+        members.groupBy("scope", "text")
+        .count()
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS text_id",
+            f"ceil(count / {MEMBERS_PER_BLOCK}) AS blocks",
+            f"{_piece_hashes('scope', 'text')} AS pieces",
+        )
     )
+    texts = Lookup(distinct, ["scope", "text"])
     holders = (
         texts.join(members, "inner")
         .groupBy("text_id", "scope", F.expr("pmod(xxhash64(member), blocks) AS block"))
         .agg(F.collect_list("member").alias("members"))
     )
     shared = texts.rows.where("count > 1").selectExpr("text_id AS a", "text_id AS b", "1D AS similarity")
-    pairs = similar_texts(texts.rows, threshold).union(shared)
+    pairs = similar_texts(texts.rows.select("text_id", "pieces"), threshold).union(shared)
     for side in "ab":
         blocks = texts.rows.selectExpr(f"text_id AS {side}", f"explode(sequence(0L, blocks - 1)) AS {side}_block")
         pairs = pairs.join(blocks, side)

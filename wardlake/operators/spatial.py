@@ -1,68 +1,149 @@
-"""Distance joins on the sphere, as equi-joins on a grid.
+"""Exact distance searches on the sphere, as equi-joins on a grid of cubes.
 
-The globe is cut into latitude bands as tall as the search radius. Each band has as many columns as fit at
-its poleward edge, and columns wrap around, so a point's partners always lie in the nine cells around it,
-also at the poles and the date line. Callers pass distinct points: rows that share a point are counted or
-reduced first, so the work follows the number of places, not of rows.
+Positions become points in space, where straight lines order like great-circle distances and neither the poles
+nor the date line are special. Cubes are twice as wide as the search radius, so a point's partners lie in the
+eight cubes around its nearest grid corner.
+
+Where many points and many targets meet in one cube, they are not all compared. The cube is cut into parts, as
+often as needed, and a point opens a part only if the part's bounding box leaves its answer in doubt.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wardlake.functions.geo import EARTH_RADIUS_M, haversine, haversine_of, metres_of
+from wardlake.functions.geo import chord_m, distance_m, in_space
+from wardlake.operators.combine import stack
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import top_per_group
+from wardlake.session import map_together
+from wardlake.sources.scratch import Measured, materialize, materialize_measured
 
 POINT = ["latitude", "longitude"]
 
-_CELL_MARGIN = 1.001
-"""Cells are slightly larger than the radius, so that rounding cannot push a partner out of reach."""
+CROWD_TARGETS = 256
+CROWD_PAIRS = 4_000_000
+"""A cube is crowded if it exceeds both: that many targets, and that many comparisons to make."""
 
+CUTS_PER_SIDE = 4
+"""A power of two, so that rounding cannot put a part outside its cube."""
 
-def _place_in_band(banded: DataFrame, height: float) -> DataFrame:
-    """Add the number of `_columns` in each row's `_band`, and the `_column` that its longitude falls in."""
-    poleward_edge = f"least(greatest(abs(_band), abs(_band + 1)) * {height!r}D, 90)"
-    reach = f"{math.sin(math.radians(height))!r}D / cos(radians({poleward_edge}))"
-    columns = f"CASE WHEN {reach} < 0.5 THEN floor(360 / degrees(asin({reach}))) ELSE 1 END AS _columns"
-    column = "pmod(floor((longitude + 180) / 360 * _columns), _columns) AS _column"
-    return banded.selectExpr("*", columns).selectExpr("*", column)
+SMALLEST_SIDE_M = 1e-3
+"""Targets closer together than this are as good as one place, and cutting would not part them."""
 
+_MARGIN = 1.001
+"""Cubes are slightly wider than they must be, so that rounding cannot push a partner out of reach."""
 
-def within(points: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
-    """One row per point and target at most `metres` apart.
+_AXES = "xyz"
+_CUBE = ["_cube"]
 
-    Both sides have located `latitude` and `longitude` and no other column in common. The result has the
-    point's columns, the target's other columns and their `haversine`.
-    """
-    height = math.degrees(metres / EARTH_RADIUS_M) * _CELL_MARGIN
-    band = f"floor(latitude / {height!r}D)"
-    homes = (
-        _place_in_band(targets.selectExpr("*", f"{band} AS _band"), height)
-        .withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude", "_column": "_cell"})
-        .drop("_columns")
-    )
-    around = "array_distinct(array(pmod(_column - 1, _columns), _column, pmod(_column + 1, _columns)))"
-    probes = (
-        _place_in_band(points.selectExpr("*", f"explode(sequence({band} - 1, {band} + 1)) AS _band"), height)
-        .selectExpr("*", f"explode({around}) AS _cell")
-        .drop("_column", "_columns")
-    )
+Narrowing = Callable[[DataFrame, DataFrame], DataFrame]
+"""Takes the probes of the parts of crowded cubes, and those parts' targets; returns the probes to follow."""
+
+
+def _cube(indexes: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{index} AS {axis}' for index, axis in zip(indexes, _AXES))})"
+
+
+def _cube_of_target(side: float) -> Column:
+    return F.expr(_cube([f"floor(_target_{axis} / {side!r}D)" for axis in _AXES]))
+
+
+def _length(along_axis: str) -> Column:
+    """The length of a vector whose components are given by a SQL template with an `{axis}` field."""
+    components = [along_axis.format(axis=axis) for axis in _AXES]
+    return F.expr(f"sqrt({' + '.join(f'({each}) * ({each})' for each in components)})")
+
+
+def _probe_cubes(points: DataFrame, side: float) -> DataFrame:
+    """One row per point and each `_cube` around its nearest grid corner."""
+    corner = [f"floor(_point_{axis} / {side!r}D + 0.5D)" for axis in _AXES]
+    around = [_cube(indexes) for indexes in product(*((f"{index} - 1", index) for index in corner))]
+    return points.selectExpr("*", f"explode(array({', '.join(around)})) AS _cube")
+
+
+def _probe_parts(probes: DataFrame, targets: DataFrame, whole_side: float) -> DataFrame:
+    """One row per probe and occupied part of its cube, with bounds on the distance to that part's targets."""
+    corners = [F.expr(f"{end}(_target_{axis}) AS _{end}_{axis}") for end in ("min", "max") for axis in _AXES]
+    boxes = targets.groupBy(F.col("_cube").alias("_part"), _cube_of_target(whole_side).alias("_cube")).agg(*corners)
     return (
-        probes.join(homes, ["_band", "_cell"])
-        .withColumn("haversine", haversine("latitude", "longitude", "_latitude", "_longitude"))
-        .where(f"haversine <= {haversine_of(metres)!r}D")
-        .drop("_band", "_cell", "_latitude", "_longitude")
+        Lookup(boxes, _CUBE)
+        .join(probes, "inner")
+        .select(
+            *POINT,
+            *(f"_point_{axis}" for axis in _AXES),
+            F.col("_part").alias("_cube"),
+            _length("greatest(_min_{axis} - _point_{axis}, _point_{axis} - _max_{axis}, 0)").alias("_at_least"),
+            _length("greatest(_point_{axis} - _min_{axis}, _max_{axis} - _point_{axis})").alias("_at_most"),
+        )
+    )
+
+
+def _crowded_cubes(probes: DataFrame, targets: DataFrame) -> Measured:
+    sides = stack([probes.selectExpr("_cube", "1 AS probe"), targets.selectExpr("_cube", "1 AS target")])
+    loads = sides.groupBy("_cube").agg(F.count("probe").alias("probes"), F.count("target").alias("targets"))
+    crowded = loads.where(f"targets > {CROWD_TARGETS} AND double(targets) * greatest(probes, 1) > {CROWD_PAIRS}")
+    return materialize_measured(crowded.selectExpr("_cube", "true AS _crowded"))
+
+
+def _pairs_in_reach(points: DataFrame, targets: DataFrame, reach: float, narrow: Narrowing) -> DataFrame:
+    """Each distinct position in `points` with the targets whose straight `_gap` to it is at most `reach`.
+
+    Targets in parts that `narrow` does not follow are left out. A target's position is renamed to
+    `_latitude` and `_longitude`.
+    """
+    side = 2 * reach * _MARGIN
+    positions = points.select(*POINT).distinct().selectExpr("*", *in_space("_point_"))
+    targets = targets.selectExpr("*", *in_space("_target_")).withColumnsRenamed({name: f"_{name}" for name in POINT})
+    asking, placed = map_together(
+        points.sparkSession, materialize_measured, [positions, targets.withColumn("_cube", _cube_of_target(side))]
     )
+    probes, pairs = _probe_cubes(asking.frame, side), []
+    while side > SMALLEST_SIDE_M and (crowded := _crowded_cubes(probes, placed.frame)).rows:
+        marked = Lookup(crowded, _CUBE).join(placed.frame)
+        pairs.append(Lookup(marked.where("_crowded IS NULL"), _CUBE).join(probes, "inner"))
+        crowds = marked.where("_crowded").drop("_crowded")
+        placed = materialize_measured(crowds.withColumn("_cube", _cube_of_target(side / CUTS_PER_SIDE)))
+        parts = _probe_parts(probes, placed.frame, side).where(F.col("_at_least") <= reach)
+        probes = narrow(materialize(parts.repartition(*POINT)), placed.frame)
+        side /= CUTS_PER_SIDE
+    pairs.append(Lookup(placed, _CUBE).join(probes, "inner"))
+    return stack(pairs).withColumn("_gap", _length("_target_{axis} - _point_{axis}")).where(F.col("_gap") <= reach)
+
+
+def count_within(points: DataFrame, targets: DataFrame, metres: float, by: str) -> DataFrame:
+    """For each distinct position in `points`, the `count` of targets within `metres`, per value of `by`.
+
+    Both sides have located `latitude` and `longitude`. Positions with no target in reach give no row.
+    Parts of a crowd that lie wholly in reach are counted as a whole.
+    """
+    reach, tallies = chord_m(metres), []
+
+    def count_whole_parts(probes: DataFrame, crowds: DataFrame) -> DataFrame:
+        totals = Lookup(crowds.groupBy("_cube", by).agg(F.sum("count").alias("count")), _CUBE)
+        tallies.append(totals.join(probes.where(F.col("_at_most") <= reach), "inner"))
+        return probes.where(F.col("_at_most") > reach)
+
+    pairs = _pairs_in_reach(points, targets.groupBy(*POINT, by).count(), reach, count_whole_parts)
+    return stack([pairs, *tallies]).groupBy(*POINT, by).agg(F.sum("count").alias("count"))
+
+
+def _parts_that_may_be_nearest(probes: DataFrame, _: DataFrame) -> DataFrame:
+    surely_within = F.min("_at_most").over(Window.partitionBy(*POINT))
+    return materialize(probes.withColumn("_bound", surely_within).where("_at_least <= _bound"))
 
 
 def nearest(points: DataFrame, targets: DataFrame, metres: float, tie_break: str) -> DataFrame:
-    """For each distinct position in `points`, the nearest target within `metres` and its `distance_m`.
+    """For each distinct position in `points`, the other columns of the nearest target and its `distance_m`.
 
-    Among equally near targets the least `tie_break` wins. Positions with no target in reach give no row.
+    Among equally near targets the least `tie_break` wins. Positions with no target within `metres` give no row.
     """
     one_per_place = top_per_group(targets, POINT, [tie_break], 1).drop("place")
-    in_reach = within(points.select(*POINT).distinct(), one_per_place, metres)
-    closest = top_per_group(in_reach, POINT, ["haversine", tie_break], 1)
-    return closest.withColumn("distance_m", metres_of("haversine")).drop("haversine", "place")
+    in_reach = _pairs_in_reach(points, one_per_place, chord_m(metres), _parts_that_may_be_nearest)
+    return top_per_group(in_reach, POINT, ["_gap", tie_break], 1).select(
+        *POINT, *targets.drop(*POINT).columns, distance_m(*POINT, "_latitude", "_longitude").alias("distance_m")
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LICENSES, REQUESTS
 from wardlake.functions.measures import labels_where
-from wardlake.models.staging import STAGED_LICENSES, STAGED_REQUESTS, Extracts
+from wardlake.models.extracts import Extracts
+from wardlake.models.staging import STAGED_LICENSES, STAGED_REQUESTS
 from wardlake.operators.ranking import latest_per_key
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.stored import output_table

@@ -25,6 +25,7 @@ from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import PULL_DATE, read_raw_as_stored, read_responses, read_tokens
 from wardlake.sources.lake import LandedYear
 from wardlake.sources.pages import (
+    PAGE,
     PAGE_SCHEMA,
     judge_responses,
     page_outcomes,
@@ -61,34 +62,41 @@ def _read_page_logs(landed: LandedYear, logs: Sequence[str]) -> DataFrame:
 def lost_pages(landed: LandedYear) -> DataFrame:
     """The pages of a load that have had no good response yet."""
     latest_log = landed.head().notes.get("page_logs", [])[-1:]
-    return _read_page_logs(landed, latest_log).where("response_id IS NULL").select("dataset", "page_id")
+    return _read_page_logs(landed, latest_log).where("response_id IS NULL").select(*PAGE)
 
 
-def _unlanded_pages(landed: LandedYear, responses: DataFrame, logs: Sequence[str]) -> DataFrame:
+def _unlanded_pages(landed: LandedYear, verdicts: DataFrame, logs: Sequence[str]) -> DataFrame:
     """The outcome of every page that `logs` do not show as served, still-lost pages included."""
     if not logs:
-        return page_outcomes(judge_responses(responses))
-    served = _read_page_logs(landed, logs).where("response_id IS NOT NULL").select("page_id")
-    return page_outcomes(stack([judge_responses(responses.join(served, "page_id", "left_anti")), lost_pages(landed)]))
+        return page_outcomes(verdicts)
+    served = _read_page_logs(landed, logs).where("response_id IS NOT NULL").select(*PAGE)
+    return page_outcomes(stack([verdicts, lost_pages(landed)])).join(served, PAGE, "left_anti")
 
 
 def land_pages(
-    landed: LandedYear, responses: DataFrame, after: str | None, append: bool, tags: Sequence[str] = ()
+    landed: LandedYear,
+    responses: DataFrame,
+    after: str | None,
+    append: bool,
+    tags: Sequence[str] = (),
+    verdicts: DataFrame | None = None,
 ) -> Landing:
     """Land the records that a response log serves for one dataset, with every key they have.
 
     Only records whose cursor is above `after` are taken, if that is given. `append` adds the pages that the
     year lacks; otherwise the year is replaced, unless there is nothing to replace it with. `tags` are
-    columns of the log to keep on each record.
+    columns of the log to keep on each record. A caller that has judged the responses passes its `verdicts`.
     """
     head = landed.head()
     logs = head.notes.get("page_logs", []) if append else []
-    responses = responses.where(F.col("dataset") == landed.dataset.name)
+    is_own = F.col("dataset") == landed.dataset.name
+    responses = responses.where(is_own)
+    verdicts = judge_responses(responses) if verdicts is None else verdicts.where(is_own)
     has_records = F.expr("record_count > 0") if after is None else F.col("last_cursor") > after
 
     log_folder, log = _page_log_folder(landed), unique_name("log")
     counts = write_counted(
-        _unlanded_pages(landed, responses, logs),
+        _unlanded_pages(landed, verdicts, logs),
         log_folder.path_of(log),
         lost=F.expr("count_if(response_id IS NULL)"),
         to_land=F.count_if(has_records),
@@ -148,6 +156,7 @@ def ingest_year(
 
     def ingest(dataset: Dataset) -> tuple:
         action, landing = ingest_dataset(lake.year(dataset, year), source)
+        logger.info("%s/%s: %s, %d rows landed, %d pages lost", dataset.name, year, action, *landing)
         return dataset.name, year, action, *landing
 
     loads = map_together(spark, ingest, DATASETS)

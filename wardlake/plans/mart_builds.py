@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.models import marts
-from wardlake.models.staging import current_lots, current_requests, staged_licenses
+from wardlake.models.readers import current_lots, current_requests, staged_licenses
 from wardlake.session import run_together
 from wardlake.sources.stored import output_table
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import REQUESTS
+from wardlake.models.extracts import Extracts
 from wardlake.models.marts import AREA, REQUEST_INPUTS, complaint_counts, with_known_zip
-from wardlake.models.staging import STAGED_REQUESTS, Extracts
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import join_null_safe, stack
 from wardlake.session import run_together
 from wardlake.sources.inputs import read_raw

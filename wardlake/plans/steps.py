@@ -8,27 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LICENSES, LOTS, REQUESTS, START_CURSOR, Dataset, run_year
+from wardlake.models.extracts import Extracts, extract_year
 from wardlake.models.marts import active_licenses, with_known_zip
-from wardlake.models.staging import (
-    STAGED_LOTS,
-    STAGED_REQUESTS,
-    STAGING_MODELS,
-    Extracts,
-    current_requests,
-    extract_year,
-    stage_requests,
-    staged_licenses,
-)
+from wardlake.models.readers import current_requests, staged_licenses
+from wardlake.models.staging import STAGED_LOTS, STAGED_REQUESTS, STAGING_MODELS
 from wardlake.operators.combine import stack
 from wardlake.operators.cursors import CursorIndex, keyset_scan
 from wardlake.operators.incremental import incremental_filter, merge_upsert
 from wardlake.plans.cursor_loads import ROW_CAP
+from wardlake.plans.transform import stage_requests
 from wardlake.quality.checks import Check, repeated_values, run_checks
 from wardlake.quality.landing import table_row_counts
 from wardlake.sources.inputs import PULL_DATE, read_feed, read_raw, read_responses
+from wardlake.sources.lake import RAW
 from wardlake.sources.pages import key_for, served_records
 from wardlake.sources.stored import merge_schemas
-from wardlake.sources.warehouse import RAW, Warehouse
+from wardlake.sources.warehouse import Warehouse
 
 
 def _declared_records(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -2,60 +2,88 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LICENSES
+from wardlake.datasets import LICENSES, LOTS, REQUESTS
 from wardlake.models import marts
-from wardlake.models.staging import (
-    STAGED_LICENSES,
-    STAGED_LOTS,
-    STAGED_REQUESTS,
-    Extracts,
-    StagingModel,
-    extract_year,
-)
+from wardlake.models.extracts import Extracts, extract_year
+from wardlake.models.readers import merged_batches
+from wardlake.models.staging import STAGED_LICENSES, STAGED_LOTS, STAGED_REQUESTS, StagingModel
 from wardlake.operators.combine import stack
 from wardlake.operators.incremental import high_water_mark, incremental_filter, merge_upsert
 from wardlake.quality.checks import run_checks
-from wardlake.session import run_together
+from wardlake.session import run_together, small_frame
 from wardlake.sources.catalog import publish_view, registered_batches
 from wardlake.sources.inputs import read_raw
+from wardlake.sources.lake import LOOSE_FILES
 from wardlake.sources.stored import StoredTable, output_table
 from wardlake.sources.warehouse import MODELS, Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+def merge_extracts(model: StagingModel, target: DataFrame, raw: DataFrame, first_year: int) -> DataFrame:
+    """A staging table's rows with the extracts from `first_year` on merged in; older files are not read.
+
+    Rows without a key cannot be matched, so those of the reloaded years are replaced.
+    """
+    columns = target.columns
+    fresh = incremental_filter(raw, extract_year(), first_year, inclusive=True)
+    keyed = merge_upsert(target.where(f"{model.key} IS NOT NULL"), model.winners(fresh, *columns), model.key)
+    older_keyless = target.where(f"{model.key} IS NULL AND (extract_date IS NULL OR extract_date < {first_year:d})")
+    return stack([keyed, older_keyless, model.keyless(fresh, *columns)])
 
-def merge_staging(
-    model: StagingModel, raw: DataFrame, table: StoredTable, full_refresh: bool = False, **notes: object
-) -> DataFrame:
+
+def _last_staged_year(table: StoredTable) -> int | None:
+    return high_water_mark(table.read(), "extract_date") if table.exists() else None
+
+
+def merge_staging(model: StagingModel, raw: DataFrame, table: StoredTable) -> DataFrame:
     """Bring a keyed staging table up to date with `raw`, and return its rows.
 
     An absent or empty table takes every year. Otherwise the last staged year is read again with the later
-    ones, because a resumed load may have added to it. Its keyless rows are replaced, since they cannot be
-    matched. Repeating a merge changes nothing.
+    ones, because a resumed load may have added to it. Repeating a merge changes nothing.
+    """
+    mark = _last_staged_year(table)
+    return table.replace(model.current(raw) if mark is None else merge_extracts(model, table.read(), raw, mark))
+
+
+def _is_traceable(landed: set[tuple[str, str]]) -> bool:
+    """Whether every raw file came in a write-once batch, so that no row can change without a new batch."""
+    return bool(landed) and all(batch != LOOSE_FILES for _, batch in landed)
+
+
+def _first_year_to_merge(table: StoredTable, landed: set[tuple[str, str]]) -> int | None:
+    """The earliest year that a merge must read; None if only a rebuild gives the right rows.
+
+    That is so when merged batches were replaced or an old year got new ones, since a merge would miss either.
     """
-    target = table.read() if table.exists() and not full_refresh else None
-    mark = None if target is None else high_water_mark(target, "extract_date")
-    if mark is None:
-        return table.replace(model.current(raw), **notes)
-    fresh = incremental_filter(raw, extract_year(), mark, inclusive=True)
-    kept = target.where(f"{model.key} IS NOT NULL OR extract_date IS NULL OR extract_date < {mark}")
-    merged = merge_upsert(kept, model.winners(fresh), model.key).unionByName(model.keyless(fresh))
-    return table.replace(merged, **notes)
-
-
-def _rewrites_history(merged: set[tuple[str, str]], registered: set[tuple[str, str]]) -> bool:
-    """Whether merged raw batches were replaced, or an old year got new ones. An upsert would miss either."""
-    last_year = max((year for year, _ in merged if year.isdigit()), default="")
-    return not merged <= registered or any(year < last_year or not year.isdigit() for year, _ in registered - merged)
-
-
-def _merge_model(warehouse: Warehouse, name: str, model: StagingModel, full_refresh: bool) -> DataFrame:
-    table = warehouse.storage(name)
-    registered = registered_batches(warehouse.spark, warehouse.raw_name(model.dataset))
-    merged = {tuple(batch) for batch in table.head().notes.get("raw_batches", [])}
-    rebuild = full_refresh or _rewrites_history(merged, registered)
-    merge_staging(model, warehouse.raw(model.dataset), table, rebuild, raw_batches=sorted(registered))
+    mark, merged = _last_staged_year(table), merged_batches(table)
+    if mark is None or not merged <= landed:
+        return None
+    new_years = {year for year, _ in landed - merged}
+    if not all(re.fullmatch("[0-9]{4}", year) and int(year) >= mark for year in new_years):
+        return None
+    return min(map(int, new_years), default=mark) if _is_traceable(landed) else mark
+
+
+def refresh_staging(warehouse: Warehouse, name: str, model: StagingModel, full_refresh: bool = False) -> DataFrame:
+    """Merge what has landed since the last run into a keyed staging table, and publish it."""
+    table, raw = warehouse.storage(name), warehouse.raw(model.dataset)
+    landed = registered_batches(warehouse.spark, warehouse.raw_name(model.dataset))
+    if full_refresh or not _is_traceable(landed) or landed != merged_batches(table):
+        first_year = None if full_refresh else _first_year_to_merge(table, landed)
+        if first_year is None:
+            logger.info("%s: building from all years", name)
+            rows = model.current(raw, *model.fields, *model.carried)
+        else:
+            logger.info("%s: merging the years from %d on", name, first_year)
+            rows = merge_extracts(model, table.read(), raw, first_year)
+        table.replace(rows, raw_batches=sorted(landed), unpublished=model.carried)
     warehouse.publish(name)
     return warehouse.model(name)
 
@@ -84,11 +112,11 @@ def refresh_warehouse(warehouse: Warehouse, full_refresh: bool = False, fraction
         return replace_mart(warehouse, "business_density_by_zip", marts.business_density(publish_licenses(warehouse)))
 
     def requests() -> DataFrame:
-        staged = _merge_model(warehouse, "merge_requests", STAGED_REQUESTS, full_refresh)
+        staged = refresh_staging(warehouse, "merge_requests", STAGED_REQUESTS, full_refresh)
         return replace_mart(warehouse, "complaints_by_zip", marts.complaint_counts(staged))
 
     def lots() -> DataFrame:
-        staged = _merge_model(warehouse, "merge_lots", STAGED_LOTS, full_refresh)
+        staged = refresh_staging(warehouse, "merge_lots", STAGED_LOTS, full_refresh)
         return replace_mart(warehouse, "lot_profile_by_zip", marts.lot_profile(staged, fractional))
 
     density, complaints, profile = run_together(warehouse.spark, businesses, requests, lots)
@@ -107,7 +135,7 @@ def reopen(warehouse: Warehouse) -> None:
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct ZIPs of each published model: the summary of a transform run."""
-    names = warehouse.spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("model"))
+    names = small_frame(warehouse.spark, [(model,) for model in MODELS], "model string")
     rows = (warehouse.model(model).selectExpr(f"'{model}' AS model", "zip_code", "true AS is_row") for model in MODELS)
     return (
         stack([*rows, names])
@@ -121,6 +149,16 @@ def stage_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_licenses(Warehouse.scratch(spark).register_folder(data_dir, (LICENSES,)))
 
 
+def stage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw request, typed and renamed and with a clean ZIP: the batch that the staging merge takes."""
+    return STAGED_REQUESTS.stage(read_raw(spark, data_dir, REQUESTS))
+
+
+def stage_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw tax lot, typed and renamed, with a clean ZIP and the borough spelled out."""
+    return STAGED_LOTS.stage(read_raw(spark, data_dir, LOTS))
+
+
 def merge_year_by_year(model: StagingModel, raw: DataFrame, table: StoredTable) -> DataFrame:
     """Merge the extracts into a staging table oldest first, as the yearly runs would have."""
     extracts = Extracts(raw)
@@ -131,13 +169,13 @@ def merge_year_by_year(model: StagingModel, raw: DataFrame, table: StoredTable)
 
 def merge_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The request staging table after merging each yearly extract on the request id."""
-    raw = read_raw(spark, data_dir, STAGED_REQUESTS.dataset)
+    raw = read_raw(spark, data_dir, REQUESTS)
     return merge_year_by_year(STAGED_REQUESTS, raw, output_table(spark, output_dir, "requests"))
 
 
 def merge_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tax lot staging table after merging each yearly extract on the lot id."""
-    raw = read_raw(spark, data_dir, STAGED_LOTS.dataset)
+    raw = read_raw(spark, data_dir, LOTS)
     return merge_year_by_year(STAGED_LOTS, raw, output_table(spark, output_dir, "lots"))
 
 

@@ -11,11 +11,9 @@ from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.session import small_frame
 from wardlake.sources.inputs import read_raw_as_stored, read_responses
-from wardlake.sources.pages import judge_responses, key_for, page_outcomes, serving_responses
+from wardlake.sources.pages import PAGE, RESPONSE, judge_responses, key_for, page_outcomes, serving_responses
 from wardlake.sources.scratch import materialize
 
-PAGE = ["dataset", "page_id"]
-
 # The kinds of JSON value, each with the characters that its text can start with.
 JSON_KINDS = {"array": "[", "boolean": "tf", "number": "-0123456789", "object": "{", "string": '"'}
 
@@ -50,7 +48,7 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_drift(responses: DataFrame, known_keys: dict[str, list[str]]) -> DataFrame:
     """Compare the keys of the served records with each dataset's `known_keys`."""
     responses = responses.where(F.col("dataset").isin(list(known_keys)))
-    pages = materialize(page_outcomes(judge_responses(responses)).select("response_id"))
+    pages = materialize(page_outcomes(judge_responses(responses)).select(*RESPONSE))
     served = (
         serving_responses(responses, pages)
         .select("dataset", F.explode(F.from_json("body", "array<map<string, variant>>")).alias("record"))

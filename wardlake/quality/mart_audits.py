@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.datasets import LOTS, REQUESTS, Dataset
 from wardlake.functions.measures import guarded_ratio, total
 from wardlake.models import marts
-from wardlake.models.staging import current_lots, current_requests, staged_licenses
+from wardlake.models.readers import current_lots, current_requests, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.session import map_together
 from wardlake.sources.inputs import read_raw

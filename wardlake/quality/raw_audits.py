@@ -25,13 +25,15 @@ PROFILE_SKETCH_BITS = 13
 def keys_repeated_in_extract(raw: DataFrame, key: str) -> DataFrame:
     """The keys that several rows of one extract carry, with the number of rows and of distinct versions.
 
-    Rows are compared by their SHA-256 digest, so long text stays out of the shuffle.
+    Rows are compared by a 128-bit digest, so long text stays out of the shuffle.
     """
+    # The hash skips nulls, so each column is followed by a flag that tells where the nulls are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, raw.columns))
     return (
         raw.dropna(subset=key)
-        .selectExpr(YEAR, f"{key} AS key_value", "unhex(sha2(to_json(struct(*)), 256)) AS digest")
+        .selectExpr(YEAR, f"{key} AS key_value", f"xxhash64(1, {values}) AS high", f"xxhash64(2, {values}) AS low")
         .groupBy(YEAR, "key_value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("digest").alias("version_count"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("high", "low").alias("version_count"))
         .where("row_count > 1")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.measures import total
 from wardlake.functions.periods import MICROS_PER_HOUR, micros_between
-from wardlake.models.staging import current_requests
+from wardlake.models.readers import current_requests
 from wardlake.operators.ranking import cumulative_counts, exact_percentile
 
 HAS_SOUND_TIMES = "created_at <= coalesce(closed_at, created_at)"

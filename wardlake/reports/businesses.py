@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wardlake.datasets import LICENSES
 from wardlake.functions.measures import ratio
 from wardlake.functions.text import fold, phone_number
+from wardlake.models.extracts import Extracts
 from wardlake.models.marts import active_licenses
-from wardlake.models.staging import Extracts, staged_licenses
+from wardlake.models.readers import staged_licenses
 from wardlake.operators.graph import connected_components
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.similarity import PIECE_LENGTH, similar_members
@@ -21,15 +22,10 @@ NAME_SIMILARITY = 0.7
 
 def business_churn_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses that enter, stay in and leave each ZIP from one license extract to the next."""
-    extracts = Extracts(read_raw(spark, data_dir, LICENSES))
-    # Being present in a year counts in two comparisons: as the later side, and as the earlier side of the next.
-    sides = "stack(2, extract_date, true, next_extract, false) AS (extract_date, is_later)"
+    present = active_licenses(staged_licenses(spark, data_dir)).where("business_id IS NOT NULL")
     return (
-        active_licenses(staged_licenses(spark, data_dir))
-        .where("business_id IS NOT NULL")
-        .withColumn("next_extract", extracts.next_year())
-        .selectExpr("zip_code", "business_id", sides)
-        .where(F.col("extract_date").isin(extracts.years[1:]))
+        Extracts(read_raw(spark, data_dir, LICENSES))
+        .in_comparisons(present.select("zip_code", "business_id", "extract_date"))
         .groupBy("zip_code", "extract_date", "business_id")
         .agg(F.expr("bool_or(is_later) AS now"), F.expr("bool_or(NOT is_later) AS before"))
         .groupBy("zip_code", "extract_date")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import LOTS
 from wardlake.functions.measures import ratio, total
-from wardlake.models.staging import STAGED_LOTS, current_requests, identified_lots
+from wardlake.models.readers import current_requests, identified_lots
+from wardlake.models.staging import STAGED_LOTS
 from wardlake.operators.graph import trace_roots
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import cumulative_counts, exact_median

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wardlake.functions.geo import is_located
 from wardlake.functions.measures import ratio, total
 from wardlake.functions.text import ZIP_LENGTH, fold
-from wardlake.models.staging import current_requests, identified_lots, identified_requests, latest_active_licenses
+from wardlake.models.readers import current_requests, identified_lots, identified_requests, latest_active_licenses
 from wardlake.operators.combine import join_null_safe
 from wardlake.operators.graph import connected_components
 from wardlake.operators.lookup import Lookup
-from wardlake.operators.spatial import POINT, nearest, within
+from wardlake.operators.spatial import POINT, count_within, nearest
 from wardlake.session import map_together
-from wardlake.sources.scratch import materialize, materialize_measured
+from wardlake.sources.scratch import materialize_measured
 
 NEARBY_METRES = 100
 LOT_REACH_METRES = 250
@@ -26,25 +26,23 @@ _ROW_STRIDE = 400 * CELLS_PER_DEGREE
 """A cell's number is row times stride plus column. The stride exceeds a row's width, so nothing wraps."""
 
 
-def business_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def _business_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct located places of each business that is active in the newest extract."""
-    licenses = latest_active_licenses(spark, data_dir).where("business_id IS NOT NULL")
-    return licenses.select("business_id", *POINT).where(is_located()).distinct()
+    licenses = latest_active_licenses(spark, data_dir, "business_id", *POINT)
+    return licenses.where("business_id IS NOT NULL").where(is_located()).distinct()
 
 
 def complaints_near_businesses(spark: SparkSession, data_dir: str, metres: float = NEARBY_METRES) -> DataFrame:
     """Complaints and distinct complaint types within reach of each active business site."""
     requests = current_requests(spark, data_dir, *POINT, "complaint_type").where(is_located())
-    sites = materialize(business_sites(spark, data_dir))
+    sites = _business_sites(spark, data_dir)
     nearby = (
-        within(sites.select(*POINT).distinct(), requests.groupBy(*POINT, "complaint_type").count(), metres)
+        count_within(sites, requests, metres, by="complaint_type")
         .groupBy(*POINT)
-        .agg(
-            F.sum("count").alias("complaint_count"),
-            F.count_distinct("complaint_type").alias("distinct_complaint_types"),
-        )
+        .agg(F.sum("count").alias("complaint_count"), F.count("complaint_type").alias("distinct_complaint_types"))
     )
-    return Lookup(nearby, POINT).join(sites).select("business_id", *nearby.columns).fillna(0, nearby.columns[2:])
+    counted = Lookup(nearby, POINT).join(sites).fillna(0, ["complaint_count", "distinct_complaint_types"])
+    return counted.select("business_id", *nearby.columns)
 
 
 def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFr
 
 def nearest_lot_for_businesses(spark: SparkSession, data_dir: str, metres: float = LOT_REACH_METRES) -> DataFrame:
     """Tie each active business site to its nearest tax lot, giving it a building age and a land use."""
-    sites = materialize(business_sites(spark, data_dir))
+    sites = _business_sites(spark, data_dir)
     lots = identified_lots(spark, data_dir, "year_built", "land_use_code", *POINT).where(is_located())
     closest = Lookup(nearest(sites, lots, metres, tie_break="bbl"), POINT)
     return closest.join(sites).select("business_id", *POINT, "bbl", "year_built", "land_use_code", "distance_m")

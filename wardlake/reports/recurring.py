@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.periods import MICROS_PER_DAY, day_number, micros_between
-from wardlake.models.staging import current_requests
+from wardlake.models.readers import current_requests
 from wardlake.operators.lookup import Lookup
 from wardlake.session import small_frame
 from wardlake.sources.scratch import materialize

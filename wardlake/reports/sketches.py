@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import REQUESTS
 from wardlake.models.marts import AREA, active_licenses
-from wardlake.models.staging import STAGED_REQUESTS, current_lots, staged_licenses
+from wardlake.models.readers import current_lots, staged_licenses
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.stored import output_table
 

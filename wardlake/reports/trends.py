@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import most_frequent, or_zero, ratio, total
 from wardlake.functions.periods import day_number, month_number, month_start
 from wardlake.models.marts import active_licenses
-from wardlake.models.staging import current_requests, staged_licenses
+from wardlake.models.readers import current_requests, staged_licenses
 from wardlake.operators.combine import stack
 
 BASELINE_DAYS = 28

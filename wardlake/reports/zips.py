@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.measures import ratio, total
 from wardlake.functions.text import fold
 from wardlake.models.marts import active_licenses, with_known_zip
-from wardlake.models.staging import current_lots, current_requests, staged_licenses
+from wardlake.models.readers import current_lots, current_requests, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.operators.ranking import top_per_group
 from wardlake.sources.scratch import materialize

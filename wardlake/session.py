@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -18,9 +19,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A response body can take 600 KB, so the default batch of 4,096 rows would not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+STEPS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
@@ -33,7 +38,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
@@ -43,6 +48,16 @@ def map_together(spark: SparkSession, step: Callable[[Any], Any], items: Iterabl
     return run_together(spark, *(partial(step, item) for item in items))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame cached for a few actions. Its lineage stays, so a lost executor's share is recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of settings or run figures as a local relation, which needs no Python worker."""
     struct = StructType.fromDDL(schema)

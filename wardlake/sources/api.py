@@ -30,7 +30,6 @@ from wardlake.datasets import API_CURSOR, START_CURSOR
 from wardlake.operators.incremental import high_water_mark
 from wardlake.session import small_frame
 from wardlake.sources.lake import LandedYear
-from wardlake.sources.stored import StoredTable
 
 ROW_ID = ":id"
 """The API's own unique row id. Dataset keys may be null or repeated, so they cannot order a page."""
@@ -194,7 +193,7 @@ class LiveApi:
         """Fetch what a year still needs, and return its whole response log."""
         spark, dataset = landed.spark, landed.dataset
         connection = Connection(self._settings, dataset.name, dataset.retries, self._year_window(landed))
-        log = StoredTable(spark, f"{landed.root}/_responses/{dataset.name}/{landed.year}")
+        log = landed.response_log()
         after = landed.resume_token() or START_CURSOR
 
         def fetched(first_pages: DataFrame, first_id: int = 0) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wardlake.datasets import YEAR, Dataset, text_schema
-from wardlake.sources.lake import RawLake
+from wardlake.sources.lake import LOOSE_FILES, RawLake
 from wardlake.sources.stored import merge_schemas
 
 BATCH = "landed_batch"
 """Second partition column of a raw table: which write of the year a row came in."""
 
-_LOOSE_BATCH = "loose"
+_LOOSE_LABEL = "loose"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -75,17 +75,18 @@ def register_files(spark: SparkSession, table: str, path: str, schema: StructTyp
 
 
 def _partition(year: str, batch: str) -> str:
-    return f"PARTITION ({YEAR} = {_literal(year) if year else 'NULL'}, {BATCH} = {_literal(batch)})"
+    label = _LOOSE_LABEL if batch == LOOSE_FILES else batch
+    return f"PARTITION ({YEAR} = {_literal(year) if year else 'NULL'}, {BATCH} = {_literal(label)})"
 
 
 def registered_batches(spark: SparkSession, table: str) -> set[tuple[str, str]]:
-    """The (year, batch) partitions of a raw table; none for a table that is not over the lake."""
+    """The lake's (year, batch) pairs that a raw table shows; none for a table that is not over the lake."""
     if BATCH not in spark.table(table).columns:
         return set()
     partitions = set()
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        year, batch = (unquote(part.partition("=")[2]) for part in row.partition.split("/"))
-        partitions.add(("" if year == _NULL_PARTITION else year, batch))
+        year, label = (unquote(part.partition("=")[2]) for part in row.partition.split("/"))
+        partitions.add(("" if year == _NULL_PARTITION else year, LOOSE_FILES if label == _LOOSE_LABEL else label))
     return partitions
 
 
@@ -96,12 +97,9 @@ def register_dataset(lake: RawLake, dataset: Dataset, table: str) -> None:
     """
     spark = lake.spark
     heads = [(landed, landed.head()) for landed in lake.years(dataset)]
-    folders = {
-        (landed.year, batch or _LOOSE_BATCH): landed.folder.path_of(batch)
-        for landed, head in heads
-        for batch in head.batches
-    }
-    schema = merge_schemas([text_schema(*dataset.columns), *(head.schema for _, head in heads), text_schema(YEAR, BATCH)])
+    folders = {(landed.year, batch): landed.folder.path_of(batch) for landed, head in heads for batch in head.batches}
+    landed_schemas = [head.schema for _, head in heads]
+    schema = merge_schemas([text_schema(*dataset.columns), *landed_schemas, text_schema(YEAR, BATCH)])
     existing = _existing_columns(spark, table)
     if existing is None:
         location = _literal(f"{lake.root}/{dataset.name}")

@@ -5,14 +5,17 @@ They go through Hadoop's FileSystem, so any path Spark can write to works, and t
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_THIS_RUN = uuid4().hex[:8]
+
 
 def unique_name(prefix: str) -> str:
-    """A name that no other run, and no earlier attempt of this one, has used."""
-    return f"{prefix}_{uuid4().hex[:12]}"
+    """A name that has never been used, and that shows which run made it."""
+    return f"{prefix}_{_THIS_RUN}_{uuid4().hex[:12]}"
 
 
 class Folder:
@@ -87,7 +90,7 @@ class Folder:
             raise OSError(f"could not move {self.path_of(name)} to {destination}")
 
     def remove(self, name: str) -> None:
-        """Remove an entry. Callers pass only names that they generated and wrote in this run."""
-        if not name:
-            raise ValueError("a folder cannot remove itself")
+        """Remove an entry that this run named with `unique_name`. Anything else is refused."""
+        if not re.fullmatch(rf"\w+_{_THIS_RUN}_[0-9a-f]+", name):
+            raise ValueError(f"{self.path_of(name)} was not made by this run")
         self._system.delete(self._entry(name), True)

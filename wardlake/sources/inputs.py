@@ -1,7 +1,10 @@
-"""Readers for a data folder: one Parquet table, file or directory, per name.
+"""Readers for the data folder that a job is given. It is one of two things.
 
-The folder holds `raw_licenses`, `raw_requests` and `raw_lots` (all landed years), `api_pages` (a log of API
-responses), `request_feed` (request versions as polls deliver them) and `resume_tokens` (unfinished loads).
+An export has one Parquet table, file or directory, per name: `raw_licenses`, `raw_requests` and `raw_lots`
+(all landed years), `api_pages` (a log of API responses), `request_feed` (request versions as polls deliver
+them) and `resume_tokens` (unfinished loads).
+
+A warehouse root has a lake, which gives the same tables. Only the feed is no part of a lake.
 """
 
 from __future__ import annotations
@@ -10,7 +13,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.datasets import REQUESTS, Dataset
+from wardlake.datasets import DATASETS, REQUESTS, Dataset
+from wardlake.session import small_frame
+from wardlake.sources.files import Folder
+from wardlake.sources.lake import RAW, RawLake
 
 PULL_DATE = date(2026, 1, 1)
 """The run date that jobs over a data folder assume for its response log and feed, unless given another."""
@@ -23,23 +29,42 @@ FEED_SCHEMA = "feed_id bigint, received_at timestamp_ntz, " + ", ".join(f"{name}
 TOKEN_SCHEMA = "dataset string, run_year string, last_cursor string"
 
 
+def lake_in(spark: SparkSession, data_dir: str) -> RawLake | None:
+    """The lake of a warehouse root; None for an export."""
+    folder = Folder(spark, data_dir)
+    return RawLake(spark, f"{folder.uri()}/{RAW}") if folder.exists(RAW) else None
+
+
 def raw_path(data_dir: str, dataset: Dataset) -> str:
+    """Where an export keeps a raw table."""
     return f"{data_dir}/raw_{dataset.name}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """A raw table under its declared text schema; a column that the files lack reads as null."""
+    """A raw table with at least its declared text columns; one that the files lack reads as null."""
+    if lake := lake_in(spark, data_dir):
+        return lake.read(dataset)
     return spark.read.schema(dataset.schema).parquet(raw_path(data_dir, dataset))
 
 
 def read_raw_as_stored(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """A raw table with whatever columns its files have, for jobs that must see all of them."""
+    if lake := lake_in(spark, data_dir):
+        return lake.read(dataset)
     return spark.read.option("mergeSchema", True).parquet(raw_path(data_dir, dataset))
 
 
+def _latest_pull(lake: RawLake, dataset: Dataset) -> list[str]:
+    logs = [log for landed in lake.years(dataset) if (log := landed.response_log()).exists()]
+    return [log.folder.path_of(batch) for log in logs[-1:] for batch in log.head().batches]
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per HTTP response of an API pull, failures included."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/api_pages.parquet")
+    """One row per HTTP response of the latest API pull, failures included."""
+    reader = spark.read.schema(RESPONSE_SCHEMA)
+    if lake := lake_in(spark, data_dir):
+        return reader.parquet(*(path for dataset in DATASETS for path in _latest_pull(lake, dataset)))
+    return reader.parquet(f"{data_dir}/api_pages.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +74,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unfinished load, with the cursor to continue after."""
+    if lake := lake_in(spark, data_dir):
+        years = [landed for dataset in DATASETS for landed in lake.years(dataset)]
+        tokens = [(landed.dataset.name, landed.year, landed.resume_token()) for landed in years]
+        return small_frame(spark, tokens, TOKEN_SCHEMA).where("last_cursor IS NOT NULL")
     return spark.read.schema(TOKEN_SCHEMA).parquet(f"{data_dir}/resume_tokens.parquet")

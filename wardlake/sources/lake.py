@@ -16,6 +16,9 @@ from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.scratch import write_counted
 from wardlake.sources.stored import Commit, StoredTable, merge_schemas
 
+RAW = "raw"
+"""The lake's folder under a warehouse root."""
+
 LOOSE_FILES = ""
 """The batch name of files that lie directly in a year folder."""
 
@@ -40,7 +43,8 @@ class LandedYear(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, dataset: Dataset, year: str):
-        super().__init__(spark, f"{root}/{_folder_of(dataset.name)}/{_folder_of(year)}")
+        self._place = f"{_folder_of(dataset.name)}/{_folder_of(year)}"
+        super().__init__(spark, f"{root}/{self._place}")
         self.root = root
         self.dataset = dataset
         self.year = year
@@ -66,6 +70,10 @@ class LandedYear(StoredTable):
         head = self.head()
         self.commit(head, head.batches, head.schema, head.notes | {"resume_token": cursor})
 
+    def response_log(self) -> StoredTable:
+        """Every response that the live API gave while this year was pulled."""
+        return StoredTable(self.spark, f"{self.root}/_responses/{self._place}")
+
     def read(self) -> DataFrame:
         """The year's rows: the declared columns, any further ones that were landed, and the year."""
         head = self.head()
@@ -104,6 +112,10 @@ class RawLake:
         """The datasets that have a folder, declared or not."""
         return [dataset_named(_name_of(folder)) for folder in Folder(self.spark, self.root).subfolders()]
 
+    def batches(self, dataset: Dataset) -> set[tuple[str, str]]:
+        """The (year, batch) of every write that is now part of a dataset."""
+        return {(landed.year, batch) for landed in self.years(dataset) for batch in landed.head().batches}
+
     def read(self, dataset: Dataset) -> DataFrame:
         """All years as one table. A filter on the year prunes the other years' files from the plan."""
         nothing = self.spark.read.schema(dataset.schema).parquet()

@@ -1,8 +1,8 @@
 """From a log of API responses to the records that the API served.
 
 A response is good if its status is 200 and its body is one complete JSON array of objects. A page serves the
-records of its first good response and is lost if it has none. Pages are judged on a few small facts per
-response, so bodies are not shuffled to choose between attempts.
+records of its first good response and is lost if it has none. Attempts are compared on a few small facts
+per response, so a page that was answered millions of times never brings its bodies to one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from wardlake.sources.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+PAGE = ["dataset", "page_id"]
+RESPONSE = ["dataset", "response_id"]
+
 PAGE_SCHEMA = (
     "dataset string, page_id bigint, response_id bigint, record_count bigint, keys array<string>, last_cursor string"
 )
@@ -55,12 +58,12 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 def page_outcomes(verdicts: DataFrame) -> DataFrame:
     """One row per page with the facts of its first good response; `response_id` is null for a lost page."""
     first_good = F.expr("min(struct(response_id, record_count, keys, last_cursor)) FILTER (WHERE good) AS served")
-    return verdicts.groupBy("dataset", "page_id").agg(first_good).select("dataset", "page_id", "served.*")
+    return verdicts.groupBy(*PAGE).agg(first_good).select(*PAGE, "served.*")
 
 
 def serving_responses(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The responses that serve `pages`. Pass stored pages, so that their size decides the kind of join."""
-    return responses.join(pages.select("response_id"), "response_id", "left_semi")
+    return responses.join(pages.select(*RESPONSE), RESPONSE, "left_semi")
 
 
 def served_keys(pages: DataFrame) -> list[str]:

@@ -14,7 +14,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.sources.files import unique_name
+from wardlake.sources.files import Folder, unique_name
+
+_RUN_FOLDER = unique_name("wardlake")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path under this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/wardlake-{spark.sparkContext.applicationId}/{unique_name(label)}"
+    """A fresh path under this run's part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(label)}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove all that this run wrote to working space. Frames that read from there stop working."""
+    Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)
 
 
 def write_counted(frame: DataFrame, path: str, **measures: Column) -> dict[str, Any]:

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from wardlake.operators.ranking import latest_per_key
 from wardlake.sources.stored import StoredTable
 
-MAX_BATCHES = 16
+MAX_BATCHES = 32
 
 
 class UpsertTable:
     """One row per key: the greatest by `order`, and among equals the one written last.
 
     Rewriting a large table for every micro-batch would cost far more than the batch. An upsert therefore
-    only appends its rows, and reads choose the winners. Once enough batches have gathered they are merged,
-    and the large first batch joins in only when the others have grown to its size.
+    only appends its rows, and reads choose the winners.
     """
 
     def __init__(self, table: StoredTable, keys: Sequence[str], order: Sequence[str] = ()):
@@ -28,22 +27,24 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows in. Doing so again with the same rows changes nothing that can be read."""
-        stamped = rows.withColumn("_commit", F.lit(self.table.head().number + 1))
-        self.table.append(stamped)
-        self._merge_batches()
+        self.table.append(rows.withColumn("_commit", F.lit(self.table.head().number + 1)))
+        self._compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of `matching` on its key columns."""
         rows = self.table.read()
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return latest_per_key(rows, self._keys, self._order).drop("_commit")
 
-    def _merge_batches(self) -> None:
+    def _compact(self) -> None:
+        """Merge the recent batches once there are many. A batch larger than all later ones together is spared."""
         head = self.table.head()
         if len(head.batches) <= MAX_BATCHES:
             return
-        first_size, *other_sizes = map(self.table.folder.size, head.batches)
-        spared = int(first_size > sum(other_sizes))
+        sizes = [self.table.folder.size(batch) for batch in head.batches]
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
         winners = latest_per_key(self.table.read_batches(head.batches[spared:], head.schema), self._keys, self._order)
         self.table.commit(head, [*head.batches[:spared], self.table.write_batch(winners)], head.schema, head.notes)

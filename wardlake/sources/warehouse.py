@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlake.datasets import DATASETS, Dataset
 from wardlake.session import map_together
 from wardlake.sources.catalog import ensure_schema, register_dataset, register_files
 from wardlake.sources.files import Folder, unique_name
-from wardlake.sources.inputs import raw_path, read_raw_as_stored, read_tokens
-from wardlake.sources.lake import RawLake
+from wardlake.sources.inputs import lake_in, raw_path, read_raw_as_stored, read_tokens
+from wardlake.sources.lake import RAW, RawLake
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.stored import StoredTable
 
-RAW, STAGING, MARTS = "raw", "staging", "marts"
+STAGING, MARTS = "staging", "marts"
 
 MODELS = {
     "stage_licenses": (STAGING, "licenses"),
@@ -78,11 +79,12 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/reports/{name}")
 
     def publish(self, model: str) -> None:
-        """Point the model's catalog name at its latest committed files."""
+        """Point the model's catalog name at its latest committed files, without any unpublished columns."""
         table = self.storage(model)
         head = table.head()
         (batch,) = head.batches
-        register_files(self.spark, self.model_name(model), table.folder.path_of(batch), head.schema)
+        schema = StructType([column for column in head.schema if column.name not in head.notes.get("unpublished", ())])
+        register_files(self.spark, self.model_name(model), table.folder.path_of(batch), schema)
 
     def register_lake(self) -> None:
         """Create or refresh one raw table per dataset, over all its landed years."""
@@ -90,9 +92,13 @@ class Warehouse:
             register_dataset(self.lake, dataset, self.raw_name(dataset))
 
     def register_folder(self, data_dir: str, datasets: tuple[Dataset, ...] = DATASETS) -> Warehouse:
-        """Use a data folder's raw tables where they lie, in place of a lake."""
+        """Use a data folder's raw tables where they lie, in place of this warehouse's own lake."""
+        lake, folder = lake_in(self.spark, data_dir), Folder(self.spark, data_dir).uri()
         for dataset in datasets:
-            register_files(self.spark, self.raw_name(dataset), raw_path(data_dir, dataset), dataset.schema)
+            if lake:
+                register_dataset(lake, dataset, self.raw_name(dataset))
+            else:
+                register_files(self.spark, self.raw_name(dataset), raw_path(folder, dataset), dataset.schema)
         return self
 
     def import_folder(self, data_dir: str, datasets: tuple[Dataset, ...] = DATASETS) -> Warehouse:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,19 +23,22 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-DEDUP_SALTS = 64
-
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One feed row per key, however far apart its repeats arrive.
+    """One row per key, however far apart its repeats arrive.
 
-    A first pass under a salt thins out a flood of copies across many tasks; the second sees at most one row
-    per salt.
+    Spark's streaming deduplication shuffles every row, which would bring a flood of copies to one task. So
+    copies are first thinned out where they are read, within each Arrow batch; only the keys go to Python.
     """
-    salted = stream.withColumn("_salt", F.expr(f"pmod(xxhash64(feed_id), {DEDUP_SALTS})"))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def is_first(chunk: pd.DataFrame) -> pd.Series:
+        return ~chunk.duplicated()
+
+    first_in_chunk = F.pandas_udf(is_first, "boolean").asNondeterministic()
+    return stream.where(first_in_chunk(F.struct(*keys))).dropDuplicates(list(keys))
 
 
 def each_batch(stream: DataFrame, step: Callable[[DataFrame], None], mode: str = "append") -> DataStreamWriter:
@@ -81,6 +85,10 @@ class StreamJob(ABC):
         """An exactly-once Parquet sink in a folder of this job."""
         return stream.writeStream.format("parquet").option("path", f"{self.root}/{name}")
 
+    def arrived(self) -> DataFrame:
+        """Everything in the inbox so far, as a table."""
+        return self.spark.read.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start all queries with the given `DataStreamWriter.trigger` arguments."""
         stream = self._stream_session.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import stack
 from wardlake.operators.ranking import latest_per_key
 from wardlake.plans.ingest import land_pages
-from wardlake.session import map_together, small_frame
+from wardlake.session import cached, run_together, small_frame
 from wardlake.sources.inputs import PULL_DATE, RESPONSE_SCHEMA, read_feed, read_raw, read_responses
 from wardlake.sources.lake import RawLake
-from wardlake.sources.pages import judge_responses
+from wardlake.sources.pages import RESPONSE, judge_responses
 from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, first_seen
 
@@ -48,17 +48,27 @@ class PageLanding(StreamJob):
         super().__init__(spark, root, inbox)
         self.lake = lake or RawLake(spark, f"{self.root}/raw")
         self.year = run_year(run_date)
+        self.failed = self.table("failed_responses")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        failed = judge_responses(stream).where("NOT good").select(*stream.columns)
-        return {"pages": each_batch(stream, self.land), "failed": self.file_sink(failed, "failed_responses")}
+        return {"pages": stream.writeStream.foreachBatch(self.land)}
+
+    def land(self, responses: DataFrame, batch_id: int) -> None:
+        """Judge a micro-batch once, then land each dataset's new pages and set the failures aside."""
+        verdicts = judge_responses(responses).drop("body")
 
-    def land(self, responses: DataFrame) -> None:
         def land_dataset(name: str) -> None:
-            land_pages(self.lake.year(dataset_named(name), self.year), responses, None, append=True, tags=self.tags)
+            landed = self.lake.year(dataset_named(name), self.year)
+            land_pages(landed, responses, None, append=True, tags=self.tags, verdicts=verdicts)
+
+        def set_failures_aside() -> None:
+            if self.failed.head().notes.get("batch_id") != batch_id:
+                failures = responses.join(verdicts.where("NOT good"), RESPONSE, "left_semi")
+                self.failed.append(failures.select(*responses.columns), batch_id=batch_id)
 
-        names = [row.dataset for row in responses.select("dataset").distinct().collect()]
-        map_together(self.spark, land_dataset, names)
+        with cached(verdicts):
+            names = [row.dataset for row in verdicts.select("dataset").distinct().collect()]
+            run_together(self.spark, set_failures_aside, *(partial(land_dataset, name) for name in names))
 
     def result(self) -> DataFrame:
         records = [small_frame(self.spark, [], "dataset string, page_id bigint, response_id bigint")]

@@ -11,13 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlake.datasets import CURSOR
 from wardlake.models.marts import AREA, with_known_zip
 from wardlake.operators.combine import stack
-from wardlake.operators.ranking import latest_per_key
 from wardlake.session import run_together
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, first_seen
-from wardlake.streaming.landing import HAS_KEY, NEWEST, newest_deliveries, stage_deliveries
+from wardlake.streaming.landing import HAS_KEY, NEWEST, stage_deliveries
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -49,7 +48,7 @@ class LiveComplaintMart(StreamJob):
 
     def update(self, deliveries: DataFrame) -> None:
         arrived = (
-            newest_deliveries(deliveries, "request_id", CURSOR, *AREA, "complaint_type", "closed_at")
+            stage_deliveries(deliveries.where(HAS_KEY), "request_id", CURSOR, *AREA, "complaint_type", "closed_at")
             .withColumn("is_open", F.isnull("closed_at"))
             .drop("closed_at")
         )
@@ -60,16 +59,22 @@ class LiveComplaintMart(StreamJob):
         run_together(self.spark, lambda: self.requests.upsert(arrived), self._publish)
 
     def _tally_after(self, arrived: DataFrame, is_first: bool) -> DataFrame:
-        def counted(versions: DataFrame, requests: int) -> DataFrame:
-            return with_known_zip(versions).selectExpr(*self.cell, f"bigint({requests}) AS requests")
-
-        if is_first:
-            parts = [counted(arrived, 1)]
-        else:
-            before = self.requests.read(matching=arrived.select("request_id"))
-            after = latest_per_key(before.unionByName(arrived), ["request_id"], NEWEST)
-            parts = [self.tally.read(), counted(before, -1), counted(after, 1)]
-        return stack(parts).groupBy(*self.cell).agg(F.sum("requests").alias("requests")).where("requests > 0")
+        """The tally with each arrived request's stored version withdrawn and its newest version counted."""
+        versions, tallies = [arrived.withColumn("is_stored", F.lit(False))], []
+        if not is_first:
+            stored = self.requests.read(matching=arrived.select("request_id"))
+            versions.append(stored.withColumn("is_stored", F.lit(True)))
+            tallies.append(self.tally.read())
+        newest = f"max(struct({', '.join([*NEWEST, *self.cell])}))"
+        moves = (
+            stack(versions)
+            .groupBy("request_id")
+            .agg(F.expr(f"{newest} FILTER (WHERE is_stored) AS before"), F.expr(f"{newest} AS after"))
+            .selectExpr("stack(2, before, -1L, after, 1L) AS (version, requests)")
+            .select("version.*", "requests")
+        )
+        cells = stack([with_known_zip(moves), *tallies]).groupBy(*self.cell)
+        return cells.agg(F.sum("requests").alias("requests")).where("requests > 0")
 
     def _publish(self) -> None:
         self.mart.replace(
@@ -94,14 +99,15 @@ class SlidingComplaintCounts(StreamJob):
         return UpsertTable(self.table("counts"), ["window_start", "borough"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sightings = stage_deliveries(stream.where(HAS_KEY), "request_id", "borough", "created_at").select(
-            "feed_id", "request_id", "borough", F.window("created_at", WINDOW_LENGTH, WINDOW_SLIDE)
+        sightings = (
+            stage_deliveries(stream.where(HAS_KEY), "request_id", "borough", "created_at")
+            .select("request_id", "borough", F.window("created_at", WINDOW_LENGTH, WINDOW_SLIDE))
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", "request_id")
         )
         counts = (
-            first_seen(sightings, ["window", "borough", "request_id"])
-            .groupBy("window", "borough")
-            .count()
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", "count AS complaint_count")
+            first_seen(sightings, ["window_start", "borough", "request_id"])
+            .groupBy("window_start", "window_end", "borough")
+            .agg(F.count("*").alias("complaint_count"))
         )
         return {"counts": each_batch(counts, self.counts.upsert, "update")}
 

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.datasets import CURSOR, REQUESTS
 from wardlake.functions.periods import MICROS_PER_DAY, micros_between
-from wardlake.models.staging import STAGED_REQUESTS, identified_lots, staged_licenses
+from wardlake.models.readers import identified_lots, staged_licenses
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.incremental import merge_upsert
 from wardlake.operators.lookup import Lookup
 from wardlake.reports.zips import businesses_per_zip
-from wardlake.session import run_together
+from wardlake.session import cached, run_together
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
@@ -119,16 +120,13 @@ class OverdueList(StreamJob):
         return {"overdue": each_batch(newest, self.update, "update")}
 
     def update(self, changed: DataFrame) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             arrival = changed.agg(F.max("received_at").cast("string")).first()[0]
             clock = max(filter(None, [arrival, self.open_requests.head().notes.get("clock")]), default=None)
             rows = changed.where("request_id IS NOT NULL").drop("received_at")
             if self.open_requests.exists():
                 rows = merge_upsert(self.open_requests.read(), rows, "request_id")
             still_open = self.open_requests.replace(rows.where("closed_at IS NULL"), clock=clock)
-        finally:
-            changed.unpersist()
         self.overdue.replace(
             still_open.withColumn("clock", F.lit(clock).cast("timestamp_ntz"))
             .withColumn("age", micros_between("created_at", "clock"))
@@ -146,11 +144,20 @@ class LotEnrichment(StreamJob):
     `lots` has one row per `bbl`; `licenses` are staged. Both are reduced and stored once, not per batch.
     """
 
+    enriched_schema = (
+        "feed_id bigint, request_id string, zip_code string, lot_found boolean, year_built int,"
+        " land_use_code string, assessed_total_value double, zip_business_count bigint"
+    )
+
     def __init__(
-        self, spark: SparkSession, lots: DataFrame, licenses: DataFrame, root: str | None = None, inbox: str | None = None
+        self,
+        spark: SparkSession,
+        lots: DataFrame,
+        licenses: DataFrame,
+        root: str | None = None,
+        inbox: str | None = None,
     ):
         super().__init__(spark, root, inbox)
-        self.enriched = self.table("enriched_requests")
         self._lots, self._businesses = run_together(
             spark,
             lambda: Lookup(lots.dropna(subset="bbl").selectExpr("bbl", "true AS is_lot", *LOT_TRAITS), ["bbl"]),
@@ -158,14 +165,10 @@ class LotEnrichment(StreamJob):
         )
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        deliveries = stage_deliveries(stream, "request_id", "zip_code", "bbl")
-        return {"enriched": deliveries.writeStream.foreachBatch(self.append)}
-
-    def append(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Append a batch, unless it is the last committed one coming again after a restart."""
-        if self.enriched.head().notes.get("batch_id") == batch_id:
-            return
-        rows = self._businesses.join(self._lots.join(deliveries)).selectExpr(
+        columns = ("request_id", "zip_code", "bbl")
+        history = stage_deliveries(self.arrived(), *columns)
+        with_lots = self._lots.join(stage_deliveries(stream, *columns), like=history)
+        enriched = self._businesses.join(with_lots, like=history).selectExpr(
             "feed_id",
             "request_id",
             "zip_code",
@@ -173,10 +176,10 @@ class LotEnrichment(StreamJob):
             *LOT_TRAITS,
             "IF(zip_code IS NULL, NULL, coalesce(business_count, 0)) AS zip_business_count",
         )
-        self.enriched.append(rows, batch_id=batch_id)
+        return {"enriched": self.file_sink(enriched, "enriched_requests")}
 
     def result(self) -> DataFrame:
-        return self.enriched.read()
+        return self.spark.read.schema(self.enriched_schema).parquet(f"{self.root}/enriched_requests")
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
