@@ -11,7 +11,8 @@ from random import Random
 
 from wardlake.datasets import API_CURSOR, CURSOR, START_CURSOR, YEAR
 
-ZIPS = ["19500"] * 6 + ["20001", " 20001-4417", "ZX 20002", "20003", "20004", "20005", "00000", "123", "", "N/A", "２０００１"]
+ZIPS = ["19500"] * 6 + ["20001", " 20001-4417", "ZX 20002", "20003", "20004", "20005", "00000", "123"]
+ZIPS += ["", "N/A", "２０００１"]
 YEARS = ["2022", "2023", "2023", "2025", "2025", "2026", "2026", " 2025", "n/a", "", "_x.y"]
 BAD_TIMES = ["", "2024", "03/05/2024", "2023-02-30", "2024-03-10T24:00:00", "2024-03-10T02:30", "2024-03-10T02:30:00Z"]
 BAD_NUMBERS = ["", "n/a", "NaN", "Infinity", "1d", "0x1F", "1e999", "1,200", "$900", "４"]
@@ -42,8 +43,9 @@ class _Maker(Random):
         if self.random() < 0.1:
             return self.choice([*BAD_TIMES, "1900-01-01", "1969-12-31T23:59:59.5"])
         # Several of these starts lie just before a daylight saving change.
-        start = self.choice([datetime(2022, 11, 1), datetime(2023, 3, 10), datetime(2023, 12, 20), datetime(2024, 3, 3)])
-        moment = start + timedelta(hours=self.choice([0, 0, 168, 169, 336, self.randrange(900)]), minutes=self.choice([0, 150]))
+        start = datetime(*self.choice([(2022, 11, 1), (2023, 3, 10), (2023, 12, 20), (2024, 3, 3)]))
+        hours = self.choice([0, 0, 168, 169, 336, self.randrange(900)])
+        moment = start + timedelta(hours=hours, minutes=self.choice([0, 150]))
         return moment.strftime(self.choice(["%Y-%m-%dT%H:%M:%S.000"] * 3 + ["%Y-%m-%d", " %Y-%m-%d %H:%M:%S\t"]))
 
     def cursor(self) -> str:
@@ -98,7 +100,9 @@ class _Maker(Random):
             "address_state": None,
             "address_zip": self.choice([*ZIPS, "00704"]),
             "address_borough": self.choice(["Bronx", "BRONX", "Queens"]),
-            "contact_phone": self.choice(["555-000-0001", "12", *(f"(555) 000-{self.randrange(900):04d}" for _ in range(30))]),
+            "contact_phone": self.choice(
+                ["555-000-0001", "12", *(f"(555) 000-{self.randrange(900):04d}" for _ in range(30))]
+            ),
         }
 
     def lot(self) -> dict:

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from wardlake.cli import folder_jobs
+from wardlake.jobs import folder_jobs
 from wardlake.portable_sql import statement, statement_names
 
 JOBS = folder_jobs()
@@ -53,8 +53,13 @@ WITH_STEPS_THAT_NEED_ROWS = (
     "capped_ingest",
     "complaint_hotspot_regions",
     "complaint_type_itemsets",
+    "complaints_near_businesses",
+    "extract_drift",
     "extract_lots",
+    "fill_missing_zip",
     "merge_lots",
+    "stream_enrich_with_lots",
+    "stream_land_pages",
     "stream_overdue_requests",
     "year_window_scan",
 )

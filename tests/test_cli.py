@@ -2,11 +2,15 @@
 
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 from wardlake.cli import main
+from wardlake.datasets import LOTS, YEAR
 from wardlake.portable_sql import statement
+from wardlake.sources.inputs import read_raw
 from wardlake.streaming.live_marts import LiveComplaintMart
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -21,8 +25,8 @@ def test_a_year_from_adoption_to_query(tiny_dir, tmp_path, capsys):
 
     dated = ("--run-date", "2026-01-01")
     assert run("adopt", "--data", tiny_dir) == (0, "")
-    with pytest.raises(SystemExit, match="already holds data"):
-        run("adopt", "--data", tiny_dir)
+    adopted = set(tmp_path.rglob("*"))
+    assert run("adopt", "--data", tiny_dir) == (0, "") and set(tmp_path.rglob("*")) == adopted
     status, printed = run("audit", *dated)
     assert status == 1 and "for lots/2026" in printed
 
@@ -34,14 +38,27 @@ def test_a_year_from_adoption_to_query(tiny_dir, tmp_path, capsys):
 
     status, printed = run("check")
     assert status == 1 and "not_null on merge_requests.request_id" in printed
-    status, printed = run("sql", "SELECT zip_code FROM sql_marts.complaints_by_zip ORDER BY complaint_count DESC LIMIT 1")
+    status, printed = run("sql", "SELECT max_by(zip_code, complaint_count) FROM sql_marts.complaints_by_zip")
     assert status == 0 and "19500" in printed
 
 
-def test_reports_are_listed_and_written(spark, tiny_dir, tmp_path, capsys):
-    assert main(["report"]) == 0
+def test_bare_year_folders_of_another_system_are_adopted(spark, tmp_path):
+    for year, columns in {"2024": {"bbl": ["1"]}, "2025": {"bbl": ["2"], "flood": ["yes"]}}.items():
+        (tmp_path / "tax-lots" / year).mkdir(parents=True)
+        pq.write_table(pa.table(columns), tmp_path / "tax-lots" / year / "data.parquet")
+    assert main(["adopt", "--root", f"{tmp_path}/city", "--years", f"lots={tmp_path}/tax-lots"]) == 0
+    lots = read_raw(spark, f"{tmp_path}/city", LOTS)
+    assert rows_of(lots, "bbl", "flood", YEAR) == [("1", None, "2024"), ("2", "yes", "2025")]
+
+
+def test_jobs_are_listed_described_and_written(spark, tiny_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0
     assert "zip_scorecard: Each ZIP's" in capsys.readouterr().out
-    assert main(["report", "zip_scorecard", "--data", tiny_dir, "--output", f"{tmp_path}/scorecard"]) == 0
+    assert main(["jobs", "zip_scorecard"]) == 0
+    assert "one row per ZIP" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no job"):
+        main(["run", "scorecard", "--data", tiny_dir])
+    assert main(["run", "zip_scorecard", "--data", tiny_dir, "--output", f"{tmp_path}/scorecard"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/scorecard"), tiny_dir, statement("zip_scorecard"))
 
 

@@ -43,10 +43,12 @@ def test_affected_lots(spark, data_dir):
 
 
 def test_sketches_of_many_lots_stay_small_and_merge_without_double_counting(spark):
-    rows = [{"bbl": str(lot), YEAR: year} for year, first in (("2024", 0), ("2025", 20_000)) for lot in range(first, first + 40_000)]
+    lots_by_year = {"2024": range(40_000), "2025": range(20_000, 60_000)}
+    rows = [{"bbl": str(lot), YEAR: year} for year, lots in lots_by_year.items() for lot in lots]
     sketches = lot_sketches(raw_frame(spark, REQUESTS, rows))
     assert all(len(row.sketch) < 17_000 for row in sketches.collect())
-    assert_estimates(lots_to_date(sketches), [(None, 2024, 40_000, 40_000, 40_000), (None, 2025, 40_000, 40_000, 60_000)], 2)
+    exact = [(None, 2024, 40_000, 40_000, 40_000), (None, 2025, 40_000, 40_000, 60_000)]
+    assert_estimates(lots_to_date(sketches), exact, 2)
 
 
 def test_cumulative_counts_need_only_the_stored_sketches_of_old_years(spark, tmp_path):

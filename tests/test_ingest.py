@@ -17,13 +17,13 @@ from wardlake.datasets import CURSOR, LICENSES, LOTS, REQUESTS, START_CURSOR, YE
 from wardlake.operators.cursors import CursorIndex, keyset_scan
 from wardlake.plans.compaction import compact_dataset, compact_year
 from wardlake.plans.cursor_loads import capped_ingest, capped_run, load_in_capped_runs, ordered_page
-from wardlake.plans.ingest import ingest_dataset, ingest_year, load_year, lost_pages
+from wardlake.plans.ingest import ingest_dataset, ingest_year, load_year, lost_pages, recorded, resume_request_ingest
 from wardlake.portable_sql import statement
 from wardlake.quality.checks import CheckFailed
 from wardlake.quality.landing import audit_lake, audit_landed_partitions, require_raw_tables
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.lake import RawLake
-from wardlake.sources.pages import column_for
+from wardlake.sources.pages import Pull, column_for
 
 
 def cursor(day: int) -> str:
@@ -41,7 +41,7 @@ def keys_in(landed) -> str:
 def test_every_served_key_is_landed_as_text_under_a_column_of_its_own(spark, warehouse):
     record = {"bbl": " 1\n", "BBL": "2", "unitsres": 4, "tags": ["a"], "at": {"x": None}, "a.b": True, YEAR: "1999"}
     landed = warehouse.lake.year(LOTS, "2026")
-    load_year(landed, response_log(spark, response(1, "lots", 1, [record])))
+    load_year(landed, Pull(response_log(spark, response(1, "lots", 1, [record]))))
     row = landed.read().first()
     assert [row[column_for(key)] for key in record] == [" 1\n", "2", "4", '["a"]', '{"x":null}', "true", "1999"]
     assert (row[YEAR], row.appdate) == ("2026", None)
@@ -50,9 +50,9 @@ def test_every_served_key_is_landed_as_text_under_a_column_of_its_own(spark, war
 def test_a_load_replaces_only_its_year_and_empty_input_writes_nothing(spark, tmp_path):
     lake = RawLake(spark, str(tmp_path))
     lake.import_rows(LOTS, raw_frame(spark, LOTS, [{"bbl": "a"}, {"bbl": "b", YEAR: "2026"}]))
-    load_year(lake.year(LOTS, "2026"), response_log(spark, response(1, "lots", 1, [{"bbl": "c"}])))
-    load_year(lake.year(LOTS, "2026"), response_log(spark, response(1, "lots", 1, [])))
-    load_year(lake.year(LOTS, "2027"), response_log(spark))
+    load_year(lake.year(LOTS, "2026"), Pull(response_log(spark, response(1, "lots", 1, [{"bbl": "c"}]))))
+    load_year(lake.year(LOTS, "2026"), Pull(response_log(spark, response(1, "lots", 1, []))))
+    load_year(lake.year(LOTS, "2027"), Pull(response_log(spark)))
     assert rows_of(lake.read(LOTS), "bbl", YEAR) == [("a", "2025"), ("c", "2026")]
     assert not (tmp_path / "lots" / "2027").exists()
 
@@ -67,7 +67,7 @@ def test_a_resumed_load_survives_a_stop_and_waits_for_its_lost_page(spark, wareh
     ]
 
     def resume():
-        return ingest_dataset(landed, lambda _: response_log(spark, *pages))
+        return ingest_dataset(landed, recorded(response_log(spark, *pages)))
 
     with stopping_at_commit("requests/2026"):
         resume()
@@ -98,7 +98,7 @@ def test_the_yearly_run_skips_resumes_and_loads_and_a_rerun_does_nothing(spark,
 
     def source(landed):
         asked.append(landed.dataset.name)
-        return log
+        return Pull(log)
 
     kept = [("licenses", "2020", "keep", 1, 0, 1, 0), ("licenses", year, "skip", 1, 0, 1, 0)]
     first, second = ingest_year(warehouse, source).collect(), ingest_year(warehouse, source)
@@ -107,14 +107,22 @@ def test_the_yearly_run_skips_resumes_and_loads_and_a_rerun_does_nothing(spark,
     assert sorted(asked) == ["lots", "requests"]
 
 
+def test_a_stopped_adoption_continues_and_a_rerun_of_the_resume_adds_nothing(spark, odd_dir, tmp_path):
+    with stopping_at_commit("requests/2026"):
+        resume_request_ingest(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        rows = resume_request_ingest(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(rows, odd_dir, statement("resume_request_ingest"))
+
+
 def test_the_yearly_run_names_everything_that_is_missing(spark, warehouse):
     with pytest.raises(CheckFailed, match="licenses, lots, requests"):
         require_raw_tables(warehouse)
     log = response_log(spark, response(1, "requests", 1, [request("a", 1)]), response(2, "lots", 1, None, status=503))
     with pytest.raises(CheckFailed, match="licenses/2026, lots/2026"):
-        ingest_year(warehouse, lambda _: log, date(2026, 1, 1))
+        ingest_year(warehouse, recorded(log), date(2026, 1, 1))
     with pytest.raises(CheckFailed, match="empty raw tables: licenses, lots$"):
-        ingest_year(warehouse, lambda _: log, date(2026, 1, 1), allow_missing=True)
+        ingest_year(warehouse, recorded(log), date(2026, 1, 1), allow_missing=True)
 
 
 def test_the_audit_lists_every_expected_year(spark, odd_dir):
@@ -129,13 +137,14 @@ def test_the_audit_measures_data_files_and_ignores_markers(spark, tmp_path):
     (tmp_path / "licenses" / "2026").mkdir(parents=True)
     (tmp_path / "licenses" / "2026" / "_SUCCESS").write_text("done")
     size = sum(path.stat().st_size for path in tmp_path.glob("lots/2026/*/part-*"))
-    assert rows_of(audit_lake(lake, "2026"), "dataset", "size_bytes") == [("licenses", None), ("lots", size), ("requests", None)]
+    sizes = rows_of(audit_lake(lake, "2026"), "dataset", "size_bytes")
+    assert sizes == [("licenses", None), ("lots", size), ("requests", None)]
 
 
 def test_capped_runs_keep_ties_together_and_add_up_to_one_load(spark, warehouse):
     days = [1, 2, 3, 4, 4, 4, 5, 6, 7, 8, 9]
-    source = raw_frame(spark, REQUESTS, [{"unique_key": key, CURSOR: cursor(day)} for key, day in zip("abcdefghijk", days)])
-    source, landed = source.drop(YEAR), warehouse.lake.year(REQUESTS, "2026")
+    rows = [{"unique_key": key, CURSOR: cursor(day)} for key, day in zip("abcdefghijk", days)]
+    source, landed = raw_frame(spark, REQUESTS, rows).drop(YEAR), warehouse.lake.year(REQUESTS, "2026")
     index = CursorIndex(source)
     assert capped_run(landed, source, index, cap=4)
     with stopping_at_commit("requests/2026"):

@@ -41,7 +41,8 @@ def test_regression_equals_least_squares(spark, request, folder):
     design = np.column_stack([np.ones(len(zips)), standardized(zips.to_numpy())])
     coefficients = np.linalg.lstsq(design, response)[0]
     r_squared = float(1 - np.var(response - design @ coefficients) / np.var(response))
-    expected = [(term, value, r_squared, len(zips)) for term, value in zip(("intercept", *PREDICTORS), coefficients.tolist())]
+    terms = zip(("intercept", *PREDICTORS), coefficients.tolist())
+    expected = [(term, value, r_squared, len(zips)) for term, value in terms]
     assert_rows(complaint_driver_regression(spark, data_dir), expected)
 
 
@@ -51,13 +52,15 @@ def test_regression_equals_least_squares(spark, request, folder):
     ids=["constant predictor", "collinear", "too few", "constant response"],
 )
 def test_regression_without_a_unique_or_meaningful_fit(spark, zips, value, response, has_fit):
-    scorecard = spark.range(zips).selectExpr("id", "id * id", value, response).toDF(*PREDICTORS, "complaints_per_business")
+    columns = (*PREDICTORS, "complaints_per_business")
+    scorecard = spark.range(zips).selectExpr("id", "id * id", value, response).toDF(*columns)
     for row in ratio_regression(scorecard).collect():
         assert (row.coefficient is not None, row.r_squared, row.zip_count) == (has_fit, None, zips)
 
 
 def test_segments_are_tight_and_their_distances_exact(spark, sample_dir):
-    zips = table_from_sql(sample_dir, statement("zip_scorecard")).dropna(subset="mean_year_built").query("mean_assessed_value > 0")
+    zips = table_from_sql(sample_dir, statement("zip_scorecard"))
+    zips = zips.dropna(subset="mean_year_built").query("mean_assessed_value > 0")
     found = zip_segments(spark, sample_dir).toPandas()
     assert sorted(found.zip_code) == sorted(zips.zip_code) and set(found.segment) == {1, 2, 3, 4, 5}
     zips = zips.merge(found)
@@ -125,7 +128,8 @@ def test_the_classifier_ranks_at_least_as_well_as_each_types_past(spark, sample_
     predicted = request_models.slow_request_classifier(spark, sample_dir).toPandas()
     scored = later.merge(predicted)
     assert len(scored) == len(later) == len(predicted)
-    by_type = scored.complaint_type.map(training.groupby("complaint_type").is_slow.mean()).fillna(training.is_slow.mean())
+    slow_shares = training.groupby("complaint_type").is_slow.mean()
+    by_type = scored.complaint_type.map(slow_shares).fillna(training.is_slow.mean())
     assert area_under_curve(scored.is_slow, scored.slow_probability) >= area_under_curve(scored.is_slow, by_type)
 
 
@@ -137,7 +141,9 @@ def test_the_forecast_beats_last_year_and_depends_on_the_history_alone(spark, sa
     rows = rows_of(request_models.complaint_volume_forecast(spark, sample_dir))
     months = {(kind, date(2024, month, 1)) for kind, start in counts if start.year < 2024 for month in range(1, 13)}
     assert_rows([row[:3] for row in rows], [(*key, counts.get(key, 0)) for key in months])
-    last_year_error = sum(abs(actual - counts.get((kind, start.replace(year=2023)), 0)) for kind, start, actual, _ in rows)
+    last_year_error = sum(
+        abs(actual - counts.get((kind, start.replace(year=2023)), 0)) for kind, start, actual, _ in rows
+    )
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < last_year_error
 
     history = current_requests(spark, sample_dir).where("year(created_at) < 2024")
@@ -173,10 +179,13 @@ def test_a_planted_opening_effect_is_recovered_despite_growth_and_busier_sites(s
             day = date(2021 + quarter // 4, 1 + 3 * (quarter % 4), 1)
             usual = (4 + quarter) * (2 if trade else 1)
             requests += [(day, *point)] * (usual + 3 * (trade == "Bar" and day > opening))
+    licenses.append((None,) * 5)
+    requests += [(None, 40.0, -74.0), (date(1900, 1, 1), 40.0, -74.0)]
+    license_columns = "license_category string, license_created_date date"
     place = "latitude double, longitude double"
     effects = opening_effects(
-        small_frame(spark, [*licenses, (None,) * 5], f"business_id string, license_category string, license_created_date date, {place}"),
-        small_frame(spark, [*requests, (None, 40.0, -74.0), (date(1900, 1, 1), 40.0, -74.0)], f"created_at date, {place}"),
+        small_frame(spark, licenses, f"business_id string, {license_columns}, {place}"),
+        small_frame(spark, requests, f"created_at date, {place}"),
         small_frame(spark, lots, f"bbl string, borough string, land_use_code string, total_units int, {place}"),
     )
     assert_rows(

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from tests.support import rows_of
 from wardlake.datasets import LOTS, REQUESTS, START_CURSOR
 from wardlake.plans.ingest import ingest_dataset
+from wardlake.quality.api_audits import fetch_retry_report
 from wardlake.sources.api import ApiError, ApiSettings, Connection, LiveApi, send
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,11 +32,10 @@ SETTINGS = ApiSettings(
 )
 
 COLUMNS = (":id", ":updated_at", "unique_key", "created_date")
+CREATED = ["2025-12-31T23:59:59.999", "2026-01-01T00:00:00.000", *["2027-01-01T00:00:00.000"] * 8]
 RECORDS = [
     (f"row-{key}'", f"2025-01-0{day}T00:00:00.000", key, created)
-    for key, day, created in zip(
-        "abcdefghij", "1222223449", ["2025-12-31T23:59:59.999", "2026-01-01T00:00:00.000", *["2027-01-01T00:00:00.000"] * 8]
-    )
+    for key, day, created in zip("abcdefghij", "1222223449", CREATED)
 ]
 
 
@@ -49,6 +49,10 @@ def answer_query(request, timeout):
         return 200, json.dumps([dict(row) for row in rows])
 
 
+def fails_after_c(request, timeout):
+    return (503, "busy") if b"row-c" in request.data else answer_query(request, timeout)
+
+
 def ingest(landed, transport=answer_query, **settings):
     action, landing = ingest_dataset(landed, LiveApi(replace(SETTINGS, transport=transport, **settings)).pull)
     return action, landing.lost_pages, "".join(key for (key,) in rows_of(landed.read(), "unique_key"))
@@ -60,9 +64,6 @@ def test_each_row_is_pulled_once_although_ties_span_pages(warehouse, dataset, pa
 
 
 def test_a_pull_with_a_lost_page_continues_there(warehouse):
-    def fails_after_c(request, timeout):
-        return (503, "busy") if b"row-c" in request.data else answer_query(request, timeout)
-
     landed = warehouse.lake.year(REQUESTS, "2026")
     assert ingest(landed, fails_after_c) == ("load", 1, "abcghij")
     assert landed.resume_token() == START_CURSOR
@@ -78,6 +79,22 @@ def test_a_saved_cursor_limits_the_pull_and_the_load_completes(warehouse, day, k
     assert landed.resume_token() is None
 
 
+def test_capped_pulls_keep_ties_together_and_wait_for_lost_pages(warehouse):
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    assert ingest(landed, fails_after_c, row_cap=3) == ("load", 1, "abc")
+    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdef")
+    assert landed.resume_token() == "2025-01-02T00:00:00.000"
+    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdefghi")
+    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdefghij")
+    assert ingest(landed, row_cap=3) == ("skip", 0, "abcdefghij")
+
+
+def test_a_live_pull_can_be_audited_from_the_warehouse(spark, warehouse):
+    ingest(warehouse.lake.year(REQUESTS, "2026"), fails_after_c)
+    report = fetch_retry_report(spark, warehouse.root)
+    assert rows_of(report, "dataset", "response_count", "outcome") == [("requests", 3, "lost")]
+
+
 def test_the_year_window_includes_its_first_instant_only(warehouse):
     assert ingest(warehouse.lake.year(REQUESTS, "2026"), created_in_run_year=True) == ("load", 0, "b")
 
@@ -92,7 +109,8 @@ def scripted(outcomes, **settings):
             raise outcome
         return outcome
 
-    return Connection(replace(SETTINGS, transport=transport, sleep=waits.append, **settings), "lots", 4), requests, waits
+    connection = Connection(replace(SETTINGS, transport=transport, sleep=waits.append, **settings), "lots", 4)
+    return connection, requests, waits
 
 
 def test_waits_double_and_each_request_has_a_fresh_budget():
@@ -115,7 +133,7 @@ def test_connections_share_the_rate_limit():
     assert waits == [pytest.approx(40, abs=1)]
 
 
-@pytest.mark.parametrize(("outcomes", "attempts"), [([(403, "")], 1), ([(503, "")] * 5, 5)])
+@pytest.mark.parametrize(("outcomes", "attempts"), [([(403, "")], 1), ([(404, "")], 1), ([(503, "")] * 5, 5)])
 def test_a_refusal_or_an_unplannable_pull_fails_the_job(outcomes, attempts):
     connection, requests, _ = scripted(outcomes)
     with pytest.raises(ApiError):

@@ -41,7 +41,8 @@ def complaints(spark):
         ("11101", "QUEENS", "Parking"),
         ("", "QUEENS", "Noise"),
     ]
-    return marts.complaint_counts(staged(spark, STAGED_REQUESTS, (REQUESTS.zip_column, "borough", "complaint_type"), rows))
+    columns = (REQUESTS.zip_column, "borough", "complaint_type")
+    return marts.complaint_counts(staged(spark, STAGED_REQUESTS, columns, rows))
 
 
 @pytest.fixture(scope="module")

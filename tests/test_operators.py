@@ -1,6 +1,7 @@
 """The general operators against brute force, on the paths that large data takes."""
 
 import math
+from collections import Counter
 from itertools import combinations, pairwise, product
 from random import Random
 
@@ -9,6 +10,7 @@ import pytest
 from tests.support import assert_rows, plan_of, rows_of
 from wardlake.functions.geo import EARTH_RADIUS_M
 from wardlake.operators.graph import connected_components, trace_roots
+from wardlake.operators.incremental import merge_upsert
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import cumulative_counts
 from wardlake.operators.similarity import similar_members
@@ -27,9 +29,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark):
         assert_rows(lookup.join(facts, how), facts.join(table, "key", how))
 
 
+def test_an_upsert_replaces_whole_rows_inserts_and_deletes_nothing(spark):
+    target = small_frame(spark, [("old", 1, 1), ("old", 2, 2)], "label string, key int, size int")
+    batch = small_frame(spark, [(2, None, None), (3, 3, "new")], "key int, size int, label string")
+    assert_rows(merge_upsert(target, batch, "key"), [("old", 1, 1), (None, 2, None), ("new", 3, 3)])
+
+
 def test_cumulative_counts_cross_range_borders(spark):
     random = Random(1)
-    rows = [(group, value, random.randint(1, 9)) for group, size in (("hot", 400), (None, 30), ("x", 1)) for value in range(size)]
+    sizes = {"hot": 400, None: 30, "x": 1}
+    rows = [(group, value, random.randint(1, 9)) for group, size in sizes.items() for value in range(size)]
     expected = [
         (
             group,
@@ -83,23 +92,44 @@ def scattered_points(seed):
     return [*points, (-33.0, 180.0 if seed % 2 else -180.0)]
 
 
-def test_distance_joins_hold_at_the_poles_and_the_date_line(spark):
+def assert_searches_equal_brute_force(spark, here, there, metres, kinds):
+    points = small_frame(spark, here, "latitude double, longitude double")
+    numbered = [(number, number % kinds or None, *at) for number, at in enumerate(there)]
+    targets = small_frame(spark, numbered, "target int, kind int, latitude double, longitude double")
+    in_reach = [
+        (at, far, number, kind)
+        for at, (number, kind, *position) in product(set(here), numbered)
+        if (far := metres_between(at, position)) <= metres
+    ]
+
+    counts = Counter((*at, kind) for at, _, _, kind in in_reach)
+    assert_rows(count_within(points, targets, metres, by="kind"), [(*key, count) for key, count in counts.items()])
+    closest = {at: (pytest.approx(far, abs=1e-6), number) for at, far, number, _ in sorted(in_reach, reverse=True)}
+    found = nearest(points, targets, metres, "target").collect()
+    assert len(found) == len(closest)
+    assert {(row.latitude, row.longitude): (row.distance_m, row.target) for row in found} == closest
+
+
+def test_distance_searches_hold_at_the_poles_and_the_date_line(spark):
     here, there = scattered_points(3), scattered_points(4)
-    there += there[:20]
-    points = small_frame(spark, [(n, *at) for n, at in enumerate(here)], "point int, latitude double, longitude double")
-    targets = small_frame(spark, [(n, *at) for n, at in enumerate(there)], "target int, latitude double, longitude double")
-    distances = {(i, j): metres_between(a, b) for (i, a), (j, b) in product(enumerate(here), enumerate(there))}
-
-    in_reach = [(*here[i], j, 1) for (i, j), far in distances.items() if far <= 250]
-    assert_rows(count_within(points, targets, 250, by="target"), in_reach)
-    closest = {i: min((distances[i, j], j) for j in range(len(there))) for i in range(len(here))}
-    found = {(row.latitude, row.longitude): row for row in nearest(points, targets, 250, "target").collect()}
-    assert {at: (row.distance_m, row.target) for at, row in found.items()} == {
-        here[i]: (pytest.approx(far, abs=1e-6), j) for i, (far, j) in closest.items() if far <= 250
-    }
+    assert_searches_equal_brute_force(spark, here, there + there[:20], 250, kinds=1000)
+
+
+def test_distance_searches_stay_exact_where_crowded_cubes_are_cut(spark, monkeypatch):
+    monkeypatch.setattr("wardlake.operators.spatial.CROWD_TARGETS", 25)
+    monkeypatch.setattr("wardlake.operators.spatial.CROWD_PAIRS", 0)
+    random = Random(8)
+
+    def around(degrees, count):
+        return [(random.gauss(40.5, degrees), random.gauss(-74.2, degrees)) for _ in range(count)]
+
+    here, there = around(0.001, 60) + around(0.0001, 20), around(0.002, 150) + around(0.0002, 250)
+    assert_searches_equal_brute_force(spark, here + here[:5], there + there[-10:], 100, kinds=3)
 
 
-def test_similar_members_are_true_nearly_complete_and_complete_for_equal_texts(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_bucket", [1000, 1], ids=["whole buckets", "split buckets"])
+def test_similar_members_are_true_nearly_complete_and_complete_for_equal_texts(spark, monkeypatch, crowded_bucket):
+    monkeypatch.setattr("wardlake.operators.similarity.CROWDED_BUCKET", crowded_bucket)
     monkeypatch.setattr("wardlake.operators.similarity.MEMBERS_PER_BLOCK", 4)
     random = Random(5)
     texts = ["SAME NAME"] * 30 + ["AAA", "AAAA", "😀商店😀商", "😀商店😀商店", "A BCDEFG", "A BCDEFGH"]

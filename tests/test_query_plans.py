@@ -5,12 +5,16 @@ import re
 import pytest
 
 from tests.support import plan_of, raw_frame
-from wardlake.cli import folder_jobs
 from wardlake.datasets import REQUESTS, YEAR
+from wardlake.jobs import folder_jobs
 from wardlake.models.extracts import extract_year
 from wardlake.models.readers import current_requests, latest_active_licenses
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.incremental import incremental_filter
 from wardlake.plans.cursor_loads import ordered_page
+from wardlake.plans.transform import merge_extracts
+from wardlake.sources.inputs import read_raw
+from wardlake.sources.scratch import materialize
 
 JOBS = folder_jobs()
 
@@ -51,3 +55,9 @@ def test_an_incremental_read_prunes_old_years(spark, warehouse):
     warehouse.register_lake()
     fresh = incremental_filter(warehouse.raw(REQUESTS), extract_year(), 2025, inclusive=True)
     assert re.search(rf"PartitionFilters: \[.*{YEAR}.*>= 2025", plan_of(fresh))
+
+
+def test_a_merge_shuffles_the_table_and_the_new_versions_once_each(spark, tiny_dir):
+    raw = read_raw(spark, tiny_dir, REQUESTS)
+    target = materialize(STAGED_REQUESTS.current(raw))
+    assert plan_of(merge_extracts(STAGED_REQUESTS, target, raw, 2025)).count("hashpartitioning(") == 2

@@ -12,7 +12,8 @@ from wardlake.datasets import LICENSES, LOTS, REQUESTS, YEAR
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.plans.transform import publish_licenses
 from wardlake.session import small_frame
-from wardlake.sources.scratch import materialize, shared_folder
+from wardlake.sources.files import Folder, unique_name
+from wardlake.sources.scratch import discard_scratch, materialize, materialize_measured, shared_folder
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
 from wardlake.sources.warehouse import Warehouse
@@ -80,6 +81,22 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_what_this_run_made_can_be_removed(spark, tmp_path):
+    (tmp_path / "batch_0badf00d_0123456789ab").mkdir()
+    for name in ("", "..", "batch_0badf00d_0123456789ab", f"../{unique_name('batch')}"):
+        with pytest.raises(ValueError, match="not made by this run"):
+            Folder(spark, str(tmp_path)).remove(name)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_discarding_working_space_leaves_the_rest_of_the_shared_folder(spark, monkeypatch):
+    other_run = materialize(spark.range(2))
+    monkeypatch.setattr("wardlake.sources.scratch._RUN_FOLDER", unique_name("wardlake"))
+    own = Path(materialize_measured(spark.range(3)).path)
+    discard_scratch(spark)
+    assert not own.parent.exists() and other_run.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

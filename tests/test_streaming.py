@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stopping_at_commit
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql, stopping_at_commit
 from wardlake.datasets import REQUESTS
 from wardlake.models.readers import current_lots, staged_licenses
 from wardlake.portable_sql import complete, statement
 from wardlake.sources.inputs import read_feed, read_raw
+from wardlake.streaming.job import first_seen
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup, stream_dedup_requests
 from wardlake.streaming.live_marts import LiveComplaintMart, SlidingComplaintCounts
 from wardlake.streaming.tracking import LotEnrichment, OverdueList, StatusTracker
@@ -97,3 +98,11 @@ def test_a_replay_leaves_the_session_as_it_was(spark, tiny_dir):
     settings = spark.conf.getAll
     assert_rows(stream_dedup_requests(spark, tiny_dir).drop("feed_id"), run_sql(tiny_dir, VERSIONS)[1])
     assert spark.conf.getAll == settings
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 'hot', nullif(string(id % 7), '0')) AS key")
+    kept = first_seen(rows, ["key"])
+    assert_rows(kept, rows.distinct())
+    outline = plan_of(first_seen(rows, ["key"])).partition("\n\n")[0]
+    assert outline.index("Exchange") < outline.index("Filter") < outline.index("ArrowEvalPython")

@@ -6,10 +6,11 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, raw_frame, rows_of, run_sql, stopping_at_commit, write_folder
 from wardlake.datasets import CURSOR, DATASETS, LOTS, REQUESTS, YEAR
-from wardlake.models.staging import STAGED_REQUESTS
+from wardlake.models.staging import STAGED_LOTS, STAGED_REQUESTS
 from wardlake.plans.change_history import license_history
+from wardlake.plans.ingest import recorded
 from wardlake.plans.mart_history import apply_changes, backfill_complaint_mart, complaint_mart_delta
-from wardlake.plans.transform import merge_staging, refresh_warehouse
+from wardlake.plans.transform import merge_staging, refresh_staging, refresh_warehouse
 from wardlake.plans.whole_year import run_whole_year
 from wardlake.portable_sql import complete, statement
 from wardlake.quality.checks import Check, CheckFailed, require_passed, run_checks
@@ -64,6 +65,23 @@ def test_a_stopped_incremental_refresh_ends_up_equal_to_a_full_build(spark, ware
         assert_matches_sql(warehouse.model(model), odd_dir, statement(model))
 
 
+def test_a_refresh_reads_only_years_with_new_files_and_without_any_writes_nothing(spark, warehouse, caplog):
+    def refresh(*rows):
+        warehouse.lake.import_rows(LOTS, raw_frame(spark, LOTS, rows))
+        warehouse.register_lake()
+        return refresh_staging(warehouse, "merge_lots", STAGED_LOTS)
+
+    with caplog.at_level("INFO", "wardlake"):
+        refresh({"bbl": "a", YEAR: "2024"}, {YEAR: "2024"})
+        refresh({"bbl": "b"}, {})
+        files = refresh({"bbl": "a"}).inputFiles()
+        staged = refresh()
+    steps = [message.partition(": ")[2] for message in caplog.messages if message.startswith("merge_lots")]
+    assert steps == ["building from all years", *["merging the years from 2025 on"] * 2]
+    assert rows_of(staged, "bbl", "extract_date") == [("a", 2025), ("b", 2025), (None, 2024), (None, 2025)]
+    assert sorted(staged.inputFiles()) == sorted(files)
+
+
 def test_replaced_and_backfilled_years_reach_staging_and_marts_can_turn_fractional(spark, warehouse):
     def lots_after_landing(year, *ids, **options):
         rows = [(each, "20001", str(1920 + number)) for number, each in enumerate(ids)]
@@ -92,7 +110,7 @@ def test_the_whole_year_equals_a_rebuild_and_a_second_run_changes_nothing(spark,
     warehouse.import_folder(odd_dir).register_lake()
     refresh_warehouse(warehouse)
     for _ in range(2):
-        flagship = run_whole_year(warehouse, lambda _: read_responses(spark, odd_dir), date(2026, 1, 1))
+        flagship = run_whole_year(warehouse, recorded(read_responses(spark, odd_dir)), date(2026, 1, 1))
         assert_matches_sql(flagship, enlarged, statement("complaints_by_land_value"))
     assert_matches_sql(warehouse.report("model_checks").read(), enlarged, statement("model_checks"))
     lost = """-- uses: fetch_retry_report
@@ -126,7 +144,8 @@ def test_rebuilding_one_year_of_history_leaves_the_files_of_the_others(spark, ti
 
 
 def test_a_rerun_leaves_the_license_history_unchanged(spark, tiny_dir, tmp_path):
-    assert rows_of(license_history(spark, tiny_dir, str(tmp_path))) == rows_of(license_history(spark, tiny_dir, str(tmp_path)))
+    first, second = (rows_of(license_history(spark, tiny_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
 
 
 def test_every_request_is_accepted_or_quarantined_once_also_after_a_rerun(spark, odd_dir, tmp_path):

@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import os
-import pkgutil
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.datasets import DATASETS, REQUESTS, dataset_named, run_year
+from wardlake.jobs import Job, folder_jobs
 from wardlake.plans.compaction import compact_dataset
-from wardlake.plans.ingest import PageSource, ingest_year
+from wardlake.plans.ingest import PageSource, ingest_year, recorded
 from wardlake.plans.transform import model_sizes, refresh_warehouse, reopen
 from wardlake.plans.whole_year import run_whole_year
 from wardlake.quality.checks import CheckFailed, require_passed, run_checks
 from wardlake.quality.landing import audit_lake, require_landed
 from wardlake.session import build_session
 from wardlake.sources.api import ApiSettings, LiveApi
+from wardlake.sources.files import Folder
 from wardlake.sources.inputs import RESPONSE_SCHEMA
+from wardlake.sources.lake import RawLake
+from wardlake.sources.scratch import discard_scratch
 from wardlake.sources.warehouse import MODELS, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup
 from wardlake.streaming.live_marts import LiveComplaintMart, SlidingComplaintCounts
 from wardlake.streaming.tracking import LotEnrichment, OverdueList, StatusTracker
 
-JOB_PACKAGES = ("plans", "quality", "reports", "learning", "streaming")
-
 STREAMS = {
     "pages": PageLanding,
     "dedup": VersionDedup,
@@ -44,19 +46,9 @@ STREAMS = {
 
 KEY_ID_VARIABLE, SECRET_VARIABLE = "WARDLAKE_API_KEY_ID", "WARDLAKE_API_SECRET"
 
-SHOWN_ROWS = 50
-
+DATASET_NAMES = [dataset.name for dataset in DATASETS]
 
-def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function that needs only a session and a data folder, by name."""
-    jobs = {}
-    for package in (import_module(f"wardlake.{name}") for name in JOB_PACKAGES):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                required = [each.name for each in inspect.signature(job).parameters.values() if each.default is each.empty]
-                if required == ["spark", "data_dir"] and job.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = job
-    return jobs
+SHOWN_ROWS = 50
 
 
 def _show(frame: DataFrame) -> None:
@@ -73,10 +65,10 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 def _page_source(options: Namespace) -> PageSource:
     if options.responses:
-        return lambda landed: landed.spark.read.schema(RESPONSE_SCHEMA).parquet(options.responses)
-    resources = dict(pair.partition("=")[::2] for pair in options.resource)
-    if missing := [dataset.name for dataset in DATASETS if not resources.get(dataset.name)]:
-        raise SystemExit(f"--resource NAME=ID is needed for {', '.join(missing)}")
+        return recorded(_session().read.schema(RESPONSE_SCHEMA).parquet(options.responses))
+    resources = dict(options.resource)
+    if missing := [name for name in DATASET_NAMES if name not in resources]:
+        raise SystemExit(f"--resource DATASET=ID is needed for {', '.join(missing)}")
     credentials = (os.environ[KEY_ID_VARIABLE], os.environ[SECRET_VARIABLE]) if KEY_ID_VARIABLE in os.environ else None
     settings = ApiSettings(
         options.api_url,
@@ -86,16 +78,20 @@ def _page_source(options: Namespace) -> PageSource:
         connections=options.connections,
         requests_per_second=options.requests_per_second,
         created_in_run_year=options.created_in_run_year,
+        row_cap=options.row_cap,
     )
     return LiveApi(settings).pull
 
 
 def adopt(options: Namespace) -> None:
-    """Take a data folder's raw tables and unfinished loads into an empty lake."""
+    """Copy the years that another system has landed, and that the lake lacks, into the lake."""
     warehouse = _warehouse(options)
-    if warehouse.lake.datasets():
-        raise SystemExit(f"{warehouse.lake.root} already holds data")
-    warehouse.import_folder(options.data)
+    if options.data:
+        warehouse.import_folder(options.data)
+    for name, folder in options.years:
+        parent, _, leaf = Folder(warehouse.spark, folder).uri().rpartition("/")
+        dataset = dataset_named(name)
+        warehouse.lake.adopt(dataset, RawLake(warehouse.spark, parent).read(replace(dataset, name=leaf)))
 
 
 def ingest(options: Namespace) -> None:
@@ -176,47 +172,73 @@ def stream(options: Namespace) -> None:
         job.catch_up()
 
 
-def report(options: Namespace) -> None:
-    """Run one report, audit or model on a data folder. Without a name, list them."""
-    jobs = folder_jobs()
-    if options.name is None:
-        for name, job in sorted(jobs.items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    elif options.name not in jobs or not options.data:
-        raise SystemExit("give --data and one of the names that `report` lists")
-    elif options.output:
-        jobs[options.name](_session(), options.data).write.parquet(options.output)
+def jobs(options: Namespace) -> None:
+    """List the jobs that `run` knows, or describe one in full."""
+    if options.name:
+        print(inspect.getdoc(_job_named(options.name)))
+        return
+    for name, job in folder_jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job_named(name: str) -> Job:
+    if job := folder_jobs().get(name):
+        return job
+    raise SystemExit(f"there is no job {name}; `wardlake jobs` lists them")
+
+
+def run(options: Namespace) -> None:
+    """Run one report, audit or model on a warehouse root or an export."""
+    result = _job_named(options.name)(_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        _show(jobs[options.name](_session(), options.data))
+        _show(result)
 
 
-def _parser() -> ArgumentParser:
-    place = ArgumentParser(add_help=False)
-    place.add_argument("--root", required=True, help="the warehouse folder, on storage that all executors share")
-    place.add_argument("--schema-prefix", default="", help="put in front of the schema names raw, staging and marts")
+def _dataset_setting(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if name not in DATASET_NAMES or not value:
+        raise ArgumentTypeError(f"expected DATASET=VALUE with a dataset out of {', '.join(DATASET_NAMES)}")
+    return name, value
 
-    dated = ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default")
 
+def _source_options() -> ArgumentParser:
     source = ArgumentParser(add_help=False)
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--responses", help="a Parquet log of API responses")
     origin.add_argument("--api-url", help=f"the live API; {KEY_ID_VARIABLE} and {SECRET_VARIABLE} hold its credentials")
-    source.add_argument("--resource", action="append", default=[], metavar="NAME=ID", help="the API's id of a dataset")
-    source.add_argument("--page-size", type=int, default=ApiSettings.page_size)
-    source.add_argument("--connections", type=int, default=ApiSettings.connections, help="per dataset")
-    source.add_argument("--requests-per-second", type=float, default=ApiSettings.requests_per_second, help="per dataset")
-    source.add_argument("--created-in-run-year", action="store_true", help="pull only the run year's own requests")
+    add = source.add_argument
+    add("--resource", nargs="+", default=[], type=_dataset_setting, metavar="DATASET=ID", help="the API's dataset ids")
+    add("--page-size", type=int, default=ApiSettings.page_size)
+    add("--connections", type=int, default=ApiSettings.connections, help="per dataset")
+    add("--requests-per-second", type=float, default=ApiSettings.requests_per_second, help="per dataset")
+    add("--created-in-run-year", action="store_true", help="pull only the run year's own requests")
+    add("--row-cap", type=int, help="stop pulling requests after this many; the next run continues there")
+    return source
+
+
+def _parser() -> ArgumentParser:
+    place = ArgumentParser(add_help=False)
+    place.add_argument("--root", required=True, help="the warehouse folder, on storage that all executors share")
+    place.add_argument("--schema-prefix", default="", help="put in front of the schema names raw, staging and marts")
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default")
+    source = _source_options()
 
     parser = ArgumentParser("wardlake", description="Jobs for municipal open data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(run.__name__, parents=parents, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(action: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(action.__name__, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
         return added
 
-    command(adopt, place).add_argument("--data", required=True, help="the data folder")
+    adopted = command(adopt, place).add_mutually_exclusive_group(required=True)
+    adopted.add_argument("--data", help="an export with raw tables and resume tokens")
+    adopted.add_argument(
+        "--years", nargs="+", default=[], type=_dataset_setting, metavar="DATASET=FOLDER", help="folders of bare years"
+    )
     command(ingest, place, dated, source)
     builds = command(transform, place)
     builds.add_argument("--full-refresh", action="store_true", help="rebuild the staging tables from all years")
@@ -224,26 +246,33 @@ def _parser() -> ArgumentParser:
     command(check, place)
     command(year, place, dated, source)
     command(audit, place, dated)
-    command(compact, place).add_argument("dataset", choices=[dataset.name for dataset in DATASETS])
+    command(compact, place).add_argument("dataset", choices=DATASET_NAMES)
     command(unused, place)
     command(sql, place).add_argument("query")
     streams = command(stream, place, dated)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     streams.add_argument("--every", metavar="INTERVAL", help="for example '5 minutes'")
-    reports = command(report)
-    reports.add_argument("name", nargs="?")
-    reports.add_argument("--data", help="the data folder")
-    reports.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    command(jobs).add_argument("name", nargs="?")
+    single = command(run)
+    single.add_argument("name")
+    single.add_argument("--data", required=True, help="a warehouse root or an export")
+    single.add_argument("--output", help="a new folder to write the result to, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. A command that starts the session also clears up after it."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardlake").setLevel(logging.INFO)
+    callers_session = SparkSession.getActiveSession()
     try:
-        options.run(options)
+        options.action(options)
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    finally:
+        if callers_session is None and (own_session := SparkSession.getActiveSession()):
+            discard_scratch(own_session)
     return 0

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NORMAL_95 = 1.96
+"""A 95% interval reaches this many standard errors to either side."""
+
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient; null if either side is null or the denominator is 0."""

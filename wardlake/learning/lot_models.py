@@ -60,7 +60,8 @@ def _linear_predictor(training: DataFrame, training_rows: int, family: str) -> C
 def _with_zip_effect(lots: DataFrame, is_training: str, effect: str) -> DataFrame:
     """Add `estimate`: the exponential of `linear` plus an `effect` aggregated over the ZIP's training lots."""
     effects = lots.where(is_training).groupBy("zip_code").agg(F.expr(effect).alias("zip_effect"))
-    return Lookup(effects, ["zip_code"]).join(lots).withColumn("estimate", F.expr("exp(linear + coalesce(zip_effect, 0))"))
+    estimate = F.expr("exp(linear + coalesce(zip_effect, 0))")
+    return Lookup(effects, ["zip_code"]).join(lots).withColumn("estimate", estimate)
 
 
 def expected_complaints(lots: DataFrame) -> DataFrame:
@@ -80,7 +81,10 @@ def expected_complaints(lots: DataFrame) -> DataFrame:
 
 
 def expected_complaints_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's complaints beside what a lot of its kind draws, so those far above expectation stand out."""
+    """Each lot's complaints beside what a lot of its kind draws, so those far above expectation stand out.
+
+    One row per current lot with an id. The counts of `held_out` lots play no part in any prediction.
+    """
     return expected_complaints(lots_with_complaints(spark, data_dir, *TRAITS))
 
 
@@ -88,7 +92,9 @@ def estimated_values(lots: DataFrame) -> DataFrame:
     """A model of the log of `assessed_total_value` for lots with their `TRAITS`. No assessment is a feature."""
     role = f"CASE WHEN assessed_total_value > 0 THEN IF({IS_HELD_OUT}, 'test', 'train') ELSE 'impute' END"
     is_training = "lot_role = 'train'"
-    stored = materialize_measured(lots.withColumn("lot_role", F.expr(role)), training_rows=F.expr(f"count_if({is_training})"))
+    stored = materialize_measured(
+        lots.withColumn("lot_role", F.expr(role)), training_rows=F.expr(f"count_if({is_training})")
+    )
     labelled = stored.frame.withColumn("label", F.ln("assessed_total_value"))
     linear = _linear_predictor(labelled.where(is_training), stored.measures["training_rows"], "gaussian")
     effect = f"sum(label - linear) / (count(*) + {ZIP_PRIOR_LOTS})"
@@ -98,5 +104,9 @@ def estimated_values(lots: DataFrame) -> DataFrame:
 
 
 def impute_assessed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each lot's assessed value from its building, to fill the gaps and zeros that bias ZIP means."""
+    """Estimate each lot's assessed value from its building, to fill the gaps and zeros that bias ZIP means.
+
+    One row per current lot with an id. `lot_role` is 'impute' without a positive value; the others 'train' the
+    model or are held out to 'test' it.
+    """
     return estimated_values(identified_lots(spark, data_dir, *TRAITS, "assessed_total_value"))

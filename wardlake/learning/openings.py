@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.geo import is_located
+from wardlake.functions.measures import NORMAL_95
 from wardlake.models.readers import current_requests, identified_lots, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
@@ -29,7 +30,6 @@ CLEAR_METRES = 2 * NEARBY_METRES
 """Comparison lots lie at least this far from any opening, so that its complaints do not reach them."""
 
 WINDOW_QUARTERS = 4
-NORMAL_95 = 1.96
 
 _MEASURES = ("early", "before", "after")
 

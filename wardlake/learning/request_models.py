@@ -7,7 +7,7 @@ from itertools import count, takewhile
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.measures import total
@@ -63,7 +63,9 @@ def slow_probabilities(requests: DataFrame, first_year: int = FIRST_PREDICTED_YE
         return later.select("request_id", "is_slow", F.lit((slow + 1) / (seen + 2)).alias("slow_probability"))
 
     hasher = FeatureHasher(inputCols=list(INTAKE_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / seen, standardization=False, maxIter=30)
+    regression = LogisticRegression(
+        weightCol="count", regParam=PRIOR_PRECISION / seen, standardization=False, maxIter=30
+    )
     # A freshly fitted model drags its training summary, session included, into every task; a saved one does not.
     model_path = scratch_path(requests.sparkSession, "model")
     regression.fit(hasher.transform(cells.frame)).save(model_path)
@@ -72,7 +74,11 @@ def slow_probabilities(requests: DataFrame, first_year: int = FIRST_PREDICTED_YE
 
 
 def slow_request_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict at intake whether a request will stay open for more than a week, beside what happened."""
+    """Predict at intake whether a request will stay open for more than a week, beside what happened.
+
+    The model learns from the requests created before 2024 and scores all later ones, from their agency, type,
+    descriptor and borough alone. A request that is still open counts as slow.
+    """
     columns = ("created_at", "closed_at", "agency", "complaint_type", "complaint_descriptor", "borough")
     return slow_probabilities(identified_requests(spark, data_dir, *columns))
 
@@ -106,6 +112,9 @@ def volume_forecast(requests: DataFrame, year: int = FIRST_PREDICTED_YEAR) -> Da
     def angle(wave: int) -> str:
         return f"pi() * {wave} * month / 6"
 
+    def amplitude(part: str, wave: int) -> Column:
+        return F.expr(weighted(f"{part}({angle(wave)})")).alias(f"{part}_{wave}")
+
     growth = (
         f"({weighted(f'int(age < {years})')} + {GROWTH_PRIOR * city_growth!r}D)"
         f" / ({weighted('int(age > 1)')} + {GROWTH_PRIOR})"
@@ -113,7 +122,7 @@ def volume_forecast(requests: DataFrame, year: int = FIRST_PREDICTED_YEAR) -> Da
     profiles = history.groupBy("complaint_type").agg(
         F.expr(f"{weighted('1')} AS complaints"),
         F.expr(f"{growth} AS growth"),
-        *(F.expr(f"{weighted(f'{part}({angle(wave)})')} AS {part}_{wave}") for wave in HARMONICS for part in ("cos", "sin")),
+        *(amplitude(part, wave) for wave in HARMONICS for part in ("cos", "sin")),
     )
     # By chance alone, a wave's squared amplitude is expected to equal the number of complaints.
     waves = " + ".join(
@@ -135,5 +144,8 @@ def volume_forecast(requests: DataFrame, year: int = FIRST_PREDICTED_YEAR) -> Da
 
 
 def complaint_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A year of forecast monthly complaint volumes per type, beside what happened."""
+    """A year of forecast monthly complaint volumes per type, beside what happened.
+
+    One row per month of 2024 and type seen before it. Nothing from 2024 on enters a forecast.
+    """
     return volume_forecast(current_requests(spark, data_dir, "complaint_type", "created_at"))

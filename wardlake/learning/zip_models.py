@@ -57,7 +57,11 @@ def ratio_regression(zips: DataFrame) -> DataFrame:
 
 
 def complaint_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh business density against building age and value as explanations of complaints per business."""
+    """Weigh business density against building age and value as explanations of complaints per business.
+
+    One row per term. Predictors are standardized, so their coefficients can be compared; all are null if the ZIPs
+    determine no unique fit.
+    """
     return ratio_regression(zip_scorecard(spark, data_dir))
 
 
@@ -69,7 +73,7 @@ def peer_groups(zips: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     stored = materialize_measured(
         described.sortWithinPartitions("zip_code"),
         **{f"{name}_mean": F.avg(name) for name in SEGMENT_FEATURES},
-        **{f"{name}_spread": F.expr(f"IF(min({name}) < max({name}), stddev_pop({name}), 0)") for name in SEGMENT_FEATURES},
+        **{f"{name}_spread": F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES},
     )
     if not stored.rows:
         return stored.frame.selectExpr("zip_code", "1 AS segment", "0D AS distance")
@@ -87,9 +91,15 @@ def peer_groups(zips: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     best = min(map_together(zips.sparkSession, fit, SEGMENT_SEEDS), key=lambda model: model.summary.trainingCost)
     segment = Window.partitionBy("prediction")
     squared = sum((F.col(name) - F.avg(name).over(segment)) ** 2 for name in SEGMENT_FEATURES)
-    return best.transform(scaled).select("zip_code", F.expr("prediction + 1 AS segment"), F.sqrt(squared).alias("distance"))
+    return best.transform(scaled).select(
+        "zip_code", F.expr("prediction + 1 AS segment"), F.sqrt(squared).alias("distance")
+    )
 
 
 def zip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peer groups of ZIPs by business density, complaint load, building age and value."""
+    """Five peer groups of ZIPs by business density, complaint load, building age and value.
+
+    One row per ZIP whose lots have an age and a value. `distance` is how far it lies from its group's mean, in
+    standard deviations; the numbers of the groups carry no meaning.
+    """
     return peer_groups(zip_scorecard(spark, data_dir))

@@ -58,7 +58,9 @@ def _split_by_rare_pieces(crowds: DataFrame, texts: DataFrame, threshold: float)
 
     Two texts that reach the threshold have too few pieces apart to differ in all of those.
     """
-    pieces = crowds.join(texts, "text_id").selectExpr("bucket", "text_id", "size(pieces) AS size", "explode(pieces) AS piece")
+    pieces = crowds.join(texts, "text_id").selectExpr(
+        "bucket", "text_id", "size(pieces) AS size", "explode(pieces) AS piece"
+    )
     rarest_first = Window.partitionBy("bucket", "text_id").orderBy("count", "piece")
     return (
         Lookup(pieces.groupBy("bucket", "piece").count(), ["bucket", "piece"])

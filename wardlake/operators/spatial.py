@@ -26,7 +26,7 @@ from wardlake.sources.scratch import Measured, materialize, materialize_measured
 POINT = ["latitude", "longitude"]
 
 CROWD_TARGETS = 256
-CROWD_PAIRS = 4_000_000
+CROWD_PAIRS = 1_000_000
 """A cube is crowded if it exceeds both: that many targets, and that many comparisons to make."""
 
 CUTS_PER_SIDE = 4
@@ -93,12 +93,11 @@ def _crowded_cubes(probes: DataFrame, targets: DataFrame) -> Measured:
 def _pairs_in_reach(points: DataFrame, targets: DataFrame, reach: float, narrow: Narrowing) -> DataFrame:
     """Each distinct position in `points` with the targets whose straight `_gap` to it is at most `reach`.
 
-    Targets in parts that `narrow` does not follow are left out. A target's position is renamed to
-    `_latitude` and `_longitude`.
+    Targets in parts that `narrow` does not follow are left out.
     """
     side = 2 * reach * _MARGIN
     positions = points.select(*POINT).distinct().selectExpr("*", *in_space("_point_"))
-    targets = targets.selectExpr("*", *in_space("_target_")).withColumnsRenamed({name: f"_{name}" for name in POINT})
+    targets = targets.selectExpr("*", *in_space("_target_")).drop(*POINT)
     asking, placed = map_together(
         points.sparkSession, materialize_measured, [positions, targets.withColumn("_cube", _cube_of_target(side))]
     )
@@ -140,10 +139,19 @@ def _parts_that_may_be_nearest(probes: DataFrame, _: DataFrame) -> DataFrame:
 def nearest(points: DataFrame, targets: DataFrame, metres: float, tie_break: str) -> DataFrame:
     """For each distinct position in `points`, the other columns of the nearest target and its `distance_m`.
 
-    Among equally near targets the least `tie_break` wins. Positions with no target within `metres` give no row.
+    Among targets at one position the least `tie_break` wins. Positions with none within `metres` give no row.
+    Candidates are reduced as they are compared, so they are neither sorted nor shuffled.
     """
-    one_per_place = top_per_group(targets, POINT, [tie_break], 1).drop("place")
-    in_reach = _pairs_in_reach(points, one_per_place, chord_m(metres), _parts_that_may_be_nearest)
-    return top_per_group(in_reach, POINT, ["_gap", tie_break], 1).select(
-        *POINT, *targets.drop(*POINT).columns, distance_m(*POINT, "_latitude", "_longitude").alias("distance_m")
+    one_per_position = top_per_group(targets, POINT, [tie_break], 1).drop("place")
+    places = Lookup(one_per_position.withColumn("_id", F.monotonically_increasing_id()), ["_id"])
+    closest = (
+        _pairs_in_reach(points, places.rows.select("_id", *POINT), chord_m(metres), _parts_that_may_be_nearest)
+        .groupBy(F.col("latitude").alias("_latitude"), F.col("longitude").alias("_longitude"))
+        .agg(F.min_by("_id", "_gap").alias("_id"))
+    )
+    return places.join(closest, "inner").select(
+        F.col("_latitude").alias("latitude"),
+        F.col("_longitude").alias("longitude"),
+        *targets.drop(*POINT).columns,
+        distance_m("_latitude", "_longitude", *POINT).alias("distance_m"),
     )

@@ -46,7 +46,11 @@ def request_changes(raw: DataFrame) -> DataFrame:
 
 
 def request_snapshot_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the request change log, one folder per extract year."""
+    """Store and return the request change log, one folder per extract year.
+
+    One row per request and extract in which it was 'added', 'dropped' or 'changed' against the extract before. A
+    change is one of closing time, type, status or ZIP, and `changed_columns` names which.
+    """
     changes = request_changes(read_raw(spark, data_dir, REQUESTS))
     return output_table(spark, output_dir, "request_changes").replace_partitions(changes, "extract_date")
 
@@ -67,6 +71,10 @@ def license_periods(raw: DataFrame) -> DataFrame:
 
 
 def license_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the license history table."""
+    """Store and return the license history table.
+
+    One row per license and period of unchanged holder, status and ZIP, from `first_year` to `last_year`. A year of
+    absence ends a period. `is_current` marks the periods that reach the newest extract.
+    """
     periods = license_periods(read_raw(spark, data_dir, LICENSES))
     return output_table(spark, output_dir, "license_history").replace(periods)

@@ -11,9 +11,8 @@ from wardlake.datasets import CURSOR, REQUESTS, START_CURSOR, YEAR, run_year
 from wardlake.operators.cursors import CursorIndex, created_in_year, keyset_scan
 from wardlake.operators.ranking import numbered_slice
 from wardlake.sources.inputs import PULL_DATE, read_feed
-from wardlake.sources.lake import LandedYear
+from wardlake.sources.lake import LandedYear, output_lake
 from wardlake.sources.scratch import materialize
-from wardlake.sources.warehouse import Warehouse
 
 ROW_CAP = 500_000
 PAGE_SIZE = 1_000
@@ -71,17 +70,30 @@ def run_history(landed: LandedYear) -> DataFrame:
     )
 
 
-def year_window_scan(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Land only the feed's requests that were created in the run year, and return them."""
-    landed = Warehouse.scratch(spark).lake.year(REQUESTS, run_year(run_date))
+def year_window_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land only the feed's requests that were created in the run year, and return them.
+
+    Every delivery above the start cursor stays, repeats included, unless its creation time is unreadable or in
+    another year. All columns are landed; the main ones are returned.
+    """
+    landed = output_lake(spark, output_dir).year(REQUESTS, run_year(run_date))
     feed = read_feed(spark, data_dir)
     rows = landed.read() if load_created_in_year(landed, feed) else feed.limit(0).withColumn(YEAR, F.lit(landed.year))
-    return rows.select("feed_id", "unique_key", "created_date", "complaint_type", "incident_zip", "status", CURSOR, YEAR)
+    columns = ("feed_id", "unique_key", "created_date", "complaint_type", "incident_zip", "status")
+    return rows.select(*columns, CURSOR, YEAR)
 
 
-def capped_ingest(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Land the whole feed in runs of a quarter of its rows, or of `ROW_CAP` if that is less, and list the runs."""
-    landed = Warehouse.scratch(spark).lake.year(REQUESTS, run_year(run_date))
+def capped_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land the whole feed in runs of a quarter of its rows, or of `ROW_CAP` if that is less, and list the runs.
+
+    A run also takes the rows that tie with its last one, so resuming above its cursor loses none. Each row gives a
+    run's cursors before and after, the rows it landed and the running total.
+    """
+    landed = output_lake(spark, output_dir).year(REQUESTS, run_year(run_date))
     feed = read_feed(spark, data_dir)
     rows = feed.count()
     cap = min(ROW_CAP, max((rows + 3) // 4, 1))

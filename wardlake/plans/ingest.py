@@ -23,21 +23,21 @@ from wardlake.quality.landing import require_landed, require_raw_tables
 from wardlake.session import map_together, small_frame
 from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import PULL_DATE, read_raw_as_stored, read_responses, read_tokens
-from wardlake.sources.lake import LandedYear
+from wardlake.sources.lake import LandedYear, output_lake
 from wardlake.sources.pages import (
     PAGE,
     PAGE_SCHEMA,
-    judge_responses,
+    Pull,
     page_outcomes,
     records_to_table,
     served_keys,
     serving_responses,
 )
 from wardlake.sources.scratch import write_counted
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.warehouse import Warehouse, output_warehouse
 
-PageSource = Callable[[LandedYear], DataFrame]
-"""Gives the response log for a load. It is called only for datasets that need pages."""
+PageSource = Callable[[LandedYear], Pull]
+"""Gives the responses for a load. It is called only for datasets that need pages."""
 
 _LOAD_SCHEMA = "dataset string, run_year string, action string, rows_landed bigint, lost_pages bigint"
 
@@ -51,6 +51,11 @@ class Landing(NamedTuple):
     lost_pages: int = 0
 
 
+def recorded(responses: DataFrame) -> PageSource:
+    """A stored response log as the source of every load."""
+    return lambda _: Pull(responses)
+
+
 def _page_log_folder(landed: LandedYear) -> Folder:
     return Folder(landed.spark, f"{landed.root}/_pages")
 
@@ -73,41 +78,37 @@ def _unlanded_pages(landed: LandedYear, verdicts: DataFrame, logs: Sequence[str]
     return page_outcomes(stack([verdicts, lost_pages(landed)])).join(served, PAGE, "left_anti")
 
 
-def land_pages(
-    landed: LandedYear,
-    responses: DataFrame,
-    after: str | None,
-    append: bool,
-    tags: Sequence[str] = (),
-    verdicts: DataFrame | None = None,
-) -> Landing:
-    """Land the records that a response log serves for one dataset, with every key they have.
+def land_pages(landed: LandedYear, pull: Pull, after: str | None, append: bool, tags: Sequence[str] = ()) -> Landing:
+    """Land the records that a pull serves for one dataset, with every key they have.
 
     Only records whose cursor is above `after` are taken, if that is given. `append` adds the pages that the
     year lacks; otherwise the year is replaced, unless there is nothing to replace it with. `tags` are
-    columns of the log to keep on each record. A caller that has judged the responses passes its `verdicts`.
+    columns of the responses to keep on each record.
     """
     head = landed.head()
     logs = head.notes.get("page_logs", []) if append else []
     is_own = F.col("dataset") == landed.dataset.name
-    responses = responses.where(is_own)
-    verdicts = judge_responses(responses) if verdicts is None else verdicts.where(is_own)
     has_records = F.expr("record_count > 0") if after is None else F.col("last_cursor") > after
 
     log_folder, log = _page_log_folder(landed), unique_name("log")
     counts = write_counted(
-        _unlanded_pages(landed, verdicts, logs),
+        _unlanded_pages(landed, pull.verdicts.where(is_own), logs),
         log_folder.path_of(log),
         lost=F.expr("count_if(response_id IS NULL)"),
         to_land=F.count_if(has_records),
     )
-    token = (START_CURSOR if after is None else after) if counts["lost"] else None
-    progress = {"resume_token": token, "page_logs": [*logs, log]}
+    if counts["lost"]:
+        progress = {"resume_token": START_CURSOR if after is None else after, "page_logs": [*logs, log]}
+    elif pull.stopped_at is not None:
+        # The next pull starts above every page so far, and numbers its own pages afresh.
+        progress = {"resume_token": pull.stopped_at, "page_logs": []}
+    else:
+        progress = {"resume_token": None, "page_logs": [*logs, log]}
 
     if counts["to_land"]:
         pages = _read_page_logs(landed, [log]).where(has_records)
         keys = served_keys(pages) or [landed.dataset.key]
-        records = records_to_table(serving_responses(responses, pages), keys, tags)
+        records = records_to_table(serving_responses(pull.responses.where(is_own), pages), keys, tags)
         rows = landed.land(records if after is None else keyset_scan(records, after), append, **progress)
         return Landing(rows, counts["lost"])
     if counts["rows"] and (append or not head.batches):
@@ -117,9 +118,9 @@ def land_pages(
     return Landing(0, counts["lost"])
 
 
-def load_year(landed: LandedYear, responses: DataFrame) -> Landing:
-    """Replace a year with a whole pull of its dataset."""
-    return land_pages(landed, responses, START_CURSOR if landed.dataset.has_cursor else None, append=False)
+def load_year(landed: LandedYear, pull: Pull) -> Landing:
+    """Replace a year with a pull of its dataset from the beginning."""
+    return land_pages(landed, pull, START_CURSOR if landed.dataset.has_cursor else None, append=False)
 
 
 def ingest_dataset(landed: LandedYear, source: PageSource) -> tuple[str, Landing]:
@@ -178,38 +179,70 @@ def ingest_year(
     )
 
 
-def yearly_ingest(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Continue a data folder's loads from its response log, and report what happened to each year."""
-    warehouse = Warehouse.scratch(spark).import_folder(data_dir)
-    return ingest_year(warehouse, lambda _: read_responses(spark, data_dir), run_date, allow_missing=True)
+def yearly_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Continue a data folder's loads from its response log, and report what happened to each year.
 
+    Each dataset's run year is resumed if it has a token, skipped if it has rows, and loaded otherwise; other years
+    show as 'keep'. A row gives a year's rows before and after, the rows that this run landed, and the pages that it
+    could not get. A rerun into the same `output_dir` neither loses nor repeats rows.
+    """
+    warehouse = output_warehouse(spark, output_dir).import_folder(data_dir)
+    return ingest_year(warehouse, recorded(read_responses(spark, data_dir)), run_date, allow_missing=True)
 
-def _extract(spark: SparkSession, data_dir: str, dataset: Dataset, run_date: date) -> DataFrame:
-    landed = Warehouse.scratch(spark).lake.year(dataset, run_year(run_date))
-    load_year(landed, read_responses(spark, data_dir))
+
+def _extract(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset, run_date: date) -> DataFrame:
+    landed = output_lake(spark, output_dir).year(dataset, run_year(run_date))
+    load_year(landed, Pull(read_responses(spark, data_dir)))
     return landed.read().selectExpr(*dataset.columns, YEAR)
 
 
-def extract_licenses(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Land the whole license dataset from its JSON pages and return the landed rows."""
-    return _extract(spark, data_dir, LICENSES, run_date)
+def extract_licenses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land the whole license dataset from its JSON pages and return the landed rows.
+
+    Values land as the text that was served, repeats included, and replace only the run year. Keys beyond the
+    declared columns are landed too, but not returned. Lost pages leave the load unfinished; see `lost_pages`.
+    """
+    return _extract(spark, data_dir, output_dir, LICENSES, run_date)
+
 
+def extract_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land every request above the start cursor from its JSON pages and return the landed rows.
 
-def extract_requests(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Land every request above the start cursor from its JSON pages and return the landed rows."""
-    return _extract(spark, data_dir, REQUESTS, run_date)
+    Records without a cursor are left out. Those that tie on it all stay, also across page edges. Otherwise this
+    works like `extract_licenses`.
+    """
+    return _extract(spark, data_dir, output_dir, REQUESTS, run_date)
 
 
-def extract_lots(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Land the whole tax lot dataset from its ragged JSON pages and return the landed rows."""
-    return _extract(spark, data_dir, LOTS, run_date)
+def extract_lots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land the whole tax lot dataset from its ragged JSON pages and return the landed rows.
 
+    A cut-off page gives no records, and a declared column that no record has is null throughout. Otherwise this
+    works like `extract_licenses`.
+    """
+    return _extract(spark, data_dir, output_dir, LOTS, run_date)
 
-def resume_request_ingest(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Finish a half-landed request year from its saved cursor and return all the year's rows."""
-    lake, year = Warehouse.scratch(spark).lake, run_year(run_date)
-    lake.import_rows(REQUESTS, read_raw_as_stored(spark, data_dir, REQUESTS).where(F.col(YEAR) == year))
-    lake.import_tokens(REQUESTS, read_tokens(spark, data_dir))
+
+def resume_request_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Finish a half-landed request year from its saved cursor and return all the year's rows.
+
+    Records strictly above the cursor are appended to the landed files, which are not rewritten. The token is
+    dropped in the commit that adds the rows, unless pages are lost. Without a token, a year that has rows is left
+    alone and an empty one is loaded whole.
+    """
+    lake, year = output_lake(spark, output_dir), run_year(run_date)
+    landed_so_far = read_raw_as_stored(spark, data_dir, REQUESTS).where(F.col(YEAR) == year)
+    lake.adopt(REQUESTS, landed_so_far, read_tokens(spark, data_dir).where(F.col("run_year") == year))
     landed = lake.year(REQUESTS, year)
-    ingest_dataset(landed, lambda _: read_responses(spark, data_dir))
+    ingest_dataset(landed, recorded(read_responses(spark, data_dir)))
     return landed.read().selectExpr(*REQUESTS.columns, YEAR)

@@ -15,25 +15,40 @@ from wardlake.sources.stored import output_table
 
 
 def business_density_by_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Distinct businesses with an active license per ZIP and borough."""
+    """Distinct businesses with an active license per ZIP and borough.
+
+    A business counts wherever any extract lists it as exactly 'Active'. Each spelling of a borough, and a missing
+    one, makes a row of its own.
+    """
     rows = marts.business_density(staged_licenses(spark, data_dir))
     return output_table(spark, output_dir, "business_density_by_zip").replace(rows)
 
 
 def complaints_by_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Complaints and distinct complaint types per ZIP and borough."""
+    """Complaints and distinct complaint types per ZIP and borough.
+
+    Each request counts once, by its latest version, and is left out if that version has no ZIP.
+    """
     rows = marts.complaint_counts(current_requests(spark, data_dir, *marts.REQUEST_INPUTS))
     return output_table(spark, output_dir, "complaints_by_zip").replace(rows)
 
 
 def lot_profile_by_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lots, mean year built, mean assessed value and homes per ZIP and borough."""
+    """Lots, mean year built, mean assessed value and homes per ZIP and borough.
+
+    Each lot counts by its latest version. The mean year includes zeros and is truncated; a measure without any
+    readable value is null.
+    """
     rows = marts.lot_profile(current_lots(spark, data_dir, *marts.LOT_INPUTS))
     return output_table(spark, output_dir, "lot_profile_by_zip").replace(rows)
 
 
 def complaints_per_business(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Complaints against active businesses for every ZIP that has either."""
+    """Complaints against active businesses for every ZIP that has either.
+
+    The two upstream marts are paired on ZIP alone, and a missing side counts 0. The ratio is truncated to a whole
+    number, and null without businesses or without a complaint row.
+    """
     density, complaints = run_together(
         spark,
         lambda: business_density_by_zip(spark, data_dir, output_dir),
@@ -44,7 +59,11 @@ def complaints_per_business(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def complaints_by_land_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The flagship mart: complaints per business beside each ZIP's lots, building age, value and homes."""
+    """The flagship mart: complaints per business beside each ZIP's lots, building age, value and homes.
+
+    The ratio mart and the lot profile are paired on ZIP alone, and a missing side stays null. A ZIP with several
+    boroughs repeats, so sums over this mart overcount.
+    """
     ratios, profile = run_together(
         spark,
         lambda: complaints_per_business(spark, data_dir, output_dir),
@@ -55,6 +74,9 @@ def complaints_by_land_value(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def top_complaint_zips(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The ZIP and borough rows with the most complaints."""
+    """The ZIP and borough rows with the most complaints.
+
+    Rows are numbered in `place`; ties go to the lesser ZIP and then the lesser borough.
+    """
     complaints = marts.complaint_counts(current_requests(spark, data_dir, *marts.REQUEST_INPUTS))
     return marts.most_complaints(complaints, count)

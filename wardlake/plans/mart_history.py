@@ -20,7 +20,8 @@ from wardlake.sources.stored import output_table
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one complaint mart into another."""
-    both = join_null_safe(old.toDF(*AREA, "old_count", "old_types"), new.toDF(*AREA, "new_count", "new_types"), AREA, "full")
+    old, new = old.toDF(*AREA, "old_count", "old_types"), new.toDF(*AREA, "new_count", "new_types")
+    both = join_null_safe(old, new, AREA, "full")
     return both.where("NOT (old_count <=> new_count AND old_types <=> new_types)").selectExpr(
         *AREA,
         "CASE WHEN old_count IS NULL THEN 'insert' WHEN new_count IS NULL THEN 'delete' ELSE 'update' END AS change",
@@ -38,7 +39,11 @@ def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def complaint_mart_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored complaint mart for the newest extract, and publish just the rows that changed."""
+    """Update the stored complaint mart for the newest extract, and publish just the rows that changed.
+
+    One row per ZIP and borough to insert, update or delete, with its counts before and after, so that downstream
+    copies need not reload the whole mart.
+    """
     raw = read_raw(spark, data_dir, REQUESTS)
     table = output_table(spark, output_dir, "complaints_by_zip")
 
@@ -79,7 +84,11 @@ def complaint_mart_as_of(raw: DataFrame, years: Sequence[int]) -> DataFrame:
 def backfill_complaint_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
-    """Store the complaint mart as of every extract, or rebuild only `years`, so past reports can be reproduced."""
+    """Store the complaint mart as of every extract, or rebuild only `years`, so past reports can be reproduced.
+
+    Under each `as_of_year`, a request counts by its latest version up to that extract; later corrections leave
+    earlier years as they were.
+    """
     raw = read_raw(spark, data_dir, REQUESTS)
     history = complaint_mart_as_of(raw, Extracts(raw).years if years is None else years)
     return output_table(spark, output_dir, "complaint_mart_history").replace_partitions(history, "as_of_year", years)

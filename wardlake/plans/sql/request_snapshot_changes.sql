@@ -13,7 +13,8 @@ WITH steps AS (
             if(a.request_status IS DISTINCT FROM b.request_status, 'request_status', NULL),
             if(a.zip_code IS DISTINCT FROM b.zip_code, 'zip_code', NULL)) AS differences
     FROM (SELECT * FROM yearly_requests JOIN steps ON extract_date = earlier_year) AS a
-    FULL JOIN (SELECT * FROM yearly_requests JOIN steps ON extract_date = later_year) AS b USING (request_id, later_year)
+    FULL JOIN (SELECT * FROM yearly_requests JOIN steps ON extract_date = later_year) AS b
+        USING (request_id, later_year)
 )
 SELECT request_id, later_year AS extract_date, change, if(change = 'changed', differences, NULL) AS changed_columns
 FROM compared WHERE change <> 'changed' OR differences <> ''

@@ -21,7 +21,7 @@ from wardlake.sources.catalog import publish_view, registered_batches
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.lake import LOOSE_FILES
 from wardlake.sources.stored import StoredTable, output_table
-from wardlake.sources.warehouse import MODELS, Warehouse
+from wardlake.sources.warehouse import MODELS, Warehouse, output_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -144,18 +144,28 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def stage_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a data folder's licenses as a typed, renamed staging view with clean ZIPs, and return it."""
-    return publish_licenses(Warehouse.scratch(spark).register_folder(data_dir, (LICENSES,)))
+def stage_licenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a data folder's licenses as a typed, renamed staging view with clean ZIPs, and return it.
+
+    Every raw row of every year stays; a date or coordinate that cannot be read becomes null. The view stores
+    nothing, so it shows rows that land later.
+    """
+    return publish_licenses(output_warehouse(spark, output_dir).register_folder(data_dir, (LICENSES,)))
 
 
 def stage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw request, typed and renamed and with a clean ZIP: the batch that the staging merge takes."""
+    """Every raw request, typed and renamed and with a clean ZIP: the batch that the staging merge takes.
+
+    All versions and repeats stay. Times are zone-less, and whatever cannot be read becomes null.
+    """
     return STAGED_REQUESTS.stage(read_raw(spark, data_dir, REQUESTS))
 
 
 def stage_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw tax lot, typed and renamed, with a clean ZIP and the borough spelled out."""
+    """Every raw tax lot, typed and renamed, with a clean ZIP and the borough spelled out.
+
+    All years and repeats stay. Whatever cannot be read becomes null, but a year built of 0 is kept as 0.
+    """
     return STAGED_LOTS.stage(read_raw(spark, data_dir, LOTS))
 
 
@@ -168,19 +178,32 @@ def merge_year_by_year(model: StagingModel, raw: DataFrame, table: StoredTable)
 
 
 def merge_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The request staging table after merging each yearly extract on the request id."""
+    """The request staging table after merging each yearly extract on the request id.
+
+    Per id, one whole row wins: that of the latest extract, then of the greatest cursor, then the greatest in the
+    other raw columns. Requests that drop out of later extracts keep their last row, and rows without an id all
+    stay. The result equals one build over all years.
+    """
     raw = read_raw(spark, data_dir, REQUESTS)
     return merge_year_by_year(STAGED_REQUESTS, raw, output_table(spark, output_dir, "requests"))
 
 
 def merge_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The tax lot staging table after merging each yearly extract on the lot id."""
+    """The tax lot staging table after merging each yearly extract on the lot id.
+
+    Per `bbl`, one whole row wins: that of the latest extract, then the greatest in the other raw columns. Retired
+    lots keep their last row, and rows without a `bbl` all stay.
+    """
     raw = read_raw(spark, data_dir, LOTS)
     return merge_year_by_year(STAGED_LOTS, raw, output_table(spark, output_dir, "lots"))
 
 
-def build_and_check_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models from a data folder and report the ten declared checks on them."""
-    warehouse = Warehouse.scratch(spark).register_folder(data_dir)
+def build_and_check_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build all models from a data folder and report the ten declared checks on them.
+
+    One row per check, passing or not. `failures` counts null rows, or values that occur more than once. Pass the
+    report to `require_passed` to fail a run on it.
+    """
+    warehouse = output_warehouse(spark, output_dir).register_folder(data_dir)
     refresh_warehouse(warehouse)
     return run_checks(warehouse.model)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.datasets import DATASETS, run_year
 from wardlake.operators.combine import stack
-from wardlake.plans.ingest import PageSource, ingest_year, lost_pages
+from wardlake.plans.ingest import PageSource, ingest_year, lost_pages, recorded
 from wardlake.plans.transform import refresh_warehouse
 from wardlake.quality.checks import run_checks
 from wardlake.session import run_together
 from wardlake.sources.inputs import PULL_DATE, read_responses
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.warehouse import Warehouse, output_warehouse
 
 
 def run_whole_year(
@@ -36,9 +36,15 @@ def run_whole_year(
     return warehouse.model("complaints_by_land_value")
 
 
-def api_to_marts(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Set up a warehouse from a data folder, run the whole year on its response log, and return the flagship."""
-    warehouse = Warehouse.scratch(spark).import_folder(data_dir)
+def api_to_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Set up a warehouse from a data folder, run the whole year on its response log, and return the flagship.
+
+    The models are first built from what is already landed, and then refreshed with what the ingest adds. The result
+    equals a full rebuild from the enlarged raw tables.
+    """
+    warehouse = output_warehouse(spark, output_dir).import_folder(data_dir)
     warehouse.register_lake()
     refresh_warehouse(warehouse)
-    return run_whole_year(warehouse, lambda _: read_responses(spark, data_dir), run_date, allow_missing=True)
+    return run_whole_year(warehouse, recorded(read_responses(spark, data_dir)), run_date, allow_missing=True)

@@ -41,7 +41,11 @@ def retry_report(responses: DataFrame) -> DataFrame:
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a pull page by page: retries needed, budgets overrun and pages that must be fetched again."""
+    """Audit a pull page by page: retries needed, budgets overrun and pages that must be fetched again.
+
+    One row per page with a failed response. Its `outcome` is 'lost' if no response was good, 'over_budget' if the
+    good one took more retries than its dataset allows, and 'recovered' otherwise.
+    """
     return retry_report(read_responses(spark, data_dir))
 
 
@@ -76,7 +80,11 @@ def key_drift(responses: DataFrame, known_keys: dict[str, list[str]]) -> DataFra
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the API has added, kept or stopped serving, against the raw tables' columns."""
+    """The fields that the API has added, kept or stopped serving, against the raw tables' columns.
+
+    One row per dataset and field, with the served records that have the key, those in which it is not null, and the
+    kinds of JSON value seen. A vanished field would otherwise just turn into nulls.
+    """
     known_keys = {
         dataset.name: [key_for(name) for name in read_raw_as_stored(spark, data_dir, dataset).drop(YEAR).columns]
         for dataset in DATASETS

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LOTS, REQUESTS, Dataset
-from wardlake.functions.measures import guarded_ratio, total
+from wardlake.datasets import LICENSES, LOTS, REQUESTS, Dataset
+from wardlake.functions.measures import guarded_ratio, most_frequent, ratio, total
+from wardlake.functions.text import fold
 from wardlake.models import marts
-from wardlake.models.readers import current_lots, current_requests, staged_licenses
+from wardlake.models.extracts import Extracts
+from wardlake.models.readers import current_lots, current_requests, identified_lots, staged_licenses
 from wardlake.operators.combine import stack
+from wardlake.operators.lookup import Lookup
 from wardlake.session import map_together
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.scratch import materialize
@@ -89,7 +92,11 @@ def fanout(density: DataFrame, complaints: DataFrame, profile: DataFrame) -> Dat
 
 
 def zip_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ZIPs whose several boroughs or borough spellings multiply rows in the flagship mart."""
+    """The ZIPs whose several boroughs or borough spellings multiply rows in the flagship mart.
+
+    Each row has the ZIP's rows in the three aggregate marts, the flagship rows they multiply into, and the
+    complaints that a sum over the flagship would count too often.
+    """
     return fanout(
         marts.business_density(staged_licenses(spark, data_dir)),
         marts.complaint_counts(current_requests(spark, data_dir, *marts.REQUEST_INPUTS)),
@@ -115,3 +122,67 @@ def ratio_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complaint_ratio(spark, data_dir).withColumn(
         "two_place_ratio", F.when(F.isnotnull("complaints_per_business"), two_places)
     )
+
+
+def business_count_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the businesses that the marts count are gone, which makes a ZIP's ratio look too low.
+
+    The marts count a business that was active in any extract. Per ZIP, `still_active` are those that the
+    newest extract lists as active there, and `unexpired` those among them with an active license that had not
+    run out when that extract's year began. A license without an expiry date has not run out.
+    """
+    is_latest = F.col("extract_date").isin(Extracts(read_raw(spark, data_dir, LICENSES)).years[-1:])
+    is_unexpired = F.expr("coalesce(year(license_expiration_date) >= extract_date, true)")
+    return (
+        marts.active_licenses(staged_licenses(spark, data_dir))
+        .where("business_id IS NOT NULL")
+        .groupBy("zip_code", "business_id")
+        .agg(F.bool_or(is_latest).alias("is_active"), F.bool_or(is_latest & is_unexpired).alias("is_unexpired"))
+        .groupBy("zip_code")
+        .agg(
+            F.count("*").alias("business_count"),
+            F.count_if("is_active").alias("still_active"),
+            F.count_if("is_unexpired").alias("unexpired"),
+        )
+        .withColumn("gone_share", 1 - ratio("unexpired", "business_count"))
+    )
+
+
+def complaint_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List complaint types that differ only in case or spacing and so inflate `distinct_complaint_types`.
+
+    One row per spelling of a type that current requests spell in several ways, with its `usual_spelling`:
+    the most frequent one, or the least of those. The result can be joined on as a correction table.
+    """
+    spellings = materialize(
+        current_requests(spark, data_dir, "complaint_type")
+        .groupBy("complaint_type")
+        .agg(F.count("*").alias("request_count"))
+        .withColumn("folded", F.expr(fold("complaint_type")))
+    )
+    families = spellings.groupBy("folded").agg(
+        most_frequent("complaint_type", "request_count").alias("usual_spelling"), F.count("*").alias("spelling_count")
+    )
+    return Lookup(families.where("spelling_count > 1"), ["folded"]).join(spellings, "inner").drop("folded")
+
+
+def request_lot_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check how well requests tie to tax lots, and so how much of a ZIP's complaints the lot reports cover.
+
+    One row per ZIP of the current requests, null included. Each request names `no_lot`, an `unknown_lot`, or is
+    `linked` to a current lot. `zip_conflicts` are the linked ones whose lot lies in another ZIP.
+    """
+    requests = current_requests(spark, data_dir, "zip_code", "bbl").groupBy("zip_code", "bbl").count()
+    lots = identified_lots(spark, data_dir, "zip_code").selectExpr("bbl", "zip_code AS lot_zip", "true AS is_lot")
+    outcomes = {
+        "request_count": "true",
+        "no_lot": "bbl IS NULL",
+        "unknown_lot": "bbl IS NOT NULL AND is_lot IS NULL",
+        "linked": "is_lot",
+        "zip_conflicts": "zip_code <> lot_zip",
+    }
+    return (
+        requests.join(lots, "bbl", "left")
+        .groupBy("zip_code")
+        .agg(*(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in outcomes.items()))
+    )

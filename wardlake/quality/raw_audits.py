@@ -39,7 +39,10 @@ def keys_repeated_in_extract(raw: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that repeat within an extract; one version means harmless copies, more mean a conflict."""
+    """Keys that repeat within an extract; one version means harmless copies, more mean a conflict.
+
+    One row per dataset, extract and such key. A key that merely returns in another year is not reported.
+    """
     return stack(
         keys_repeated_in_extract(read_raw_as_stored(spark, data_dir, dataset), dataset.key).selectExpr(
             f"'{dataset.name}' AS dataset", "*"
@@ -63,7 +66,11 @@ def _cast_outcomes(raw: DataFrame, model: StagingModel) -> DataFrame:
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw values staging silently turns into null, per typed column and extract year."""
+    """How many raw values staging silently turns into null, per typed column and extract year.
+
+    A year's rows divide into null, lost and read values. `top_lost_value` is the most frequent lost text, which
+    usually shows the format that staging does not understand.
+    """
     outcomes = stack(_cast_outcomes(read_raw(spark, data_dir, model.dataset), model) for model in STAGING_MODELS)
     return (
         outcomes.groupBy(*outcomes.columns)
@@ -128,7 +135,11 @@ def validate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the accepted and the quarantined requests, and return the quarantine with its reasons."""
+    """Replace the accepted and the quarantined requests, and return the quarantine with its reasons.
+
+    A row is set aside if it lacks a key, a readable creation time or a ZIP, or if its closing time is unreadable or
+    before its creation. Every raw row goes to exactly one of the two tables.
+    """
     accepted, rejected = validate_requests(read_raw(spark, data_dir, REQUESTS))
     _, quarantine = run_together(
         spark,
@@ -160,7 +171,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column per extract year, to spot collapsed, emptied or bloated fields after a load."""
+    """Profile every raw column per extract year, to spot collapsed, emptied or bloated fields after a load.
+
+    Row, null and empty counts and the greatest length are exact; the distinct count is an estimate.
+    """
     return stack(
         column_profile(read_raw_as_stored(spark, data_dir, dataset)).selectExpr(f"'{dataset.name}' AS dataset", "*")
         for dataset in DATASETS

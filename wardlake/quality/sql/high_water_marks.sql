@@ -7,7 +7,8 @@ WITH latest AS (
     )
     QUALIFY extract_date = max(extract_date) OVER (PARTITION BY dataset)
 ), marks AS (
-    SELECT dataset, max(extract_date) AS latest_year, count(extract_date) AS latest_rows, max(updated_at) AS landed_cursor
+    SELECT dataset, max(extract_date) AS latest_year, count(extract_date) AS latest_rows,
+        max(updated_at) AS landed_cursor
     FROM (SELECT unnest(['licenses', 'requests', 'lots']) AS dataset) LEFT JOIN latest USING (dataset) GROUP BY ALL
 )
 SELECT marks.*, last_cursor AS saved_cursor

@@ -13,9 +13,15 @@ from wardlake.operators.ranking import cumulative_counts, exact_percentile
 HAS_SOUND_TIMES = "created_at <= coalesce(closed_at, created_at)"
 """The request has a creation time and was not closed before it."""
 
+HORIZON_DAYS = (1, 7, 30, 90, 365)
+
 
 def agency_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long agencies take to close each kind of complaint, with the exact median and 90th percentile."""
+    """How long agencies take to close each kind of complaint, with the exact median and 90th percentile.
+
+    One row per agency and type. Durations are in hours and cover the resolved requests: those with both times, in
+    the right order, whatever their status. Both percentiles are durations that really occurred.
+    """
     kind = ["agency", "complaint_type"]
     durations = (
         current_requests(spark, data_dir, *kind, "created_at", "closed_at")
@@ -39,7 +45,11 @@ def agency_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agency's daily intake, closures and backlog. The running sum is over days, not requests."""
+    """Each agency's daily intake, closures and backlog of open requests.
+
+    One row per agency and day on which anything was opened or closed. A request without a closing time stays in the
+    backlog, and one closed before it was opened is left out. The running sum is over days, not requests.
+    """
     events = "stack(2, date(created_at), 1, 0, date(closed_at), 0, 1) AS (backlog_date, opened, closed)"
     days = Window.partitionBy("agency").orderBy("backlog_date")
     return (
@@ -51,3 +61,28 @@ def open_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
         .withColumn("backlog", F.expr("sum(opened - closed)").over(days))
     )
+
+
+def request_closure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of each agency's requests still open after a day, a week, a month, a quarter and a year.
+
+    Resolution times leave open requests out, which flatters an agency that never closes its hard cases. This
+    Kaplan-Meier estimate counts an open request for as long as it was seen open: until 1 January of its last
+    extract. Ages are in calendar days. One row per agency and horizon.
+    """
+    last_seen = "coalesce(date(closed_at), IF(extract_date BETWEEN 1 AND 9999, make_date(extract_date, 1, 1), NULL))"
+    this_old_or_older = Window.partitionBy("agency").orderBy(F.desc("age"))
+    return (
+        current_requests(spark, data_dir, "agency", "created_at", "closed_at", "extract_date")
+        .where(HAS_SOUND_TIMES)
+        .groupBy("agency", F.expr(f"datediff({last_seen}, date(created_at)) AS age"))
+        .agg(F.count("*").alias("requests"), F.count("closed_at").alias("closed"))
+        .where("age >= 0")
+        .withColumn("at_risk", F.sum("requests").over(this_old_or_older))
+        .withColumn("horizon_days", F.explode(F.lit(list(HORIZON_DAYS))))
+        .groupBy("agency", "horizon_days")
+        .agg(
+            F.sum("requests").alias("request_count"),
+            F.product(F.expr("IF(age <= horizon_days, 1 - closed / at_risk, 1)")).alias("still_open_share"),
+        )
+    )

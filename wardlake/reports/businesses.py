@@ -21,7 +21,11 @@ NAME_SIMILARITY = 0.7
 
 
 def business_churn_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses that enter, stay in and leave each ZIP from one license extract to the next."""
+    """Businesses that enter, stay in and leave each ZIP from one license extract to the next.
+
+    A business is in a ZIP while it has an active license there, so a move is an exit and an entry. `exit_rate` is
+    the share of the earlier extract's businesses that left.
+    """
     present = active_licenses(staged_licenses(spark, data_dir)).where("business_id IS NOT NULL")
     return (
         Extracts(read_raw(spark, data_dir, LICENSES))
@@ -64,12 +68,20 @@ def owner_groups(licenses: DataFrame) -> DataFrame:
 
 
 def business_owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business with the group of refiled and related firms it belongs to, so that they count once."""
+    """Each business with the group of refiled and related firms it belongs to, so that they count once.
+
+    Businesses are linked by a ten-digit phone number, or by a name in one ZIP whatever its case and spacing, in any
+    year and status. A group is named after its least business id.
+    """
     return owner_groups(staged_licenses(spark, data_dir, "business_id", "business_name", "zip_code", "contact_phone"))
 
 
 def similar_business_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses in one ZIP with nearly the same name: likely duplicates that inflate the business count."""
+    """Businesses in one ZIP with nearly the same name: likely duplicates that inflate the business count.
+
+    A business goes by the least of its folded names in the ZIP. A pair is reported with its exact similarity if the
+    names share at least 70% of their three-character pieces.
+    """
     names = (
         staged_licenses(spark, data_dir)
         .selectExpr("zip_code AS scope", "business_id AS member", f"{fold('business_name')} AS name")

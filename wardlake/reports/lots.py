@@ -27,7 +27,10 @@ def lots_with_complaints(spark: SparkSession, data_dir: str, *columns: str) -> D
 
 
 def complaints_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complaint rates by tenths of assessed value across the city. Equal values share a tenth."""
+    """Complaint rates by tenths of assessed value across the city. Equal values share a tenth.
+
+    Only lots with an id and a value above 0 take part, and a complaint counts for the lot that it names.
+    """
     by_value = (
         lots_with_complaints(spark, data_dir, "assessed_total_value", "residential_units")
         .where("assessed_total_value > 0")
@@ -53,7 +56,11 @@ def complaints_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaints_by_building_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complaint rates by zoning district, land use and decade built."""
+    """Complaint rates by zoning district, land use and decade built.
+
+    A complaint counts for the lot that it names, and lots without complaints count too. An unknown trait, such as a
+    year built of 0, forms a null group.
+    """
     decade = F.expr("IF(year_built > 0, year_built - year_built % 10, NULL) AS decade_built")
     return (
         lots_with_complaints(spark, data_dir, "zonedist1", "land_use_code", "year_built", "residential_units")
@@ -69,7 +76,10 @@ def complaints_by_building_kind(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def worst_lots_by_zip(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The most complained-about lots of each ZIP, with their traits and share of the ZIP's complaints."""
+    """The most complained-about lots of each ZIP, with their traits and share of the ZIP's complaints.
+
+    The lot's ZIP counts, not the complaint's, and ties go to the lesser lot id.
+    """
     lots = lots_with_complaints(spark, data_dir, "zip_code", "year_built", "residential_units")
     troubled = materialize(lots.where("zip_code IS NOT NULL AND complaint_count > 0"))
     return leaders_per_zip(troubled, "bbl", places).select(
@@ -84,7 +94,11 @@ def worst_lots_by_zip(spark: SparkSession, data_dir: str, places: int = 5) -> Da
 
 
 def lot_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like-for-like growth of assessed values and homes per ZIP, over lots valued in two successive years."""
+    """Like-for-like growth of assessed values and homes per ZIP, over lots valued in two successive years.
+
+    `value_index` compares the summed values, so large lots weigh more; `median_ratio` is the exact median of the
+    single lots' growth. A lot belongs to its later ZIP.
+    """
     lots = STAGED_LOTS.yearly(
         read_raw(spark, data_dir, LOTS), "bbl", "extract_date", "zip_code", "assessed_total_value", "residential_units"
     ).toDF("bbl", "extract_date", "zip_code", "value", "homes")

@@ -33,7 +33,11 @@ def _business_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaints_near_businesses(spark: SparkSession, data_dir: str, metres: float = NEARBY_METRES) -> DataFrame:
-    """Complaints and distinct complaint types within reach of each active business site."""
+    """Complaints and distinct complaint types within reach of each active business site.
+
+    A site is a distinct position of a business in the newest extract, and has a row even with nothing nearby. A
+    complaint counts for every site in reach, whatever its ZIP or date.
+    """
     requests = current_requests(spark, data_dir, *POINT, "complaint_type").where(is_located())
     sites = _business_sites(spark, data_dir)
     nearby = (
@@ -46,7 +50,11 @@ def complaints_near_businesses(spark: SparkSession, data_dir: str, metres: float
 
 
 def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which trades draw complaints, by matching complaints to licensed premises on ZIP and street address."""
+    """Which trades draw complaints, by matching complaints to licensed premises on ZIP and street address.
+
+    One row per license category that is active in the newest extract. Case and spacing of addresses are ignored,
+    and a complaint counts once per category however many of its licenses share the address.
+    """
     address = ["zip_code", "address"]
     street_address = f"concat({fold('address_building')}, ' ', {fold('address_street')}) AS address"
     premises = (
@@ -73,7 +81,11 @@ def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def nearest_lot_for_businesses(spark: SparkSession, data_dir: str, metres: float = LOT_REACH_METRES) -> DataFrame:
-    """Tie each active business site to its nearest tax lot, giving it a building age and a land use."""
+    """Tie each active business site to its nearest tax lot, giving it a building age and a land use.
+
+    Every site has a row; the lot's columns are null if none is in reach. Of several lots at one position, the least
+    id is taken.
+    """
     sites = _business_sites(spark, data_dir)
     lots = identified_lots(spark, data_dir, "year_built", "land_use_code", *POINT).where(is_located())
     closest = Lookup(nearest(sites, lots, metres, tie_break="bbl"), POINT)
@@ -81,7 +93,11 @@ def nearest_lot_for_businesses(spark: SparkSession, data_dir: str, metres: float
 
 
 def fill_missing_zip(spark: SparkSession, data_dir: str, metres: float = LOT_REACH_METRES) -> DataFrame:
-    """Recover a ZIP for complaints that the marts would drop, from their own tax lot or the nearest one."""
+    """Recover a ZIP for complaints that the marts would drop, from their own tax lot or the nearest one.
+
+    One row per current request with an id and no ZIP. `method` is 'lot', 'nearest' or 'none', and `donor_bbl` the
+    lot that gave the ZIP. Only lots with a full, non-zero ZIP can give one.
+    """
     requests = identified_requests(spark, data_dir, "zip_code", "bbl", *POINT)
     lots = identified_lots(spark, data_dir, "zip_code", *POINT)
     unplaced, donors = map_together(
@@ -138,5 +154,9 @@ def hotspot_regions(requests: DataFrame) -> DataFrame:
 
 
 def complaint_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous complaint hot spots on the map, regardless of ZIP borders."""
+    """Contiguous complaint hot spots on the map, regardless of ZIP borders.
+
+    The map is cut into cells of a thousandth of a degree. Dense cells that touch at a side or corner form a region,
+    which is named after its least cell, by row and then by column.
+    """
     return hotspot_regions(current_requests(spark, data_dir, *POINT))

@@ -57,7 +57,11 @@ def complaint_episodes(requests: DataFrame, gap_days: int = EPISODE_GAP_DAYS) ->
 
 
 def repeat_complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes of two or more complaints about one problem at one lot: chronic trouble, not one-off reports."""
+    """Episodes of two or more complaints about one problem at one lot: chronic trouble, not one-off reports.
+
+    An episode goes on for as long as each complaint follows the last within a week. `open_count` counts its
+    complaints that have no closing time.
+    """
     requests = current_requests(spark, data_dir, "bbl", "complaint_type", "created_at", "closed_at")
     return complaint_episodes(requests).where("complaint_count >= 2")
 
@@ -79,7 +83,9 @@ def frequent_type_sets(requests: DataFrame) -> DataFrame:
     baskets = common.join(items).groupBy("bbl", "year").agg(F.expr("collect_list(IF(count > 0, item, NULL)) AS items"))
     # The miner rounds support times baskets up; half a basket less keeps that safe from rounding error.
     itemsets = FPGrowth(minSupport=(needed - 0.5) / basket_total).fit(baskets).freqItemsets
-    members = itemsets.where("size(items) > 1").selectExpr("sort_array(items) AS items", "freq", "explode(items) AS item")
+    members = itemsets.where("size(items) > 1").selectExpr(
+        "sort_array(items) AS items", "freq", "explode(items) AS item"
+    )
     return (
         common.join(members, "inner")
         .groupBy("items", "freq")
@@ -95,5 +101,9 @@ def frequent_type_sets(requests: DataFrame) -> DataFrame:
 
 
 def complaint_type_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of complaint types that tend to afflict the same lots, for planning joint inspections."""
+    """Sets of complaint types that tend to afflict the same lots, for planning joint inspections.
+
+    A basket is the types at one lot in one year. A set is reported if at least 0.2% of all baskets, and at least
+    five, contain it. `lift` says how much more often that is than if its types were unrelated.
+    """
     return frequent_type_sets(current_requests(spark, data_dir, "bbl", "complaint_type", "created_at"))

@@ -28,7 +28,10 @@ def distinct_sketch(column: str) -> Column:
 
 
 def approx_business_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct active businesses per ZIP and borough, without shuffling any business ids."""
+    """Estimated distinct active businesses per ZIP and borough, without shuffling any business ids.
+
+    The groups are those of the business density mart. `license_rows` is exact.
+    """
     return (
         active_licenses(staged_licenses(spark, data_dir))
         .groupBy(*AREA)
@@ -76,7 +79,10 @@ def affected_lot_sketches(
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of each ZIP's assessed values, whose long tail makes the mart's mean misleading."""
+    """Approximate percentiles of each ZIP's assessed values, whose long tail makes the mart's mean misleading.
+
+    One row per ZIP and percentile. Each value is one that a current lot of the ZIP really has.
+    """
     values = F.percentile_approx("assessed_total_value", [each / 100 for each in PERCENTILES], PERCENTILE_ACCURACY)
     rows = ", ".join(f"{percentile}, values[{index}]" for index, percentile in enumerate(PERCENTILES))
     return (

@@ -1,7 +1,8 @@
 -- uses: located_requests
 WITH RECURSIVE dense AS (
     SELECT * FROM (
-        SELECT floor(round(latitude * 1000000) / 1000)::BIGINT AS y, floor(round(longitude * 1000000) / 1000)::BIGINT AS x,
+        SELECT floor(round(latitude * 1000000) / 1000)::BIGINT AS y,
+            floor(round(longitude * 1000000) / 1000)::BIGINT AS x,
             count(*) AS requests
         FROM located_requests GROUP BY ALL
     )

@@ -9,4 +9,5 @@ WITH years AS (
     WHERE zip_code IS NOT NULL AND report_year IS NOT NULL GROUP BY zip_code, report_year
 )
 SELECT years.*, earlier.complaints_per_business AS prior_ratio
-FROM years LEFT JOIN years AS earlier ON earlier.zip_code = years.zip_code AND earlier.report_year = years.report_year - 1
+FROM years
+LEFT JOIN years AS earlier ON earlier.zip_code = years.zip_code AND earlier.report_year = years.report_year - 1

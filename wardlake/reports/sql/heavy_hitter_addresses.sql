@@ -1,6 +1,7 @@
 -- uses: current_requests
 SELECT * FROM (
-    SELECT zip_code, nullif(trim(regexp_replace(upper(raw.incident_address), '[\s\x0B]+', ' ', 'g'), ' '), '') AS address,
+    SELECT zip_code,
+        nullif(trim(regexp_replace(upper(raw.incident_address), '[\s\x0B]+', ' ', 'g'), ' '), '') AS address,
         count(*) AS approx_count
     FROM current_requests GROUP BY ALL
 )

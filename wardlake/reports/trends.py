@@ -30,7 +30,10 @@ def _monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly complaints per ZIP, with the same month a year earlier and a trailing twelve-month total."""
+    """Monthly complaints per ZIP, with the same month a year earlier and a trailing twelve-month total.
+
+    One row per ZIP and month with complaints; the months between count as 0.
+    """
     months = Window.partitionBy("zip_code").orderBy("month")
     complaints = F.sum("complaint_count")
     return (
@@ -47,7 +50,10 @@ def monthly_complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaints_per_business_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ZIP's complaints of a calendar year against the businesses active in that year's extract."""
+    """Each ZIP's complaints of a calendar year against the businesses active in that year's extract.
+
+    One row per ZIP and year that has either. `prior_ratio` is the ratio of exactly one year before, if any.
+    """
     complaints = (
         current_requests(spark, data_dir, "zip_code", "created_at")
         .dropna()
@@ -97,7 +103,11 @@ def licensed_business_changes(licenses: DataFrame) -> DataFrame:
 
 
 def complaints_per_business_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's complaints against the businesses whose license dates cover its first day, per ZIP."""
+    """Each month's complaints against the businesses whose license dates cover its first day, per ZIP.
+
+    Unlike the marts, this goes by a license's dates and not by its status, so it reaches back before the first
+    extract. One row per ZIP and month with complaints.
+    """
     return (
         stack([_monthly_complaints(spark, data_dir), licensed_business_changes(staged_licenses(spark, data_dir))])
         .groupBy("zip_code", "month")
@@ -110,7 +120,11 @@ def complaints_per_business_in_force(spark: SparkSession, data_dir: str) -> Data
 
 
 def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a ZIP's complaints jump far above its mean of the four weeks before."""
+    """The days on which a ZIP's complaints jump far above its mean of the four weeks before.
+
+    A spike has at least five complaints and at least four times the `baseline`, in which quiet days count as 0.
+    `leading_type` is the day's most frequent type.
+    """
     recent = Window.partitionBy("zip_code").orderBy("day").rangeBetween(-BASELINE_DAYS, -1)
     return (
         current_requests(spark, data_dir, "zip_code", "created_at", "complaint_type")

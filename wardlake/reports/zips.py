@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.measures import ratio, total
+from wardlake.functions.measures import NORMAL_95, most_frequent, ratio, total
 from wardlake.functions.text import fold
 from wardlake.models.marts import active_licenses, with_known_zip
 from wardlake.models.readers import current_lots, current_requests, staged_licenses
@@ -59,7 +59,11 @@ def scorecard(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -> Data
 
 
 def zip_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ZIP's exact complaints per business, ranked, beside its density, building age and value."""
+    """Each ZIP's exact complaints per business, ranked, beside its density, building age and value.
+
+    This answers the central question with one row per ZIP, so its columns add up. Ratios are not truncated, the
+    mean year leaves out the zeros that stand for unknown, and tied ZIPs share a rank.
+    """
     return scorecard(
         staged_licenses(spark, data_dir),
         current_requests(spark, data_dir, "zip_code"),
@@ -67,6 +71,53 @@ def zip_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zip_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the ZIPs whose complaints per business clearly differ from the city's from those that are just small.
+
+    A ZIP with two businesses can top the ranking by chance. Each ZIP that has both complaints and businesses
+    gets a 95% interval that treats the two as Poisson counts. Its `verdict` is 'above' or 'below' if the whole
+    interval lies on that side of the ratio of all those ZIPs together, and 'unclear' otherwise.
+    """
+    margin = f"exp({NORMAL_95}D * sqrt(1 / complaint_count + 1 / business_count))"
+    verdict = """CASE WHEN ratio_low > city_ratio THEN 'above'
+        WHEN ratio_high < city_ratio THEN 'below'
+        ELSE 'unclear' END"""
+    return (
+        zip_scorecard(spark, data_dir)
+        .where("business_count > 0 AND complaint_count > 0")
+        .selectExpr(
+            "zip_code",
+            "business_count",
+            "complaint_count",
+            "complaints_per_business",
+            f"complaints_per_business / {margin} AS ratio_low",
+            f"complaints_per_business * {margin} AS ratio_high",
+            "sum(complaint_count) OVER () / sum(business_count) OVER () AS city_ratio",
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def zip_borough_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ZIP one borough, so that ZIP-level tables can be rolled up without multiplying rows.
+
+    It is the borough of most of the ZIP's current lots, or the least such name. `lot_share` is that borough's
+    part of the `lot_count` lots that name any, and shows how much the choice simplifies.
+    """
+    return (
+        current_lots(spark, data_dir, "zip_code", "borough")
+        .groupBy("zip_code", "borough")
+        .count()
+        .dropna()
+        .groupBy("zip_code")
+        .agg(
+            most_frequent("borough", "count").alias("borough"),
+            F.sum("count").alias("lot_count"),
+            ratio(F.max("count"), F.sum("count")).alias("lot_share"),
+        )
+    )
+
+
 def _correlation(x: str, y: str) -> Column:
     """Pearson's coefficient; null, not an error, if either side is constant."""
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
@@ -99,12 +150,19 @@ def ratio_correlations(zips: DataFrame) -> DataFrame:
 
 
 def complaint_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether complaints per business go with business density, building age, value or housing across ZIPs."""
+    """Whether complaints per business go with business density, building age, value or housing across ZIPs.
+
+    One row per explanation, over the ZIPs that have both values. A coefficient is null where it is undefined.
+    """
     return ratio_correlations(zip_scorecard(spark, data_dir))
 
 
 def borough_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses, complaints and lots by ZIP, borough and city; a chain counts once at each level."""
+    """Businesses, complaints and lots by ZIP, borough and city; a chain counts once at each level.
+
+    Boroughs are upper-cased so that the three datasets agree, and a missing one is 'UNKNOWN'. `area_level` says
+    which of the three levels a row is on.
+    """
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return with_known_zip(rows).groupBy("borough", "zip_code").agg(F.count("*").alias(name))
@@ -143,7 +201,11 @@ def leaders_per_zip(counts: DataFrame, item: str, places: int) -> DataFrame:
 
 
 def top_complaint_types_by_zip(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Each ZIP's leading complaint types, and how far their share exceeds the citywide one."""
+    """Each ZIP's leading complaint types, and how far their share exceeds the citywide one.
+
+    `zip_share` is the type's part of the ZIP's complaints, and `city_lift` that share over the same in all ZIPs.
+    Ties go to the lesser name.
+    """
     requests = current_requests(spark, data_dir, "zip_code", "complaint_type").dropna()
     counts = requests.groupBy("zip_code", "complaint_type").agg(F.count("*").alias("complaint_count"))
     counts = materialize(counts)

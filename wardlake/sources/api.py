@@ -30,6 +30,7 @@ from wardlake.datasets import API_CURSOR, START_CURSOR
 from wardlake.operators.incremental import high_water_mark
 from wardlake.session import small_frame
 from wardlake.sources.lake import LandedYear
+from wardlake.sources.pages import Pull
 
 ROW_ID = ":id"
 """The API's own unique row id. Dataset keys may be null or repeated, so they cannot order a page."""
@@ -37,6 +38,9 @@ ROW_ID = ":id"
 RETRIED_STATUSES = frozenset({None, 200, 400, 408, 429, *range(500, 600)})
 """None is a time-out; 200 counts when the body is broken; 400 is how the API says it is not ready."""
 
+REFUSED_STATUSES = frozenset({401, 403})
+"""Refused credentials stop the whole pull. Any other status that is not retried loses just its page."""
+
 RANGES_PER_CONNECTION = 8
 PAGES_PER_RANGE = 2**32
 
@@ -50,7 +54,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ApiError(RuntimeError):
-    """The API refused a request in a way that waiting will not mend, or a pull could not be planned."""
+    """The API refused the credentials, or a pull could not be planned."""
 
 
 def send(request: Request, timeout: float) -> tuple[int, str]:
@@ -68,6 +72,7 @@ class ApiSettings:
 
     Each dataset's pull uses at most `connections` tasks, which together stay within `requests_per_second`.
     With `created_in_run_year`, datasets that have a creation time are limited to the run year's records.
+    With `row_cap`, a dataset that has a cursor stops after that many rows, and the next run continues there.
     """
 
     base_url: str
@@ -79,6 +84,7 @@ class ApiSettings:
     timeout_seconds: float = 30.0
     first_wait_seconds: float = 5.0
     created_in_run_year: bool = False
+    row_cap: int | None = None
     transport: Callable[[Request, float], tuple[int, str]] = send
     sleep: Callable[[float], None] = time.sleep
 
@@ -128,7 +134,7 @@ class Connection:
             status, body = settings.transport(request, settings.timeout_seconds)
         except (OSError, HTTPException):
             status, body = None, None
-        if status not in RETRIED_STATUSES:
+        if status in REFUSED_STATUSES:
             raise ApiError(f"{self._url} answered with status {status}")
         return Answer(status, body, _records_in(body) if status == 200 else None)
 
@@ -139,15 +145,26 @@ class Connection:
                 self._settings.sleep(self._settings.first_wait_seconds * 2 ** (attempt - 1))
             answer = self._ask_once(query)
             yield answer
-            if answer.records is not None:
+            if answer.records is not None or answer.status not in RETRIED_STATUSES:
                 return
 
+    def _records_for_planning(self, query: str) -> list[dict[str, Any]]:
+        *_, answer = self.ask(query)
+        if answer.records is None:
+            raise ApiError(f"{self._url} gave no usable answer to plan with (status {answer.status})")
+        return answer.records
+
     def summarize(self, aggregates: str, *conditions: str) -> dict[str, Any]:
         """The one record of an aggregate query."""
-        *_, answer = self.ask(f"SELECT {aggregates}{self._where(*conditions)}")
-        if not answer.records:
-            raise ApiError(f"{self._url} gave no usable answer to plan with (status {answer.status})")
-        return answer.records[0]
+        records = self._records_for_planning(f"SELECT {aggregates}{self._where(*conditions)}")
+        if not records:
+            raise ApiError(f"{self._url} answered an aggregate query with no record")
+        return records[0]
+
+    def cursor_of_row(self, number: int, *conditions: str) -> str | None:
+        """The cursor of the row with this number, from 1, in cursor order; None if there are fewer rows."""
+        query = f"SELECT {API_CURSOR}{self._where(*conditions)} ORDER BY {API_CURSOR} LIMIT 1 OFFSET {number - 1}"
+        return next((record[API_CURSOR] for record in self._records_for_planning(query)), None)
 
     def _where(self, *conditions: str) -> str:
         conditions = (*self._conditions, *conditions)
@@ -189,28 +206,31 @@ class LiveApi:
     def __init__(self, settings: ApiSettings):
         self._settings = settings
 
-    def pull(self, landed: LandedYear) -> DataFrame:
-        """Fetch what a year still needs, and return its whole response log."""
-        spark, dataset = landed.spark, landed.dataset
+    def pull(self, landed: LandedYear) -> Pull:
+        """Fetch what a year still needs, and return all responses since its saved cursor."""
+        spark, dataset, log = landed.spark, landed.dataset, landed.response_log()
         connection = Connection(self._settings, dataset.name, dataset.retries, self._year_window(landed))
-        log = landed.response_log()
         after = landed.resume_token() or START_CURSOR
 
         def fetched(first_pages: DataFrame, first_id: int = 0) -> DataFrame:
-            shares = first_pages.repartitionByRange(self._settings.connections, "page_id").sortWithinPartitions("page_id")
-            return shares.mapInPandas(connection.fetch, _FETCH_SCHEMA).withColumns(
-                {"dataset": F.lit(dataset.name), "response_id": F.monotonically_increasing_id() + first_id}
+            return (
+                first_pages.repartitionByRange(self._settings.connections, "page_id")
+                .sortWithinPartitions("page_id")
+                .mapInPandas(connection.fetch, _FETCH_SCHEMA)
+                .withColumn("dataset", F.lit(dataset.name))
+                .withColumn("response_id", F.monotonically_increasing_id() + first_id)
             )
 
         if not dataset.has_cursor:
             log.replace(fetched(self._numbered_pages(spark, connection)))
-        elif log.head().notes.get("after") != after:
-            log.replace(fetched(self._cursor_ranges(spark, connection, after)), after=after)
-        else:
+        elif (notes := log.head().notes).get("after") == after:
             earlier = log.read()
             lost = earlier.groupBy("page_id", "position").agg(F.bool_or("answered").alias("ok")).where("NOT ok")
-            log.append(fetched(lost, (high_water_mark(earlier, "response_id") or 0) + 1), after=after)
-        return log.read()
+            log.append(fetched(lost, (high_water_mark(earlier, "response_id") or 0) + 1), **notes)
+        else:
+            bounds, stopped_at = self._range_bounds(connection, after)
+            log.replace(fetched(self._cursor_ranges(spark, bounds)), after=after, stopped_at=stopped_at)
+        return Pull(log.read(), log.head().notes.get("stopped_at"))
 
     def _year_window(self, landed: LandedYear) -> list[str]:
         created = landed.dataset.created_column
@@ -221,20 +241,28 @@ class LiveApi:
 
     def _numbered_pages(self, spark: SparkSession, connection: Connection) -> DataFrame:
         rows, size = int(connection.summarize("count(*) AS row_count")["row_count"]), self._settings.page_size
-        return spark.range(0, rows, size).selectExpr(f"id div {size} AS page_id", "to_json(map('offset', id)) AS position")
-
-    def _cursor_ranges(self, spark: SparkSession, connection: Connection, after: str) -> DataFrame:
-        """Equal stretches of time up to the greatest cursor there is now, so a retried task reads the same range."""
-        span = connection.summarize(
-            f"min({API_CURSOR}) AS oldest, max({API_CURSOR}) AS newest", f"{API_CURSOR} > {_quoted(after)}"
-        )
-        # With nothing above the cursor, one empty range lets the load see an answer and complete.
-        bounds = [after, after]
-        if span.get("newest"):
-            oldest, newest = (datetime.fromisoformat(span[end]).replace(tzinfo=None) for end in ("oldest", "newest"))
-            count = self._settings.connections * RANGES_PER_CONNECTION
-            cuts = {oldest + (newest - oldest) * step / count for step in range(1, count)} - {newest}
-            bounds = [after, *sorted({cut.isoformat(timespec="milliseconds") for cut in cuts}), span["newest"]]
+        offsets = spark.range(0, rows, size)
+        return offsets.selectExpr(f"id div {size} AS page_id", "to_json(map('offset', id)) AS position")
+
+    def _range_bounds(self, connection: Connection, after: str) -> tuple[list[str], str | None]:
+        """Cursors that cut the pull into equal stretches of time, and the last of them if the row cap set it.
+
+        The end is fixed now, so that a retried task reads the same range.
+        """
+        ahead, cap = f"{API_CURSOR} > {_quoted(after)}", self._settings.row_cap
+        span = connection.summarize(f"min({API_CURSOR}) AS oldest, max({API_CURSOR}) AS newest", ahead)
+        if not span.get("newest"):
+            # With nothing above the cursor, one empty range lets the load see an answer and complete.
+            return [after, after], None
+        end = (connection.cursor_of_row(cap, ahead) if cap else None) or span["newest"]
+        first, last = (datetime.fromisoformat(cursor).replace(tzinfo=None) for cursor in (span["oldest"], end))
+        count = self._settings.connections * RANGES_PER_CONNECTION
+        cuts = {first + (last - first) * step / count for step in range(1, count)} - {last}
+        bounds = [after, *sorted({cut.isoformat(timespec="milliseconds") for cut in cuts}), end]
+        return bounds, None if end == span["newest"] else end
+
+    @staticmethod
+    def _cursor_ranges(spark: SparkSession, bounds: list[str]) -> DataFrame:
         ranges = [
             (number * PAGES_PER_RANGE, json.dumps({"after": low, "through": high}))
             for number, (low, high) in enumerate(pairwise(bounds))

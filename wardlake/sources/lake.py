@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote, unquote
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.datasets import YEAR, Dataset, dataset_named, text_schema
 from wardlake.operators.combine import stack
 from wardlake.sources.files import Folder, unique_name
-from wardlake.sources.scratch import write_counted
+from wardlake.sources.scratch import scratch_path, write_counted
 from wardlake.sources.stored import Commit, StoredTable, merge_schemas
 
 RAW = "raw"
@@ -121,8 +122,11 @@ class RawLake:
         nothing = self.spark.read.schema(dataset.schema).parquet()
         return stack([nothing, *(landed.read() for landed in self.years(dataset))])
 
-    def import_rows(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Append exported raw rows to the years that they name, in one pass over the export."""
+    def import_rows(self, dataset: Dataset, rows: DataFrame, tokens: Mapping[str, str] | None = None) -> None:
+        """Append exported raw rows to the years that they name, in one pass over the export.
+
+        `tokens` maps unfinished years to their cursors; each is saved in the same commit as its year's rows.
+        """
         root = Folder(self.spark, self.root)
         holding = unique_name("_import")
         # The prefix keeps Spark from writing an empty year as null.
@@ -133,10 +137,27 @@ class RawLake:
             landed = self.year(dataset, unquote(part.removeprefix(f"{YEAR}=y")))
             head, batch = landed.head(), unique_name("batch")
             root.move(f"{holding}/{part}", landed.folder.path_of(batch))
-            landed.commit(head, [*head.batches, batch], merge_schemas([head.schema, schema]), head.notes)
+            progress = {"resume_token": tokens[landed.year]} if tokens and landed.year in tokens else {}
+            landed.commit(head, [*head.batches, batch], merge_schemas([head.schema, schema]), head.notes | progress)
         root.remove(holding)
 
-    def import_tokens(self, dataset: Dataset, tokens: DataFrame) -> None:
-        """Take over a dataset's unfinished loads. There is at most one per yearly run."""
-        for token in tokens.where(F.col("dataset") == dataset.name).collect():
-            self.year(dataset, token.run_year).save_token(token.last_cursor)
+    def adopt(self, dataset: Dataset, rows: DataFrame, unfinished: DataFrame | None = None) -> None:
+        """Take over the years that another system landed and this lake lacks. Doing so again changes nothing.
+
+        `unfinished` lists that system's resume tokens, of which there is at most one per yearly run.
+        """
+        tokens = {}
+        if unfinished is not None:
+            own = unfinished.where(F.col("dataset") == dataset.name)
+            tokens = dict(own.select("run_year", "last_cursor").collect())
+        present = [landed.year for landed in self.years(dataset) if landed.has_rows()]
+        self.import_rows(dataset, rows.where(~F.col(YEAR).isin(present)), tokens)
+        for year, cursor in tokens.items():
+            landed = self.year(dataset, year)
+            if not landed.exists() and not landed.has_rows():
+                landed.save_token(cursor)
+
+
+def output_lake(spark: SparkSession, output_dir: str | None) -> RawLake:
+    """The lake in a job's output folder, or an empty one in working space if the job was given none."""
+    return RawLake(spark, f"{output_dir}/{RAW}" if output_dir else scratch_path(spark, RAW))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,18 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Pull:
+    """The responses to one round of fetching. `stopped_at` is the cursor at which a row cap cut it short."""
+
+    responses: DataFrame
+    stopped_at: str | None = None
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return judge_responses(self.responses).drop("body")
+
+
 def page_outcomes(verdicts: DataFrame) -> DataFrame:
     """One row per page with the facts of its first good response; `response_id` is null for a lost page."""
     first_good = F.expr("min(struct(response_id, record_count, keys, last_cursor)) FILTER (WHERE good) AS served")

@@ -19,12 +19,15 @@ from wardlake.sources.files import Folder, unique_name
 _RUN_FOLDER = unique_name("wardlake")
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := _configured_folder(spark):
         return configured.rstrip("/")
+    context = spark.sparkContext
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="wardlake-")
@@ -40,7 +43,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove all that this run wrote to working space. Frames that read from there stop working."""
-    Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)
+    if configured := _configured_folder(spark):
+        Folder(spark, configured).remove(_RUN_FOLDER)
 
 
 def write_counted(frame: DataFrame, path: str, **measures: Column) -> dict[str, Any]:

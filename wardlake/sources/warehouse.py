@@ -102,11 +102,16 @@ class Warehouse:
         return self
 
     def import_folder(self, data_dir: str, datasets: tuple[Dataset, ...] = DATASETS) -> Warehouse:
-        """Take a data folder's raw tables and unfinished loads into the lake, so that ingest can go on there."""
+        """Take the years and unfinished loads that the lake lacks from a data folder, so that ingest can go on."""
 
         def take_over(dataset: Dataset) -> None:
-            self.lake.import_rows(dataset, read_raw_as_stored(self.spark, data_dir, dataset))
-            self.lake.import_tokens(dataset, read_tokens(self.spark, data_dir))
+            rows = read_raw_as_stored(self.spark, data_dir, dataset)
+            self.lake.adopt(dataset, rows, read_tokens(self.spark, data_dir))
 
         map_together(self.spark, take_over, datasets)
         return self
+
+
+def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in a job's output folder, or an empty one in working space if the job was given none."""
+    return Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)

@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.datasets import CURSOR, REQUESTS, dataset_named, run_year
+from wardlake.models.deliveries import HAS_KEY, NEWEST, newest_deliveries
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import stack
-from wardlake.operators.ranking import latest_per_key
 from wardlake.plans.ingest import land_pages
 from wardlake.session import cached, run_together, small_frame
 from wardlake.sources.inputs import PULL_DATE, RESPONSE_SCHEMA, read_feed, read_raw, read_responses
 from wardlake.sources.lake import RawLake
-from wardlake.sources.pages import RESPONSE, judge_responses
+from wardlake.sources.pages import RESPONSE, Pull
 from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, first_seen
 
-HAS_KEY = f"{REQUESTS.key} IS NOT NULL"
-
-NEWEST = (CURSOR, "feed_id")
-"""The order of a request's versions: by cursor, whenever they arrived, and then by delivery."""
-
 
 class PageLanding(StreamJob):
     """Lands each API page once, from its first good response; failed responses go to a side folder.
@@ -55,18 +50,17 @@ class PageLanding(StreamJob):
 
     def land(self, responses: DataFrame, batch_id: int) -> None:
         """Judge a micro-batch once, then land each dataset's new pages and set the failures aside."""
-        verdicts = judge_responses(responses).drop("body")
+        pull = Pull(responses)
 
         def land_dataset(name: str) -> None:
-            landed = self.lake.year(dataset_named(name), self.year)
-            land_pages(landed, responses, None, append=True, tags=self.tags, verdicts=verdicts)
+            land_pages(self.lake.year(dataset_named(name), self.year), pull, None, append=True, tags=self.tags)
 
         def set_failures_aside() -> None:
             if self.failed.head().notes.get("batch_id") != batch_id:
-                failures = responses.join(verdicts.where("NOT good"), RESPONSE, "left_semi")
+                failures = responses.join(pull.verdicts.where("NOT good"), RESPONSE, "left_semi")
                 self.failed.append(failures.select(*responses.columns), batch_id=batch_id)
 
-        with cached(verdicts):
+        with cached(pull.verdicts) as verdicts:
             names = [row.dataset for row in verdicts.select("dataset").distinct().collect()]
             run_together(self.spark, set_failures_aside, *(partial(land_dataset, name) for name in names))
 
@@ -118,28 +112,28 @@ class RequestUpsert(StreamJob):
         return self.requests.read().drop("feed_id")
 
 
-def stage_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """`feed_id` and the given staged columns of feed rows."""
-    return feed.selectExpr("feed_id", *STAGED_REQUESTS.expressions(feed.columns, columns))
-
-
-def newest_deliveries(batch: DataFrame, *columns: str) -> DataFrame:
-    """`stage_deliveries` of the newest version that a micro-batch has of each request."""
-    return stage_deliveries(latest_per_key(batch.where(HAS_KEY), [REQUESTS.key], NEWEST), *columns)
-
-
 def stream_land_pages(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
-    """Stream a response log into the lake, and list each landed page with its response and record count."""
+    """Stream a response log into the lake, and list each landed page with its response and record count.
+
+    The list is read from the landed records, so lost and empty pages do not appear in it.
+    """
     return PageLanding(spark, run_date=run_date).replay(read_responses(spark, data_dir))
 
 
 def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the raw store, and list each version with the delivery that was kept."""
+    """Stream the feed into the raw store, and list each version with the delivery that was kept.
+
+    A version is a request id with a cursor. Deliveries without an id go to a side folder.
+    """
     return VersionDedup(spark).replay(read_feed(spark, data_dir)).select(REQUESTS.key, CURSOR, "feed_id")
 
 
 def stream_upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request staging table after the feed has been streamed into the current requests."""
+    """The request staging table after the feed has been streamed into the current requests.
+
+    One row per id: the version with the greatest cursor, whenever it arrived. Deliveries without an id go to a side
+    folder.
+    """
     job = RequestUpsert(spark)
     job.seed(read_raw(spark, data_dir, REQUESTS))
     return job.replay(read_feed(spark, data_dir))

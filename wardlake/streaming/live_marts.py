@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.datasets import CURSOR
+from wardlake.models.deliveries import HAS_KEY, NEWEST, stage_deliveries
 from wardlake.models.marts import AREA, with_known_zip
 from wardlake.operators.combine import stack
 from wardlake.session import run_together
@@ -16,7 +17,6 @@ from wardlake.sources.inputs import read_feed
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, first_seen
-from wardlake.streaming.landing import HAS_KEY, NEWEST, stage_deliveries
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -116,10 +116,17 @@ class SlidingComplaintCounts(StreamJob):
 
 
 def stream_complaints_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live complaint mart after the whole feed has been streamed through it."""
+    """The live complaint mart after the whole feed has been streamed through it.
+
+    Each request counts by its newest version, and groups that corrections have emptied are gone. `open_count`
+    counts the requests without a closing time.
+    """
     return LiveComplaintMart(spark).replay(read_feed(spark, data_dir))
 
 
 def stream_sliding_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding 24-hour counts per borough after the whole feed has been streamed through them."""
+    """The sliding 24-hour counts per borough after the whole feed has been streamed through them.
+
+    A request counts once in each of the four periods that cover its creation, however often it is delivered.
+    """
     return SlidingComplaintCounts(spark).replay(read_feed(spark, data_dir))

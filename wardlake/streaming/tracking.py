@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.datasets import CURSOR, REQUESTS
 from wardlake.functions.periods import MICROS_PER_DAY, micros_between
+from wardlake.models.deliveries import HAS_KEY, NEWEST, stage_deliveries
 from wardlake.models.readers import identified_lots, staged_licenses
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.incremental import merge_upsert
@@ -21,7 +22,6 @@ from wardlake.sources.inputs import read_feed
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch
-from wardlake.streaming.landing import HAS_KEY, NEWEST, stage_deliveries
 
 OVERDUE_DAYS = 30
 LOT_TRAITS = ("year_built", "land_use_code", "assessed_total_value")
@@ -183,16 +183,27 @@ class LotEnrichment(StreamJob):
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's status changes, reopenings and present state after the whole feed has been streamed."""
+    """Each request's status changes, reopenings and present state after the whole feed has been streamed.
+
+    Versions are ordered by cursor, not by arrival, and statuses are compared in upper case. A reopening is a change
+    away from 'CLOSED'.
+    """
     return StatusTracker(spark).replay(read_feed(spark, data_dir))
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests still open after 30 days, once the whole feed has been streamed."""
+    """The requests still open after 30 days, once the whole feed has been streamed.
+
+    A request stands by its newest version, so a closed one leaves the list and a reopened one returns. `days_open`
+    counts whole days up to the latest arrival.
+    """
     return OverdueList(spark).replay(read_feed(spark, data_dir))
 
 
 def stream_enrich_with_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery of the feed with its lot's age, use and value and its ZIP's business count."""
+    """Every delivery of the feed with its lot's age, use and value and its ZIP's business count.
+
+    One row per delivery. `lot_found` tells an unknown lot from one with unknown traits.
+    """
     job = LotEnrichment(spark, identified_lots(spark, data_dir, *LOT_TRAITS), staged_licenses(spark, data_dir))
     return job.replay(read_feed(spark, data_dir))
