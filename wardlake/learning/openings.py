@@ -5,18 +5,18 @@ that lot in the year after the opening's quarter are set against the year before
 at comparison lots of the same borough and size. Nothing has opened near those from the start of the complaint
 data to the end of that second year, so no earlier opening's effect is mistaken for the normal trend.
 
-Businesses open where it is busier, so the comparison is in proportion: the effect is what remains after the
-year before is grown at the comparison lots' rate. It is causal as far as both kinds of lot would otherwise
+Businesses open where it is busier, so the comparison is in proportion: the effect is what remains after each
+opening's year before is grown at the rate of its own comparison lots. It is causal as far as both would otherwise
 have grown alike, which `pre_trend` checks by the same sum between the halves of the year before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.geo import is_located
-from wardlake.functions.measures import NORMAL_95
+from wardlake.functions.measures import NORMAL_95, ratio
 from wardlake.models.readers import current_requests, identified_lots, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
@@ -31,7 +31,8 @@ CLEAR_METRES = 2 * NEARBY_METRES
 
 WINDOW_QUARTERS = 4
 
-_MEASURES = ("early", "before", "after")
+GROWTH_PRIOR = 100
+"""Comparison lots of one kind need this many complaints before their growth counts as much as that of all kinds."""
 
 
 def _quarter(time: str) -> Column:
@@ -81,11 +82,35 @@ def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame) -> Dat
             f"{summed(-span, -1)} AS before",
             f"{summed(1, span)} AS after",
             f"{summed(-span, -half - 1)} AS early",
+            f"{summed(-half, -1)} AS late",
             f"coalesce(first_opening <= quarter + {span}, false) AS disturbed",
         )
     )
 
 
+def _comparisons(panel: DataFrame) -> DataFrame:
+    """Per kind of lot and quarter: mean complaints at undisturbed lots, and their growth over and before it."""
+    all_kinds = Window.partitionBy("quarter")
+
+    def growth(earlier: str, later: str) -> Column:
+        overall = F.coalesce(ratio(F.sum(later).over(all_kinds), F.sum(earlier).over(all_kinds)), F.lit(1.0))
+        return (F.col(later) + GROWTH_PRIOR * overall) / (F.col(earlier) + GROWTH_PRIOR)
+
+    return (
+        panel.where("NOT disturbed")
+        .groupBy("kind", "quarter")
+        .agg(F.count("*").alias("lots"), *(F.sum(name).alias(name) for name in ("early", "late", "before", "after")))
+        .select(
+            "kind",
+            "quarter",
+            ratio("before", "lots").alias("comparison_before"),
+            ratio("after", "lots").alias("comparison_after"),
+            growth("before", "after").alias("growth"),
+            growth("early", "late").alias("pre_growth"),
+        )
+    )
+
+
 def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -> DataFrame:
     """The estimated extra complaints per opening and year: one row for all openings, and one per trade.
 
@@ -105,30 +130,23 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
     openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, dated, one_per_point])
 
     panel = materialize(_panel(places, complaints, openings))
-    controls = (
-        panel.where("NOT disturbed")
-        .groupBy("kind", "quarter")
-        .agg(*(F.avg(name).alias(f"control_{name}") for name in _MEASURES))
-    )
     hosts = Lookup(nearest(openings, places.drop("kind"), NEARBY_METRES, tie_break="bbl"), POINT)
     events = hosts.join(openings, "inner").select("bbl", "quarter", "license_category").distinct()
-    compared = Lookup(controls, ["kind", "quarter"]).join(events.join(panel, ["bbl", "quarter"]), "inner")
-
-    growth = "coalesce(try_divide(sum(control_after), sum(control_before)), 1)"
-    pre_growth = "coalesce(try_divide(sum(control_before - control_early), sum(control_early)), 1)"
-    variance = f"variance(after) - 2 * {growth} * covar_samp(after, before) + pow({growth}, 2) * variance(before)"
     return (
-        compared.rollup("license_category")
+        Lookup(_comparisons(panel), ["kind", "quarter"])
+        .join(events.join(panel, ["bbl", "quarter"]), "inner")
+        .withColumn("excess", F.expr("after - before * growth"))
+        .rollup("license_category")
         .agg(
             F.expr("IF(grouping_id() = 0, 'category', 'all') AS scope"),
             F.count("*").alias("openings"),
             F.avg("before").alias("complaints_before"),
             F.avg("after").alias("complaints_after"),
-            F.avg("control_before").alias("comparison_before"),
-            F.avg("control_after").alias("comparison_after"),
-            F.expr(f"avg(before - early) - avg(early) * {pre_growth} AS pre_trend"),
-            F.expr(f"avg(after) - avg(before) * {growth} AS effect"),
-            F.expr(f"sqrt(abs({variance}) / count(*)) AS standard_error"),
+            F.avg("comparison_before").alias("comparison_before"),
+            F.avg("comparison_after").alias("comparison_after"),
+            F.expr("avg(late - early * pre_growth) AS pre_trend"),
+            F.avg("excess").alias("effect"),
+            F.expr("stddev(excess) / sqrt(count(*)) AS standard_error"),
         )
         .selectExpr(
             "scope",
