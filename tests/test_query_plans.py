@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, raw_frame
 from wardlake.datasets import REQUESTS, YEAR
@@ -37,10 +38,10 @@ def test_no_python_and_no_nested_loops(spark, tiny_dir, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(JOBS[name](spark, tiny_dir)))
 
 
-def test_versions_are_thinned_before_their_one_shuffle_and_long_text_is_not_read(spark, tiny_dir):
+def test_versions_are_read_once_without_long_text_and_thinned_before_their_one_shuffle(spark, tiny_dir):
     plan = plan_of(current_requests(spark, tiny_dir))
     assert "row_number(), 1, Partial" in plan
-    assert plan.count("hashpartitioning(") == 1
+    assert plan.count("ReadSchema") == plan.count("hashpartitioning(") == 1
     assert "resolution_description" not in plan
 
 
@@ -57,7 +58,14 @@ def test_an_incremental_read_prunes_old_years(spark, warehouse):
     assert re.search(rf"PartitionFilters: \[.*{YEAR}.*>= 2025", plan_of(fresh))
 
 
-def test_a_merge_shuffles_the_table_and_the_new_versions_once_each(spark, tiny_dir):
+def test_a_merge_reads_and_shuffles_the_table_and_the_new_versions_once_each(spark, tiny_dir):
     raw = read_raw(spark, tiny_dir, REQUESTS)
     target = materialize(STAGED_REQUESTS.current(raw))
-    assert plan_of(merge_extracts(STAGED_REQUESTS, target, raw, 2025)).count("hashpartitioning(") == 2
+    plan = plan_of(merge_extracts(STAGED_REQUESTS, target, raw, 2025))
+    assert plan.count("ReadSchema") == plan.count("hashpartitioning(") == 2
+
+
+def test_a_flood_of_identical_keyless_rows_stays_whole_and_spreads_over_the_tasks(spark, like_a_cluster):
+    flood = spark.range(8_000).selectExpr("string(NULL) AS unique_key", f"'2025' AS {YEAR}")
+    sizes = [size for _, size in STAGED_REQUESTS.current(flood).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 1_500

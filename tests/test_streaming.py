@@ -11,8 +11,9 @@ from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run
 from wardlake.datasets import REQUESTS
 from wardlake.models.readers import current_lots, staged_licenses
 from wardlake.portable_sql import complete, statement
+from wardlake.sources.files import Folder
 from wardlake.sources.inputs import read_feed, read_raw
-from wardlake.streaming.job import first_seen
+from wardlake.streaming.job import STATE_PARTITIONS, first_seen
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup, stream_dedup_requests
 from wardlake.streaming.live_marts import LiveComplaintMart, SlidingComplaintCounts
 from wardlake.streaming.tracking import LotEnrichment, OverdueList, StatusTracker
@@ -100,6 +101,17 @@ def test_a_replay_leaves_the_session_as_it_was(spark, tiny_dir):
     assert spark.conf.getAll == settings
 
 
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, tiny_dir):
+    undecided = spark.newSession()
+    undecided.conf.unset(STATE_PARTITIONS)
+    decided = spark.newSession()
+    decided.conf.set(STATE_PARTITIONS, 3)
+    for session, expected in ((undecided, spark.sparkContext.defaultParallelism), (decided, 3)):
+        job = VersionDedup(session)
+        job.replay(read_feed(session, tiny_dir), deliveries=1)
+        assert len(Folder(spark, job.root).subfolders("_checkpoints/versions/state/0")) == expected
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     rows = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 'hot', nullif(string(id % 7), '0')) AS key")
     kept = first_seen(rows, ["key"])

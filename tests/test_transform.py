@@ -10,7 +10,7 @@ from wardlake.models.staging import STAGED_LOTS, STAGED_REQUESTS
 from wardlake.plans.change_history import license_history
 from wardlake.plans.ingest import recorded
 from wardlake.plans.mart_history import apply_changes, backfill_complaint_mart, complaint_mart_delta
-from wardlake.plans.transform import merge_staging, refresh_staging, refresh_warehouse
+from wardlake.plans.transform import merge_staging, merge_year_by_year, refresh_staging, refresh_warehouse
 from wardlake.plans.whole_year import run_whole_year
 from wardlake.portable_sql import complete, statement
 from wardlake.quality.checks import Check, CheckFailed, require_passed, run_checks
@@ -46,6 +46,15 @@ def test_merges_replace_insert_and_keep_and_late_rows_of_the_last_year_arrive(sp
     assert len(merge()) == 7
 
 
+def test_merging_year_by_year_continues_at_the_last_staged_year(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "lots"))
+    rows = [{"bbl": lot, YEAR: year} for year in ("2023", "2024", "2025") for lot in ("a", year, None)]
+    merge_year_by_year(STAGED_LOTS, raw_frame(spark, LOTS, rows[:-4]), table)
+    merged = merge_year_by_year(STAGED_LOTS, raw_frame(spark, LOTS, rows), table)
+    assert_rows(merged, STAGED_LOTS.current(raw_frame(spark, LOTS, rows)))
+    assert table.head().number == 4
+
+
 def test_a_stopped_incremental_refresh_ends_up_equal_to_a_full_build(spark, warehouse, odd_dir):
     def land(condition):
         for dataset in DATASETS:

@@ -31,6 +31,10 @@ class Extracts:
     def _where(self, keep: Callable[[int | None], bool]) -> DataFrame:
         return self._raw.where(F.col(YEAR).isin([text for text, year in self._year_of.items() if keep(year)]))
 
+    def of(self, wanted: int) -> DataFrame:
+        """The rows of one year."""
+        return self._where(lambda year: year == wanted)
+
     def latest(self) -> DataFrame:
         """The rows of the greatest year."""
         return self._where(lambda year: year in self.years[-1:])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wardlake.datasets import API_CURSOR, CURSOR, LICENSES, LOTS, REQUESTS, YEAR, Dataset
 from wardlake.functions.casts import as_text, try_date, try_double, try_int, try_timestamp
 from wardlake.functions.text import blank_to_null, decode_borough, normalize_zip
+from wardlake.operators.incremental import KEYLESS_ROW, number_keyless
 from wardlake.operators.ranking import latest_per_key
 
 IS_ACTIVE = "license_status = 'Active'"
@@ -58,19 +59,18 @@ class StagingModel:
         versions, order = self._versions(raw, columns)
         return self.stage(latest_per_key(versions.where(f"{key} IS NOT NULL"), [key], ["_year", *order]), *columns)
 
-    def keyless(self, raw: DataFrame, *columns: str) -> DataFrame:
-        """The rows without a key. They are versions of nothing, so they all stay and need no shuffle."""
-        return self.stage(raw.where(f"{_raw_text(self.dataset.key, raw.columns)} IS NULL"), *columns)
-
     def current(self, raw: DataFrame, *columns: str) -> DataFrame:
-        """The winning version of each key, and every row without a key."""
-        return self.winners(raw, *columns).union(self.keyless(raw, *columns))
+        """The `winners`, and every row without a key: those are versions of nothing, so they all stay."""
+        key = self.dataset.key
+        versions, order = self._versions(raw, columns)
+        latest = latest_per_key(number_keyless(versions, key), [key, KEYLESS_ROW], ["_year", *order])
+        return self.stage(latest, *columns)
 
     def yearly(self, raw: DataFrame, *columns: str) -> DataFrame:
-        """The winning version of each key within each extract. Rows without a key or a year are left out."""
+        """The `current` rows of each extract on its own. Rows without a readable year are left out."""
         versions, order = self._versions(raw, columns)
-        keys = [self.dataset.key, "_year"]
-        dated = versions.where(f"{self.dataset.key} IS NOT NULL AND _year IS NOT NULL")
+        dated = number_keyless(versions.where("_year IS NOT NULL"), self.dataset.key)
+        keys = [self.dataset.key, KEYLESS_ROW, "_year"]
         return self.stage(latest_per_key(dated, keys, order or keys), *columns)
 
     def _chosen(self, columns: Sequence[str]) -> Mapping[str, Field]:

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEYLESS_ROW = "_keyless_row"
+
 
 def high_water_mark(frame: DataFrame, column: Column | str) -> Any:
     """The greatest value loaded so far; None if there is none."""
@@ -20,15 +22,23 @@ def incremental_filter(source: DataFrame, position: Column, mark: Any, inclusive
     return source.where(position >= mark if inclusive else position > mark)
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """`target` with the whole rows of `batch` in place of those with the same key, and the rest of `batch` added.
+def number_keyless(rows: DataFrame, key: str) -> DataFrame:
+    """Add `KEYLESS_ROW`, which is empty where there is a key and differs for every row without one.
 
-    Both have one row per key and no null key. Nothing is deleted. Each side is read once, and a batch that
-    was just reduced to one row per key is not shuffled again.
+    Grouping or joining on both columns then lets keyless rows through one by one, spread over all tasks, so they
+    need no scan of their own. `rows` should come straight from files, where a task that runs again numbers alike.
     """
+    return rows.withColumn(KEYLESS_ROW, F.expr(f"IF({key} IS NULL, string(monotonically_increasing_id()), '')"))
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.struct(*target.drop(key).columns).alias(name))
 
-    both = packed(target, "old").join(packed(batch, "new"), key, "full")
-    return both.selectExpr(key, "coalesce(new, old) AS kept").select(key, "kept.*").select(*target.columns)
+def merge_upsert(target: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """`target` with the whole rows of `batch` in place of those with the same key, and the rest of `batch` added.
+
+    Both have one row per key; a null key matches nothing. Nothing is deleted. Each side is read once, and a batch
+    that was just reduced to one row per key is not shuffled again.
+    """
+    values = ", ".join(f"`{name}`" for name in target.columns if name not in keys)
+    old = target.selectExpr(*keys, f"struct({values}) AS old")
+    new = batch.selectExpr(*keys, f"struct({values}) AS new")
+    kept = old.join(new, list(keys), "full").selectExpr(*keys, "coalesce(new, old) AS kept")
+    return kept.selectExpr(*(name if name in keys else f"kept.`{name}`" for name in target.columns))

@@ -22,11 +22,12 @@ LICENSE_STATE = ("business_id", "license_status", "zip_code")
 
 def request_changes(raw: DataFrame) -> DataFrame:
     """What each request extract added, changed or dropped against the one before it."""
-    extracts = Extracts(raw.where(f"{REQUESTS.key} IS NOT NULL"))
+    keyed = raw.where(f"{REQUESTS.key} IS NOT NULL")
+    extracts = Extracts(keyed)
     by_year = Window.partitionBy("request_id").orderBy("extract_date")
     differences = {name: ~F.equal_null(name, F.lag(name).over(by_year)) for name in WATCHED_REQUEST_COLUMNS}
     compared = (
-        STAGED_REQUESTS.yearly(raw, "request_id", "extract_date", *WATCHED_REQUEST_COLUMNS)
+        STAGED_REQUESTS.yearly(keyed, "request_id", "extract_date", *WATCHED_REQUEST_COLUMNS)
         .withColumn("next_extract", extracts.next_year())
         .withColumns(
             {

@@ -11,7 +11,8 @@ from wardlake.datasets import REQUESTS
 from wardlake.models.extracts import Extracts
 from wardlake.models.marts import AREA, REQUEST_INPUTS, complaint_counts, with_known_zip
 from wardlake.models.staging import STAGED_REQUESTS
-from wardlake.operators.combine import join_null_safe, stack
+from wardlake.operators.combine import join_null_safe
+from wardlake.operators.incremental import KEYLESS_ROW
 from wardlake.session import run_together
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.scratch import materialize
@@ -65,11 +66,12 @@ def complaint_mart_as_of(raw: DataFrame, years: Sequence[int]) -> DataFrame:
     span first, so only tallies are repeated per year.
     """
     columns = (*REQUEST_INPUTS, "extract_date")
-    next_version = F.lead("extract_date").over(Window.partitionBy("request_id").orderBy("extract_date"))
-    keyed = STAGED_REQUESTS.yearly(raw, "request_id", *columns).withColumn("superseded_in", next_version)
-    spans = with_known_zip(stack([keyed, STAGED_REQUESTS.keyless(raw, *columns)]))
+    versions = Window.partitionBy("request_id", KEYLESS_ROW).orderBy("extract_date")
     return (
-        spans.groupBy(*columns, "superseded_in")
+        STAGED_REQUESTS.yearly(raw, "request_id", KEYLESS_ROW, *columns)
+        .withColumn("superseded_in", F.lead("extract_date").over(versions))
+        .transform(with_known_zip)
+        .groupBy(*columns, "superseded_in")
         .count()
         .withColumn("as_of_year", F.explode(F.lit(list(years)).cast("array<int>")))
         .where("as_of_year >= extract_date AND (superseded_in IS NULL OR as_of_year < superseded_in)")

@@ -14,7 +14,13 @@ from wardlake.models.extracts import Extracts, extract_year
 from wardlake.models.readers import merged_batches
 from wardlake.models.staging import STAGED_LICENSES, STAGED_LOTS, STAGED_REQUESTS, StagingModel
 from wardlake.operators.combine import stack
-from wardlake.operators.incremental import high_water_mark, incremental_filter, merge_upsert
+from wardlake.operators.incremental import (
+    KEYLESS_ROW,
+    high_water_mark,
+    incremental_filter,
+    merge_upsert,
+    number_keyless,
+)
 from wardlake.quality.checks import run_checks
 from wardlake.session import run_together, small_frame
 from wardlake.sources.catalog import publish_view, registered_batches
@@ -31,11 +37,10 @@ def merge_extracts(model: StagingModel, target: DataFrame, raw: DataFrame, first
 
     Rows without a key cannot be matched, so those of the reloaded years are replaced.
     """
-    columns = target.columns
     fresh = incremental_filter(raw, extract_year(), first_year, inclusive=True)
-    keyed = merge_upsert(target.where(f"{model.key} IS NOT NULL"), model.winners(fresh, *columns), model.key)
-    older_keyless = target.where(f"{model.key} IS NULL AND (extract_date IS NULL OR extract_date < {first_year:d})")
-    return stack([keyed, older_keyless, model.keyless(fresh, *columns)])
+    batch = model.current(fresh, *target.columns, KEYLESS_ROW)
+    kept = target.where(f"{model.key} IS NOT NULL OR extract_date IS NULL OR extract_date < {first_year:d}")
+    return merge_upsert(number_keyless(kept, model.key), batch, model.key, KEYLESS_ROW).drop(KEYLESS_ROW)
 
 
 def _last_staged_year(table: StoredTable) -> int | None:
@@ -170,11 +175,16 @@ def stage_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_year_by_year(model: StagingModel, raw: DataFrame, table: StoredTable) -> DataFrame:
-    """Merge the extracts into a staging table oldest first, as the yearly runs would have."""
-    extracts = Extracts(raw)
-    for year in extracts.years[:-1]:
-        merge_staging(model, extracts.through(year), table)
-    return merge_staging(model, raw, table)
+    """Merge the extracts into a staging table oldest first, with a commit for each, and return its rows.
+
+    Every extract is read once. A table that is already there continues at its last staged year.
+    """
+    extracts, mark = Extracts(raw), _last_staged_year(table)
+    pending = [year for year in extracts.years if mark is None or year >= mark]
+    rows = merge_staging(model, extracts.through(pending[0]) if pending else raw, table)
+    for year in pending[1:]:
+        rows = table.replace(merge_extracts(model, rows, extracts.of(year), year))
+    return rows
 
 
 def merge_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -50,14 +50,17 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_drift(responses: DataFrame, known_keys: dict[str, list[str]]) -> DataFrame:
-    """Compare the keys of the served records with each dataset's `known_keys`."""
+    """Compare the keys of the served records with each dataset's `known_keys`.
+
+    Keys are counted per response before the serving responses are picked, so no body is ever shuffled.
+    """
     responses = responses.where(F.col("dataset").isin(list(known_keys)))
     pages = materialize(page_outcomes(judge_responses(responses)).select(*RESPONSE))
-    served = (
-        serving_responses(responses, pages)
-        .select("dataset", F.explode(F.from_json("body", "array<map<string, variant>>")).alias("record"))
-        .selectExpr("dataset", "explode(record) AS (field_name, value)")
-        .groupBy("dataset", "field_name", F.expr("nullif(left(to_json(value), 1), 'n') AS first_character"))
+    keys_per_response = (
+        responses.where("http_status = 200")
+        .select(*RESPONSE, F.explode(F.from_json("body", "array<map<string, variant>>")).alias("record"))
+        .selectExpr(*RESPONSE, "explode(record) AS (field_name, value)")
+        .groupBy(*RESPONSE, "field_name", F.expr("nullif(left(to_json(value), 1), 'n') AS first_character"))
         .count()
     )
     known = small_frame(
@@ -68,7 +71,7 @@ def key_drift(responses: DataFrame, known_keys: dict[str, list[str]]) -> DataFra
     kinds = {kind: F.bool_or(F.contains(F.lit(starts), "first_character")) for kind, starts in JSON_KINDS.items()}
     change = "CASE WHEN count(known) = 0 THEN 'added' WHEN count(count) = 0 THEN 'missing' ELSE 'kept' END AS change"
     return (
-        stack([served, known])
+        stack([serving_responses(keys_per_response, pages), known])
         .groupBy("dataset", "field_name")
         .agg(
             F.expr(change),

@@ -99,9 +99,9 @@ def lot_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     `value_index` compares the summed values, so large lots weigh more; `median_ratio` is the exact median of the
     single lots' growth. A lot belongs to its later ZIP.
     """
-    lots = STAGED_LOTS.yearly(
-        read_raw(spark, data_dir, LOTS), "bbl", "extract_date", "zip_code", "assessed_total_value", "residential_units"
-    ).toDF("bbl", "extract_date", "zip_code", "value", "homes")
+    keyed = read_raw(spark, data_dir, LOTS).where("bbl IS NOT NULL")
+    lots = STAGED_LOTS.yearly(keyed, "bbl", "extract_date", "zip_code", "assessed_total_value", "residential_units")
+    lots = lots.withColumnsRenamed({"assessed_total_value": "value", "residential_units": "homes"})
     earlier = F.lag(F.struct("extract_date", "value", "homes")).over(Window.partitionBy("bbl").orderBy("extract_date"))
     zip_year = ["zip_code", "extract_date"]
     by_growth = (

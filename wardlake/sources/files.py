@@ -48,7 +48,7 @@ class Folder:
             if not child.startswith(("_", ".")) and status.isDirectory() == folders:
                 yield child
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._system.exists(self._entry(name))
 
     def subfolders(self, name: str = "") -> list[str]:

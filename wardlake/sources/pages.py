@@ -59,7 +59,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pull:
-    """The responses to one round of fetching. `stopped_at` is the cursor at which a row cap cut it short."""
+    """The responses of one fetch. `stopped_at` is the cursor at which a row cap cut it short."""
 
     responses: DataFrame
     stopped_at: str | None = None

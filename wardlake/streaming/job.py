@@ -24,8 +24,13 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every start clones the session; isolated clones would each compile their code and start Python afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+INBOX_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however far apart its repeats arrive.
@@ -129,9 +134,16 @@ class StreamJob(ABC):
 
     @cached_property
     def _stream_session(self) -> SparkSession:
-        """A session with the caller's settings on top of `STATE_SETTINGS`; the caller's own is not changed."""
+        """A session with the caller's settings on top of `STATE_SETTINGS`; the caller's own is not changed.
+
+        Every batch commits every state partition, and the first start fixes their number. Unless the caller has
+        chosen it, there is one per core, or as many more as the waiting input needs.
+        """
+        inbox = Folder(self.spark, self.inbox)
+        waiting = inbox.size() if inbox.exists() else 0
+        partitions = max(self.spark.sparkContext.defaultParallelism, waiting // INBOX_BYTES_PER_PARTITION)
         session = self.spark.newSession()
-        for name, value in (STATE_SETTINGS | self.spark.conf.getAll).items():
+        for name, value in (STATE_SETTINGS | {STATE_PARTITIONS: partitions} | self.spark.conf.getAll).items():
             if session.conf.isModifiable(name) or name.startswith("spark.sql.streaming.stateStore."):
                 session.conf.set(name, value)
         return session
