@@ -9,8 +9,10 @@ import pytest
 from tests.support import assert_matches_sql, rows_of
 from wardlake.cli import main
 from wardlake.datasets import LOTS, YEAR
+from wardlake.jobs import folder_jobs, job_settings, read_settings
 from wardlake.portable_sql import statement
 from wardlake.sources.inputs import read_raw
+from wardlake.sources.stored import StoredTable
 from wardlake.streaming.live_marts import LiveComplaintMart
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -62,6 +64,25 @@ def test_jobs_are_listed_described_and_written(spark, tiny_dir, tmp_path, capsys
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/scorecard"), tiny_dir, statement("zip_scorecard"))
 
 
+def test_a_job_takes_its_settings_and_keeps_its_tables(spark, tiny_dir, tmp_path, capsys):
+    backfill = ["run", "backfill_complaint_mart", "--data", tiny_dir, "--set"]
+    assert main([*backfill, f"output_dir={tmp_path}", "years=2023,2025"]) == 0
+    history = StoredTable(spark, f"{tmp_path}/complaint_mart_history").read()
+    assert set(rows_of(history, "as_of_year")) == {(2023,), (2025,)}
+    with pytest.raises(SystemExit, match="no setting year; it has output_dir, years"):
+        main([*backfill, "year=2023"])
+    with pytest.raises(SystemExit, match="last"):
+        main([*backfill, "years=last"])
+    assert main(["jobs", "yearly_ingest"]) == 0
+    assert "Settings: output_dir=None run_date=2026-01-01" in capsys.readouterr().out
+
+
+def test_every_default_setting_can_be_given_as_text():
+    for job in folder_jobs().values():
+        defaults = {name: each.default for name, each in job_settings(job).items() if each.default is not None}
+        assert read_settings(job, [f"{name}={value}" for name, value in defaults.items()]) == defaults
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, tiny_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{tiny_dir}/request_feed.parquet", tmp_path / "inbox")

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.datasets import DATASETS, REQUESTS, dataset_named, run_year
-from wardlake.jobs import Job, folder_jobs
+from wardlake.jobs import Job, folder_jobs, job_settings, read_settings
 from wardlake.plans.compaction import compact_dataset
 from wardlake.plans.ingest import PageSource, ingest_year, recorded
 from wardlake.plans.transform import model_sizes, refresh_warehouse, reopen
@@ -173,9 +173,11 @@ def stream(options: Namespace) -> None:
 
 
 def jobs(options: Namespace) -> None:
-    """List the jobs that `run` knows, or describe one in full."""
+    """List the jobs that `run` knows, or describe one in full with its settings."""
     if options.name:
-        print(inspect.getdoc(_job_named(options.name)))
+        job = _job_named(options.name)
+        defaults = [f"{name}={setting.default}" for name, setting in job_settings(job).items()]
+        print(f"{inspect.getdoc(job)}\n\nSettings: {' '.join(defaults) or 'none'}")
         return
     for name, job in folder_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -189,7 +191,12 @@ def _job_named(name: str) -> Job:
 
 def run(options: Namespace) -> None:
     """Run one report, audit or model on a warehouse root or an export."""
-    result = _job_named(options.name)(_session(), options.data)
+    job = _job_named(options.name)
+    try:
+        settings = read_settings(job, options.set)
+    except ValueError as problem:
+        raise SystemExit(str(problem)) from None
+    result = job(_session(), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -258,6 +265,7 @@ def _parser() -> ArgumentParser:
     single.add_argument("name")
     single.add_argument("--data", required=True, help="a warehouse root or an export")
     single.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    single.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="settings; `jobs NAME` lists them")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Cleaning rules for ZIP codes, boroughs, names and phone numbers."""
+"""Cleaning rules for ZIP codes, boroughs, zoning districts, names and phone numbers."""
 
 ZIP_LENGTH = 5
 PHONE_LENGTH = 10
@@ -37,6 +37,11 @@ def decode_borough(text: str) -> str:
     return f"CASE upper({text}) {names} ELSE upper({text}) END"
 
 
+def zoning_class(text: str) -> str:
+    """The letters that a zoning district starts with, upper-cased: 'RES' for 'res-2'. Null without any."""
+    return blank_to_null(rf"upper(regexp_extract({text}, r'^\s*([A-Za-z]*)', 1))")
+
+
 def fold(text: str) -> str:
     """Text for matching: upper case, single spaces, trimmed; null if nothing is left."""
     return blank_to_null(rf"trim(regexp_replace(upper({text}), r'\s+', ' '))")

@@ -1,15 +1,18 @@
 """The jobs that run on a data folder, by name.
 
 A job is a public function in one of the job packages that needs only `spark` and `data_dir` and returns a
-DataFrame. Writing such a function is all it takes to add a job to the command line.
+DataFrame. Its further parameters are its settings. Writing such a function is all it takes to add a job to the
+command line.
 """
 
 from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,14 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_PACKAGES = ("plans", "quality", "reports", "learning", "streaming")
 
+_READERS_BY_TYPE = {
+    "date": date.fromisoformat,
+    "float": float,
+    "int": int,
+    "Sequence[int]": lambda text: [int(part) for part in text.split(",")],
+    "str": str,
+}
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -32,3 +43,18 @@ def folder_jobs() -> dict[str, Job]:
             functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
             jobs |= {name: each for name, each in functions if each.__module__ == module.name and _is_job(each)}
     return jobs
+
+
+def job_settings(job: Job) -> dict[str, inspect.Parameter]:
+    """The parameters of a job that a run may set, by name."""
+    return {name: each for name, each in inspect.signature(job).parameters.items() if each.default is not each.empty}
+
+
+def read_settings(job: Job, assignments: Iterable[str]) -> dict[str, Any]:
+    """Keyword arguments for a job from NAME=VALUE texts. Raises ValueError for an unknown name or a bad value."""
+    known, settings = job_settings(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no setting {name}; it has {', '.join(known) or 'none'}")
+        settings[name] = _READERS_BY_TYPE[known[name].annotation.removesuffix(" | None")](text)
+    return settings

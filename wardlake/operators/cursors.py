@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlake.datasets import CURSOR, START_CURSOR
 from wardlake.functions.casts import try_timestamp
-from wardlake.operators.incremental import high_water_mark
 from wardlake.operators.ranking import cumulative_counts
 from wardlake.sources.scratch import materialize
 
@@ -26,12 +25,14 @@ def created_in_year(source: DataFrame, created_column: str, year: int) -> DataFr
 class CursorIndex:
     """How many source rows come before each cursor value.
 
-    It is built once, so that a capped run finds where to stop without sorting or counting the source.
+    It is built once and stored in cursor order, so that a capped run finds where to stop by reading only its own
+    stretch of it, without sorting or counting the source.
     """
 
     def __init__(self, source: DataFrame):
-        counts = source.groupBy(CURSOR).count()
-        self._positions = materialize(cumulative_counts(counts, [], CURSOR, "count").select(CURSOR, "below"))
+        counts = cumulative_counts(source.groupBy(CURSOR).count(), [], CURSOR, "count")
+        self._positions = materialize(counts.selectExpr(CURSOR, "below", "below + count AS through"))
+        self._rows_through: dict[str, int] = {}
 
     def cap_bound(self, after: str, cap: int) -> str | None:
         """The cursor of the last of the next `cap` rows above `after`; None if no row is left.
@@ -39,5 +40,7 @@ class CursorIndex:
         Scanning through that cursor keeps rows that tie on it together, so resuming above it loses none.
         """
         ahead = keyset_scan(self._positions, after)
-        passed = ahead.agg(F.min("below")).scalar()
-        return high_water_mark(ahead.where(F.col("below") < passed + cap), CURSOR)
+        passed = self._rows_through.get(after) or ahead.agg(F.min("below")).first()[0] or 0
+        bound, rows = ahead.where(f"below < {passed + cap:d}").agg(F.max(CURSOR), F.max("through")).first()
+        self._rows_through = {bound: rows}
+        return bound

@@ -5,29 +5,32 @@ Each key is first reduced to one row per extract, so the windows here hold at mo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.datasets import LICENSES, REQUESTS
+from wardlake.datasets import LICENSES, LOTS, REQUESTS
 from wardlake.functions.measures import labels_where
 from wardlake.models.extracts import Extracts
-from wardlake.models.staging import STAGED_LICENSES, STAGED_REQUESTS
+from wardlake.models.staging import STAGED_LICENSES, STAGED_LOTS, STAGED_REQUESTS, StagingModel
 from wardlake.operators.ranking import latest_per_key
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.stored import output_table
 
 WATCHED_REQUEST_COLUMNS = ("closed_at", "complaint_type", "request_status", "zip_code")
+WATCHED_LOT_COLUMNS = ("building_class", "land_use_code", "residential_units", "year_built", "zip_code")
 LICENSE_STATE = ("business_id", "license_status", "zip_code")
 
 
-def request_changes(raw: DataFrame) -> DataFrame:
-    """What each request extract added, changed or dropped against the one before it."""
-    keyed = raw.where(f"{REQUESTS.key} IS NOT NULL")
+def extract_changes(model: StagingModel, raw: DataFrame, watched: Sequence[str]) -> DataFrame:
+    """The keys that each extract added, dropped, or changed in the `watched` columns, against the one before it."""
+    keyed = raw.where(f"{model.dataset.key} IS NOT NULL")
     extracts = Extracts(keyed)
-    by_year = Window.partitionBy("request_id").orderBy("extract_date")
-    differences = {name: ~F.equal_null(name, F.lag(name).over(by_year)) for name in WATCHED_REQUEST_COLUMNS}
+    by_year = Window.partitionBy(model.key).orderBy("extract_date")
+    differences = {name: ~F.equal_null(name, F.lag(name).over(by_year)) for name in watched}
     compared = (
-        STAGED_REQUESTS.yearly(keyed, "request_id", "extract_date", *WATCHED_REQUEST_COLUMNS)
+        model.yearly(keyed, model.key, "extract_date", *watched)
         .withColumn("next_extract", extracts.next_year())
         .withColumns(
             {
@@ -43,7 +46,7 @@ def request_changes(raw: DataFrame) -> DataFrame:
     events = f"""stack(2,
         extract_date, {arrival}, IF(was_there, differences, NULL),
         next_extract, IF(stays, NULL, 'dropped'), NULL) AS (extract_date, change, changed_columns)"""
-    return compared.selectExpr("request_id", events).where("change IS NOT NULL")
+    return compared.selectExpr(model.key, events).where("change IS NOT NULL")
 
 
 def request_snapshot_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,10 +55,20 @@ def request_snapshot_changes(spark: SparkSession, data_dir: str, output_dir: str
     One row per request and extract in which it was 'added', 'dropped' or 'changed' against the extract before. A
     change is one of closing time, type, status or ZIP, and `changed_columns` names which.
     """
-    changes = request_changes(read_raw(spark, data_dir, REQUESTS))
+    changes = extract_changes(STAGED_REQUESTS, read_raw(spark, data_dir, REQUESTS), WATCHED_REQUEST_COLUMNS)
     return output_table(spark, output_dir, "request_changes").replace_partitions(changes, "extract_date")
 
 
+def lot_snapshot_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return the tax lot change log, which shows where lots are split off, retired and rebuilt.
+
+    One row per lot and extract in which it was 'added', 'dropped' or 'changed' against the extract before. A change
+    is one of building class, land use, homes, year built or ZIP; the yearly revaluation is none.
+    """
+    changes = extract_changes(STAGED_LOTS, read_raw(spark, data_dir, LOTS), WATCHED_LOT_COLUMNS)
+    return output_table(spark, output_dir, "lot_changes").replace_partitions(changes, "extract_date")
+
+
 def license_periods(raw: DataFrame) -> DataFrame:
     """One row per run of consecutive years in which a license kept its holder, status and ZIP."""
     keys = ["license_number", "extract_date"]

@@ -132,7 +132,7 @@ def ingest_dataset(landed: LandedYear, source: PageSource) -> tuple[str, Landing
     if token is None:
         return ("skip", Landing()) if landed.has_rows() else ("load", load_year(landed, source(landed)))
     if landed.dataset.has_cursor:
-        return "resume", land_pages(landed, source(landed), token, append=True)
+        return "resume", land_pages(landed, source(landed), max(token, START_CURSOR), append=True)
     return "resume", load_year(landed, source(landed))
 
 

@@ -1,14 +1,15 @@
-"""Whether a new extract looks like the one before it."""
+"""Whether a new extract looks like the one before it, and how complete it is."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.datasets import LICENSES, LOTS, REQUESTS, Dataset
 from wardlake.models.extracts import Extracts, extract_year
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.session import map_together
@@ -62,3 +63,24 @@ def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(abs(rows / row_count - previous_rows / previous_row_count)) / 2 AS shift"),
         )
     )
+
+
+def request_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which extract each year's requests first appeared, to judge how far the newest counts will still rise.
+
+    One row per creation year and extract that brought new request ids for it. `known_share` is the part of that
+    year's requests, of all known today, that had appeared by then. Where versions disagree on the creation year, the
+    earliest counts.
+    """
+    same_year = Window.partitionBy("created_year")
+    requests = F.sum("new_requests")
+    return (
+        STAGED_REQUESTS.stage(read_raw(spark, data_dir, REQUESTS))
+        .where("request_id IS NOT NULL")
+        .groupBy("request_id")
+        .agg(F.min(F.year("created_at")).alias("created_year"), F.min("extract_date").alias("extract_date"))
+        .dropna()
+        .groupBy("created_year", "extract_date")
+        .agg(F.count("*").alias("new_requests"))
+        .withColumn("known_share", requests.over(same_year.orderBy("extract_date")) / requests.over(same_year))
+    )

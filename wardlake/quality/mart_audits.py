@@ -148,6 +148,27 @@ def business_count_overstatement(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def lot_count_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the lots and homes that the marts count belong to lots that no longer exist.
+
+    The staging merge never deletes, so a lot that was split or joined to another stays beside its successors. Per
+    ZIP, the retired lots are the current rows that the newest extract did not bring.
+    """
+    latest_year = Extracts(read_raw(spark, data_dir, LOTS)).years[-1:]
+    is_retired = ~F.coalesce(F.col("extract_date").isin(latest_year), F.lit(False))
+    return (
+        marts.with_known_zip(current_lots(spark, data_dir, "zip_code", "residential_units", "extract_date"))
+        .groupBy("zip_code")
+        .agg(
+            F.count("*").alias("lot_count"),
+            F.count_if(is_retired).alias("retired_lots"),
+            total("residential_units").alias("homes"),
+            total(F.when(is_retired, F.col("residential_units"))).alias("retired_homes"),
+        )
+        .withColumn("retired_share", ratio("retired_lots", "lot_count"))
+    )
+
+
 def complaint_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List complaint types that differ only in case or spacing and so inflate `distinct_complaint_types`.
 

@@ -14,7 +14,7 @@ from wardlake.operators.graph import connected_components
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.spatial import POINT, count_within, nearest
 from wardlake.session import map_together
-from wardlake.sources.scratch import materialize_measured
+from wardlake.sources.scratch import materialize, materialize_measured
 
 NEARBY_METRES = 100
 LOT_REACH_METRES = 250
@@ -49,6 +49,32 @@ def complaints_near_businesses(spark: SparkSession, data_dir: str, metres: float
     return counted.select("business_id", *nearby.columns)
 
 
+def complaint_types_near_trades(spark: SparkSession, data_dir: str, metres: float = NEARBY_METRES) -> DataFrame:
+    """Which kinds of complaint gather around which trades, to aim inspections at the right licenses.
+
+    One row per license category and complaint type that meet. A complaint counts once for each position of the
+    trade's active licenses in reach. `trade_share` is the type's part of the trade's count, and `city_lift` that
+    share over the type's share of all located complaints.
+    """
+    requests = current_requests(spark, data_dir, *POINT, "complaint_type").where(is_located()).dropna()
+    sites = latest_active_licenses(spark, data_dir, "license_category", *POINT).where(is_located()).dropna().distinct()
+    requests, sites = map_together(spark, materialize, [requests, sites])
+    pairs = materialize(
+        sites.join(count_within(sites, requests, metres, by="complaint_type"), POINT)
+        .groupBy("license_category", "complaint_type")
+        .agg(F.sum("count").alias("complaint_count"))
+    )
+    by_trade = pairs.groupBy("license_category").agg(F.sum("complaint_count").alias("trade_total"))
+    by_type = requests.groupBy("complaint_type").agg(F.count("*").alias("type_total"))
+    trade_share = ratio("complaint_count", "trade_total")
+    city_share = ratio("type_total", requests.agg(F.count("*")).scalar())
+    return (
+        pairs.join(by_trade, "license_category")
+        .join(by_type, "complaint_type")
+        .select(*pairs.columns, trade_share.alias("trade_share"), ratio(trade_share, city_share).alias("city_lift"))
+    )
+
+
 def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trades draw complaints, by matching complaints to licensed premises on ZIP and street address.
 
