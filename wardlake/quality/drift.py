@@ -66,7 +66,7 @@ def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which extract each year's requests first appeared, to judge how far the newest counts will still rise.
+    """Show in which extract each year's requests first appeared, to see how far the newest counts will still rise.
 
     One row per creation year and extract that brought new request ids for it. `known_share` is the part of that
     year's requests, of all known today, that had appeared by then. Where versions disagree on the creation year, the

@@ -37,7 +37,7 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the yearly extracts have fallen behind the feed, to judge whether streaming upserts pay off.
+    """Show how far the yearly extracts have fallen behind the feed, to see whether streaming upserts pay off.
 
     Each request in the feed counts once, under the agency of its newest delivery. Its `standing` is 'missing'
     if no extract has it, and otherwise says whether the landed version is 'outdated', 'current' or 'ahead' of
