@@ -36,6 +36,7 @@ WITH_LARGE_DATA_PATHS = (
     "fill_missing_zip",
     "lot_value_growth",
     "stream_enrich_with_lots",
+    "stream_status_changes",
 )
 
 WITH_ROWS_FROM_NOTHING = (

@@ -13,7 +13,6 @@ from wardlake.jobs import folder_jobs, job_settings, read_settings
 from wardlake.portable_sql import statement
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.stored import StoredTable
-from wardlake.streaming.live_marts import LiveComplaintMart
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -83,12 +82,17 @@ def test_every_default_setting_can_be_given_as_text():
         assert read_settings(job, [f"{name}={value}" for name, value in defaults.items()]) == defaults
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, tiny_dir, tmp_path):
+def test_streams_catch_up_with_their_inbox_and_can_be_queried(spark, tiny_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{tiny_dir}/request_feed.parquet", tmp_path / "inbox")
-    assert main(["stream", "mart", "--root", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]) == 0
-    mart = LiveComplaintMart(spark, f"{tmp_path}/streams/mart").result()
-    assert_matches_sql(mart, tiny_dir, statement("stream_complaints_by_zip"))
+    place = ["--root", str(tmp_path), "--schema-prefix", "live_"]
+    assert main(["adopt", *place, "--data", tiny_dir]) == 0
+    for name in ("mart", "enrich"):
+        assert main(["stream", name, *place, "--inbox", f"{tmp_path}/inbox"]) == 0
+    assert main(["sql", *place, "SELECT * FROM stream_mart"]) == 0
+    assert_matches_sql(spark.table("stream_mart"), tiny_dir, statement("stream_complaints_by_zip"))
+    assert_matches_sql(spark.table("stream_enrich"), tiny_dir, statement("stream_enrich_with_lots"))
+    assert not spark.catalog.tableExists("stream_overdue")
 
 
 def test_the_live_api_needs_an_id_for_every_dataset(tmp_path):

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, rows_of
 from wardlake.functions.geo import EARTH_RADIUS_M
@@ -29,6 +30,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark):
         assert_rows(lookup.join(facts, how), facts.join(table, "key", how))
 
 
+def test_exact_copies_of_a_hot_fact_are_joined_by_several_tasks(spark):
+    copies = spark.range(3_200, numPartitions=32).selectExpr("id div 3200 AS key")
+    joined = Lookup(spark.range(3).selectExpr("id AS key", "-id AS value"), ["key"]).join(copies, "inner")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_200 and max(sizes) < 1_600
+
+
 def test_an_upsert_replaces_whole_rows_inserts_and_deletes_nothing(spark):
     target = small_frame(spark, [("old", 1, 1), ("old", 2, 2)], "label string, key int, size int")
     batch = small_frame(spark, [(2, None, None), (3, 3, "new")], "key int, size int, label string")

@@ -1,13 +1,21 @@
 """Stream jobs give the same result after stops, restarts, replays and any arrival order."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql, stopping_at_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    stopping_at_commit,
+    write_folder,
+)
 from wardlake.datasets import REQUESTS
 from wardlake.models.readers import current_lots, staged_licenses
 from wardlake.portable_sql import complete, statement
@@ -58,6 +66,15 @@ def test_live_tables(spark, odd_dir, tmp_path, job, name, stop_at):
     assert_matches_sql(result, odd_dir, statement(name))
 
 
+def test_sliding_counts_take_times_of_any_century(spark, tmp_path):
+    times = ["1500-06-01T05:59:59", "1500-06-01", "9998-12-30T23:00:00", "1969-12-31T23:59:59.5"]
+    arrival = {"received_at": datetime(2026, 1, 1), "unique_key": "1", "updated_at": "a"}
+    feed = [arrival | {"feed_id": number, "created_date": time} for number, time in enumerate(times)]
+    data_dir = write_folder(tmp_path, request_feed=feed)
+    counts = SlidingComplaintCounts(spark).replay(read_feed(spark, data_dir))
+    assert_matches_sql(counts, data_dir, statement("stream_sliding_complaint_counts"))
+
+
 def test_enrichment(spark, odd_dir, tmp_path):
     job = LotEnrichment(spark, current_lots(spark, odd_dir), staged_licenses(spark, odd_dir), str(tmp_path))
     run_with_mishaps(lambda: job, tmp_path, newest_first(odd_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.datasets import DATASETS, REQUESTS, dataset_named, run_year
 from wardlake.jobs import Job, folder_jobs, job_settings, read_settings
+from wardlake.models.readers import identified_lots, staged_licenses
 from wardlake.plans.compaction import compact_dataset
 from wardlake.plans.ingest import PageSource, ingest_year, recorded
 from wardlake.plans.transform import model_sizes, refresh_warehouse, reopen
@@ -28,10 +29,10 @@ from wardlake.sources.inputs import RESPONSE_SCHEMA
 from wardlake.sources.lake import RawLake
 from wardlake.sources.scratch import discard_scratch
 from wardlake.sources.warehouse import MODELS, Warehouse
-from wardlake.streaming.job import StreamJob
+from wardlake.streaming.job import StreamJob, has_run
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup
 from wardlake.streaming.live_marts import LiveComplaintMart, SlidingComplaintCounts
-from wardlake.streaming.tracking import LotEnrichment, OverdueList, StatusTracker
+from wardlake.streaming.tracking import LOT_TRAITS, LotEnrichment, OverdueList, StatusTracker
 
 STREAMS = {
     "pages": PageLanding,
@@ -134,38 +135,38 @@ def compact(options: Namespace) -> None:
 
 
 def unused(options: Namespace) -> None:
-    """Print the superseded and abandoned batch folders, which a retention policy may expire."""
-    warehouse = _warehouse(options)
-    years = [landed for dataset in DATASETS for landed in warehouse.lake.years(dataset)]
-    for table in (*years, *map(warehouse.storage, MODELS)):
+    """Print the superseded and abandoned batch folders, which may be expired while no job is running."""
+    for table in _warehouse(options).stored_tables():
         for path in table.unused_batches():
             print(path)
 
 
+def _stream_job(warehouse: Warehouse, name: str, run_date: date | None, inbox: str | None = None) -> StreamJob:
+    kind, spark, folders = STREAMS[name], warehouse.spark, (warehouse.stream_root(name), inbox)
+    if kind is PageLanding:
+        return PageLanding(spark, *folders, run_date, warehouse.lake)
+    if kind is LotEnrichment:
+        lots, licenses = identified_lots(spark, warehouse.root, *LOT_TRAITS), staged_licenses(spark, warehouse.root)
+        return LotEnrichment(spark, lots, licenses, *folders)
+    return kind(spark, *folders)
+
+
 def sql(options: Namespace) -> None:
-    """Run a SQL query on the raw, staging and marts schemas."""
+    """Run a SQL query on the raw, staging and marts schemas, and on each stream job's result as stream_NAME."""
     warehouse = _warehouse(options)
     reopen(warehouse)
+    for name in STREAMS:
+        if has_run(warehouse.spark, warehouse.stream_root(name)):
+            _stream_job(warehouse, name, options.run_date).result().createOrReplaceTempView(f"stream_{name}")
     _show(warehouse.spark.sql(options.query))
 
 
-def _stream_job(options: Namespace) -> StreamJob:
-    warehouse, kind = _warehouse(options), STREAMS[options.name]
-    spark, folders = warehouse.spark, (f"{warehouse.root}/streams/{options.name}", options.inbox)
-    if kind is PageLanding:
-        return PageLanding(spark, *folders, options.run_date, warehouse.lake)
-    if kind is LotEnrichment:
-        reopen(warehouse)
-        return LotEnrichment(spark, warehouse.model("merge_lots"), warehouse.model("stage_licenses"), *folders)
-    job = kind(spark, *folders)
-    if isinstance(job, RequestUpsert) and not job.requests.table.exists():
-        job.seed(warehouse.lake.read(REQUESTS))
-    return job
-
-
 def stream(options: Namespace) -> None:
     """Run a stream job over an inbox: once to catch up, or continuously with --every."""
-    job = _stream_job(options)
+    warehouse = _warehouse(options)
+    job = _stream_job(warehouse, options.name, options.run_date, options.inbox)
+    if isinstance(job, RequestUpsert) and not job.requests.table.exists():
+        job.seed(warehouse.lake.read(REQUESTS))
     if options.every:
         job.follow(options.every)
     else:
@@ -255,7 +256,7 @@ def _parser() -> ArgumentParser:
     command(audit, place, dated)
     command(compact, place).add_argument("dataset", choices=DATASET_NAMES)
     command(unused, place)
-    command(sql, place).add_argument("query")
+    command(sql, place, dated).add_argument("query")
     streams = command(stream, place, dated)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")

@@ -42,8 +42,9 @@ class Lookup:
         # Facts with a null key match nothing, so they may scatter freely.
         keyless = " OR ".join(f"{key} IS NULL" for key in self._keys)
         salt = f"CASE WHEN {keyless} THEN _hash ELSE pmod(_hash, coalesce(_ways, 1)) END"
+        # The partition number parts exact copies. Unlike a random salt, it is the same when a task runs again.
         salted_facts = (
-            facts.withColumn("_hash", F.xxhash64(*facts.columns))
+            facts.withColumn("_hash", F.xxhash64(F.spark_partition_id(), *facts.columns))
             .join(hot, self._keys, "left")
             .withColumn("_salt", F.expr(salt))
             .drop("_hash", "_ways")

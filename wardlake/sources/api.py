@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -43,6 +43,7 @@ REFUSED_STATUSES = frozenset({401, 403})
 
 RANGES_PER_CONNECTION = 8
 PAGES_PER_RANGE = 2**32
+RESPONSES_IN_MEMORY = 32
 
 _FETCH_SCHEMA = (
     "page_id bigint, position string, attempt int, fetched_at timestamp_ntz, http_status int, body string,"
@@ -193,11 +194,15 @@ class Connection:
             position = position | {"after": records[-1][API_CURSOR], "after_id": records[-1][ROW_ID]}
 
     def fetch(self, first_pages: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Fetch a task's share of the plan, holding one response at a time."""
-        for pages in first_pages:
-            for page_id, position in zip(pages["page_id"], pages["position"]):
-                for response in self._follow(page_id, json.loads(position)):
-                    yield pd.DataFrame([response])
+        """Fetch a task's share of the plan, handing the responses on a few at a time."""
+        responses = (
+            response
+            for pages in first_pages
+            for page_id, position in zip(pages["page_id"], pages["position"])
+            for response in self._follow(page_id, json.loads(position))
+        )
+        while chunk := list(islice(responses, RESPONSES_IN_MEMORY)):
+            yield pd.DataFrame(chunk)
 
 
 class LiveApi:
@@ -206,15 +211,19 @@ class LiveApi:
     def __init__(self, settings: ApiSettings):
         self._settings = settings
 
+    def connect(self, landed: LandedYear) -> Connection:
+        """The connection that plans a year's pull, and of which each task gets a copy."""
+        return Connection(self._settings, landed.dataset.name, landed.dataset.retries, self._year_window(landed))
+
     def pull(self, landed: LandedYear) -> Pull:
         """Fetch what a year still needs, and return all responses since its saved cursor."""
         spark, dataset, log = landed.spark, landed.dataset, landed.response_log()
-        connection = Connection(self._settings, dataset.name, dataset.retries, self._year_window(landed))
+        connection = self.connect(landed)
         after = landed.resume_token() or START_CURSOR
 
         def fetched(first_pages: DataFrame, first_id: int = 0) -> DataFrame:
             return (
-                first_pages.repartitionByRange(self._settings.connections, "page_id")
+                first_pages.repartition(self._settings.connections)
                 .sortWithinPartitions("page_id")
                 .mapInPandas(connection.fetch, _FETCH_SCHEMA)
                 .withColumn("dataset", F.lit(dataset.name))
@@ -222,7 +231,7 @@ class LiveApi:
             )
 
         if not dataset.has_cursor:
-            log.replace(fetched(self._numbered_pages(spark, connection)))
+            log.replace(fetched(self.snapshot_pages(landed, connection)))
         elif (notes := log.head().notes).get("after") == after:
             earlier = log.read()
             lost = earlier.groupBy("page_id", "position").agg(F.bool_or("answered").alias("ok")).where("NOT ok")
@@ -239,9 +248,10 @@ class LiveApi:
         year = int(landed.year)
         return [f"{created} >= '{year}-01-01'", f"{created} < '{year + 1}-01-01'"]
 
-    def _numbered_pages(self, spark: SparkSession, connection: Connection) -> DataFrame:
+    def snapshot_pages(self, landed: LandedYear, connection: Connection) -> DataFrame:
+        """The plan for a dataset without a cursor: one `page_id` and `position` for each page that it now has."""
         rows, size = int(connection.summarize("count(*) AS row_count")["row_count"]), self._settings.page_size
-        offsets = spark.range(0, rows, size)
+        offsets = landed.spark.range(0, rows, size)
         return offsets.selectExpr(f"id div {size} AS page_id", "to_json(map('offset', id)) AS position")
 
     def _range_bounds(self, connection: Connection, after: str) -> tuple[list[str], str | None]:

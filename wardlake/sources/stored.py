@@ -80,8 +80,9 @@ class StoredTable:
 
     def replace(self, frame: DataFrame, **notes: Any) -> DataFrame:
         """Make `frame`, which may be derived from this table, its whole content; return the stored rows."""
+        head = self.head()
         batch = self.write_batch(frame)
-        self.commit(self.head(), [batch], frame.schema, notes)
+        self.commit(head, [batch], frame.schema, notes)
         return self.read_batches([batch], frame.schema)
 
     def append(self, frame: DataFrame, **notes: Any) -> None:

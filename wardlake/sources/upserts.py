@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import latest_per_key
 from wardlake.sources.stored import StoredTable
 
@@ -31,10 +32,13 @@ class UpsertTable:
         self._compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of `matching` on its key columns."""
+        """The table's rows, or only those that agree with a row of `matching` on some of the key columns.
+
+        A small `matching` filters the table where it is read, so that only the matches are shuffled.
+        """
         rows = self.table.read()
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = Lookup(matching.distinct(), matching.columns).join(rows, "inner").select(*rows.columns)
         return latest_per_key(rows, self._keys, self._order).drop("_commit")
 
     def _compact(self) -> None:

@@ -14,7 +14,7 @@ from wardlake.sources.lake import RAW, RawLake
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.stored import StoredTable
 
-STAGING, MARTS = "staging", "marts"
+STAGING, MARTS, REPORTS, STREAMS = "staging", "marts", "reports", "streams"
 
 MODELS = {
     "stage_licenses": (STAGING, "licenses"),
@@ -76,7 +76,19 @@ class Warehouse:
 
     def report(self, name: str) -> StoredTable:
         """A report that a run leaves for its operators."""
-        return StoredTable(self.spark, f"{self.root}/reports/{name}")
+        return StoredTable(self.spark, f"{self.root}/{REPORTS}/{name}")
+
+    def stream_root(self, name: str) -> str:
+        """Where a stream job keeps its tables and checkpoints."""
+        return f"{self.root}/{STREAMS}/{name}"
+
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table under the root: landed years and their response logs, models, reports and stream tables."""
+        root = Folder(self.spark, self.root)
+        years = [landed for dataset in self.lake.datasets() for landed in self.lake.years(dataset)]
+        places = [STAGING, MARTS, REPORTS, *(f"{STREAMS}/{name}" for name in root.subfolders(STREAMS))]
+        paths = [root.path_of(f"{place}/{name}") for place in places for name in root.subfolders(place)]
+        return [*years, *(landed.response_log() for landed in years), *(StoredTable(self.spark, at) for at in paths)]
 
     def publish(self, model: str) -> None:
         """Point the model's catalog name at its latest committed files, without any unpublished columns."""

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,22 +29,30 @@ STATE_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+CHECKPOINTS = "_checkpoints"
+
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 INBOX_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, however far apart its repeats arrive.
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows that repeat a key within one Arrow batch, where they are read; only the keys go to Python.
 
-    Spark's streaming deduplication shuffles every row, which would bring a flood of copies to one task. So
-    copies are first thinned out where they are read, within each Arrow batch; only the keys go to Python.
+    Spark's streaming deduplication shuffles every row, so without this a flood of copies would meet in one task.
     """
 
-    def is_first(chunk: pd.DataFrame) -> pd.Series:
-        return ~chunk.duplicated()
+    def is_first(chunk: pa.Array) -> pa.Array:
+        positions = np.arange(len(chunk))
+        rows = pa.Table.from_struct_array(chunk).append_column("_position", [positions])
+        firsts = rows.group_by(list(keys), use_threads=False).aggregate([("_position", "min")])
+        return pa.array(np.isin(positions, firsts["_position_min"]))
 
-    first_in_chunk = F.pandas_udf(is_first, "boolean").asNondeterministic()
-    return stream.where(first_in_chunk(F.struct(*keys))).dropDuplicates(list(keys))
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys)))
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, however far apart its repeats arrive."""
+    return thin_copies(stream, keys).dropDuplicates(list(keys))
 
 
 def each_batch(stream: DataFrame, step: Callable[[DataFrame], None], mode: str = "append") -> DataStreamWriter:
@@ -51,6 +60,13 @@ def each_batch(stream: DataFrame, step: Callable[[DataFrame], None], mode: str =
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: step(batch))
 
 
+def has_run(spark: SparkSession, root: str) -> bool:
+    """Whether every query of the job in `root` has finished a batch, so that the job has a result."""
+    checkpoints = Folder(spark, f"{root}/{CHECKPOINTS}")
+    finished = [checkpoints.has_data_files(f"{name}/commits") for name in checkpoints.subfolders()]
+    return bool(finished) and all(finished)
+
+
 @contextmanager
 def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Leave none of a job's queries running once one of them has failed."""
@@ -98,7 +114,7 @@ class StreamJob(ABC):
         """Start all queries with the given `DataStreamWriter.trigger` arguments."""
         stream = self._stream_session.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
         return [
-            sink.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(**trigger).start()
+            sink.option("checkpointLocation", f"{self.root}/{CHECKPOINTS}/{name}").trigger(**trigger).start()
             for name, sink in self.sinks(stream).items()
         ]
 

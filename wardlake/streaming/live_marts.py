@@ -16,7 +16,7 @@ from wardlake.session import run_together
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
-from wardlake.streaming.job import StreamJob, each_batch, first_seen
+from wardlake.streaming.job import StreamJob, each_batch, thin_copies
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -99,13 +99,14 @@ class SlidingComplaintCounts(StreamJob):
         return UpsertTable(self.table("counts"), ["window_start", "borough"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sightings = (
+        # All times within one slide fall in the same periods, so most versions of a request are mere copies here.
+        counts = (
             stage_deliveries(stream.where(HAS_KEY), "request_id", "borough", "created_at")
+            .withColumn("slide", F.window("created_at", WINDOW_SLIDE)["start"])
+            .transform(thin_copies, ["request_id", "borough", "slide"])
             .select("request_id", "borough", F.window("created_at", WINDOW_LENGTH, WINDOW_SLIDE))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", "request_id")
-        )
-        counts = (
-            first_seen(sightings, ["window_start", "borough", "request_id"])
+            .dropDuplicates(["window_start", "borough", "request_id"])
             .groupBy("window_start", "window_end", "borough")
             .agg(F.count("*").alias("complaint_count"))
         )

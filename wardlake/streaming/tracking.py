@@ -82,7 +82,7 @@ class StatusTracker(StreamJob):
 
     def update(self, arrived: DataFrame) -> None:
         self.versions.upsert(arrived)
-        self.summaries.upsert(status_summaries(self.versions.read(matching=arrived.select("request_id").distinct())))
+        self.summaries.upsert(status_summaries(self.versions.read(matching=arrived.select("request_id"))))
 
     def result(self) -> DataFrame:
         return self.summaries.read()
@@ -141,7 +141,8 @@ class OverdueList(StreamJob):
 class LotEnrichment(StreamJob):
     """Appends each delivery with its lot's traits and its ZIP's business count.
 
-    `lots` has one row per `bbl`; `licenses` are staged. Both are reduced and stored once, not per batch.
+    `lots` has one row per `bbl`; `licenses` are staged. Both are reduced and stored at the first start, not
+    per batch.
     """
 
     enriched_schema = (
@@ -158,17 +159,22 @@ class LotEnrichment(StreamJob):
         inbox: str | None = None,
     ):
         super().__init__(spark, root, inbox)
-        self._lots, self._businesses = run_together(
-            spark,
-            lambda: Lookup(lots.dropna(subset="bbl").selectExpr("bbl", "true AS is_lot", *LOT_TRAITS), ["bbl"]),
-            lambda: Lookup(businesses_per_zip(licenses), ["zip_code"]),
+        self._lots, self._licenses = lots, licenses
+
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        return run_together(
+            self.spark,
+            lambda: Lookup(self._lots.dropna(subset="bbl").selectExpr("bbl", "true AS is_lot", *LOT_TRAITS), ["bbl"]),
+            lambda: Lookup(businesses_per_zip(self._licenses), ["zip_code"]),
         )
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        lots, businesses = self._lookups
         columns = ("request_id", "zip_code", "bbl")
         history = stage_deliveries(self.arrived(), *columns)
-        with_lots = self._lots.join(stage_deliveries(stream, *columns), like=history)
-        enriched = self._businesses.join(with_lots, like=history).selectExpr(
+        with_lots = lots.join(stage_deliveries(stream, *columns), like=history)
+        enriched = businesses.join(with_lots, like=history).selectExpr(
             "feed_id",
             "request_id",
             "zip_code",
