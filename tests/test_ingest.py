@@ -23,6 +23,7 @@ from wardlake.quality.checks import CheckFailed
 from wardlake.quality.landing import audit_lake, audit_landed_partitions, require_raw_tables
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.lake import RawLake
+from wardlake.sources.page_log import PageLog
 from wardlake.sources.pages import Pull, column_for
 
 
@@ -88,6 +89,17 @@ def test_a_resumed_load_survives_a_stop_and_waits_for_its_lost_page(spark, wareh
     assert landed.read().where("channel IS NULL").count() == 4
 
 
+def test_page_logs_are_merged_without_forgetting_served_or_lost_pages(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardlake.sources.page_log.MAX_PARTS", 2)
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    pages = [response(0, "requests", 0, None, status=503)]
+    for number, key in enumerate("abcde", 1):
+        pages.append(response(number, "requests", number, [request(key, number)]))
+        assert ingest_dataset(landed, recorded(response_log(spark, *pages)))[1] == (1, 1)
+    assert keys_in(landed) == "abcde" and len(PageLog.of(landed).parts) <= 3
+    assert rows_of(lost_pages(landed)) == [("requests", 0)]
+
+
 def test_the_yearly_run_skips_resumes_and_loads_and_a_rerun_does_nothing(spark, warehouse):
     year = run_year()
     warehouse.lake.import_rows(LICENSES, raw_frame(spark, LICENSES, [{YEAR: "2020"}, {YEAR: year}]))
@@ -180,5 +192,10 @@ def test_compaction_drops_only_exact_copies_and_keeps_the_resume_token(spark, wa
         compact_year(landed)
 
     assert rows_of(compact_dataset(lake, REQUESTS)) == [("2025", 6, 3, 1, cursor(9), 1)]
+    compacted = landed.head()
     assert rows_of(compact_dataset(lake, REQUESTS)) == [("2025", 3, 3, 1, cursor(9), 1)]
+    assert landed.head() == compacted
+
+    lake.import_rows(REQUESTS, raw_frame(spark, REQUESTS, rows))
+    assert rows_of(compact_dataset(lake, REQUESTS)) == [("2025", 6, 3, 1, cursor(9), 1)]
     assert landed.resume_token() == cursor(9)

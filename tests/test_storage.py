@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, raw_frame, rows_of, stopping_at_commit
+from tests.support import assert_rows, raw_frame, rows_of, stopping_at_commit, write_folder
 from wardlake.datasets import LICENSES, LOTS, REQUESTS, YEAR
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.plans.transform import publish_licenses
@@ -16,7 +16,7 @@ from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.scratch import discard_scratch, materialize, materialize_measured, shared_folder
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.upserts import UpsertTable
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.warehouse import Warehouse, drop_scratch_schemas
 
 
 @pytest.fixture
@@ -97,6 +97,17 @@ def test_discarding_working_space_leaves_the_rest_of_the_shared_folder(spark, mo
     assert not own.parent.exists() and other_run.count() == 2
 
 
+def test_dropping_scratch_schemas_leaves_other_schemas_and_the_registered_files(spark, tmp_path):
+    export = write_folder(tmp_path / "export", raw_lots=[{YEAR: "2025"}])
+    lasting = Warehouse(spark, f"{tmp_path}/city", "run_0badf00d_0123456789ab_").import_folder(export, (LOTS,))
+    lasting.register_lake()
+    scratch = [Warehouse.scratch(spark).register_folder(folder).schema("raw") for folder in (export, lasting.root)]
+    files = set(tmp_path.rglob("*"))
+    drop_scratch_schemas(spark)
+    assert not any(map(spark.catalog.databaseExists, scratch))
+    assert set(tmp_path.rglob("*")) == files and lasting.raw(LOTS).count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

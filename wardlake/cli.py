@@ -28,7 +28,7 @@ from wardlake.sources.files import Folder
 from wardlake.sources.inputs import RESPONSE_SCHEMA
 from wardlake.sources.lake import RawLake
 from wardlake.sources.scratch import discard_scratch
-from wardlake.sources.warehouse import MODELS, Warehouse
+from wardlake.sources.warehouse import Warehouse, drop_scratch_schemas
 from wardlake.streaming.job import StreamJob, has_run
 from wardlake.streaming.landing import PageLanding, RequestUpsert, VersionDedup
 from wardlake.streaming.live_marts import LiveComplaintMart, SlidingComplaintCounts
@@ -283,5 +283,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     finally:
         if callers_session is None and (own_session := SparkSession.getActiveSession()):
+            drop_scratch_schemas(own_session)
             discard_scratch(own_session)
     return 0

@@ -16,11 +16,13 @@ def compact_year(landed: LandedYear) -> None:
     """Rewrite a year without rows that were landed twice. Differing versions of a key all stay.
 
     The shuffle that finds the copies also sizes the new files. They take over in one commit, which carries
-    the load's progress along, so a stop in mid-rewrite changes nothing.
+    the load's progress along, so a stop in mid-rewrite changes nothing. A year that has had no write since it
+    was last compacted is left alone.
     """
     head = landed.head()
-    if head.batches:
-        landed.land(landed.read_batches(head.batches, head.schema).distinct(), **head.notes)
+    is_compact = len(head.batches) == 1 and head.notes.get("compacted")
+    if head.batches and not is_compact:
+        landed.land(landed.read_batches(head.batches, head.schema).distinct(), **head.notes | {"compacted": True})
 
 
 def compact_dataset(lake: RawLake, dataset: Dataset) -> DataFrame:
@@ -28,13 +30,11 @@ def compact_dataset(lake: RawLake, dataset: Dataset) -> DataFrame:
     before = lake.read(dataset).groupBy(YEAR).agg(F.count("*").alias("rows_before"))
     years = lake.years(dataset)
     map_together(lake.spark, compact_year, years)
-    after = (
-        lake.read(dataset)
-        .groupBy(YEAR)
-        .agg(F.count("*").alias("rows_after"), F.count_distinct(dataset.key).alias("key_count"))
-    )
     cursor = F.col(CURSOR) if dataset.has_cursor else F.lit(None).cast("string")
-    cursors = lake.read(dataset).groupBy(YEAR).agg(F.max(cursor).alias("last_cursor"))
+    compacted = lake.read(dataset).groupBy(YEAR)
+    after = compacted.agg(F.count("*").alias("rows_after"), F.count_distinct(dataset.key).alias("key_count"))
+    # A maximum of text beside the distinct count would turn that hash aggregation into a sort of all keys.
+    cursors = compacted.agg(F.max(cursor).alias("last_cursor"))
     files = data_files(lake.spark, years).groupBy(F.col("run_year").alias(YEAR)).agg(F.count("*").alias("files_after"))
     figures = stack([before, after, cursors, files])
     return figures.groupBy(YEAR).agg(*(F.max(name).alias(name) for name in figures.columns[1:]))

@@ -14,6 +14,7 @@ from wardlake.sources.inputs import PULL_DATE, read_feed
 from wardlake.sources.lake import LandedYear, output_lake
 from wardlake.sources.scratch import materialize
 
+# The most rows that one capped run takes, and the rows of one API page.
 ROW_CAP = 500_000
 PAGE_SIZE = 1_000
 

@@ -21,19 +21,10 @@ from wardlake.operators.cursors import keyset_scan
 from wardlake.quality.checks import CheckFailed
 from wardlake.quality.landing import require_landed, require_raw_tables
 from wardlake.session import map_together, small_frame
-from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import PULL_DATE, read_raw_as_stored, read_responses, read_tokens
 from wardlake.sources.lake import LandedYear, output_lake
-from wardlake.sources.pages import (
-    PAGE,
-    PAGE_SCHEMA,
-    Pull,
-    page_outcomes,
-    records_to_table,
-    served_keys,
-    serving_responses,
-)
-from wardlake.sources.scratch import write_counted
+from wardlake.sources.page_log import IS_LOST, PageLog
+from wardlake.sources.pages import Pull, records_to_table, served_keys, serving_responses
 from wardlake.sources.warehouse import Warehouse, output_warehouse
 
 PageSource = Callable[[LandedYear], Pull]
@@ -56,26 +47,9 @@ def recorded(responses: DataFrame) -> PageSource:
     return lambda _: Pull(responses)
 
 
-def _page_log_folder(landed: LandedYear) -> Folder:
-    return Folder(landed.spark, f"{landed.root}/_pages")
-
-
-def _read_page_logs(landed: LandedYear, logs: Sequence[str]) -> DataFrame:
-    return landed.spark.read.schema(PAGE_SCHEMA).parquet(*map(_page_log_folder(landed).path_of, logs))
-
-
 def lost_pages(landed: LandedYear) -> DataFrame:
     """The pages of a load that have had no good response yet."""
-    latest_log = landed.head().notes.get("page_logs", [])[-1:]
-    return _read_page_logs(landed, latest_log).where("response_id IS NULL").select(*PAGE)
-
-
-def _unlanded_pages(landed: LandedYear, verdicts: DataFrame, logs: Sequence[str]) -> DataFrame:
-    """The outcome of every page that `logs` do not show as served, still-lost pages included."""
-    if not logs:
-        return page_outcomes(verdicts)
-    served = _read_page_logs(landed, logs).where("response_id IS NOT NULL").select(*PAGE)
-    return page_outcomes(stack([verdicts, lost_pages(landed)])).join(served, PAGE, "left_anti")
+    return PageLog.of(landed).lost()
 
 
 def land_pages(landed: LandedYear, pull: Pull, after: str | None, append: bool, tags: Sequence[str] = ()) -> Landing:
@@ -86,27 +60,21 @@ def land_pages(landed: LandedYear, pull: Pull, after: str | None, append: bool,
     columns of the responses to keep on each record.
     """
     head = landed.head()
-    logs = head.notes.get("page_logs", []) if append else []
+    log = PageLog.of(landed) if append else PageLog(landed)
     is_own = F.col("dataset") == landed.dataset.name
     has_records = F.expr("record_count > 0") if after is None else F.col("last_cursor") > after
 
-    log_folder, log = _page_log_folder(landed), unique_name("log")
-    counts = write_counted(
-        _unlanded_pages(landed, pull.verdicts.where(is_own), logs),
-        log_folder.path_of(log),
-        lost=F.expr("count_if(response_id IS NULL)"),
-        to_land=F.count_if(has_records),
-    )
+    counts = log.add(pull.verdicts.where(is_own), lost=F.expr(f"count_if({IS_LOST})"), to_land=F.count_if(has_records))
     if counts["lost"]:
-        progress = {"resume_token": START_CURSOR if after is None else after, "page_logs": [*logs, log]}
+        progress = {"resume_token": START_CURSOR if after is None else after, "page_logs": log.parts}
     elif pull.stopped_at is not None:
         # The next pull starts above every page so far, and numbers its own pages afresh.
         progress = {"resume_token": pull.stopped_at, "page_logs": []}
     else:
-        progress = {"resume_token": None, "page_logs": [*logs, log]}
+        progress = {"resume_token": None, "page_logs": log.parts}
 
     if counts["to_land"]:
-        pages = _read_page_logs(landed, [log]).where(has_records)
+        pages = log.latest().where(has_records)
         keys = served_keys(pages) or [landed.dataset.key]
         records = records_to_table(serving_responses(pull.responses.where(is_own), pages), keys, tags)
         rows = landed.land(records if after is None else keyset_scan(records, after), append, **progress)
@@ -114,7 +82,7 @@ def land_pages(landed: LandedYear, pull: Pull, after: str | None, append: bool,
     if counts["rows"] and (append or not head.batches):
         landed.commit(head, head.batches, head.schema, progress)
     else:
-        log_folder.remove(log)
+        log.take_back()
     return Landing(0, counts["lost"])
 
 

@@ -1,11 +1,12 @@
 """Plain SQL statements of what jobs return, for checking them on a second engine (DuckDB).
 
 Each statement is a file in the `sql` folder beside its job. A first line of the form `-- uses: a, b` names
-other statements that it reads as tables.
+other statements that it reads as tables, and `{{name}}` puts a whole statement in its place.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -13,7 +14,7 @@ _USES = "-- uses:"
 
 def _text_of(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return re.sub(r"{{(\w+)}}", lambda inserted: statement(inserted[1]), path.read_text(encoding="utf-8"))
 
 
 def _gather(text: str, found: dict[str, str]) -> dict[str, str]:

@@ -93,6 +93,7 @@ def zip_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = stack(
         read_raw(spark, data_dir, dataset).selectExpr(f"'{dataset.name}' AS dataset", f"{dataset.zip_column} AS raw")
         for dataset in DATASETS
+        if dataset.zip_column
     )
     clean = f"{normalize_zip('raw')} AS zip_code"
     shape = f"""CASE WHEN raw IS NULL THEN 'missing'

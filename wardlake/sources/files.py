@@ -18,6 +18,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{_THIS_RUN}_{uuid4().hex[:12]}"
 
 
+def is_from_this_run(name: str) -> bool:
+    """Whether `unique_name` gave this name in the present process."""
+    return re.fullmatch(rf"\w+_{_THIS_RUN}_[0-9a-f]+", name) is not None
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 
@@ -91,6 +96,6 @@ class Folder:
 
     def remove(self, name: str) -> None:
         """Remove an entry that this run named with `unique_name`. Anything else is refused."""
-        if not re.fullmatch(rf"\w+_{_THIS_RUN}_[0-9a-f]+", name):
+        if not is_from_this_run(name):
             raise ValueError(f"{self.path_of(name)} was not made by this run")
         self._system.delete(self._entry(name), True)

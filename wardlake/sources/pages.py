@@ -26,10 +26,6 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PAGE = ["dataset", "page_id"]
 RESPONSE = ["dataset", "response_id"]
 
-PAGE_SCHEMA = (
-    "dataset string, page_id bigint, response_id bigint, record_count bigint, keys array<string>, last_cursor string"
-)
-
 MAX_KEYS = 5_000
 """More distinct keys than this cannot be a table; the load fails rather than drop any."""
 

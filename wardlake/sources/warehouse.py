@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from wardlake.datasets import DATASETS, Dataset
 from wardlake.session import map_together
 from wardlake.sources.catalog import ensure_schema, register_dataset, register_files
-from wardlake.sources.files import Folder, unique_name
+from wardlake.sources.files import Folder, is_from_this_run, unique_name
 from wardlake.sources.inputs import lake_in, raw_path, read_raw_as_stored, read_tokens
 from wardlake.sources.lake import RAW, RawLake
 from wardlake.sources.scratch import scratch_path
@@ -127,3 +127,10 @@ class Warehouse:
 def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse in a job's output folder, or an empty one in working space if the job was given none."""
     return Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)
+
+
+def drop_scratch_schemas(spark: SparkSession) -> None:
+    """Take this run's scratch warehouses out of the catalog. Their tables are external, so data elsewhere stays."""
+    for (name,) in spark.sql("SHOW SCHEMAS LIKE 'run_*'").collect():
+        if is_from_this_run(name.rpartition("_")[0]):
+            spark.sql(f"DROP SCHEMA {name} CASCADE")
