@@ -14,6 +14,7 @@ from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.incremental import incremental_filter
 from wardlake.plans.cursor_loads import ordered_page
 from wardlake.plans.transform import merge_extracts
+from wardlake.reports.agencies import HAS_SOUND_TIMES
 from wardlake.sources.inputs import read_raw
 from wardlake.sources.scratch import materialize
 
@@ -45,6 +46,11 @@ def test_versions_are_read_once_without_long_text_and_thinned_before_their_one_s
     assert "resolution_description" not in plan
 
 
+def test_a_filter_does_not_parse_a_value_again(spark, tiny_dir):
+    plan = plan_of(current_requests(spark, tiny_dir, "created_at", "closed_at").where(HAS_SOUND_TIMES))
+    assert plan.count("RLIKE(created_date") == plan.count("RLIKE(closed_date") == 1
+
+
 def test_year_and_cursor_filters_reach_the_scan(spark, tiny_dir):
     assert f"EqualTo({YEAR},2026)" in plan_of(latest_active_licenses(spark, tiny_dir))
     page = plan_of(ordered_page(spark, tiny_dir))

@@ -4,6 +4,8 @@ Spark's own casts accept more than the data should mean ('1d' as a number, '2024
 so each cast sits behind a pattern. ASCII white space around a value is ignored.
 """
 
+from collections.abc import Iterable
+
 WHOLE_NUMBER = r"[+-]?\d+"
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?"
@@ -37,3 +39,12 @@ def try_timestamp(text: str) -> str:
 def try_date(text: str) -> str:
     """The date of whatever `try_timestamp` reads."""
     return f"CAST({try_timestamp(text)} AS DATE)"
+
+
+def evaluated_once(named_expressions: Iterable[str]) -> str:
+    """One select item that gives the same columns, and that no later filter evaluates again.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, once for each mention.
+    It cannot move one below a generator.
+    """
+    return f"inline(array(struct({', '.join(named_expressions)})))"

@@ -160,7 +160,7 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
 def business_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate whether new businesses cause complaints nearby, against similar places that had no opening."""
     return opening_effects(
-        staged_licenses(spark, data_dir),
+        staged_licenses(spark, data_dir, "business_id", "license_category", "license_created_date", *POINT),
         current_requests(spark, data_dir, "created_at", *POINT),
         identified_lots(spark, data_dir, "borough", "total_units", *POINT),
     )

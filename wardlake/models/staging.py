@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardlake.datasets import API_CURSOR, CURSOR, LICENSES, LOTS, REQUESTS, YEAR, Dataset
-from wardlake.functions.casts import as_text, try_date, try_double, try_int, try_timestamp
+from wardlake.functions.casts import as_text, evaluated_once, try_date, try_double, try_int, try_timestamp
 from wardlake.functions.text import blank_to_null, decode_borough, normalize_zip
 from wardlake.operators.incremental import KEYLESS_ROW, number_keyless
 from wardlake.operators.ranking import latest_per_key
@@ -24,6 +24,11 @@ class Field(NamedTuple):
     source: str
     clean: Callable[[str], str] = as_text
 
+    @property
+    def is_parsed(self) -> bool:
+        """Whether it takes work to read each value, as it does not for plain text or an extract's year."""
+        return self.clean is not as_text and self.source != YEAR
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -47,8 +52,16 @@ class StagingModel:
         ]
 
     def stage(self, raw: DataFrame, *columns: str) -> DataFrame:
-        """One staged row per raw row."""
-        return raw.selectExpr(*self.expressions(raw.columns, columns))
+        """One staged row per raw row.
+
+        Columns that are asked for by name are parsed once, whatever filters follow. Without names, Spark is free to
+        prune the unused ones instead. Either way, filters on the year and on plain text reach the scan.
+        """
+        chosen = self._chosen(columns)
+        select = dict(zip(chosen, self.expressions(raw.columns, columns)))
+        if parsed := [select.pop(name) for name in chosen if columns and chosen[name].is_parsed]:
+            return raw.selectExpr(*select.values(), evaluated_once(parsed)).selectExpr(*chosen)
+        return raw.selectExpr(*select.values())
 
     def winners(self, raw: DataFrame, *columns: str) -> DataFrame:
         """One row per key: the greatest by extract year, cursor and then the other raw columns in table order.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.datasets import DATASETS, LOTS, REQUESTS, YEAR
-from wardlake.functions.casts import try_date, try_double, try_int, try_timestamp
+from wardlake.functions.casts import evaluated_once, try_date, try_double, try_int, try_timestamp
 from wardlake.functions.measures import labels_where, most_frequent
 from wardlake.functions.text import ZIP_LENGTH, digits, normalize_zip
 from wardlake.models.staging import STAGED_REQUESTS, STAGING_MODELS, StagingModel
@@ -128,7 +128,7 @@ def validate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     }
     readings = ("created_at", "closed_at", "zip_code")
     judged = (
-        raw.selectExpr("*", *STAGED_REQUESTS.expressions(raw.columns, readings))
+        raw.selectExpr("*", evaluated_once(STAGED_REQUESTS.expressions(raw.columns, readings)))
         .withColumn("reasons", labels_where(problems))
         .drop(*readings)
     )

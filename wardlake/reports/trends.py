@@ -19,6 +19,8 @@ BASELINE_DAYS = 28
 SPIKE_FACTOR = 4
 SPIKE_MINIMUM = 5
 
+LICENSE_TERM = ("zip_code", "business_id", "license_created_date", "license_expiration_date")
+
 
 def _monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
@@ -82,8 +84,7 @@ def licensed_business_changes(licenses: DataFrame) -> DataFrame:
     """
     starts_mid_month = F.expr("int(day(license_created_date) > 1)")
     terms = (
-        licenses.select("zip_code", "business_id", "license_created_date", "license_expiration_date")
-        .dropna()
+        licenses.dropna(subset=LICENSE_TERM)
         .select(
             "zip_code",
             "business_id",
@@ -108,8 +109,9 @@ def complaints_per_business_in_force(spark: SparkSession, data_dir: str) -> Data
     Unlike the marts, this goes by a license's dates and not by its status, so it reaches back before the first
     extract. One row per ZIP and month with complaints.
     """
+    changes = licensed_business_changes(staged_licenses(spark, data_dir, *LICENSE_TERM))
     return (
-        stack([_monthly_complaints(spark, data_dir), licensed_business_changes(staged_licenses(spark, data_dir))])
+        stack([_monthly_complaints(spark, data_dir), changes])
         .groupBy("zip_code", "month")
         .agg(F.sum("complaint_count").alias("complaint_count"), total("change").alias("change"))
         .withColumn("business_count", F.sum("change").over(Window.partitionBy("zip_code").orderBy("month")))
