@@ -54,13 +54,15 @@ class StagingModel:
     def stage(self, raw: DataFrame, *columns: str) -> DataFrame:
         """One staged row per raw row.
 
-        Columns that are asked for by name are parsed once, whatever filters follow. Without names, Spark is free to
-        prune the unused ones instead. Either way, filters on the year and on plain text reach the scan.
+        A choice of columns is parsed once, whatever filters follow. The whole model is a plain projection instead,
+        which Spark can prune and keep sorted. Either way, filters on the year and on plain text reach the scan.
         """
         chosen = self._chosen(columns)
         select = dict(zip(chosen, self.expressions(raw.columns, columns)))
-        if parsed := [select.pop(name) for name in chosen if columns and chosen[name].is_parsed]:
-            return raw.selectExpr(*select.values(), evaluated_once(parsed)).selectExpr(*chosen)
+        parsed = [select[name] for name, field in chosen.items() if field.is_parsed]
+        if parsed and not self.fields.keys() <= chosen.keys():
+            plain = [select[name] for name, field in chosen.items() if not field.is_parsed]
+            return raw.selectExpr(*plain, evaluated_once(parsed)).selectExpr(*chosen)
         return raw.selectExpr(*select.values())
 
     def winners(self, raw: DataFrame, *columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from wardlake.operators.combine import join_null_safe
 from wardlake.operators.graph import connected_components
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.spatial import POINT, count_within, nearest
+from wardlake.reports.zips import ADDRESS, complaints_per_address
 from wardlake.session import map_together
 from wardlake.sources.scratch import materialize, materialize_measured
 
@@ -88,18 +89,14 @@ def complaints_at_business_address(spark: SparkSession, data_dir: str) -> DataFr
         .selectExpr("license_category", "business_id", "zip_code", street_address)
         .dropna(subset=["business_id", *address])
     )
-    complaints = (
-        current_requests(spark, data_dir, "zip_code", "incident_address")
-        .groupBy("zip_code", F.expr(fold("incident_address")).alias("address"))
-        .count()
-    )
+    complaints = complaints_per_address(current_requests(spark, data_dir, *ADDRESS))
     businesses = premises.groupBy("license_category").agg(F.count_distinct("business_id").alias("business_count"))
     matches = (
         premises.select("license_category", *address)
         .distinct()
         .join(complaints, address, "left")
         .groupBy("license_category")
-        .agg(F.count("*").alias("address_count"), total("count").alias("complaint_count"))
+        .agg(F.count("*").alias("address_count"), total("complaint_count").alias("complaint_count"))
     )
     return join_null_safe(businesses, matches, ["license_category"]).withColumn(
         "complaints_per_business", ratio("complaint_count", "business_count")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.casts import evaluated_once
 from wardlake.functions.measures import NORMAL_95, most_frequent, ratio, total
 from wardlake.functions.text import fold
 from wardlake.models.marts import active_licenses, with_known_zip
@@ -17,6 +18,8 @@ from wardlake.operators.combine import stack
 from wardlake.operators.ranking import top_per_group
 from wardlake.sources.scratch import materialize
 
+ADDRESS = ("zip_code", "incident_address")
+
 EXPLANATIONS = ("businesses_per_lot", "mean_year_built", "mean_assessed_value", "homes")
 """The scorecard columns that might account for a ZIP's complaints per business."""
 
@@ -226,18 +229,22 @@ def top_complaint_types_by_zip(spark: SparkSession, data_dir: str, places: int =
     )
 
 
+def complaints_per_address(requests: DataFrame) -> DataFrame:
+    """The `complaint_count` for each `zip_code` and folded street `address`, from requests with their `ADDRESS`."""
+    return (
+        requests.selectExpr("zip_code", evaluated_once([f"{fold('incident_address')} AS address"]))
+        .where("zip_code IS NOT NULL AND address IS NOT NULL")
+        .groupBy("zip_code", "address")
+        .agg(F.count("*").alias("complaint_count"))
+    )
+
+
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str, percent: int = 3) -> DataFrame:
     """The addresses behind at least `percent` of their ZIP's complaints, which distort its ratio.
 
     Only so many addresses can hold that share, so they are found as each ZIP's leaders. Counts are exact.
     """
-    counts = (
-        current_requests(spark, data_dir, "zip_code", "incident_address")
-        .selectExpr("zip_code", f"{fold('incident_address')} AS address")
-        .where("zip_code IS NOT NULL AND address IS NOT NULL")
-        .groupBy("zip_code", "address")
-        .agg(F.count("*").alias("complaint_count"))
-    )
+    counts = complaints_per_address(current_requests(spark, data_dir, *ADDRESS))
     return (
         leaders_per_zip(counts, "address", 100 // percent)
         .where(f"complaint_count * 100 >= zip_total * {percent:d}")

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A response body can take 600 KB, so the default batch of 4,096 rows would not fit in a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # An export has only a few years, so a task can write them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
