@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.odd_data import odd_tables
+from tests.odd_data import bare_tables, odd_tables
 from tests.support import write_folder
 from wardlake.session import build_session
 from wardlake.sources.warehouse import Warehouse
@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("bare"), **bare_tables(seed=3))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))

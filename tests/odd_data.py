@@ -22,6 +22,9 @@ TYPES = ["Noise"] * 4 + ["Heat"] * 3 + ["Leak"] * 2 + ["NOISE", "Noise ", "", "
 # A city block, the date line, a pole, and the crossing of the equator and the prime meridian.
 PLACES = [(40.5, -74.2)] * 5 + [(-16.8, 180.0), (90.0, 0.0), (0.0, 0.0)]
 
+NEVER_NULL = {YEAR, CURSOR, "feed_id", "received_at", "run_year", "last_cursor"}
+NEVER_NULL |= {"response_id", "dataset", "page_id", "attempt", "fetched_at"}
+
 BROKEN_BODIES = [
     None,
     "",
@@ -164,6 +167,14 @@ class _Maker(Random):
         ]
 
 
+def bare_tables(seed: int) -> dict[str, list[dict]]:
+    """A few rows for every table, with null in each column that may hold it."""
+    return {
+        table: [{name: value for name, value in row.items() if name in NEVER_NULL} for row in rows[:40]]
+        for table, rows in odd_tables(seed).items()
+    }
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table: hot and null keys, repeats, ties, unreadable years and values, and broken pages."""
     maker = _Maker(seed)

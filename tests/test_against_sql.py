@@ -65,6 +65,15 @@ WITH_STEPS_THAT_NEED_ROWS = (
     "year_window_scan",
 )
 
+WITH_STEPS_THAT_NEED_VALUES = (
+    "business_owner_groups",
+    "complaints_by_land_value",
+    "merge_requests",
+    "quarantine_requests",
+    "stream_complaints_by_zip",
+    "yearly_ingest",
+)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows(spark, odd_dir, name):
@@ -85,3 +94,8 @@ def test_on_the_paths_of_large_data(spark, odd_dir, name):
 @pytest.mark.parametrize("name", WITH_ROWS_FROM_NOTHING + WITH_STEPS_THAT_NEED_ROWS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, statement(name))
+
+
+@pytest.mark.parametrize("name", WITH_STEPS_THAT_NEED_VALUES)
+def test_on_rows_of_nulls(spark, bare_dir, name):
+    assert_matches_sql(JOBS[name](spark, bare_dir), bare_dir, statement(name))

@@ -158,7 +158,12 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
 
 
 def business_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate whether new businesses cause complaints nearby, against similar places that had no opening."""
+    """Estimate whether new businesses cause complaints nearby, against similar places that had no opening.
+
+    One row for all openings (`scope` 'all') and one per license category. The columns ending in `_before` and
+    `_after` are mean yearly complaints within 50 metres, of the openings and of their comparison lots. `effect` is
+    the extra complaints per opening and year, with a 95% interval. Trust it only where `pre_trend` is near 0.
+    """
     return opening_effects(
         staged_licenses(spark, data_dir, "business_id", "license_category", "license_created_date", *POINT),
         current_requests(spark, data_dir, "created_at", *POINT),

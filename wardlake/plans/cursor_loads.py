@@ -107,7 +107,11 @@ def capped_ingest(
 def ordered_page(
     spark: SparkSession, data_dir: str, cursor: str = START_CURSOR, page_size: int = PAGE_SIZE, offset: int = 200
 ) -> DataFrame:
-    """One page of the feed above a cursor. Ties are ordered by `feed_id`, so pages never overlap or skip."""
+    """One page of the feed above a cursor. Ties are ordered by `feed_id`, so pages never overlap or skip.
+
+    `row_position` is a row's place in the whole order, from 1. This is for looking at one slice; loads go by cursor
+    ranges, which need no offset.
+    """
     rows = keyset_scan(read_feed(spark, data_dir), cursor).select("feed_id", "unique_key", "status", CURSOR)
     page = numbered_slice(rows, [CURSOR, "feed_id"], page_size, offset)
     return page.selectExpr("bigint(place) AS row_position", *rows.columns)

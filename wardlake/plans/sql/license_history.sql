@@ -5,7 +5,7 @@ WITH states AS (
         PARTITION BY license_number, extract_date ORDER BY business_id DESC, license_status DESC, zip_code DESC
     ) = 1
 ), breaks AS (
-    SELECT *, lag((extract_date + 1, business_id, license_status, zip_code))
+    SELECT *, lag((extract_date::BIGINT + 1, business_id, license_status, zip_code))
         OVER (PARTITION BY license_number ORDER BY extract_date)
         IS DISTINCT FROM (extract_date, business_id, license_status, zip_code) AS starts_period
     FROM states

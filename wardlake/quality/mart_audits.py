@@ -21,7 +21,9 @@ from wardlake.sources.scratch import materialize
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw request and lot on its way into the marts, and show the flagship's overcount.
 
-    Each figure is measured on its own stage, so the figures add up only if no stage loses rows.
+    One row per dataset. A raw row is superseded by another version, dropped for having no ZIP, or part of the
+    `mart_total`. Each figure is measured on its own stage, so they add up only if no stage loses rows.
+    `flagship_total` is the same count summed over the flagship, where a ZIP's rows repeat.
     """
     density, requests, lots = map_together(
         spark,

@@ -88,7 +88,9 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ZIP cleaning does to each dataset, and how many cleaned ZIPs match no tax lot.
 
-    Raw spellings are counted first, so each is cleaned once however many rows carry it.
+    One row per dataset and `shape` of raw ZIP: 'missing', 'no_digits', 'short', 'cut' to five digits, 'stripped' of
+    other characters, or already 'clean'. Raw spellings are counted first, so each is cleaned once however many rows
+    carry it.
     """
     spellings = stack(
         read_raw(spark, data_dir, dataset).selectExpr(f"'{dataset.name}' AS dataset", f"{dataset.zip_column} AS raw")
@@ -127,12 +129,11 @@ def validate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "no_zip": F.expr("zip_code IS NULL"),
     }
     readings = ("created_at", "closed_at", "zip_code")
-    judged = (
-        raw.selectExpr("*", evaluated_once(STAGED_REQUESTS.expressions(raw.columns, readings)))
-        .withColumn("reasons", labels_where(problems))
-        .drop(*readings)
-    )
-    return STAGED_REQUESTS.stage(judged.where("reasons IS NULL")), judged.where("reasons IS NOT NULL")
+    staging = dict(zip(STAGED_REQUESTS.fields, STAGED_REQUESTS.expressions(raw.columns)))
+    read = raw.selectExpr("*", evaluated_once(staging[name] for name in readings))
+    checked = read.withColumn("reasons", labels_where(problems))
+    staged = [name if name in readings else expression for name, expression in staging.items()]
+    return checked.where("reasons IS NULL").selectExpr(*staged), checked.where("reasons IS NOT NULL").drop(*readings)
 
 
 def quarantine_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

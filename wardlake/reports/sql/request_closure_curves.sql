@@ -1,6 +1,8 @@
 -- uses: current_requests
 WITH ages AS (
-    SELECT agency, coalesce(closed_at::DATE, make_date(extract_date, 1, 1)) - created_at::DATE AS age,
+    SELECT agency,
+        coalesce(closed_at::DATE, make_date(if(extract_date BETWEEN 1 AND 9999, extract_date, NULL), 1, 1))
+            - created_at::DATE AS age,
         count(*) AS requests, count(closed_at) AS closed
     FROM current_requests WHERE age >= 0 AND (closed_at < created_at) IS NOT TRUE GROUP BY ALL
 ), steps AS (
