@@ -1,5 +1,7 @@
 """Jobs give the same answers on a warehouse as on the export that it was built from."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, plan_of, raw_frame, rows_of
@@ -49,3 +51,14 @@ def test_a_staging_table_that_is_behind_the_lake_is_passed_over(spark, warehouse
     refresh_staging(warehouse, "merge_lots", STAGED_LOTS)
     warehouse.lake.import_rows(LOTS, raw_frame(spark, LOTS, [{"bbl": "a", YEAR: "2025"}]))
     assert rows_of(identified_lots(spark, warehouse.root, "extract_date")) == [("a", 2025)]
+
+
+def test_a_staging_table_is_passed_over_where_loose_files_may_have_changed(spark, tmp_path):
+    year = tmp_path / "raw" / "lots" / "2025"
+    year.mkdir(parents=True)
+    pq.write_table(pa.table({"bbl": ["a"]}), year / "first.parquet")
+    warehouse = Warehouse(spark, str(tmp_path), "loose_")
+    warehouse.register_lake()
+    refresh_staging(warehouse, "merge_lots", STAGED_LOTS)
+    pq.write_table(pa.table({"bbl": ["b"]}), year / "second.parquet")
+    assert rows_of(identified_lots(spark, warehouse.root)) == [("a",), ("b",)]

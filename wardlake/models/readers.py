@@ -14,6 +14,7 @@ from wardlake.datasets import LICENSES
 from wardlake.models.extracts import Extracts
 from wardlake.models.staging import IS_ACTIVE, STAGED_LICENSES, STAGED_LOTS, STAGED_REQUESTS, StagingModel
 from wardlake.sources.inputs import lake_in, read_raw
+from wardlake.sources.lake import is_traceable
 from wardlake.sources.stored import StoredTable
 from wardlake.sources.warehouse import STAGING
 
@@ -29,7 +30,8 @@ def _from_staging(spark: SparkSession, data_dir: str, model: StagingModel, colum
     if lake is None:
         return None
     table, wanted = StoredTable(spark, f"{data_dir}/{STAGING}/{model.dataset.name}"), columns or model.fields
-    if set(wanted) <= set(table.head().schema.names) and merged_batches(table) == lake.batches(model.dataset):
+    landed = lake.batches(model.dataset)
+    if is_traceable(landed) and merged_batches(table) == landed and set(wanted) <= set(table.head().schema.names):
         return table.read().select(*wanted)
     return None
 

@@ -25,7 +25,7 @@ from wardlake.quality.checks import run_checks
 from wardlake.session import run_together, small_frame
 from wardlake.sources.catalog import publish_view, registered_batches
 from wardlake.sources.inputs import read_raw
-from wardlake.sources.lake import LOOSE_FILES
+from wardlake.sources.lake import is_traceable
 from wardlake.sources.stored import StoredTable, output_table
 from wardlake.sources.warehouse import MODELS, Warehouse, output_warehouse
 
@@ -57,11 +57,6 @@ def merge_staging(model: StagingModel, raw: DataFrame, table: StoredTable) -> Da
     return table.replace(model.current(raw) if mark is None else merge_extracts(model, table.read(), raw, mark))
 
 
-def _is_traceable(landed: set[tuple[str, str]]) -> bool:
-    """Whether every raw file came in a write-once batch, so that no row can change without a new batch."""
-    return bool(landed) and all(batch != LOOSE_FILES for _, batch in landed)
-
-
 def _first_year_to_merge(table: StoredTable, landed: set[tuple[str, str]]) -> int | None:
     """The earliest year that a merge must read; None if only a rebuild gives the right rows.
 
@@ -73,14 +68,14 @@ def _first_year_to_merge(table: StoredTable, landed: set[tuple[str, str]]) -> in
     new_years = {year for year, _ in landed - merged}
     if not all(re.fullmatch("[0-9]{4}", year) and int(year) >= mark for year in new_years):
         return None
-    return min(map(int, new_years), default=mark) if _is_traceable(landed) else mark
+    return min(map(int, new_years), default=mark) if is_traceable(landed) else mark
 
 
 def refresh_staging(warehouse: Warehouse, name: str, model: StagingModel, full_refresh: bool = False) -> DataFrame:
     """Merge what has landed since the last run into a keyed staging table, and publish it."""
     table, raw = warehouse.storage(name), warehouse.raw(model.dataset)
     landed = registered_batches(warehouse.spark, warehouse.raw_name(model.dataset))
-    if full_refresh or not _is_traceable(landed) or landed != merged_batches(table):
+    if full_refresh or not is_traceable(landed) or landed != merged_batches(table):
         first_year = None if full_refresh else _first_year_to_merge(table, landed)
         if first_year is None:
             logger.info("%s: building from all years", name)

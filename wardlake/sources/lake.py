@@ -35,6 +35,11 @@ def _name_of(folder: str) -> str:
     return "" if folder == _EMPTY_NAME else unquote(folder)
 
 
+def is_traceable(batches: set[tuple[str, str]]) -> bool:
+    """Whether all of a dataset's (year, batch) pairs are write-once, so that no row can change without a new one."""
+    return bool(batches) and all(batch != LOOSE_FILES for _, batch in batches)
+
+
 class LandedYear(StoredTable):
     """One dataset's rows for one run year.
 
