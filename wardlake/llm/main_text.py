@@ -60,26 +60,38 @@ def _sizes(blocks: list[Block]) -> dict[Element, int]:
     return sizes
 
 
-def _declared_furniture(dom: Dom) -> set[Element]:
-    """The elements in or under furniture. A wrapper around the page's content is none, whatever it is called."""
-    linked = defaultdict(int)
+def _link_lists(dom: Dom) -> set[Element]:
+    """The elements whose text is mostly in links, not counting that of the link lists inside them."""
+    size, linked, links = (dict.fromkeys(dom.elements, 0) for _ in range(3))
     for block in dom.blocks:
+        size[block.element] += len(block.text)
         linked[block.element] += block.linked
-    size, linked = _totals(dom, _sizes(dom.blocks)), _totals(dom, linked)
-    links = _totals(dom, {each: each.links for each in dom.elements})
-    mains, headlines = (_totals(dom, {each: 1 for each in dom.elements if each.tag == tag}) for tag in ("main", "h1"))
-    prose = _totals(dom, {each.element: 1 for each in dom.blocks if each.element.tag == "p" and not each.linked})
+    lists = set()
+    for element in dom.elements[:0:-1]:
+        links[element] += element.links
+        is_linked = links[element] >= MENU_LINKS and linked[element] > MENU_LINK_SHARE * size[element]
+        if element.tag in ("p", "h1", *_CONTENT_TAGS):
+            size[element.parent] += size[element]
+        elif is_linked:
+            lists.add(element)
+        else:
+            for figures in (size, linked, links):
+                figures[element.parent] += figures[element]
+    return lists
 
-    furniture, in_content = set(), set()
+
+def _declared_furniture(dom: Dom) -> set[Element]:
+    """The elements in or under furniture. A wrapper around the page's content is none, whatever it is called."""
+    size = _totals(dom, _sizes(dom.blocks))
+    mains, headlines = (_totals(dom, {each: 1 for each in dom.elements if each.tag == tag}) for tag in ("main", "h1"))
+    furniture, in_content = _link_lists(dom), set()
     for element in dom.elements[1:]:
         if element.tag in _CONTENT_TAGS or element.parent in in_content:
             in_content.add(element)
         is_page_header = "header" in (element.tag, *element.names) and element not in in_content
         is_named = is_page_header or element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(element.names)
         wraps_page = mains[element] or headlines[element] and 2 * size[element] > size[dom.elements[0]]
-        is_menu = links[element] >= MENU_LINKS and linked[element] > MENU_LINK_SHARE * size[element]
-        has_content = element.tag in ("p", *_CONTENT_TAGS) or prose[element] or headlines[element]
-        if element.parent in furniture or is_named and not wraps_page or is_menu and not has_content:
+        if element.parent in furniture or is_named and not wraps_page:
             furniture.add(element)
     return furniture
 
@@ -132,8 +144,8 @@ class _Weighed:
         in_content = self.under(*(each for each in self.importance if each.tag in _CONTENT_TAGS))
 
         def merit(container: Element) -> tuple[bool, float]:
-            has_headline = any(child.tag == "h1" for child in container.children)
-            bonus = ARTICLE_BONUS ** (has_headline + (container in in_content))
+            is_headed_prose = {"h1", "p"} <= {child.tag for child in container.children}
+            bonus = ARTICLE_BONUS ** (is_headed_prose + (container in in_content))
             return container in in_headed_article, bonus * self.importance[container] * sum(novel[container].values())
 
         return max(novel, key=merit)
