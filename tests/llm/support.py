@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -49,3 +50,9 @@ def assert_clashing_columns_kept(frame, *replaced):
 
 def stored_rows(data_dir, table, *columns):
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def run_sql(data_dir, table, sql):
+    with duckdb.connect() as connection:
+        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        return connection.sql(sql).fetchall()

@@ -30,6 +30,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.vector, other.vector)::BIGINT AS score
+    FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id
+    WHERE asking.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+"""What `nearest_vectors` returns, by brute force on DuckDB."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
