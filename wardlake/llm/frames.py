@@ -97,6 +97,11 @@ def number_rows(frame: DataFrame, group: str, order: Sequence[Column | str], nam
     return numbered.drop(place, part, key, shift)
 
 
+def class_sizes(labels: DataFrame, label_col: str) -> tuple[int, int]:
+    """How many rows are labelled 0, and how many 1."""
+    return tuple(labels.agg(*(F.count_if(F.col(label_col).cast("int") == label) for label in (0, 1))).first())
+
+
 def lowest_draws(examples: DataFrame, per_class: int) -> DataFrame:
     """For `label` 0 and 1, the `per_class` rows with the lowest `draw`. Each task sends on no more than that."""
     zeros, ones = (examples.where(F.col("label") == label).orderBy("draw").limit(per_class) for label in (0, 1))

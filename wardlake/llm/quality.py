@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.decision_list import DecisionList, learn_decision_list
-from wardlake.llm.frames import WORD, bind, labelled_sample, text_of, with_fields, words_of
+from wardlake.llm.frames import WORD, bind, class_sizes, labelled_sample, text_of, with_fields, words_of
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -116,7 +116,7 @@ def learn_quality_rules(
     rows = sorted(sample.select("draw", "label", *features.values()).collect())
     _, label, *values = np.array(rows, np.float64).reshape(-1, len(features) + 2).T
     is_bad = label == 0
-    all_bad, all_good = labels.agg(*(F.count_if(F.col(label_col).cast("int") == each) for each in (0, 1))).first()
+    all_bad, all_good = class_sizes(labels, label_col)
     weights = np.where(is_bad, all_bad / max(is_bad.sum(), 1), all_good / max((~is_bad).sum(), 1))
     return learn_decision_list(dict(zip(features, values)), is_bad, weights)
 

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import byte_slices, changes, ranges
-from wardlake.llm.frames import labelled_sample, text_of
+from wardlake.llm.frames import class_sizes, labelled_sample, text_of
 from wardlake.llm.gru import Adam, Weights, initial_weights, run_network, sigmoid
 from wardlake.llm.word_features import FeatureIndex, Words, choose_vocabulary
 
-WINDOW_WORDS = 32
-STRIDE_WORDS = 24
+WINDOW_WORDS = 48
+STRIDE_WORDS = 36
 THRESHOLD = 0.5
 
 SAMPLE_PER_CLASS = 2500
@@ -34,7 +34,7 @@ HIDDEN = 8
 
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.03
-_SHRINKAGE = 0.1
+_SHRINKAGE = 0.08
 _WINDOWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 2 << 20
 
@@ -95,8 +95,11 @@ class ToxicityModel:
         return gradients | {"embeddings": d_embeddings}
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 300) -> ToxicityModel:
-        """Train on texts labelled 0 or 1. Without worded texts of both classes, the model scores everything 0."""
+    def fit(cls, texts: pa.Array, labels: np.ndarray, odds: float = 1, steps: int = 240) -> ToxicityModel:
+        """Train on texts labelled 0 or 1. Without worded texts of both classes, the model scores everything 0.
+
+        Each step sees both classes equally often, so the scores are then shifted to the true `odds` of label 1.
+        """
         words = Words.of(texts)
         classes = [np.flatnonzero((labels == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
         if not all(map(len, classes)):
@@ -113,6 +116,7 @@ class ToxicityModel:
             optimizer.step(model._gradients(words, index, batch, labels[batch]), rate)
             # Features that explain no text beyond what others do fade to nothing.
             embeddings -= embeddings.clip(-rate * _SHRINKAGE, rate * _SHRINKAGE)
+        model.weights["output_bias"] += np.float32(np.log(odds))
         return model
 
 
@@ -140,7 +144,8 @@ def train_toxicity(
         .toArrow()
         .sort_by("draw")
     )
-    return ToxicityModel.fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
+    clean, toxic = class_sizes(labels, label_col)
+    return ToxicityModel.fit(examples["text"].combine_chunks(), examples["label"].to_numpy(), toxic / max(clean, 1))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:

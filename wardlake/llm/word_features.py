@@ -18,6 +18,9 @@ INNER_GRAMS = (4, 5)
 LONGEST_STEM = 14
 """Longer n-grams, up to this length, are taken only from the start of a word."""
 
+MIN_EVIDENCE = 8
+"""The log-likelihood ratio by which a feature must lean to label 1. Chance gives that to about one in 10,000."""
+
 
 @dataclass(frozen=True)
 class Words:
@@ -32,7 +35,7 @@ class Words:
         """Split at white space. A spelling is lower-cased, with spaces around it and in place of punctuation."""
         split = pc.ascii_split_whitespace(texts)
         raw = split.flatten().dictionary_encode()
-        spaced = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[\pP\pZ]+", " ")
+        spaced = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[\pP\pZ[:punct:]]+", " ")
         plain = pc.binary_join_element_wise(" ", pc.ascii_trim(spaced, " "), " ", "").dictionary_encode()
         tokens = plain.indices.to_numpy()[raw.indices.to_numpy()]
         blanks = np.flatnonzero(tokens == pc.index(plain.dictionary, "  ").as_py())
@@ -89,22 +92,22 @@ class FeatureIndex:
 def choose_vocabulary(words: Words, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that get an embedding, and how strongly each points to label 1.
 
-    They are the `size` features whose rate is most surely higher under label 1, and an eighth as many of the
-    commonest words, which give them context. Embedding the rare rest would only let the network memorize texts.
-    The strength is a cautious estimate of the log of the ratio between the two rates.
+    They are the `size` strongest features that surely lean to label 1, and an eighth as many of the commonest
+    words, which give them context. Embedding the rare rest would only let the network memorize texts. The strength
+    is the log of the ratio between a feature's smoothed rates under the two labels.
     """
-    by_label = [words.text_counts(labels == label) for label in (0, 1)]
-    exposure = (by_label[1].sum() + 1) / (by_label[0].sum() + 1)
+    by_label = np.stack([words.text_counts(labels == label) for label in (0, 1)])
+    shares = by_label.sum(axis=1, keepdims=True) / by_label.sum()
     chosen, strengths = [], []
     for spellings, hashes in words.features():
         encoded = pa.array(hashes).dictionary_encode()
-        clean, marked = (np.bincount(encoded.indices.to_numpy(), counts[spellings]) + 0.5 for counts in by_label)
-        strength = np.log(marked / clean / exposure) - 2 * np.sqrt(1 / marked + 1 / (clean + 0.5))
-        best = np.argsort(-strength, kind="stable")[:size]
-        chosen.append(encoded.dictionary.to_numpy()[best])
-        strengths.append(strength[best])
+        counts = np.stack([np.bincount(encoded.indices.to_numpy(), each[spellings]) for each in by_label])
+        lift = np.log(np.maximum(counts, 1e-9) / (shares * np.maximum(counts.sum(axis=0), 1)))
+        leaning = (lift[1] > 0) & ((counts * lift).sum(axis=0) >= MIN_EVIDENCE)
+        clean, marked = counts[:, leaning] / shares + 1
+        chosen.append(encoded.dictionary.to_numpy()[leaning])
+        strengths.append(np.log(marked / clean))
     chosen, strengths = np.concatenate(chosen), np.concatenate(strengths)
     best = np.argsort(-strengths, kind="stable")[:size]
-    best = best[strengths[best] > 0]
     common = np.setdiff1d(words.hashes()[np.argsort(-sum(by_label), kind="stable")[: size // 8]], chosen[best])
     return np.concatenate([chosen[best], common]), np.concatenate([strengths[best], np.zeros(len(common))])
