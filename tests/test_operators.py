@@ -14,7 +14,7 @@ from wardlake.operators.graph import connected_components, trace_roots
 from wardlake.operators.incremental import merge_upsert
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import cumulative_counts
-from wardlake.operators.similarity import similar_members
+from wardlake.operators.similarity import _pairs_in_blocks, similar_members
 from wardlake.operators.spatial import count_within, nearest
 from wardlake.session import small_frame
 
@@ -37,6 +37,17 @@ def test_exact_copies_of_a_hot_fact_are_joined_by_several_tasks(spark):
     assert sum(sizes) == 3_200 and max(sizes) < 1_600
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    facts = spark.range(10_050 * 41).selectExpr("id % 10050 AS key", "id")
+    assert Lookup(spark.range(1).selectExpr("id AS key"), ["key"])._hot_keys(facts).count() == 10_050
+
+
+def test_a_crowded_bucket_is_paired_by_several_tasks(spark):
+    pairs = _pairs_in_blocks(spark.range(2000).selectExpr("id AS text_id", "id div 2000 AS bucket")).where("a < b")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 2
+
+
 def test_an_upsert_replaces_whole_rows_inserts_and_deletes_nothing(spark):
     target = small_frame(spark, [("old", 1, 1), ("old", 2, 2)], "label string, key int, size int")
     batch = small_frame(spark, [(2, None, None), (3, 3, "new")], "key int, size int, label string")

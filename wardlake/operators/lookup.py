@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.sources.files import Folder
-from wardlake.sources.scratch import Measured, materialize_measured
+from wardlake.sources.scratch import Measured, materialize, materialize_measured
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 500_000
 ROWS_PER_TASK = 2_000_000
-MAX_HOT_KEYS = 10_000
 
 
 class Lookup:
@@ -31,14 +30,22 @@ class Lookup:
             stored.rows <= BROADCAST_ROWS and Folder(self.rows.sparkSession, stored.path).size() <= BROADCAST_BYTES
         )
 
-    def join(self, facts: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+    def narrowed(self, facts: DataFrame) -> Lookup:
+        """A lookup that is enough for these facts. For a few of them, a large table is scanned but not shuffled."""
+        if self._is_small:
+            return self
+        wanted = Lookup(facts.select(*self._keys).distinct(), self._keys)
+        return Lookup(wanted.join(self.rows, "inner"), self._keys) if wanted._is_small else self
+
+    def join(self, facts: DataFrame, how: str = "left", stored: bool = False) -> DataFrame:
         """`facts` joined to the lookup rows on the key columns; `how` is 'left' or 'inner'.
 
-        A stream cannot be counted in advance, so its hot keys are taken from a table that it is `like`.
+        Finding hot keys takes a pass over the facts, so they are stored for it, unless they are `stored` already.
         """
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self._keys, how)
-        hot = F.broadcast(self._hot_keys(facts if like is None else like))
+        facts = facts if stored else materialize(facts)
+        hot = F.broadcast(self._hot_keys(facts))
         # Facts with a null key match nothing, so they may scatter freely.
         keyless = " OR ".join(f"{key} IS NULL" for key in self._keys)
         salt = f"CASE WHEN {keyless} THEN _hash ELSE pmod(_hash, coalesce(_ways, 1)) END"
@@ -57,7 +64,6 @@ class Lookup:
         return salted_facts.join(salted_rows, [*self._keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The heaviest keys, with the number of tasks each needs. All other keys join unsalted."""
+        """Every key too heavy for one task, with the number of tasks it needs: at most one key per task's rows."""
         heavy = facts.dropna(subset=self._keys).groupBy(*self._keys).count().where(f"count > {ROWS_PER_TASK}")
-        heaviest = heavy.orderBy(F.desc("count"), *self._keys).limit(MAX_HOT_KEYS)
-        return materialize_measured(heaviest.selectExpr(*self._keys, f"ceil(count / {ROWS_PER_TASK}) AS _ways")).frame
+        return materialize(heavy.selectExpr(*self._keys, f"ceil(count / {ROWS_PER_TASK}) AS _ways"))

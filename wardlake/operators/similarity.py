@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.sources.scratch import materialize, materialize_measured
 
@@ -71,17 +72,28 @@ def _split_by_rare_pieces(crowds: DataFrame, texts: DataFrame, threshold: float)
     )
 
 
+def _pairs_in_blocks(buckets: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` of each stored bucket, however large. Every two blocks meet under a key of their own."""
+    sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks"))
+    dealt = Lookup(sizes, ["bucket"]).join(buckets, "inner", stored=True).selectExpr(
+        "text_id", "bucket", "pmod(xxhash64(text_id), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
+    )
+    keys = ["bucket", "a_block", "b_block"]
+    return dealt.toDF("a", *keys).join(dealt.toDF("b", "bucket", "b_block", "a_block").hint("merge"), keys)
+
+
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of text ids `a` < `b` that share a bucket, each once."""
     band_keys = F.arrow_udf(_band_keys, "array<bigint>")
     buckets = materialize(texts.select("text_id", F.explode_outer(band_keys("pieces")).alias("bucket")))
     crowded = materialize_measured(buckets.groupBy("bucket").count().where(f"count > {CROWDED_BUCKET}"))
+    pairs = []
     if crowded.rows:
-        marked = Lookup(crowded, ["bucket"]).join(buckets)
-        crowds, rest = (marked.where(f"count IS {state}").select(*buckets.columns) for state in ("NOT NULL", "NULL"))
-        buckets = rest.union(materialize(_split_by_rare_pieces(crowds, texts, threshold)))
-    pairs = buckets.toDF("a", "bucket").join(buckets.toDF("b", "bucket"), "bucket")
-    return pairs.where("a < b").select("a", "b").distinct()
+        marked = Lookup(crowded, ["bucket"]).join(buckets, stored=True)
+        crowds, buckets = (marked.where(f"count IS {state}").drop("count") for state in ("NOT NULL", "NULL"))
+        pairs.append(_pairs_in_blocks(materialize(_split_by_rare_pieces(crowds, texts, threshold))))
+    a, b = (buckets.withColumnRenamed("text_id", side) for side in "ab")
+    return stack([a.join(b, "bucket"), *pairs]).where("a < b").select("a", "b").distinct()
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:

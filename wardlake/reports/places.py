@@ -40,13 +40,13 @@ def complaints_near_businesses(spark: SparkSession, data_dir: str, metres: float
     complaint counts for every site in reach, whatever its ZIP or date.
     """
     requests = current_requests(spark, data_dir, *POINT, "complaint_type").where(is_located())
-    sites = _business_sites(spark, data_dir)
+    sites = materialize(_business_sites(spark, data_dir))
     nearby = (
         count_within(sites, requests, metres, by="complaint_type")
         .groupBy(*POINT)
         .agg(F.sum("count").alias("complaint_count"), F.count("complaint_type").alias("distinct_complaint_types"))
     )
-    counted = Lookup(nearby, POINT).join(sites).fillna(0, ["complaint_count", "distinct_complaint_types"])
+    counted = Lookup(nearby, POINT).join(sites, stored=True).fillna(0, ["complaint_count", "distinct_complaint_types"])
     return counted.select("business_id", *nearby.columns)
 
 
