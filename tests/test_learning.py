@@ -166,9 +166,10 @@ def test_predictions_are_finite_for_odd_rows_and_absent_for_none(spark, odd_dir,
     assert job(spark, empty_dir).collect() == []
 
 
-def test_a_planted_opening_effect_is_recovered_despite_growth_and_busier_sites(spark):
+def planted_effects(spark, more_licenses=(), more_requests=()):
+    """Bars draw three more complaints a quarter from their opening on, and libraries none."""
     random = Random(6)
-    lots, licenses, requests = [], [], []
+    lots, licenses, requests = [], list(more_licenses), list(more_requests)
     for number in range(60):
         point, trade = (40 + number / 100, -74.0), ("Bar", "Library", None)[number % 3]
         opening = date(2022, 1, 15) + timedelta(days=random.randrange(500))
@@ -183,16 +184,40 @@ def test_a_planted_opening_effect_is_recovered_despite_growth_and_busier_sites(s
     requests += [(None, 40.0, -74.0), (date(1900, 1, 1), 40.0, -74.0)]
     license_columns = "license_category string, license_created_date date"
     place = "latitude double, longitude double"
-    effects = opening_effects(
+    return opening_effects(
         small_frame(spark, licenses, f"business_id string, {license_columns}, {place}"),
         small_frame(spark, requests, f"created_at date, {place}"),
         small_frame(spark, lots, f"bbl string, borough string, land_use_code string, total_units int, {place}"),
-    )
-    assert_rows(
-        effects.select("scope", "license_category", "openings", "effect", "pre_trend"),
-        [("category", "Bar", 20, 12.0, 0.0), ("category", "Library", 20, 0.0, 0.0), ("all", None, 40, 6.0, 0.0)],
-    )
+        range(2021, 2025),
+    ).select("scope", "license_category", "openings", "unjudged_openings", "effect", "pre_trend")
+
+
+def test_a_planted_opening_effect_is_recovered_despite_growth_busier_sites_and_a_burst_elsewhere(spark):
+    burst = [(date(2022, 5, 1), 10.0, 10.0)] * 200_000
+    by_trade = [("category", "Bar", 20, 0, 12.0, 0.0), ("category", "Library", 20, 0, 0.0, 0.0)]
+    assert_rows(planted_effects(spark, more_requests=burst), [*by_trade, ("all", None, 40, 0, 6.0, 0.0)])
+
+
+def test_openings_on_one_lot_share_its_excess_and_those_without_a_lot_are_counted(spark):
+    first_opening = date(2022, 1, 15) + timedelta(days=Random(6).randrange(500))
+    more = [(name, "Bar", first_opening, latitude, -74.0) for name, latitude in (("X", 40.0), ("Y", 40.0), ("Z", 9.0))]
+    by_trade = [("category", "Bar", 22, 1, 240 / 22, 0.0), ("category", "Library", 20, 0, 0.0, 0.0)]
+    assert_rows(planted_effects(spark, more), [*by_trade, ("all", None, 42, 1, 240 / 42, 0.0)])
 
 
 def test_no_effect_is_claimed_without_a_year_of_data_on_both_sides(spark, odd_dir):
-    assert business_opening_effect(spark, odd_dir).collect() == []
+    assert business_opening_effect(spark, odd_dir, study_years=2).collect() == []
+
+
+def test_the_lot_model_learns_from_true_counts_yet_one_lot_does_not_set_the_norm(spark):
+    units = "IF(id < 10, 4000, 1 + id % 3)"
+    lots = spark.range(3000).selectExpr(
+        "string(id) AS bbl",
+        "string(id % 4) AS zip_code",
+        "'1' AS land_use_code",
+        *(f"int(NULL) AS {name}" for name in ("year_built", "floor_count", "residential_units")),
+        f"int({units}) AS total_units",
+        f"IF(id = 101, 1000000, {units} + 1) AS complaint_count",
+    )
+    others = lot_models.expected_complaints(lots).where("bbl <> '101'").toPandas()
+    assert np.allclose(others.expected_complaints, others.complaint_count, rtol=0.1)

@@ -41,19 +41,21 @@ ZIP_PRIOR_LOTS = 3
 ZIP_PRIOR_COMPLAINTS = 200
 """How much evidence a ZIP needs before half of its own effect is believed."""
 
-OUTLIER_FACTOR = 5
-"""In fitting, a lot counts at most this many times the 99th percentile, so one lot cannot set the norm."""
+TAIL_SHAPE = 20
+"""A lot that draws this many times its expected complaints counts half as much in fitting as an ordinary one."""
 
 
-def _linear_predictor(training: DataFrame, training_rows: int, family: str) -> Column:
+def _linear_predictor(training: DataFrame, training_rows: int, family: str, weight: str = "1D") -> Column:
     """Fit `label` on the features, and return the fitted linear term as a plain column expression."""
     if not training_rows:
         return F.lit(0.0)
     features = [f"double({feature})" for feature in FEATURES]
-    examples = training.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    examples = training.select("label", F.expr(weight).alias("weight"), vector.alias("features"))
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=12, tol=1e-3)
     with cached(examples):
-        model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=12, tol=1e-3).fit(examples)
-    terms = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.tolist(), features))
+        model = regression.setWeightCol("weight").fit(examples)
+    terms = " + ".join(f"{slope!r}D * {feature}" for slope, feature in zip(model.coefficients.tolist(), features))
     return F.expr(f"greatest(-50D, least(50D, {model.intercept!r}D + {terms}))")
 
 
@@ -65,16 +67,23 @@ def _with_zip_effect(lots: DataFrame, is_training: str, effect: str) -> DataFram
 
 
 def expected_complaints(lots: DataFrame) -> DataFrame:
-    """A Poisson model of `complaint_count` for lots with their `TRAITS`."""
+    """A heavy-tailed Poisson model of `complaint_count` for lots with their `TRAITS`.
+
+    Some lots draw far more than their traits explain. Each lot is therefore taken to have a scale of its own from
+    a Pareto-tailed distribution, and is weighted by how ordinary a first fit on the log scale finds it. No count is
+    changed, yet a single lot cannot set the norm.
+    """
     stored = materialize_measured(
-        lots.withColumn("held_out", F.expr(IS_HELD_OUT)),
-        training_rows=F.expr("count_if(NOT held_out)"),
-        high_count=F.expr("coalesce(percentile(IF(held_out, NULL, complaint_count), 0.99), 0)"),
+        lots.withColumn("held_out", F.expr(IS_HELD_OUT)), training_rows=F.expr("count_if(NOT held_out)")
     )
-    ceiling = OUTLIER_FACTOR * (stored.measures["high_count"] + 1)
-    labelled = stored.frame.withColumn("label", F.least("complaint_count", F.lit(ceiling)))
-    linear = _linear_predictor(labelled.where("NOT held_out"), stored.measures["training_rows"], "poisson")
-    effect = f"ln((sum(label) + {ZIP_PRIOR_COMPLAINTS}) / (sum(exp(linear)) + {ZIP_PRIOR_COMPLAINTS}))"
+    training_rows = stored.measures["training_rows"]
+    logged = stored.frame.where("NOT held_out").withColumn("label", F.log1p("complaint_count"))
+    surprise = (F.col("complaint_count") + 1) / F.exp(_linear_predictor(logged, training_rows, "gaussian"))
+    weight = (TAIL_SHAPE + 1) / (TAIL_SHAPE + surprise)
+    labelled = stored.frame.withColumns({"label": F.col("complaint_count"), "weight": weight})
+    linear = _linear_predictor(labelled.where("NOT held_out"), training_rows, "poisson", "weight")
+    prior = ZIP_PRIOR_COMPLAINTS
+    effect = f"ln((sum(weight * label) + {prior}) / (sum(weight * exp(linear)) + {prior}))"
     return _with_zip_effect(labelled.withColumn("linear", linear), "NOT held_out", effect).selectExpr(
         "bbl", "held_out", "complaint_count", "estimate AS expected_complaints"
     )

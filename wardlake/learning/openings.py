@@ -12,17 +12,22 @@ have grown alike, which `pre_trend` checks by the same sum between the halves of
 
 from __future__ import annotations
 
+from datetime import MAXYEAR
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlake.datasets import REQUESTS
 from wardlake.functions.geo import is_located
 from wardlake.functions.measures import NORMAL_95, ratio
+from wardlake.models.extracts import Extracts
 from wardlake.models.readers import current_requests, identified_lots, staged_licenses
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import top_per_group
 from wardlake.operators.spatial import POINT, count_within, nearest
 from wardlake.session import map_together, run_together
+from wardlake.sources.inputs import read_raw
 from wardlake.sources.scratch import materialize
 
 NEARBY_METRES = 50
@@ -31,6 +36,8 @@ CLEAR_METRES = 2 * NEARBY_METRES
 
 WINDOW_QUARTERS = 4
 
+STUDY_YEARS = 5
+
 GROWTH_PRIOR = 100
 """Comparison lots of one kind need this many complaints before their growth counts as much as that of all kinds."""
 
@@ -39,18 +46,13 @@ def _quarter(time: str) -> Column:
     return F.expr(f"year({time}) * 4 + quarter({time}) - 1").alias("quarter")
 
 
-def _study_quarters(complaints: DataFrame) -> list[int]:
-    """The quarters with a full window of data on both sides. Thin quarters are stray dates, not coverage."""
-    sizes = dict(complaints.groupBy("quarter").count().collect())
-    typical = sum(size**2 for size in sizes.values()) / max(sum(sizes.values()), 1)
-    covered = {quarter for quarter, size in sizes.items() if size >= typical / 20}
-    window = range(-WINDOW_QUARTERS, WINDOW_QUARTERS + 1)
-    return sorted(quarter for quarter in covered if all(quarter + step in covered for step in window))
+def study_quarters(years: range) -> list[int]:
+    """The quarters of some calendar years that have a full window of those years on both sides."""
+    return list(range(4 * years.start + WINDOW_QUARTERS, 4 * years.stop - WINDOW_QUARTERS))
 
 
-def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame) -> DataFrame:
+def _panel(places: DataFrame, complaints: DataFrame, openings: DataFrame, quarters: list[int]) -> DataFrame:
     """Per place and study quarter: nearby complaints before and after, and whether any opening disturbs it."""
-    quarters = _study_quarters(complaints)
     observed = openings.where(F.col("quarter") >= min(quarters, default=0) - WINDOW_QUARTERS)
     nearby, opened = run_together(
         places.sparkSession,
@@ -111,11 +113,12 @@ def _comparisons(panel: DataFrame) -> DataFrame:
     )
 
 
-def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -> DataFrame:
+def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame, years: range) -> DataFrame:
     """The estimated extra complaints per opening and year: one row for all openings, and one per trade.
 
-    Openings with no lot in reach, or with no comparison lot, cannot be judged and are left out. The interval
-    treats openings as independent of one another, so it is somewhat narrow where they cluster.
+    `years` are the calendar years that the requests cover. Openings on one lot in one quarter share its complaints
+    equally. Those of the study quarters with no lot in reach, or with no comparison lot, are `unjudged_openings`.
+    The interval treats openings as independent of one another, so it is somewhat narrow where they cluster.
     """
     first_licenses = (
         licenses.where("business_id IS NOT NULL AND license_created_date IS NOT NULL")
@@ -129,24 +132,33 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
     one_per_point = top_per_group(lots.where(is_located()), POINT, ["bbl"], 1).selectExpr("bbl", *POINT, kind)
     openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, dated, one_per_point])
 
-    panel = materialize(_panel(places, complaints, openings))
-    hosts = Lookup(nearest(openings, places.drop("kind"), NEARBY_METRES, tie_break="bbl"), POINT)
-    events = hosts.join(openings, "inner").select("bbl", "quarter", "license_category").distinct()
-    return (
+    quarters = study_quarters(years)
+    panel = materialize(_panel(places, complaints, openings, quarters))
+    studied = openings.where(F.col("quarter").isin(quarters))
+    hosts = Lookup(nearest(studied, places.drop("kind"), NEARBY_METRES, tie_break="bbl"), POINT)
+    events = hosts.join(studied, stored=True).select("bbl", "quarter", "license_category")
+    shared = events.groupBy("bbl", "quarter").agg(F.count("*").alias("sharing")).join(panel, ["bbl", "quarter"])
+    outcomes = (
         Lookup(_comparisons(panel), ["kind", "quarter"])
-        .join(events.join(panel, ["bbl", "quarter"]), "inner")
+        .join(shared, "inner")
+        .withColumns({name: F.col(name) / F.col("sharing") for name in ("early", "late", "before", "after")})
+    )
+    return (
+        Lookup(outcomes, ["bbl", "quarter"])
+        .join(events)
         .withColumn("excess", F.expr("after - before * growth"))
         .rollup("license_category")
         .agg(
             F.expr("IF(grouping_id() = 0, 'category', 'all') AS scope"),
-            F.count("*").alias("openings"),
+            F.count("excess").alias("openings"),
+            F.expr("count_if(excess IS NULL) AS unjudged_openings"),
             F.avg("before").alias("complaints_before"),
             F.avg("after").alias("complaints_after"),
             F.avg("comparison_before").alias("comparison_before"),
             F.avg("comparison_after").alias("comparison_after"),
             F.expr("avg(late - early * pre_growth) AS pre_trend"),
             F.avg("excess").alias("effect"),
-            F.expr("stddev(excess) / sqrt(count(*)) AS standard_error"),
+            F.expr("try_divide(stddev(excess), sqrt(count(excess))) AS standard_error"),
         )
         .selectExpr(
             "scope",
@@ -157,15 +169,21 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame) -
     )
 
 
-def business_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_opening_effect(
+    spark: SparkSession, data_dir: str, study_years: int = STUDY_YEARS, last_year: int | None = None
+) -> DataFrame:
     """Estimate whether new businesses cause complaints nearby, against similar places that had no opening.
 
     One row for all openings (`scope` 'all') and one per license category. The columns ending in `_before` and
     `_after` are mean yearly complaints within 50 metres, of the openings and of their comparison lots. `effect` is
     the extra complaints per opening and year, with a 95% interval. Trust it only where `pre_trend` is near 0.
+    The study covers `study_years` calendar years through `last_year`, by default the year before the newest extract.
     """
+    if last_year is None:
+        last_year = max(Extracts(read_raw(spark, data_dir, REQUESTS)).years, default=0) - 1
     return opening_effects(
         staged_licenses(spark, data_dir, "business_id", "license_category", "license_created_date", *POINT),
         current_requests(spark, data_dir, "created_at", *POINT),
         identified_lots(spark, data_dir, "borough", "total_units", *POINT),
+        range(max(last_year - study_years, 0) + 1, min(last_year, MAXYEAR) + 1),
     )
