@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlake.datasets import CURSOR, REQUESTS
+from wardlake.functions.casts import try_date
 from wardlake.functions.measures import total
 from wardlake.functions.periods import MICROS_PER_HOUR, micros_between
+from wardlake.models.extracts import extract_year
 from wardlake.models.readers import current_requests
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import cumulative_counts, exact_percentile
+from wardlake.sources.inputs import read_raw
 
 HAS_SOUND_TIMES = "created_at <= coalesce(closed_at, created_at)"
 """The request has a creation time and was not closed before it."""
@@ -67,17 +72,18 @@ def request_closure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of each agency's requests still open after a day, a week, a month, a quarter and a year.
 
     Resolution times leave open requests out, which flatters an agency that never closes its hard cases. This
-    Kaplan-Meier estimate counts an open request for as long as it was seen open: until 1 January of its last
-    extract. Ages are in calendar days. One row per agency and horizon.
+    Kaplan-Meier estimate counts an open request for as long as it was seen open: until the last update that its
+    extract holds. Ages are in calendar days. One row per agency and horizon.
     """
-    last_seen = "coalesce(date(closed_at), IF(extract_date BETWEEN 1 AND 9999, make_date(extract_date, 1, 1), NULL))"
+    updates = read_raw(spark, data_dir, REQUESTS).groupBy(extract_year().alias("extract_date"))
+    extracts = Lookup(updates.agg(F.expr(f"max({try_date(CURSOR)}) AS seen_until")), ["extract_date"])
+    last_seen = "coalesce(date(closed_at), greatest(seen_until, date(created_at)))"
     this_old_or_older = Window.partitionBy("agency").orderBy(F.desc("age"))
     return (
-        current_requests(spark, data_dir, "agency", "created_at", "closed_at", "extract_date")
+        extracts.join(current_requests(spark, data_dir, "agency", "created_at", "closed_at", "extract_date"))
         .where(HAS_SOUND_TIMES)
         .groupBy("agency", F.expr(f"datediff({last_seen}, date(created_at)) AS age"))
         .agg(F.count("*").alias("requests"), F.count("closed_at").alias("closed"))
-        .where("age >= 0")
         .withColumn("at_risk", F.sum("requests").over(this_old_or_older))
         .withColumn("horizon_days", F.explode(F.lit(list(HORIZON_DAYS))))
         .groupBy("agency", "horizon_days")

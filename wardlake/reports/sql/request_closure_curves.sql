@@ -1,10 +1,12 @@
--- uses: current_requests
-WITH ages AS (
-    SELECT agency,
-        coalesce(closed_at::DATE, make_date(if(extract_date BETWEEN 1 AND 9999, extract_date, NULL), 1, 1))
-            - created_at::DATE AS age,
+-- uses: current_requests, typed_requests, readable_patterns
+WITH extracts AS (
+    SELECT extract_date, max(try_cast(regexp_extract(raw.updated_at, time_pattern, 1) AS TIMESTAMP)) AS seen_until
+    FROM typed_requests, readable_patterns GROUP BY ALL
+), ages AS (
+    SELECT agency, coalesce(closed_at, greatest(seen_until, created_at))::DATE - created_at::DATE AS age,
         count(*) AS requests, count(closed_at) AS closed
-    FROM current_requests WHERE age >= 0 AND (closed_at < created_at) IS NOT TRUE GROUP BY ALL
+    FROM current_requests LEFT JOIN extracts USING (extract_date)
+    WHERE created_at IS NOT NULL AND (closed_at < created_at) IS NOT TRUE GROUP BY ALL
 ), steps AS (
     SELECT *, closed / (
         SELECT sum(requests) FROM ages WHERE agency IS NOT DISTINCT FROM step.agency AND age >= step.age
