@@ -1,5 +1,6 @@
 """Loads over several runs: reruns, stops, lost pages, caps and compaction. All responses are made up."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,12 +13,22 @@ from tests.support import (
     response_log,
     rows_of,
     stopping_at_commit,
+    write_folder,
 )
-from wardlake.datasets import CURSOR, LICENSES, LOTS, REQUESTS, START_CURSOR, YEAR, run_year
-from wardlake.operators.cursors import CursorIndex, keyset_scan
+from wardlake.datasets import CURSOR, DATASETS, LICENSES, LOTS, REQUESTS, START_CURSOR, YEAR, run_year
+from wardlake.operators.cursors import keyset_scan
 from wardlake.plans.compaction import compact_dataset, compact_year
-from wardlake.plans.cursor_loads import capped_ingest, capped_run, load_in_capped_runs, ordered_page
-from wardlake.plans.ingest import ingest_dataset, ingest_year, load_year, lost_pages, recorded, resume_request_ingest
+from wardlake.plans.cursor_loads import TableLoad, capped_ingest, load_tables, ordered_page
+from wardlake.plans.ingest import (
+    add_streamed_pages,
+    ingest_dataset,
+    ingest_year,
+    load_year,
+    lost_pages,
+    recorded,
+    resume_request_ingest,
+)
+from wardlake.plans.steps import next_capped_run
 from wardlake.portable_sql import statement
 from wardlake.quality.checks import CheckFailed
 from wardlake.quality.landing import audit_lake, audit_landed_partitions, require_raw_tables
@@ -44,10 +55,58 @@ def test_every_served_key_is_landed_as_text_under_a_column_of_its_own(spark, war
     landed = warehouse.lake.year(LOTS, "2026")
     load_year(landed, Pull(response_log(spark, response(1, "lots", 1, [record]))))
     row = landed.read().first()
-    assert [row[column_for(key)] for key in record] == [" 1\n", "2", "4", '["a"]', '{"x":null}', "true", "1999"]
+    assert [row[column_for(key)] for key in record] == [" 1\n", "2", "4", '["a"]', '{"x": null}', "true", "1999"]
     assert (row[YEAR], row.appdate) == ("2026", None)
 
 
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_numbers_and_nested_values_land_character_for_character(spark, warehouse, dataset):
+    texts = ["1000010001.00", "12500000.0", "2.50", "1e400", "-0", "0.12345678901234567890123", '{"é": [1.10,\n 2E3]}']
+    fields = ", ".join(f'"k{number}" :\r\n{text} ' for number, text in enumerate(texts))
+    body = f' [{{{fields}, ":updated_at": "{cursor(1)}"}},{{":updated_at": "{cursor(1)}",{fields.rstrip()}}}]\n'
+    landed = warehouse.lake.year(dataset, "2026")
+    load_year(landed, Pull(response_log(spark, response(1, dataset.name, 1, body))))
+    assert rows_of(landed.read(), *(f"k{number}" for number in range(len(texts)))) == [tuple(texts)] * 2
+
+
+def test_a_page_with_thousands_of_keys_lands_them_all(spark, warehouse):
+    record = {f"k{number}": str(number) for number in range(5001)}
+    landed = warehouse.lake.year(LOTS, "2026")
+    assert load_year(landed, Pull(response_log(spark, response(1, "lots", 1, [record])))) == (1, 0)
+    assert sorted(landed.head().schema.names) == sorted(record)
+
+
+@pytest.mark.parametrize("status", [200, 503])
+@pytest.mark.parametrize("is_half_landed", [True, False])
+def test_a_streamed_page_followed_by_the_ingest_gives_each_row_once(spark, warehouse, status, is_half_landed):
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    if is_half_landed:
+        landed.land(raw_frame(spark, REQUESTS, [{"unique_key": "1"}]).drop(YEAR), resume_token=cursor(1))
+    pages = [response(day, "requests", day, [request(str(day), day)]) for day in (1, 2, 3)]
+    add_streamed_pages(landed, Pull(response_log(spark, pages[1] | {"http_status": status})), ["page_id"])
+    assert landed.resume_token() == (cursor(1) if is_half_landed else None)
+    actions = [ingest_dataset(landed, recorded(response_log(spark, *pages)))[0] for _ in range(2)]
+    assert (actions, keys_in(landed)) == (["resume" if is_half_landed else "load", "skip"], "123")
+
+
+def test_a_reload_that_loses_every_page_lists_them_and_later_replaces_the_year(spark, warehouse):
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    page = response(1, "requests", 7, [request("a", 1)])
+    load_year(landed, Pull(response_log(spark, page)))
+    assert load_year(landed, Pull(response_log(spark, page | {"http_status": 503}))) == (0, 1)
+    assert (keys_in(landed), landed.resume_token()) == ("a", START_CURSOR)
+    assert rows_of(lost_pages(landed)) == [("requests", 7)]
+    assert ingest_dataset(landed, recorded(response_log(spark, page))) == ("resume", (1, 0))
+    assert (keys_in(landed), landed.resume_token()) == ("a", None)
+
+
+def test_a_resume_without_pages_completes_the_load(spark, warehouse):
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    landed.land(raw_frame(spark, REQUESTS, [{"unique_key": "a"}]).drop(YEAR), resume_token=cursor(1))
+    assert ingest_dataset(landed, recorded(response_log(spark))) == ("resume", (0, 0))
+    assert (keys_in(landed), landed.resume_token()) == ("a", None)
+
+
 def test_a_load_replaces_only_its_year_and_empty_input_writes_nothing(spark, tmp_path):
     lake = RawLake(spark, str(tmp_path))
     lake.import_rows(LOTS, raw_frame(spark, LOTS, [{"bbl": "a"}, {"bbl": "b", YEAR: "2026"}]))
@@ -156,18 +215,37 @@ def test_the_audit_measures_data_files_and_ignores_markers(spark, tmp_path):
 def test_capped_runs_keep_ties_together_and_add_up_to_one_load(spark, warehouse):
     days = [1, 2, 3, 4, 4, 4, 5, 6, 7, 8, 9]
     rows = [{"unique_key": key, CURSOR: cursor(day)} for key, day in zip("abcdefghijk", days)]
-    source, landed = raw_frame(spark, REQUESTS, rows).drop(YEAR), warehouse.lake.year(REQUESTS, "2026")
-    index = CursorIndex(source)
-    assert capped_run(landed, source, index, cap=4)
+    source, landed = raw_frame(spark, REQUESTS, rows), warehouse.lake.year(replace(REQUESTS, row_cap=4), "2026")
+    load = TableLoad(landed, source)
+    assert load.run_once()
     with stopping_at_commit("requests/2026"):
-        capped_run(landed, source, index, cap=4)
+        load.run_once()
     assert (keys_in(landed), landed.resume_token()) == ("abcdef", cursor(4))
 
-    load_in_capped_runs(warehouse.lake.year(REQUESTS, "2026"), source, cap=4)
-    assert not capped_run(landed, source, index, cap=4)
+    TableLoad(landed, source).run_to_end()
+    assert not load.run_once()
     assert (keys_in(landed), landed.resume_token()) == ("abcdefghijk", None)
 
 
+def test_one_capped_run_stops_at_its_cap_but_takes_the_whole_tie(spark, tmp_path):
+    feed = [{"feed_id": number, CURSOR: cursor(day)} for number, day in enumerate([1, 2, 3, 3, 3, 4])]
+    run = next_capped_run(spark, write_folder(tmp_path, request_feed=feed), after=cursor(1), cap=2)
+    assert rows_of(run, "feed_id", "resume_cursor") == [(number, cursor(3)) for number in (1, 2, 3, 4)]
+
+
+def test_each_dataset_loads_by_its_own_cursor_cap_and_window_and_continues_after_a_stop(spark, warehouse):
+    lots, licenses = replace(LOTS, cursor="appdate", row_cap=2), replace(LICENSES, created_in_run_year=True)
+    sources = {
+        lots: raw_frame(spark, LOTS, [{"appdate": each} for each in (None, None, None, "", "", "a", "b", "b", "c")]),
+        licenses: raw_frame(spark, LICENSES, [{"license_creation_date": f"{year}-01-01"} for year in (2026, 2027)]),
+    }
+    assert TableLoad(warehouse.lake.year(lots, "2026"), sources[lots]).run_once()
+    lot_runs = [(1, 3, None, 3), (2, 2, "", 5), (3, 3, "b", 8), (4, 1, "c", 9)]
+    for _ in range(2):
+        runs = load_tables(warehouse.lake, sources, date(2026, 1, 1))
+        assert_rows(runs, [("licenses", 1, 1, None, 1), *(("lots", *run) for run in lot_runs)])
+
+
 def test_capped_runs_are_the_same_from_a_sorted_copy(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr("wardlake.plans.cursor_loads.RUNS_WORTH_SORTING", 1)
     assert_matches_sql(capped_ingest(spark, tiny_dir), tiny_dir, statement("capped_ingest"))

@@ -17,7 +17,10 @@ API_CURSOR = ":updated_at"
 """The API's name for the update cursor."""
 
 START_CURSOR = "1970-01-01T00:00:00.000"
-"""A load from the beginning takes the records strictly above this cursor."""
+"""A load of the requests takes the records strictly above this cursor."""
+
+FROM_THE_START = ""
+"""The resume token of an unfinished load that has passed no cursor value yet."""
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,9 @@ class Dataset:
     """A dataset of the open-data API. Every raw column is nullable text.
 
     The order of `columns` matters: it breaks ties between versions of a key.
-    A dataset with a cursor can be resumed in the middle; any other is a snapshot, loaded whole.
+    A dataset with a cursor can be resumed in the middle; any other is a snapshot, loaded whole. A load takes
+    the rows above `start_cursor`, or all if that is None. One run stops after `row_cap` rows and those that tie
+    with the last. With `created_in_run_year`, only records whose `created_column` falls in the run year are taken.
     """
 
     name: str
@@ -34,10 +39,20 @@ class Dataset:
     zip_column: str | None = None
     created_column: str | None = None
     retries: int = 5
+    cursor: str | None = None
+    start_cursor: str | None = None
+    row_cap: int | None = None
+    created_in_run_year: bool = False
+
+    def __post_init__(self) -> None:
+        if self.row_cap is not None and (self.row_cap < 1 or not self.has_cursor):
+            raise ValueError(f"{self.name}: a row cap must be at least 1, and needs a cursor to continue from")
+        if self.created_in_run_year and not self.created_column:
+            raise ValueError(f"{self.name}: a year window needs the column that holds the creation time")
 
     @property
     def has_cursor(self) -> bool:
-        return CURSOR in self.columns
+        return self.cursor is not None
 
     @property
     def schema(self) -> StructType:
@@ -80,6 +95,7 @@ LICENSES = Dataset(
         "contact_phone",
     ),
     zip_column="address_zip",
+    created_column="license_creation_date",
 )
 
 REQUESTS = Dataset(
@@ -106,6 +122,8 @@ REQUESTS = Dataset(
     zip_column="incident_zip",
     created_column="created_date",
     retries=2,
+    cursor=CURSOR,
+    start_cursor=START_CURSOR,
 )
 
 LOTS = Dataset(

@@ -1,14 +1,16 @@
-"""Scans of a source in the order of its update cursor."""
+"""Scans of a source in the order of a cursor column."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.datasets import CURSOR, START_CURSOR
 from wardlake.functions.casts import try_timestamp
 from wardlake.operators.ranking import cumulative_counts
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize_measured
 
 
 def keyset_scan(source: DataFrame, after: str = START_CURSOR, through: str | None = None) -> DataFrame:
@@ -22,25 +24,50 @@ def created_in_year(source: DataFrame, created_column: str, year: int) -> DataFr
     return source.where(f"year({try_timestamp(created_column)}) = {year:d}")
 
 
+class Position(NamedTuple):
+    """A place in cursor order: just behind all rows with one cursor value. Null cursors come first and tie."""
+
+    cursor: str | None
+
+    def is_before(self, column: str) -> Column:
+        """Whether a row is still ahead."""
+        return F.col(column).isNotNull() if self.cursor is None else F.col(column) > self.cursor
+
+    def is_behind(self, column: str) -> Column:
+        """Whether a row has been passed."""
+        return F.col(column).isNull() | (F.col(column) <= self.cursor)
+
+
+def between(source: DataFrame, column: str, start: Position | None, end: Position | None = None) -> DataFrame:
+    """The rows from one position to another; None is the beginning or the end."""
+    rows = source if start is None else source.where(start.is_before(column))
+    return rows if end is None else rows.where(end.is_behind(column))
+
+
 class CursorIndex:
-    """How many source rows come before each cursor value.
+    """How many source rows come before each value of a cursor column.
 
     It is built once and stored in cursor order, so that a capped run finds where to stop by reading only its own
     stretch of it, without sorting or counting the source.
     """
 
-    def __init__(self, source: DataFrame):
-        counts = cumulative_counts(source.groupBy(CURSOR).count(), [], CURSOR, "count")
-        self._positions = materialize(counts.selectExpr(CURSOR, "below", "below + count AS through"))
-        self._rows_through: dict[str, int] = {}
-
-    def cap_bound(self, after: str, cap: int) -> str | None:
-        """The cursor of the last of the next `cap` rows above `after`; None if no row is left.
-
-        Scanning through that cursor keeps rows that tie on it together, so resuming above it loses none.
-        """
-        ahead = keyset_scan(self._positions, after)
-        passed = self._rows_through.get(after) or ahead.agg(F.min("below")).first()[0] or 0
-        bound, rows = ahead.where(f"below < {passed + cap:d}").agg(F.max(CURSOR), F.max("through")).first()
-        self._rows_through = {bound: rows}
-        return bound
+    def __init__(self, source: DataFrame, column: str = CURSOR):
+        counts = cumulative_counts(source.groupBy(F.col(column).alias("cursor")).count(), [], "cursor", "count")
+        stored = materialize_measured(
+            counts.selectExpr("cursor", "below", "below + count AS through"), source_rows=F.max("through")
+        )
+        self.source_rows = stored.measures["source_rows"] or 0
+        self._positions = stored.frame
+        self._rows_behind: dict[Position | None, int] = {None: 0}
+
+    def end_of_run(self, start: Position | None, cap: int) -> Position | None:
+        """The position behind the next `cap` rows and all that tie with the last of them; None if no row is left."""
+        ahead = between(self._positions, "cursor", start)
+        if start not in self._rows_behind:
+            self._rows_behind[start] = ahead.agg(F.min("below")).first()[0] or 0
+        taken = ahead.where(F.col("below") < self._rows_behind[start] + cap)
+        cursor, rows = taken.agg(F.max("cursor"), F.max("through")).first()
+        if rows is None:
+            return None
+        self._rows_behind = {Position(cursor): rows}
+        return Position(cursor)

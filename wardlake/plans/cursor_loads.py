@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.datasets import CURSOR, REQUESTS, START_CURSOR, YEAR, run_year
-from wardlake.operators.cursors import CursorIndex, created_in_year, keyset_scan
+from wardlake.datasets import CURSOR, FROM_THE_START, LICENSES, LOTS, REQUESTS, START_CURSOR, YEAR, Dataset, run_year
+from wardlake.operators.combine import stack
+from wardlake.operators.cursors import CursorIndex, Position, between, created_in_year, keyset_scan
 from wardlake.operators.ranking import numbered_slice
-from wardlake.sources.inputs import PULL_DATE, read_feed
-from wardlake.sources.lake import LandedYear, output_lake
+from wardlake.session import map_together
+from wardlake.sources.inputs import PULL_DATE, read_feed, read_raw_as_stored
+from wardlake.sources.lake import LandedYear, RawLake, output_lake
 from wardlake.sources.scratch import materialize
 
-# The most rows that one capped run takes, and the rows of one API page.
+# The most requests and lots that one capped run takes, and the rows of one API page.
 ROW_CAP = 500_000
+LOT_ROW_CAP = 1_000_000
 PAGE_SIZE = 1_000
 
 RUNS_WORTH_SORTING = 16
@@ -27,50 +33,95 @@ def load_created_in_year(landed: LandedYear, source: DataFrame) -> int:
     return landed.land(created_in_year(keyset_scan(source), landed.dataset.created_column, int(landed.year)))
 
 
-def capped_run(landed: LandedYear, source: DataFrame, index: CursorIndex, cap: int) -> bool:
-    """Append the next `cap` rows above the saved cursor, and any that tie with the last of them.
+class TableLoad:
+    """The load of one year from a source table, by its dataset's cursor column, row cap and year window.
 
-    Returns False, and records the load as complete, once nothing is left.
+    Every run starts from the saved progress alone and commits its own with its rows.
     """
-    cursor = landed.resume_token()
-    if cursor is None and landed.has_rows():
-        return False
-    after = START_CURSOR if cursor is None else cursor
-    bound = index.cap_bound(after, cap)
-    if bound is not None:
-        landed.land(keyset_scan(source, after, bound), append=True, resume_token=bound)
-    elif cursor is not None:
-        landed.save_token(None)
-    return bound is not None
-
-
-def load_in_capped_runs(landed: LandedYear, source: DataFrame, cap: int = ROW_CAP) -> None:
-    """Repeat capped runs, each starting from the saved cursor alone, until the source is landed."""
-    if cap < 1:
-        raise ValueError("the cap must be at least one row")
-    index = CursorIndex(source)
-    while capped_run(landed, source, index, cap):
-        pass
+
+    def __init__(self, landed: LandedYear, source: DataFrame):
+        dataset, rows = landed.dataset, source.drop(YEAR)
+        if dataset.start_cursor is not None:
+            rows = between(rows, dataset.cursor, Position(dataset.start_cursor))
+        if dataset.created_in_run_year:
+            rows = created_in_year(rows, dataset.created_column, int(landed.year))
+        self._landed, self._dataset, self._wanted = landed, dataset, rows
+
+    @cached_property
+    def _index(self) -> CursorIndex:
+        return CursorIndex(self._wanted, self._dataset.cursor)
+
+    @cached_property
+    def _cap(self) -> int:
+        return self._dataset.row_cap or self._index.source_rows
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        if self._index.source_rows > RUNS_WORTH_SORTING * self._cap:
+            return materialize(self._wanted.orderBy(self._dataset.cursor, F.xxhash64(self._dataset.key)))
+        return self._wanted
+
+    def run_once(self) -> bool:
+        """Append the next rows. Returns False, with the load recorded as complete, once none are left."""
+        landed, notes = self._landed, self._landed.head().notes
+        token = notes.get("resume_token")
+        if token is None and landed.has_rows():
+            return False
+        if not self._dataset.has_cursor:
+            return landed.land(self._wanted) > 0
+        start = None if token is None else Position(notes.get("last_cursor", token))
+        end = self._index.end_of_run(start, self._cap)
+        if end is not None:
+            rows = between(self._rows, self._dataset.cursor, start, end)
+            landed.append(rows, resume_token=end.cursor or FROM_THE_START, last_cursor=end.cursor)
+        elif token is not None:
+            landed.save_token(None)
+        return end is not None
+
+    def run_to_end(self) -> None:
+        while self.run_once():
+            continue
 
 
 def run_history(landed: LandedYear) -> DataFrame:
-    """One row per capped run, measured on the files that it landed."""
-    head = landed.head()
+    """One row per run of a `TableLoad`, measured on the files that it landed."""
+    dataset = landed.dataset
+    cursor = F.col(dataset.cursor) if dataset.has_cursor else F.lit(None).cast("string")
     runs = (
-        landed.read_batches(head.batches, f"{CURSOR} string")
+        landed.read_batches(landed.head().batches, f"{dataset.cursor or dataset.key} string")
         .groupBy(F.expr("split_part(_metadata.file_path, '/', -2)"))
-        .agg(F.max(CURSOR).alias("end_cursor"), F.count("*").alias("rows_landed"))
+        .agg(F.max(cursor).alias("end_cursor"), F.count("*").alias("rows_landed"))
     )
     in_order = Window.orderBy("end_cursor")
     return runs.select(
         F.row_number().over(in_order).alias("run_number"),
-        F.lag("end_cursor", default=START_CURSOR).over(in_order).alias("start_cursor"),
+        F.lag("end_cursor", default=dataset.start_cursor).over(in_order).alias("start_cursor"),
         "end_cursor",
         "rows_landed",
         F.sum("rows_landed").over(in_order).alias("total_rows"),
     )
 
 
+def load_tables(lake: RawLake, sources: Mapping[Dataset, DataFrame], run_date: date | None = None) -> DataFrame:
+    """Load each dataset to its end by its own settings, side by side, and list all runs that landed rows.
+
+    A finished dataset is skipped, and an unfinished one continues, so this can be run again at any time.
+    """
+
+    def load(dataset: Dataset) -> DataFrame:
+        landed = lake.year(dataset, run_year(run_date))
+        TableLoad(landed, sources[dataset]).run_to_end()
+        return run_history(landed).withColumn("dataset", F.lit(dataset.name))
+
+    runs = stack(map_together(lake.spark, load, sources))
+    return runs.select("dataset", "run_number", "rows_landed", "end_cursor", "total_rows")
+
+
+def _cap_for(source: DataFrame, runs: int, most: int) -> int:
+    """The cap that would land a table in so many runs, or `most` if that is less."""
+    return min(most, max(-(-source.count() // runs), 1))
+
+
 def year_window_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
 ) -> DataFrame:
@@ -94,16 +145,30 @@ def capped_ingest(
     A run also takes the rows that tie with its last one, so resuming above its cursor loses none. Each row gives a
     run's cursors before and after, the rows it landed and the running total.
     """
-    landed = output_lake(spark, output_dir).year(REQUESTS, run_year(run_date))
     feed = read_feed(spark, data_dir)
-    rows = feed.count()
-    cap = min(ROW_CAP, max((rows + 3) // 4, 1))
-    if rows > RUNS_WORTH_SORTING * cap:
-        feed = materialize(feed.orderBy(CURSOR))
-    load_in_capped_runs(landed, feed, cap)
+    requests = replace(REQUESTS, row_cap=_cap_for(feed, 4, ROW_CAP))
+    landed = output_lake(spark, output_dir).year(requests, run_year(run_date))
+    TableLoad(landed, feed).run_to_end()
     return run_history(landed)
 
 
+def configured_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = PULL_DATE
+) -> DataFrame:
+    """Land three tables that each have their own cursor column, row cap and year window, and list the runs.
+
+    Licenses land in one run. The feed's requests of the run year land by update cursor, a third of the feed at a
+    time, and the lots by their split date, a tenth at a time. Caps set the size of the runs, never what lands.
+    """
+    feed, lots = read_feed(spark, data_dir), read_raw_as_stored(spark, data_dir, LOTS)
+    sources = {
+        LICENSES: read_raw_as_stored(spark, data_dir, LICENSES),
+        replace(REQUESTS, row_cap=_cap_for(feed, 3, ROW_CAP), created_in_run_year=True): feed,
+        replace(LOTS, cursor="appdate", row_cap=_cap_for(lots, 10, LOT_ROW_CAP)): lots,
+    }
+    return load_tables(output_lake(spark, output_dir), sources, run_date)
+
+
 def ordered_page(
     spark: SparkSession, data_dir: str, cursor: str = START_CURSOR, page_size: int = PAGE_SIZE, offset: int = 200
 ) -> DataFrame:

@@ -8,23 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import DATASETS, LICENSES, LOTS, REQUESTS, START_CURSOR, YEAR, Dataset, run_year
+from wardlake.datasets import DATASETS, FROM_THE_START, LICENSES, LOTS, REQUESTS, YEAR, Dataset, run_year
 from wardlake.functions.measures import total
 from wardlake.operators.combine import stack
-from wardlake.operators.cursors import keyset_scan
 from wardlake.quality.checks import CheckFailed
 from wardlake.quality.landing import require_landed, require_raw_tables
 from wardlake.session import map_together, small_frame
 from wardlake.sources.inputs import PULL_DATE, read_raw_as_stored, read_responses, read_tokens
 from wardlake.sources.lake import LandedYear, output_lake
 from wardlake.sources.page_log import IS_LOST, PageLog
-from wardlake.sources.pages import Pull, records_to_table, served_keys, serving_responses
+from wardlake.sources.pages import Pull, key_for, records_to_table, served_keys, serving_responses
 from wardlake.sources.warehouse import Warehouse, output_warehouse
 
 PageSource = Callable[[LandedYear], Pull]
@@ -52,43 +52,78 @@ def lost_pages(landed: LandedYear) -> DataFrame:
     return PageLog.of(landed).lost()
 
 
-def land_pages(landed: LandedYear, pull: Pull, after: str | None, append: bool, tags: Sequence[str] = ()) -> Landing:
-    """Land the records that a pull serves for one dataset, with every key they have.
+def _new_records(
+    landed: LandedYear, log: PageLog, pull: Pull, after: str | None, tags: Sequence[str] = ()
+) -> tuple[DataFrame | None, int, int]:
+    """Enter a pull in a page log. Returns the records of the pages that it lacked, if any, with every key they have.
 
-    Only records whose cursor is above `after` are taken, if that is given. `append` adds the pages that the
-    year lacks; otherwise the year is replaced, unless there is nothing to replace it with. `tags` are
-    columns of the responses to keep on each record.
+    Only records whose cursor is above `after` are taken, if that is given. The two numbers count the pages that
+    were not served before, and those of them that are still lost.
     """
-    head = landed.head()
-    log = PageLog.of(landed) if append else PageLog(landed)
-    is_own = F.col("dataset") == landed.dataset.name
-    has_records = F.expr("record_count > 0") if after is None else F.col("last_cursor") > after
-
+    dataset, has_records = landed.dataset, F.expr("record_count > 0")
+    if after:
+        pull, has_records = replace(pull, cursor_key=key_for(dataset.cursor)), F.col("last_cursor") > after
+    is_own = F.col("dataset") == dataset.name
     counts = log.add(pull.verdicts.where(is_own), lost=F.expr(f"count_if({IS_LOST})"), to_land=F.count_if(has_records))
-    if counts["lost"]:
-        progress = {"resume_token": START_CURSOR if after is None else after, "page_logs": log.parts}
+    records = None
+    if counts["to_land"]:
+        pages = log.latest().where(has_records)
+        serving = serving_responses(pull.responses.where(is_own), pages)
+        records = records_to_table(serving, served_keys(pages) or [dataset.key], tags)
+        records = records.where(F.col(dataset.cursor) > after) if after else records
+    return records, counts["rows"], counts["lost"]
+
+
+def _land_pull(landed: LandedYear, pull: Pull, after: str | None, append: bool) -> Landing:
+    """Add the pages that a year lacks, or else replace the year, and commit the load's progress with the rows.
+
+    If there is nothing to land, the rows stay as they are and only the progress changes.
+    """
+    log = PageLog.of(landed) if append else PageLog(landed)
+    records, pages, lost = _new_records(landed, log, pull, after)
+    if lost:
+        progress = {"resume_token": after or FROM_THE_START, "page_logs": log.parts}
     elif pull.stopped_at is not None:
         # The next pull starts above every page so far, and numbers its own pages afresh.
         progress = {"resume_token": pull.stopped_at, "page_logs": []}
     else:
         progress = {"resume_token": None, "page_logs": log.parts}
 
-    if counts["to_land"]:
-        pages = log.latest().where(has_records)
-        keys = served_keys(pages) or [landed.dataset.key]
-        records = records_to_table(serving_responses(pull.responses.where(is_own), pages), keys, tags)
-        rows = landed.land(records if after is None else keyset_scan(records, after), append, **progress)
-        return Landing(rows, counts["lost"])
-    if counts["rows"] and (append or not head.batches):
-        landed.commit(head, head.batches, head.schema, progress)
+    if records is not None:
+        return Landing((landed.append if append else landed.land)(records, **progress), lost)
+    if pages or landed.resume_token() is not None:
+        landed.save_progress(**progress, needs_load=bool(lost) and not append)
     else:
         log.take_back()
-    return Landing(0, counts["lost"])
+    return Landing(0, lost)
+
+
+def add_streamed_pages(landed: LandedYear, pull: Pull, tags: Sequence[str]) -> None:
+    """Append the pages that a year lacks, with the response columns `tags` on each record.
+
+    A stream cannot know whether it has seen all pages, so the year's load stays as finished, unfinished or
+    outstanding as it was. A later resume passes over these pages.
+    """
+    log, token = PageLog.of(landed), landed.resume_token()
+    progress = {"resume_token": token, "needs_load": _needs_load(landed)}
+    records, pages, _ = _new_records(landed, log, pull, None, tags)
+    if records is not None:
+        landed.append(records, **progress, page_logs=log.parts)
+    elif pages:
+        landed.save_progress(**progress, page_logs=log.parts)
+    else:
+        log.take_back()
+
+
+def _needs_load(landed: LandedYear) -> bool:
+    """Whether the year's rows, if it has any, are not the beginning of a load that could be continued."""
+    notes = landed.head().notes
+    return notes.get("needs_load") or (notes.get("resume_token") is None and not landed.has_rows())
 
 
 def load_year(landed: LandedYear, pull: Pull) -> Landing:
     """Replace a year with a pull of its dataset from the beginning."""
-    return land_pages(landed, pull, START_CURSOR if landed.dataset.has_cursor else None, append=False)
+    return _land_pull(landed, pull, landed.dataset.start_cursor, append=False)
 
 
 def ingest_dataset(landed: LandedYear, source: PageSource) -> tuple[str, Landing]:
@@ -96,11 +131,11 @@ def ingest_dataset(landed: LandedYear, source: PageSource) -> tuple[str, Landing
 
     A snapshot has no cursor to continue from, so resuming it loads it again.
     """
-    token = landed.resume_token()
+    dataset, token = landed.dataset, landed.resume_token()
     if token is None:
-        return ("skip", Landing()) if landed.has_rows() else ("load", load_year(landed, source(landed)))
-    if landed.dataset.has_cursor:
-        return "resume", land_pages(landed, source(landed), max(token, START_CURSOR), append=True)
+        return ("load", load_year(landed, source(landed))) if _needs_load(landed) else ("skip", Landing())
+    if dataset.has_cursor and not _needs_load(landed):
+        return "resume", _land_pull(landed, source(landed), max(token, dataset.start_cursor or token), append=True)
     return "resume", load_year(landed, source(landed))
 
 
@@ -113,12 +148,17 @@ def _rows_by_year(read: Callable[[Dataset], DataFrame], measure: str) -> DataFra
 
 
 def ingest_year(
-    warehouse: Warehouse, source: PageSource, run_date: date | None = None, allow_missing: bool = False
+    warehouse: Warehouse,
+    source: PageSource,
+    run_date: date | None = None,
+    allow_missing: bool = False,
+    datasets: Sequence[Dataset] = DATASETS,
 ) -> DataFrame:
     """Bring the run year of every dataset into the lake, verify it and refresh the raw tables.
 
     Returns one row per dataset and year with what was done. Fails if a raw table is empty, or if datasets
-    have no files for the run year; `allow_missing` turns the latter into a warning.
+    have no files for the run year; `allow_missing` turns the latter into a warning. `datasets` can give each
+    its own cursor column, row cap and year window.
     """
     spark, lake, year = warehouse.spark, warehouse.lake, run_year(run_date)
     before = _rows_by_year(lake.read, "rows_before")
@@ -128,7 +168,7 @@ def ingest_year(
         logger.info("%s/%s: %s, %d rows landed, %d pages lost", dataset.name, year, action, *landing)
         return dataset.name, year, action, *landing
 
-    loads = map_together(spark, ingest, DATASETS)
+    loads = map_together(spark, ingest, datasets)
     try:
         require_landed(lake, year)
     except CheckFailed as failure:

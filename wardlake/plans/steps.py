@@ -13,7 +13,7 @@ from wardlake.models.marts import active_licenses, with_known_zip
 from wardlake.models.readers import current_requests, staged_licenses
 from wardlake.models.staging import STAGED_LOTS, STAGED_REQUESTS, STAGING_MODELS
 from wardlake.operators.combine import stack
-from wardlake.operators.cursors import CursorIndex, keyset_scan
+from wardlake.operators.cursors import CursorIndex, Position, keyset_scan
 from wardlake.operators.incremental import incremental_filter, merge_upsert
 from wardlake.plans.cursor_loads import ROW_CAP
 from wardlake.plans.transform import stage_requests
@@ -49,7 +49,7 @@ def feed_above_cursor(spark: SparkSession, data_dir: str, after: str = START_CUR
 def next_capped_run(spark: SparkSession, data_dir: str, after: str = START_CURSOR, cap: int = ROW_CAP) -> DataFrame:
     """The feed rows that one capped run would take, with the cursor it would save."""
     feed = read_feed(spark, data_dir)
-    bound = CursorIndex(feed).cap_bound(after, cap)
+    (bound,) = CursorIndex(feed).end_of_run(Position(after), cap) or Position(None)
     return keyset_scan(feed, after, bound).withColumn("resume_cursor", F.lit(bound).cast("string"))
 
 
@@ -64,7 +64,7 @@ def append_feed(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE)
     """Append the feed to the landed run year without rewriting it, and read all years back."""
     lake, feed = Warehouse.scratch(spark).lake, read_feed(spark, data_dir)
     lake.import_rows(REQUESTS, read_raw(spark, data_dir, REQUESTS))
-    lake.year(REQUESTS, run_year(run_date)).land(feed, append=True)
+    lake.year(REQUESTS, run_year(run_date)).append(feed)
     return lake.read(REQUESTS).to(merge_schemas([REQUESTS.schema, feed.schema]))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.datasets import DATASETS, run_year
+from wardlake.datasets import DATASETS, Dataset, run_year
 from wardlake.operators.combine import stack
 from wardlake.plans.ingest import PageSource, ingest_year, lost_pages, recorded
 from wardlake.plans.transform import refresh_warehouse
@@ -17,7 +18,11 @@ from wardlake.sources.warehouse import Warehouse, output_warehouse
 
 
 def run_whole_year(
-    warehouse: Warehouse, source: PageSource, run_date: date | None = None, allow_missing: bool = False
+    warehouse: Warehouse,
+    source: PageSource,
+    run_date: date | None = None,
+    allow_missing: bool = False,
+    datasets: Sequence[Dataset] = DATASETS,
 ) -> DataFrame:
     """Finish the run year's ingest, refresh and test the models, and return the flagship mart.
 
@@ -25,9 +30,9 @@ def run_whole_year(
     `model_checks`. Every step commits atomically, so after a stop the job is simply run again.
     """
     run_date = run_date or date.today()
-    ingest_year(warehouse, source, run_date, allow_missing)
+    ingest_year(warehouse, source, run_date, allow_missing, datasets)
     refresh_warehouse(warehouse)
-    lost = stack(lost_pages(warehouse.lake.year(dataset, run_year(run_date))) for dataset in DATASETS)
+    lost = stack(lost_pages(warehouse.lake.year(dataset, run_year(run_date))) for dataset in datasets)
     run_together(
         warehouse.spark,
         lambda: warehouse.report("model_checks").replace(run_checks(warehouse.model)),

@@ -95,7 +95,7 @@ class Folder:
             raise OSError(f"could not move {self.path_of(name)} to {destination}")
 
     def remove(self, name: str) -> None:
-        """Remove an entry that this run named with `unique_name`. Anything else is refused."""
-        if not is_from_this_run(name):
+        """Remove an entry that this run named with `unique_name`, or a partition of one. Anything else is refused."""
+        if not is_from_this_run(re.sub(r"/part=-?\d+$", "", name)):
             raise ValueError(f"{self.path_of(name)} was not made by this run")
         self._system.delete(self._entry(name), True)

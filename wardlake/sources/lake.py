@@ -15,7 +15,7 @@ from wardlake.datasets import YEAR, Dataset, dataset_named, text_schema
 from wardlake.operators.combine import stack
 from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.scratch import scratch_path, write_counted
-from wardlake.sources.stored import Commit, StoredTable, merge_schemas
+from wardlake.sources.stored import Batches, Commit, StoredTable, merge_schemas
 
 RAW = "raw"
 """The lake's folder under a warehouse root."""
@@ -62,7 +62,7 @@ class LandedYear(StoredTable):
     @cached_property
     def _loose_files(self) -> Commit:
         schema = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
-        return Commit(batches=(LOOSE_FILES,), schema=schema)
+        return Commit(batches=Batches((LOOSE_FILES,)), schema=schema)
 
     def has_rows(self) -> bool:
         return bool(self.head().batches)
@@ -73,8 +73,12 @@ class LandedYear(StoredTable):
 
     def save_token(self, cursor: str | None) -> None:
         """Mark the load as unfinished at `cursor`, or as complete if that is None."""
+        self.save_progress(**self.head().notes | {"resume_token": cursor})
+
+    def save_progress(self, **notes: object) -> None:
+        """Replace the load's progress and leave its rows alone."""
         head = self.head()
-        self.commit(head, head.batches, head.schema, head.notes | {"resume_token": cursor})
+        self.commit(head, head.batches, head.schema, notes)
 
     def response_log(self) -> StoredTable:
         """Every response that the live API gave while this year was pulled."""
@@ -86,14 +90,12 @@ class LandedYear(StoredTable):
         schema = merge_schemas([text_schema(*self.dataset.columns), head.schema])
         return self.read_batches(head.batches, schema).withColumn(YEAR, F.lit(self.year))
 
-    def land(self, rows: DataFrame, append: bool = False, **notes: object) -> int:
-        """Replace the year with `rows`, or append them, and return their number. No rows change nothing."""
-        head = self.head()
-        schema = merge_schemas([head.schema, rows.schema]) if append else rows.schema
-        batch = unique_name("batch")
+    def land(self, rows: DataFrame, **notes: object) -> int:
+        """Replace the year with `rows` and return their number. No rows change nothing."""
+        head, batch = self.head(), unique_name("batch")
         count = write_counted(rows, self.folder.path_of(batch))["rows"]
         if count:
-            self.commit(head, [*(head.batches if append else ()), batch], schema, notes)
+            self.commit(head, Batches((batch,)), rows.schema, notes)
         else:
             self.folder.remove(batch)
         return count
@@ -143,7 +145,8 @@ class RawLake:
             head, batch = landed.head(), unique_name("batch")
             root.move(f"{holding}/{part}", landed.folder.path_of(batch))
             progress = {"resume_token": tokens[landed.year]} if tokens and landed.year in tokens else {}
-            landed.commit(head, [*head.batches, batch], merge_schemas([head.schema, schema]), head.notes | progress)
+            merged = merge_schemas([head.schema, schema])
+            landed.commit(head, head.batches.with_name(batch), merged, head.notes | progress)
         root.remove(holding)
 
     def adopt(self, dataset: Dataset, rows: DataFrame, unfinished: DataFrame | None = None) -> None:

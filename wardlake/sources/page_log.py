@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.operators.combine import stack
 from wardlake.sources.files import Folder, unique_name
@@ -55,7 +56,10 @@ class PageLog:
             self._served(self.parts[:-1]).write.parquet(self._folder.path_of(merged))
             self.parts[:-1] = [merged]
         if self.parts:
-            outcomes = page_outcomes(stack([verdicts, self.lost()])).join(self._served(self.parts), PAGE, "left_anti")
+            # Pages come roughly in order, so the statistics of most parts show that they hold none of these.
+            lowest, highest = verdicts.agg(F.min("page_id"), F.max("page_id")).first()
+            served = self._served(self.parts).where(F.col("page_id").between(lowest, highest))
+            outcomes = page_outcomes(stack([verdicts, self.lost()])).join(served, PAGE, "left_anti")
         else:
             outcomes = page_outcomes(verdicts)
         self.parts.append(unique_name("log"))

@@ -9,31 +9,32 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wardlake.datasets import API_CURSOR, CURSOR, YEAR, text_schema
 from wardlake.sources.catalog import BATCH
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, scratch_path
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PAGE = ["dataset", "page_id"]
 RESPONSE = ["dataset", "response_id"]
 
-MAX_KEYS = 5_000
-"""More distinct keys than this cannot be a table; the load fails rather than drop any."""
-
 _RESERVED_COLUMNS = {CURSOR, YEAR, BATCH, "page_id", "response_id"}
 _END_OF_BODY = "end of body"
 
+_BODY_SEPARATOR = "\x1e"
+"""A control character that valid JSON never holds unescaped."""
+
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def judge_responses(responses: DataFrame, cursor_key: str = API_CURSOR) -> DataFrame:
     """Add `good` and, for good responses, `record_count`, the records' `keys` and their `last_cursor`."""
     # from_json stops after the first value and would overlook trailing text. Parsing the body as the first
     # of two array elements proves that it ends where it should.
@@ -43,12 +44,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("parsed", F.from_json(framed, "array<array<map<string, string>>>", STRICT_JSON))
         .withColumn("records", F.expr(records))
+        .withColumn("cursor_key", F.lit(cursor_key))
         .selectExpr(
             *responses.columns,
             "records IS NOT NULL AS good",
             "bigint(array_size(records)) AS record_count",
             "array_distinct(flatten(transform(records, record -> map_keys(record)))) AS keys",
-            f"array_max(transform(records, record -> record['{API_CURSOR}'])) AS last_cursor",
+            "array_max(transform(records, record -> record[cursor_key])) AS last_cursor",
         )
     )
 
@@ -59,10 +61,11 @@ class Pull:
 
     responses: DataFrame
     stopped_at: str | None = None
+    cursor_key: str = API_CURSOR
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return judge_responses(self.responses).drop("body")
+        return judge_responses(self.responses, self.cursor_key).drop("body")
 
 
 def page_outcomes(verdicts: DataFrame) -> DataFrame:
@@ -78,10 +81,7 @@ def serving_responses(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def served_keys(pages: DataFrame) -> list[str]:
     """Every key that any record of these pages has: the columns to land."""
-    keys = pages.select(F.explode("keys").alias("key")).distinct().orderBy("key").take(MAX_KEYS + 1)
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"the records have more than {MAX_KEYS} distinct keys")
-    return [row.key for row in keys]
+    return sorted(key for (key,) in pages.select(F.explode("keys")).distinct().collect())
 
 
 def column_for(key: str) -> str:
@@ -103,13 +103,32 @@ def key_for(column: str) -> str:
     return API_CURSOR if column == CURSOR else column
 
 
+def _layers(keys: Sequence[str]) -> dict[str, list[str]]:
+    """The keys in as few named groups as a file schema allows, which cannot hold two that differ only in case."""
+    layers, spellings = defaultdict(list), Counter()
+    for key in keys:
+        layers[f"layer{spellings[key.lower()]}"].append(key)
+        spellings[key.lower()] += 1
+    return layers
+
+
 def records_to_table(responses: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of good responses, and one text column per key, after the columns in `keep`.
 
-    Absent keys and JSON nulls give null; numbers, booleans, arrays and objects give their JSON text.
+    Absent keys and JSON nulls give null; numbers, booleans, arrays and objects give their JSON text as it was
+    served. Spark keeps that text only when it reads JSON from files, so the bodies pass through working space.
     """
-    records = F.from_json("body", ArrayType(text_schema(*keys)), STRICT_JSON)
-    return responses.select(*keep, F.inline(records)).toDF(*keep, *map(column_for, keys))
+    spark, layers = responses.sparkSession, _layers(keys)
+    path = scratch_path(spark, "bodies")
+    bodies = [F.concat(F.lit(f',"{layer}":'), "body") for layer in layers]
+    document = F.concat(F.lit('{"kept":'), F.to_json(F.struct(*keep)), *bodies, F.lit("}"))
+    responses.select(document).write.text(path, lineSep=_BODY_SEPARATOR)
+
+    fields = [StructField(layer, ArrayType(text_schema(*some))) for layer, some in layers.items()]
+    schema = StructType([StructField("kept", responses.select(*keep).schema), *fields])
+    documents = spark.read.options(**STRICT_JSON).json(path, schema, lineSep=_BODY_SEPARATOR, mode="FAILFAST")
+    records = documents.select("kept", F.inline(F.arrays_zip(*layers))).select(*(f"{name}.*" for name in schema.names))
+    return records.toDF(*keep, *(column_for(key) for some in layers.values() for key in some))
 
 
 def served_records(responses: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -10,15 +10,48 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.sources.files import Folder, unique_name
-from wardlake.sources.scratch import scratch_path
+from wardlake.sources.scratch import scratch_path, write_counted
+
+
+def _numbered(number: int) -> str:
+    return f"batch_{number:010d}"
+
+
+@dataclass(frozen=True)
+class Batches:
+    """The folders of a table. Appended ones are numbered, so any number of them is one pair of first and last."""
+
+    named: tuple[str, ...] = ()
+    appended: tuple[tuple[int, int], ...] = ()
+
+    def __iter__(self) -> Iterator[str]:
+        yield from self.named
+        for first, last in self.appended:
+            yield from map(_numbered, range(first, last + 1))
+
+    def __len__(self) -> int:
+        return len(self.named) + sum(last - first + 1 for first, last in self.appended)
+
+    @property
+    def last_number(self) -> int:
+        return self.appended[-1][1] if self.appended else 0
+
+    def with_name(self, name: str) -> Batches:
+        return Batches((*self.named, name), self.appended)
+
+    def with_number(self, number: int) -> Batches:
+        if self.appended and number == self.last_number + 1:
+            return Batches(self.named, (*self.appended[:-1], (self.appended[-1][0], number)))
+        return Batches(self.named, (*self.appended, (number, number)))
 
 
 @dataclass(frozen=True)
@@ -26,7 +59,7 @@ class Commit:
     """One state of a table. Number 0 is the state before the first write."""
 
     number: int = 0
-    batches: tuple[str, ...] = ()
+    batches: Batches = Batches()
     schema: StructType = field(default_factory=StructType)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -66,7 +99,8 @@ class StoredTable:
         if number == 0:
             return Commit()
         saved = json.loads(self.folder.read_text(_commit_file(number)))
-        return Commit(number, tuple(saved["batches"]), StructType.fromJson(saved["schema"]), saved["notes"])
+        batches = Batches(tuple(saved["batches"]), tuple(map(tuple, saved.get("appended", ()))))
+        return Commit(number, batches, StructType.fromJson(saved["schema"]), saved["notes"])
 
     def exists(self) -> bool:
         return self.folder.exists(_commit_file(1))
@@ -75,57 +109,70 @@ class StoredTable:
         head = self.head()
         return self.read_batches(head.batches, head.schema)
 
-    def read_batches(self, batches: Sequence[str], schema: StructType | str) -> DataFrame:
+    def read_batches(self, batches: Iterable[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, batches))
 
     def replace(self, frame: DataFrame, **notes: Any) -> DataFrame:
         """Make `frame`, which may be derived from this table, its whole content; return the stored rows."""
-        head = self.head()
-        batch = self.write_batch(frame)
-        self.commit(head, [batch], frame.schema, notes)
+        head, batch = self.head(), unique_name("batch")
+        frame.write.parquet(self.folder.path_of(batch))
+        self._own_batches.add(batch)
+        self.commit(head, Batches((batch,)), frame.schema, notes)
         return self.read_batches([batch], frame.schema)
 
-    def append(self, frame: DataFrame, **notes: Any) -> None:
-        """Add rows without rewriting any. New columns read as null in older rows."""
+    def append(self, frame: DataFrame, **notes: Any) -> int:
+        """Add rows without rewriting any, and return their number. New columns read as null in older rows."""
         head = self.head()
         schema = merge_schemas([head.schema, frame.schema])
-        self.commit(head, [*head.batches, self.write_batch(frame)], schema, notes)
+        # A stopped or superseded append has left its folder, and its number is passed over.
+        number = next(each for each in count(head.batches.last_number + 1) if not self.folder.exists(_numbered(each)))
+        rows = write_counted(frame, self.folder.path_of(_numbered(number)))["rows"]
+        self.commit(head, head.batches.with_number(number), schema, notes)
+        return rows
+
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The rows in the folders of some values; no other file is listed or read."""
+        head, wanted = self.head(), {f"part={value}" for value in values}
+        return self.read_batches([each for each in head.batches if each.rpartition("/")[2] in wanted], head.schema)
 
     def replace_partitions(self, frame: DataFrame, column: str, values: Iterable[int] | None = None) -> DataFrame:
-        """Write one folder per value of a whole-number column; return the table's rows afterwards.
+        """`write_partitions` by a whole-number column; return the table's rows afterwards."""
+        self.write_partitions(frame.withColumn("part", frame[column]), values)
+        return self.read()
+
+    def write_partitions(self, frame: DataFrame, values: Iterable[int] | None = None, **notes: Any) -> None:
+        """Write one folder per value of the whole-number column `part`, which is not stored itself.
 
         The folders replace those of `values` and leave all others untouched. By default they replace all.
         """
         head = self.head()
         batch = unique_name("batch")
-        frame.withColumn("part", frame[column]).write.partitionBy("part").parquet(self.folder.path_of(batch))
+        frame.write.partitionBy("part").parquet(self.folder.path_of(batch))
         parts = self.folder.subfolders(batch)
         kept = []
         if values is not None:
             replaced = {*parts, *(f"part={value}" for value in values)}
             kept = [old for old in head.batches if old.rpartition("/")[2] not in replaced]
-        batches = kept + [f"{batch}/{part}" for part in parts]
-        self.commit(head, batches, frame.schema, {})
-        return self.read_batches(batches, frame.schema)
-
-    def write_batch(self, frame: DataFrame) -> str:
-        """Write a batch that no reader sees until a commit names it."""
-        batch = unique_name("batch")
-        frame.write.parquet(self.folder.path_of(batch))
-        self._own_batches.add(batch)
-        return batch
+        written = [f"{batch}/{part}" for part in parts]
+        self._own_batches.update(written)
+        self.commit(head, Batches((*kept, *written)), frame.drop("part").schema, notes)
+        if not written:
+            self.folder.remove(batch)
 
-    def commit(self, previous: Commit, batches: Sequence[str], schema: StructType, notes: dict[str, Any]) -> None:
+    def commit(self, previous: Commit, batches: Batches, schema: StructType, notes: dict[str, Any]) -> None:
         """Make `batches` the table. Fails if another commit has followed `previous` meanwhile.
 
         Batches that this object wrote are removed once two commits in a row have left them out, which keeps
         a long stream from piling up copies and gives running readers one commit of grace.
         """
-        record = {"batches": list(batches), "schema": schema.jsonValue(), "notes": notes}
+        record = {"batches": batches.named, "appended": batches.appended, "schema": schema.jsonValue(), "notes": notes}
         self.folder.publish_text(_commit_file(previous.number + 1), json.dumps(record))
-        for batch in self._own_batches - {*batches, *previous.batches}:
-            self.folder.remove(batch)
-            self._own_batches.remove(batch)
+        superseded = self._own_batches - {*batches.named, *previous.batches.named}
+        self._own_batches -= superseded
+        in_use = {batch.partition("/")[0] for batch in self._own_batches}
+        for batch in superseded:
+            folder = batch.partition("/")[0]
+            self.folder.remove(batch if folder in in_use else folder)
 
     def unused_batches(self) -> list[str]:
         """Paths of superseded and abandoned batches, for a storage retention policy to expire."""
