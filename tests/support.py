@@ -35,6 +35,11 @@ TABLES = {
         ("http_status", pa.int32()),
         ("body", pa.string()),
     ],
+    "api_queries": [
+        ("page_id", pa.int64()),
+        *_texts("dataset", "after_cursor", "through_cursor"),
+        ("row_offset", pa.int64()),
+    ],
     "request_feed": [("feed_id", pa.int64()), ("received_at", pa.timestamp("us")), *_texts(*REQUESTS.columns)],
     "resume_tokens": _texts("dataset", "run_year", "last_cursor"),
 }

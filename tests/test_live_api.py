@@ -4,6 +4,7 @@ import json
 import re
 import sqlite3
 import sys
+from collections import Counter
 from contextlib import closing
 from dataclasses import replace
 from io import BytesIO
@@ -17,7 +18,7 @@ from tests.support import rows_of
 from wardlake.datasets import LOTS, REQUESTS, START_CURSOR
 from wardlake.plans.ingest import ingest_dataset
 from wardlake.quality.api_audits import fetch_retry_report
-from wardlake.sources.api import ApiError, ApiSettings, Connection, LiveApi, send
+from wardlake.sources.api import PAGES_PER_RANGE, ApiError, ApiSettings, Connection, LiveApi, send
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,8 +50,22 @@ def answer_query(request, timeout):
         return 200, json.dumps([dict(row) for row in rows])
 
 
-def fails_after_c(request, timeout):
-    return (503, "busy") if b"row-c" in request.data else answer_query(request, timeout)
+def fails_for(*keys):
+    """A transport that cannot serve the pages which hold any of these records."""
+
+    def transport(request, timeout):
+        status, body = answer_query(request, timeout)
+        return (503, "busy") if any(f'"unique_key": "{key}"' in body for key in keys) else (status, body)
+
+    return transport
+
+
+def serves_at_most(rows):
+    def transport(request, timeout):
+        status, body = answer_query(request, timeout)
+        return status, json.dumps(json.loads(body)[:rows]) if b"SELECT *" in request.data else body
+
+    return transport
 
 
 def ingest(landed, transport=answer_query, **settings):
@@ -65,7 +80,7 @@ def test_each_row_is_pulled_once_although_ties_span_pages(warehouse, dataset, pa
 
 def test_a_pull_with_a_lost_page_continues_there(warehouse):
     landed = warehouse.lake.year(REQUESTS, "2026")
-    assert ingest(landed, fails_after_c) == ("load", 1, "abcghij")
+    assert ingest(landed, fails_for("d")) == ("load", 1, "abefghij")
     assert landed.resume_token() == START_CURSOR
     assert ingest(landed) == ("resume", 0, "abcdefghij")
     assert landed.resume_token() is None
@@ -80,23 +95,56 @@ def test_a_saved_cursor_limits_the_pull_and_the_load_completes(warehouse, day, k
 
 
 def test_capped_pulls_keep_ties_together_and_wait_for_lost_pages(warehouse):
-    landed = warehouse.lake.year(REQUESTS, "2026")
-    assert ingest(landed, fails_after_c, row_cap=3) == ("load", 1, "abc")
-    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdef")
+    landed = warehouse.lake.year(replace(REQUESTS, row_cap=3), "2026")
+    assert ingest(landed, fails_for("d")) == ("load", 1, "abef")
+    assert ingest(landed) == ("resume", 0, "abcdef")
     assert landed.resume_token() == "2025-01-02T00:00:00.000"
-    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdefghi")
-    assert ingest(landed, row_cap=3) == ("resume", 0, "abcdefghij")
-    assert ingest(landed, row_cap=3) == ("skip", 0, "abcdefghij")
+    assert ingest(landed) == ("resume", 0, "abcdefghi")
+    assert ingest(landed) == ("resume", 0, "abcdefghij")
+    assert ingest(landed) == ("skip", 0, "abcdefghij")
 
 
 def test_a_live_pull_can_be_audited_from_the_warehouse(spark, warehouse):
-    ingest(warehouse.lake.year(REQUESTS, "2026"), fails_after_c)
+    ingest(warehouse.lake.year(REQUESTS, "2026"), fails_for("d"))
     report = fetch_retry_report(spark, warehouse.root)
     assert rows_of(report, "dataset", "response_count", "outcome") == [("requests", 3, "lost")]
 
 
 def test_the_year_window_includes_its_first_instant_only(warehouse):
-    assert ingest(warehouse.lake.year(REQUESTS, "2026"), created_in_run_year=True) == ("load", 0, "b")
+    assert ingest(warehouse.lake.year(replace(REQUESTS, created_in_run_year=True), "2026")) == ("load", 0, "b")
+
+
+def test_another_cursor_column_pages_and_resumes(warehouse):
+    landed = warehouse.lake.year(replace(LOTS, cursor="created_date", row_cap=2), "2026")
+    assert (ingest(landed), landed.resume_token()) == (("load", 0, "ab"), CREATED[1])
+    assert (ingest(landed), landed.resume_token()) == (("resume", 0, "abcdefghij"), None)
+
+
+@pytest.mark.parametrize("dataset", [LOTS, REQUESTS], ids=["snapshot", "cursor"])
+def test_short_pages_are_continued(warehouse, dataset):
+    assert ingest(warehouse.lake.year(dataset, "2026"), serves_at_most(3), page_size=5) == ("load", 0, "abcdefghij")
+
+
+def test_a_snapshot_with_fewer_rows_than_counted_stays_unfinished(warehouse):
+    landed = warehouse.lake.year(replace(LOTS, columns=("unique_key",)), "2026")
+    assert ingest(landed, serves_at_most(0), page_size=5) == ("load", 2, "")
+    assert ingest(landed, page_size=5) == ("resume", 0, "abcdefghij")
+
+
+def test_a_resumed_snapshot_fetches_only_its_lost_pages(warehouse):
+    landed = warehouse.lake.year(LOTS, "2026")
+    assert ingest(landed, fails_for("a", "c")) == ("load", 2, "efghij")
+    assert ingest(landed, fails_for(*"cegi")) == ("resume", 1, "abefghij")
+    assert ingest(landed, fails_for(*"aegi")) == ("resume", 0, "abcdefghij")
+
+
+def test_cursor_ranges_hold_equally_many_rows_although_half_the_rows_tie(warehouse):
+    landed = warehouse.lake.year(REQUESTS, "2026")
+    ingest(landed)
+    rows = Counter()
+    for page in landed.response_log().read().collect():
+        rows[page.page_id // PAGES_PER_RANGE] += len(json.loads(page.body))
+    assert list(rows.values()) == [2] * 5
 
 
 def scripted(outcomes, **settings):
@@ -109,8 +157,8 @@ def scripted(outcomes, **settings):
             raise outcome
         return outcome
 
-    connection = Connection(replace(SETTINGS, transport=transport, sleep=waits.append, **settings), "lots", 4)
-    return connection, requests, waits
+    settings = replace(SETTINGS, transport=transport, sleep=waits.append, **settings)
+    return Connection(settings, replace(LOTS, retries=4), "2026"), requests, waits
 
 
 def test_waits_double_and_each_request_has_a_fresh_budget():
@@ -137,7 +185,7 @@ def test_connections_share_the_rate_limit():
 def test_a_refusal_or_an_unplannable_pull_fails_the_job(outcomes, attempts):
     connection, requests, _ = scripted(outcomes)
     with pytest.raises(ApiError):
-        connection.summarize("count(*)")
+        connection.row_count({})
     assert len(requests) == attempts
 
 

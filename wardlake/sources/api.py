@@ -1,9 +1,10 @@
 """Pulling datasets from the live HTTP API, with the executors doing the fetching.
 
-A pull is planned as a table of first pages. A snapshot is cut into numbered pages. A dataset with a cursor is
-cut into disjoint cursor ranges, and each range is paged on (cursor, row id) without an offset, so neither
-ties at a page edge nor rows that change meanwhile make it skip other rows. Every response, failed or not,
-goes to a stored log; landing works from that log, and an unfinished pull continues at its lost pages.
+A pull is planned as a table of first pages. A snapshot is cut into stretches of rows, and a short page is continued
+until its stretch is full. A dataset with a cursor is cut into ranges of equally many rows, and each range is paged
+on (cursor, row id) without an offset, so neither ties nor rows that change meanwhile make it skip other rows.
+Every response, failed or not, goes to a stored log; landing works from that log, and an unfinished pull keeps it
+and fetches only its lost pages.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.datasets import API_CURSOR, START_CURSOR
+from wardlake.datasets import FROM_THE_START, Dataset
 from wardlake.operators.incremental import high_water_mark
 from wardlake.session import small_frame
 from wardlake.sources.lake import LandedYear
-from wardlake.sources.pages import Pull
+from wardlake.sources.pages import Pull, key_for
 
 ROW_ID = ":id"
 """The API's own unique row id. Dataset keys may be null or repeated, so they cannot order a page."""
@@ -45,7 +46,7 @@ RANGES_PER_CONNECTION = 8
 PAGES_PER_RANGE = 2**32
 RESPONSES_IN_MEMORY = 32
 
-_FETCH_SCHEMA = (
+FETCH_SCHEMA = (
     "page_id bigint, position string, attempt int, fetched_at timestamp_ntz, http_status int, body string,"
     " answered boolean"
 )
@@ -53,6 +54,8 @@ _FETCH_SCHEMA = (
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Position = dict[str, Any]
+
 
 class ApiError(RuntimeError):
     """The API refused the credentials, or a pull could not be planned."""
@@ -72,8 +75,6 @@ class ApiSettings:
     """How to reach the API. `resources` maps dataset names to the API's ids for them.
 
     Each dataset's pull uses at most `connections` tasks, which together stay within `requests_per_second`.
-    With `created_in_run_year`, datasets that have a creation time are limited to the run year's records.
-    With `row_cap`, a dataset that has a cursor stops after that many rows, and the next run continues there.
     """
 
     base_url: str
@@ -84,8 +85,6 @@ class ApiSettings:
     requests_per_second: float = 8.0
     timeout_seconds: float = 30.0
     first_wait_seconds: float = 5.0
-    created_in_run_year: bool = False
-    row_cap: int | None = None
     transport: Callable[[Request, float], tuple[int, str]] = send
     sleep: Callable[[float], None] = time.sleep
 
@@ -112,13 +111,22 @@ def _quoted(value: object) -> str:
 
 
 class Connection:
-    """One task's line to one dataset. It spaces its requests and retries each within its own budget."""
+    """One task's line to one dataset's run year. It spaces its requests and retries each within its own budget.
+
+    A page's `position` says which rows it asks for: those above the cursor `after` and up to the cursor `through`,
+    with ties on either decided by `after_id` and `through_id`, and from row `offset` up to row `end`. Any of these
+    may be absent. A position with an offset and no end is a single page.
+    """
 
-    def __init__(self, settings: ApiSettings, dataset: str, retries: int, conditions: Iterable[str] = ()):
+    def __init__(self, settings: ApiSettings, dataset: Dataset, year: str):
         self._settings = settings
-        self._url = f"{settings.base_url.rstrip('/')}/{settings.resources[dataset]}/query.json"
-        self._retries = retries
-        self._conditions = list(conditions)
+        self._url = f"{settings.base_url.rstrip('/')}/{settings.resources[dataset.name]}/query.json"
+        self._retries = dataset.retries
+        self._cursor = key_for(dataset.cursor) if dataset.has_cursor else None
+        self._order = ", ".join(filter(None, (self._cursor, ROW_ID)))
+        created = dataset.created_column
+        window = [f"{created} >= '{year}-01-01'", f"{created} < '{int(year) + 1}-01-01'"]
+        self._conditions = window if dataset.created_in_run_year else []
         self._free_at = 0.0
 
     def _ask_once(self, query: str) -> Answer:
@@ -155,43 +163,60 @@ class Connection:
             raise ApiError(f"{self._url} gave no usable answer to plan with (status {answer.status})")
         return answer.records
 
-    def summarize(self, aggregates: str, *conditions: str) -> dict[str, Any]:
-        """The one record of an aggregate query."""
-        records = self._records_for_planning(f"SELECT {aggregates}{self._where(*conditions)}")
+    def row_count(self, position: Position) -> int:
+        """How many rows the API now has at a position."""
+        records = self._records_for_planning(f"SELECT count(*) AS row_count{self._where(position)}")
         if not records:
-            raise ApiError(f"{self._url} answered an aggregate query with no record")
-        return records[0]
+            raise ApiError(f"{self._url} answered a count with no record")
+        return int(records[0]["row_count"])
 
-    def cursor_of_row(self, number: int, *conditions: str) -> str | None:
-        """The cursor of the row with this number, from 1, in cursor order; None if there are fewer rows."""
-        query = f"SELECT {API_CURSOR}{self._where(*conditions)} ORDER BY {API_CURSOR} LIMIT 1 OFFSET {number - 1}"
-        return next((record[API_CURSOR] for record in self._records_for_planning(query)), None)
-
-    def _where(self, *conditions: str) -> str:
-        conditions = (*self._conditions, *conditions)
+    def nth_row(self, number: int, position: Position) -> tuple[str, str]:
+        """The cursor and id of the row with this number, from 1, at a position."""
+        query = f"SELECT {self._order}{self._where(position)} ORDER BY {self._order} LIMIT 1 OFFSET {number - 1}"
+        records = self._records_for_planning(query)
+        if not records:
+            raise ApiError(f"{self._url} has lost rows while the pull was planned")
+        return records[0][self._cursor], records[0][ROW_ID]
+
+    def _above(self, position: Position, bound: str) -> str:
+        cursor = _quoted(position[bound])
+        if f"{bound}_id" not in position:
+            return f"({self._cursor} > {cursor})"
+        tied = f"{self._cursor} = {cursor} AND {ROW_ID} > {_quoted(position[f'{bound}_id'])}"
+        return f"({self._cursor} > {cursor} OR ({tied}))"
+
+    def _where(self, position: Position) -> str:
+        conditions = list(self._conditions)
+        if "after" in position:
+            conditions.append(self._above(position, "after"))
+        if "through" in position:
+            conditions.append(f"NOT {self._above(position, 'through')}")
         return f" WHERE {' AND '.join(conditions)}" if conditions else ""
 
-    def _page_query(self, position: dict[str, Any]) -> str:
-        limit = f"LIMIT {self._settings.page_size}"
-        if "offset" in position:
-            return f"SELECT *{self._where()} ORDER BY {ROW_ID} {limit} OFFSET {position['offset']}"
-        after = _quoted(position["after"])
-        ahead = f"{API_CURSOR} > {after}"
-        if "after_id" in position:
-            ahead = f"({ahead} OR ({API_CURSOR} = {after} AND {ROW_ID} > {_quoted(position['after_id'])}))"
-        in_range = self._where(ahead, f"{API_CURSOR} <= {_quoted(position['through'])}")
-        return f"SELECT *, {API_CURSOR}, {ROW_ID}{in_range} ORDER BY {API_CURSOR}, {ROW_ID} {limit}"
-
-    def _follow(self, page_id: int, position: dict[str, Any]) -> Iterator[tuple]:
-        """The responses for one page and, in a cursor range, for the pages after it up to the first lost one."""
-        while True:
+    def _page_query(self, position: Position) -> str:
+        size = position["end"] - position["offset"] if "end" in position else self._settings.page_size
+        offset = f" OFFSET {position['offset']}" if "offset" in position else ""
+        return f"SELECT *, {self._order}{self._where(position)} ORDER BY {self._order} LIMIT {size}{offset}"
+
+    def _next_position(self, position: Position, records: list[dict[str, Any]]) -> Position | None:
+        if "offset" not in position:
+            return position | {"after": records[-1][self._cursor], "after_id": records[-1][ROW_ID]}
+        offset = position["offset"] + len(records)
+        return position | {"offset": offset} if offset < position.get("end", 0) else None
+
+    def _ends_early(self, position: Position) -> bool:
+        """Whether an empty page leaves out rows that were planned and that the API still counts."""
+        return "end" in position and self.row_count(position) > position["offset"]
+
+    def _follow(self, page_id: int, position: Position | None) -> Iterator[tuple]:
+        """The responses for one page and for the pages that continue it, up to the first lost one."""
+        while position:
             for attempt, (status, body, records) in enumerate(self.ask(self._page_query(position))):
+                if records == [] and self._ends_early(position):
+                    body = records = None
                 now = datetime.now(UTC).replace(tzinfo=None)
                 yield page_id, json.dumps(position), attempt, now, status, body, records is not None
-            if "offset" in position or not records:
-                return
-            page_id += 1
-            position = position | {"after": records[-1][API_CURSOR], "after_id": records[-1][ROW_ID]}
+            page_id, position = page_id + 1, self._next_position(position, records) if records else None
 
     def fetch(self, first_pages: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Fetch a task's share of the plan, handing the responses on a few at a time."""
@@ -205,76 +230,66 @@ class Connection:
             yield pd.DataFrame(chunk)
 
 
+def as_response_log(fetched: DataFrame, dataset: Dataset, first_id: int = 0) -> DataFrame:
+    """What connections have fetched, with its dataset and with ids that follow the order of the attempts."""
+    response_id = F.monotonically_increasing_id() + first_id
+    return fetched.withColumns({"dataset": F.lit(dataset.name), "response_id": response_id})
+
+
 class LiveApi:
-    """The API as a source of response logs: pass `LiveApi(settings).pull` to the ingest."""
+    """The API as a source of response logs: pass `LiveApi(settings).pull` to the ingest.
+
+    The API cannot page past a null, so a pull by cursor takes only the rows that have one.
+    """
 
     def __init__(self, settings: ApiSettings):
         self._settings = settings
 
-    def connect(self, landed: LandedYear) -> Connection:
-        """The connection that plans a year's pull, and of which each task gets a copy."""
-        return Connection(self._settings, landed.dataset.name, landed.dataset.retries, self._year_window(landed))
-
     def pull(self, landed: LandedYear) -> Pull:
         """Fetch what a year still needs, and return all responses since its saved cursor."""
         spark, dataset, log = landed.spark, landed.dataset, landed.response_log()
-        connection = self.connect(landed)
-        after = landed.resume_token() or START_CURSOR
+        connection, token = Connection(self._settings, dataset, landed.year), landed.resume_token()
+        after = max(token or FROM_THE_START, dataset.start_cursor or FROM_THE_START) if dataset.has_cursor else None
 
         def fetched(first_pages: DataFrame, first_id: int = 0) -> DataFrame:
-            return (
-                first_pages.repartition(self._settings.connections)
-                .sortWithinPartitions("page_id")
-                .mapInPandas(connection.fetch, _FETCH_SCHEMA)
-                .withColumn("dataset", F.lit(dataset.name))
-                .withColumn("response_id", F.monotonically_increasing_id() + first_id)
-            )
-
-        if not dataset.has_cursor:
-            log.replace(fetched(self.snapshot_pages(landed, connection)))
-        elif (notes := log.head().notes).get("after") == after:
+            shares = first_pages.repartition(self._settings.connections).sortWithinPartitions("page_id")
+            return as_response_log(shares.mapInPandas(connection.fetch, FETCH_SCHEMA), dataset, first_id)
+
+        if token is not None and log.exists() and (notes := log.head().notes).get("after") == after:
             earlier = log.read()
             lost = earlier.groupBy("page_id", "position").agg(F.bool_or("answered").alias("ok")).where("NOT ok")
             log.append(fetched(lost, (high_water_mark(earlier, "response_id") or 0) + 1), **notes)
+        elif dataset.has_cursor:
+            ranges, stopped_at = self._cursor_ranges(spark, connection, after, dataset.row_cap)
+            log.replace(fetched(ranges), after=after, stopped_at=stopped_at)
         else:
-            bounds, stopped_at = self._range_bounds(connection, after)
-            log.replace(fetched(self._cursor_ranges(spark, bounds)), after=after, stopped_at=stopped_at)
+            log.replace(fetched(self._snapshot_pages(spark, connection)))
         return Pull(log.read(), log.head().notes.get("stopped_at"))
 
-    def _year_window(self, landed: LandedYear) -> list[str]:
-        created = landed.dataset.created_column
-        if not (created and self._settings.created_in_run_year):
-            return []
-        year = int(landed.year)
-        return [f"{created} >= '{year}-01-01'", f"{created} < '{year + 1}-01-01'"]
-
-    def snapshot_pages(self, landed: LandedYear, connection: Connection) -> DataFrame:
-        """The plan for a dataset without a cursor: one `page_id` and `position` for each page that it now has."""
-        rows, size = int(connection.summarize("count(*) AS row_count")["row_count"]), self._settings.page_size
-        offsets = landed.spark.range(0, rows, size)
-        return offsets.selectExpr(f"id div {size} AS page_id", "to_json(map('offset', id)) AS position")
+    def _snapshot_pages(self, spark: SparkSession, connection: Connection) -> DataFrame:
+        """The plan for a dataset without a cursor: a stretch of one page for all rows that it now has."""
+        rows, size = connection.row_count({}), self._settings.page_size
+        return spark.range(0, rows, size).selectExpr(
+            "id AS page_id", f"to_json(map('offset', id, 'end', least(id + {size}, {rows}))) AS position"
+        )
 
-    def _range_bounds(self, connection: Connection, after: str) -> tuple[list[str], str | None]:
-        """Cursors that cut the pull into equal stretches of time, and the last of them if the row cap set it.
+    def _cursor_ranges(
+        self, spark: SparkSession, connection: Connection, after: str, cap: int | None
+    ) -> tuple[DataFrame, str | None]:
+        """The plan for the rows above a cursor, and the cursor at which it ends if the row cap has set that.
 
-        The end is fixed now, so that a retried task reads the same range.
+        The end is fixed now, so that a retried task reads the same range. With no rows, one empty range lets the
+        load see an answer and complete.
         """
-        ahead, cap = f"{API_CURSOR} > {_quoted(after)}", self._settings.row_cap
-        span = connection.summarize(f"min({API_CURSOR}) AS oldest, max({API_CURSOR}) AS newest", ahead)
-        if not span.get("newest"):
-            # With nothing above the cursor, one empty range lets the load see an answer and complete.
-            return [after, after], None
-        end = (connection.cursor_of_row(cap, ahead) if cap else None) or span["newest"]
-        first, last = (datetime.fromisoformat(cursor).replace(tzinfo=None) for cursor in (span["oldest"], end))
-        count = self._settings.connections * RANGES_PER_CONNECTION
-        cuts = {first + (last - first) * step / count for step in range(1, count)} - {last}
-        bounds = [after, *sorted({cut.isoformat(timespec="milliseconds") for cut in cuts}), end]
-        return bounds, None if end == span["newest"] else end
-
-    @staticmethod
-    def _cursor_ranges(spark: SparkSession, bounds: list[str]) -> DataFrame:
-        ranges = [
-            (number * PAGES_PER_RANGE, json.dumps({"after": low, "through": high}))
-            for number, (low, high) in enumerate(pairwise(bounds))
-        ]
-        return small_frame(spark, ranges, "page_id bigint, position string")
+        waiting = connection.row_count({"after": after})
+        end = connection.nth_row(min(cap or waiting, waiting), {"after": after})[0] if waiting else after
+        whole = {"after": after, "through": end}
+        rows = connection.row_count(whole)
+        count = min(self._settings.connections * RANGES_PER_CONNECTION, rows // self._settings.page_size)
+        cuts = [connection.nth_row(rows * step // count, whole) for step in range(1, count)]
+        positions = (
+            dict([*zip(("after", "after_id"), low), *zip(("through", "through_id"), high)])
+            for low, high in pairwise([[after], *cuts, [end]])
+        )
+        plan = [(number * PAGES_PER_RANGE, json.dumps(position)) for number, position in enumerate(positions)]
+        return small_frame(spark, plan, "page_id bigint, position string"), end if cap and rows < waiting else None
