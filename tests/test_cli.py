@@ -1,6 +1,7 @@
 """The commands, in the order in which an operator would use them."""
 
 import shutil
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,13 +74,14 @@ def test_a_job_takes_its_settings_and_keeps_its_tables(spark, tiny_dir, tmp_path
     with pytest.raises(SystemExit, match="last"):
         main([*backfill, "years=last"])
     assert main(["jobs", "yearly_ingest"]) == 0
-    assert "Settings: output_dir=None run_date=2026-01-01" in capsys.readouterr().out
+    assert f"Settings: output_dir=None run_date={date.today()}" in capsys.readouterr().out
 
 
 def test_every_default_setting_can_be_given_as_text():
     for job in folder_jobs().values():
         defaults = {name: each.default for name, each in job_settings(job).items() if each.default is not None}
-        assert read_settings(job, [f"{name}={value}" for name, value in defaults.items()]) == defaults
+        settings = read_settings(job, [f"{name}={value}" for name, value in defaults.items()])
+        assert settings == {name: each.default for name, each in job_settings(job).items()}
 
 
 def test_streams_catch_up_with_their_inbox_and_can_be_queried(spark, tiny_dir, tmp_path):

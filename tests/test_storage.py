@@ -13,9 +13,9 @@ from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.plans.transform import publish_licenses
 from wardlake.session import small_frame
 from wardlake.sources.files import Folder, unique_name
+from wardlake.sources.keyed import KeyedTable
 from wardlake.sources.scratch import discard_scratch, materialize, materialize_measured, shared_folder
-from wardlake.sources.stored import StoredTable
-from wardlake.sources.upserts import UpsertTable
+from wardlake.sources.stored import Batches, StoredTable
 from wardlake.sources.warehouse import Warehouse, drop_scratch_schemas
 
 
@@ -50,10 +50,10 @@ def test_appends_add_columns_but_refuse_a_changed_type(spark, table):
 def test_the_last_of_any_number_of_commits_is_found_and_a_stale_writer_fails(spark, table):
     schema, stale = spark.range(1).schema, table.head()
     for number in range(1, 11):
-        table.commit(table.head(), [], schema, {"number": number})
+        table.commit(table.head(), Batches(), schema, {"number": number})
         assert (table.head().number, table.head().notes) == (number, {"number": number})
     with pytest.raises(FileExistsError):
-        table.commit(stale, [], schema, {})
+        table.commit(stale, Batches(), schema, {})
 
 
 def test_only_batches_of_the_same_writer_are_ever_removed(spark, table):
@@ -66,15 +66,31 @@ def test_only_batches_of_the_same_writer_are_ever_removed(spark, table):
     assert len(table.unused_batches()) == 2
 
 
-def test_upserts_keep_the_greatest_version_across_merges_of_batches(spark, table, monkeypatch):
-    monkeypatch.setattr("wardlake.sources.upserts.MAX_BATCHES", 2)
-    keyed = UpsertTable(table, ["key"], ["version"])
-    keyed.upsert(spark.range(5000).selectExpr("id AS key", "5 AS version", "'seed' AS label"))
-    for row in [(1, 9, "new"), (1, 7, "late"), (2, 4, "stale"), (3, 5, "tie"), (None, 1, "keyless")]:
-        keyed.upsert(small_frame(spark, [row], "key bigint, version int, label string"))
-    assert_rows(keyed.read().where("label <> 'seed'"), [(1, 9, "new"), (3, 5, "tie"), (None, 1, "keyless")])
-    assert keyed.read().count() == 5001
-    assert len(table.head().batches) <= 2
+def test_a_commit_does_not_grow_with_earlier_appends(spark, table, tmp_path):
+    with stopping_at_commit("numbers"):
+        table.append(spark.range(99))
+    for number in range(6):
+        table.append(spark.range(number, number + 1))
+    assert_rows(table.read(), spark.range(6))
+    assert len({path.stat().st_size for path in tmp_path.glob("numbers/_commits/*.json")}) == 1
+
+
+def test_a_merge_keeps_the_greatest_version_and_touches_only_its_partition(spark, table, tmp_path):
+    keyed = KeyedTable(table, 8, ["key"], ["version"], block="key div 100")
+    keyed.merge(spark.range(5000).selectExpr("id AS key", "5 AS version", "'seed' AS label"))
+    (own_file,) = keyed.matching(small_frame(spark, [(1,)], "key bigint"), "key").inputFiles()
+    others = {path: path.read_bytes() for path in tmp_path.rglob("part-*") if not own_file.endswith(str(path))}
+    assert len(others) == 7
+    # Deliberately corrupted for the test: a merge that read any other partition would fail.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    for row in [(1, 9, "new"), (1, 7, "late"), (2, 4, "stale"), (3, 5, "tie"), (4, 6, "gone")]:
+        keyed.merge(small_frame(spark, [row], "key bigint, version int, label string"), keep="label <> 'gone'")
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_rows(table.read().where("label <> 'seed'"), [(1, 9, "new"), (3, 5, "tie")])
+    assert table.read().count() == table.read().select("key").distinct().count() == 4999
+    assert len(list(tmp_path.rglob("part-*"))) == 9
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -132,7 +148,7 @@ def test_bare_year_folders_become_one_table_and_later_years_show_after_a_refresh
             ("2", None, "20001", "2024"),
         ]
     leave_file(tmp_path, "lots", "2025", {"bbl": ["3"], "flood": ["1"]})
-    warehouse.lake.year(LOTS, "2024").land(small_frame(spark, [("4",)], "bbl string"), append=True)
+    warehouse.lake.year(LOTS, "2024").append(small_frame(spark, [("4",)], "bbl string"))
     warehouse.register_lake()
     expected = [("1", None, "2023"), ("2", None, "2024"), ("3", "1", "2025"), ("4", None, "2024")]
     assert rows_of(warehouse.raw(LOTS), "bbl", "flood", YEAR) == expected

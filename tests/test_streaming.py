@@ -1,6 +1,5 @@
 """Stream jobs give the same result after stops, restarts, replays and any arrival order."""
 
-import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,12 +10,13 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     plan_of,
+    raw_frame,
     rows_of,
     run_sql,
     stopping_at_commit,
     write_folder,
 )
-from wardlake.datasets import REQUESTS
+from wardlake.datasets import REQUESTS, YEAR
 from wardlake.models.readers import current_lots, staged_licenses
 from wardlake.portable_sql import complete, statement
 from wardlake.sources.files import Folder
@@ -59,6 +59,7 @@ def run_with_mishaps(make_job, root: Path, deliveries, stop_at: str | None = Non
         (SlidingComplaintCounts, "stream_sliding_complaint_counts", "/counts"),
         (StatusTracker, "stream_status_changes", "/summaries"),
         (OverdueList, "stream_overdue_requests", "/overdue_requests"),
+        (OverdueList, "stream_overdue_requests", "/waiting_requests"),
     ],
 )
 def test_live_tables(spark, odd_dir, tmp_path, job, name, stop_at):
@@ -75,13 +76,26 @@ def test_sliding_counts_take_times_of_any_century(spark, tmp_path):
     assert_matches_sql(counts, data_dir, statement("stream_sliding_complaint_counts"))
 
 
-def test_enrichment(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_enrichment_leaves_no_tables_of_its_batches_behind(spark, odd_dir, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("wardlake.operators.lookup.BROADCAST_ROWS", broadcast_rows)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables_before = len(list(shared.glob("*/step_*")))
     job = LotEnrichment(spark, current_lots(spark, odd_dir), staged_licenses(spark, odd_dir), str(tmp_path))
-    run_with_mishaps(lambda: job, tmp_path, newest_first(odd_dir))
-    # A stop in mid-batch leaves data files that no finished batch lists.
-    for path in list(tmp_path.glob("enriched_requests/part-*")):
-        shutil.copy(path, path.with_name(f"stopped-{path.name}"))
-    assert_matches_sql(job.result(), odd_dir, statement("stream_enrich_with_lots"))
+    result = run_with_mishaps(lambda: job, tmp_path, newest_first(odd_dir), "/enriched_requests")
+    assert_matches_sql(result, odd_dir, statement("stream_enrich_with_lots"))
+    assert len(list(shared.glob("*/step_*"))) == tables_before + 2
+
+
+def test_the_upserted_table_takes_in_a_later_extract(spark, warehouse):
+    job = RequestUpsert(spark)
+    for year, status in (("2025", "Open"), ("2026", "Closed")):
+        extract = raw_frame(spark, REQUESTS, [{"unique_key": "1", "status": status, YEAR: year}])
+        warehouse.lake.import_rows(REQUESTS, extract)
+        job.seed_from(warehouse.lake)
+        job.seed_from(warehouse.lake)
+        assert rows_of(job.result(), "request_id", "request_status") == [("1", status)]
+    assert job.requests.table.head().number == 2
 
 
 def test_upsert_and_its_keyless_rows(spark, odd_dir, tmp_path):

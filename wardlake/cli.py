@@ -13,8 +13,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.datasets import DATASETS, REQUESTS, dataset_named, run_year
-from wardlake.jobs import Job, folder_jobs, job_settings, read_settings
+from wardlake.datasets import DATASETS, Dataset, dataset_named, run_year
+from wardlake.jobs import Job, folder_jobs, read_settings
 from wardlake.models.readers import identified_lots, staged_licenses
 from wardlake.plans.compaction import compact_dataset
 from wardlake.plans.ingest import PageSource, ingest_year, recorded
@@ -78,12 +78,26 @@ def _page_source(options: Namespace) -> PageSource:
         page_size=options.page_size,
         connections=options.connections,
         requests_per_second=options.requests_per_second,
-        created_in_run_year=options.created_in_run_year,
-        row_cap=options.row_cap,
     )
     return LiveApi(settings).pull
 
 
+def _datasets(options: Namespace) -> list[Dataset]:
+    """The datasets with the cursor columns, row caps and year windows that the command line gives them."""
+    cursors, caps = dict(options.cursor), dict(options.row_cap)
+
+    def configured(dataset: Dataset) -> Dataset:
+        settings = {"created_in_run_year": dataset.name in options.created_in_run_year}
+        if dataset.name in cursors:
+            settings |= {"cursor": cursors[dataset.name], "start_cursor": None}
+        return replace(dataset, row_cap=int(caps[dataset.name]) if dataset.name in caps else None, **settings)
+
+    try:
+        return list(map(configured, DATASETS))
+    except ValueError as problem:
+        raise SystemExit(str(problem)) from None
+
+
 def adopt(options: Namespace) -> None:
     """Copy the years that another system has landed, and that the lake lacks, into the lake."""
     warehouse = _warehouse(options)
@@ -97,7 +111,7 @@ def adopt(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Skip, resume or load each dataset for the run year, verify the files and register the raw tables."""
-    _show(ingest_year(_warehouse(options), _page_source(options), options.run_date))
+    _show(ingest_year(_warehouse(options), _page_source(options), options.run_date, datasets=_datasets(options)))
 
 
 def transform(options: Namespace) -> None:
@@ -119,7 +133,7 @@ def check(options: Namespace) -> None:
 
 def year(options: Namespace) -> None:
     """Ingest, transform and check in one run, and show the flagship mart."""
-    _show(run_whole_year(_warehouse(options), _page_source(options), options.run_date))
+    _show(run_whole_year(_warehouse(options), _page_source(options), options.run_date, datasets=_datasets(options)))
 
 
 def audit(options: Namespace) -> None:
@@ -165,8 +179,8 @@ def stream(options: Namespace) -> None:
     """Run a stream job over an inbox: once to catch up, or continuously with --every."""
     warehouse = _warehouse(options)
     job = _stream_job(warehouse, options.name, options.run_date, options.inbox)
-    if isinstance(job, RequestUpsert) and not job.requests.table.exists():
-        job.seed(warehouse.lake.read(REQUESTS))
+    if isinstance(job, RequestUpsert):
+        job.seed_from(warehouse.lake)
     if options.every:
         job.follow(options.every)
     else:
@@ -177,7 +191,7 @@ def jobs(options: Namespace) -> None:
     """List the jobs that `run` knows, or describe one in full with its settings."""
     if options.name:
         job = _job_named(options.name)
-        defaults = [f"{name}={setting.default}" for name, setting in job_settings(job).items()]
+        defaults = [f"{name}={value}" for name, value in read_settings(job, ()).items()]
         print(f"{inspect.getdoc(job)}\n\nSettings: {' '.join(defaults) or 'none'}")
         return
     for name, job in folder_jobs().items():
@@ -217,12 +231,14 @@ def _source_options() -> ArgumentParser:
     origin.add_argument("--responses", help="a Parquet log of API responses")
     origin.add_argument("--api-url", help=f"the live API; {KEY_ID_VARIABLE} and {SECRET_VARIABLE} hold its credentials")
     add = source.add_argument
-    add("--resource", nargs="+", default=[], type=_dataset_setting, metavar="DATASET=ID", help="the API's dataset ids")
+    per_dataset = {"nargs": "+", "default": [], "type": _dataset_setting}
+    add("--resource", **per_dataset, metavar="DATASET=ID", help="the API's dataset ids")
+    add("--cursor", **per_dataset, metavar="DATASET=COLUMN", help="the column to page and resume by")
+    add("--row-cap", **per_dataset, metavar="DATASET=ROWS", help="stop a live pull here; the next run continues")
     add("--page-size", type=int, default=ApiSettings.page_size)
     add("--connections", type=int, default=ApiSettings.connections, help="per dataset")
     add("--requests-per-second", type=float, default=ApiSettings.requests_per_second, help="per dataset")
-    add("--created-in-run-year", action="store_true", help="pull only the run year's own requests")
-    add("--row-cap", type=int, help="stop pulling requests after this many; the next run continues there")
+    add("--created-in-run-year", nargs="+", default=[], choices=DATASET_NAMES, help="pull only the run year's records")
     return source
 
 

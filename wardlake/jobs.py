@@ -51,8 +51,12 @@ def job_settings(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def read_settings(job: Job, assignments: Iterable[str]) -> dict[str, Any]:
-    """Keyword arguments for a job from NAME=VALUE texts. Raises ValueError for an unknown name or a bad value."""
-    known, settings = job_settings(job), {}
+    """All settings of a job, from NAME=VALUE texts or by default. The run date is today unless it is given.
+
+    Raises ValueError for an unknown name or a bad value.
+    """
+    known = job_settings(job)
+    settings = {name: date.today() if name == "run_date" else each.default for name, each in known.items()}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:
             raise ValueError(f"{job.__name__} has no setting {name}; it has {', '.join(known) or 'none'}")

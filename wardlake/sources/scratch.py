@@ -8,6 +8,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from wardlake.sources.files import Folder, unique_name
 
 _RUN_FOLDER = unique_name("wardlake")
+_PASSING_FOLDER: ContextVar[str] = ContextVar("passing_folder")
 
 
 def _configured_folder(spark: SparkSession) -> str | None:
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{_PASSING_FOLDER.get(_RUN_FOLDER)}/{unique_name(label)}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -47,6 +51,18 @@ def discard_scratch(spark: SparkSession) -> None:
         Folder(spark, configured).remove(_RUN_FOLDER)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread writes to working space meanwhile, so that a long stream leaves nothing there."""
+    name = unique_name("wardlake")
+    earlier = _PASSING_FOLDER.set(name)
+    try:
+        yield
+    finally:
+        _PASSING_FOLDER.reset(earlier)
+        Folder(spark, shared_folder(spark)).remove(name)
+
+
 def write_counted(frame: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new path and return `rows` and the given aggregates, taken in the same pass."""
     observation = Observation()

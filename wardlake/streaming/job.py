@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlake.session import cached
 from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import FEED_SCHEMA
+from wardlake.sources.keyed import KeyedTable
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.stored import StoredTable
 
@@ -56,8 +58,13 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def each_batch(stream: DataFrame, step: Callable[[DataFrame], None], mode: str = "append") -> DataStreamWriter:
-    """A sink that hands each micro-batch to `step`, which must be safe to repeat after a restart."""
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: step(batch))
+    """A sink that hands each micro-batch, cached, to `step`, which must be safe to repeat after a restart."""
+
+    def run(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            step(batch)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
 def has_run(spark: SparkSession, root: str) -> bool:
@@ -102,17 +109,19 @@ class StreamJob(ABC):
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}")
 
+    def keyed_table(self, name: str, keys: Sequence[str], order: Sequence[str] = (), **layout: str) -> KeyedTable:
+        """A table of this job that is merged into by key. It has as many partitions as the job's state."""
+        return KeyedTable(self.table(name), self._partitions, keys, order, **layout)
+
     def file_sink(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """An exactly-once Parquet sink in a folder of this job."""
         return stream.writeStream.format("parquet").option("path", f"{self.root}/{name}")
 
-    def arrived(self) -> DataFrame:
-        """Everything in the inbox so far, as a table."""
-        return self.spark.read.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
-
     def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start all queries with the given `DataStreamWriter.trigger` arguments."""
-        stream = self._stream_session.readStream.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+        """Start all queries with the given `DataStreamWriter.trigger` arguments. A backlog takes several batches."""
+        reader = self._stream_session.readStream.schema(self.schema)
+        reader.option("maxBytesPerTrigger", self._partitions * INBOX_BYTES_PER_PARTITION)
+        stream = reader.parquet(self.inbox, recursiveFileLookup=True)
         return [
             sink.option("checkpointLocation", f"{self.root}/{CHECKPOINTS}/{name}").trigger(**trigger).start()
             for name, sink in self.sinks(stream).items()
@@ -148,6 +157,10 @@ class StreamJob(ABC):
         inbox.remove(holding)
         return self.result()
 
+    @property
+    def _partitions(self) -> int:
+        return int(self._stream_session.conf.get(STATE_PARTITIONS))
+
     @cached_property
     def _stream_session(self) -> SparkSession:
         """A session with the caller's settings on top of `STATE_SETTINGS`; the caller's own is not changed.

@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.datasets import CURSOR, REQUESTS, dataset_named, run_year
-from wardlake.models.deliveries import HAS_KEY, NEWEST, newest_deliveries
+from wardlake.models.deliveries import HAS_KEY, NEWEST, stage_deliveries
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import stack
-from wardlake.plans.ingest import land_pages
+from wardlake.plans.ingest import add_streamed_pages
 from wardlake.session import cached, run_together, small_frame
 from wardlake.sources.inputs import PULL_DATE, RESPONSE_SCHEMA, read_feed, read_raw, read_responses
+from wardlake.sources.keyed import KeyedTable
 from wardlake.sources.lake import RawLake
 from wardlake.sources.pages import RESPONSE, Pull
-from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, first_seen
 
 
 class PageLanding(StreamJob):
     """Lands each API page once, from its first good response; failed responses go to a side folder.
 
-    A year's commit lists its landed pages, so later answers to a page and replayed batches add nothing.
+    A year's commit lists its landed pages, so later answers to a page and replayed batches add nothing. The
+    progress of the year's batch load is never touched, so both can work on one lake in turn.
     """
 
     schema = RESPONSE_SCHEMA
@@ -53,7 +54,7 @@ class PageLanding(StreamJob):
         pull = Pull(responses)
 
         def land_dataset(name: str) -> None:
-            land_pages(self.lake.year(dataset_named(name), self.year), pull, None, append=True, tags=self.tags)
+            add_streamed_pages(self.lake.year(dataset_named(name), self.year), pull, self.tags)
 
         def set_failures_aside() -> None:
             if self.failed.head().notes.get("batch_id") != batch_id:
@@ -92,21 +93,28 @@ class RequestUpsert(StreamJob):
     columns = (*(name for name in STAGED_REQUESTS.fields if name != "extract_date"), CURSOR)
 
     @cached_property
-    def requests(self) -> UpsertTable:
-        return UpsertTable(self.table("requests"), ["request_id"], NEWEST)
+    def requests(self) -> KeyedTable:
+        return self.keyed_table("requests", ["request_id"], NEWEST)
 
-    def seed(self, raw: DataFrame) -> None:
+    def seed(self, raw: DataFrame, **notes: object) -> None:
         """Merge in the current requests of the yearly extracts. On a tied cursor the feed beats them."""
-        self.requests.upsert(STAGED_REQUESTS.winners(raw, *self.columns).withColumn("feed_id", F.expr("bigint(NULL)")))
+        current = STAGED_REQUESTS.winners(raw, *self.columns)
+        self.requests.merge(current.withColumn("feed_id", F.expr("bigint(NULL)")), **notes)
+
+    def seed_from(self, lake: RawLake) -> None:
+        """`seed` from a lake, unless nothing has been committed there since the last time."""
+        commits = {landed.year: landed.head().number for landed in lake.years(REQUESTS)}
+        if commits != self.requests.table.head().notes.get("seeded_at"):
+            self.seed(lake.read(REQUESTS), seeded_at=commits)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "requests": each_batch(stream.where(HAS_KEY), self.merge),
+            "requests": each_batch(stage_deliveries(stream.where(HAS_KEY), *self.columns), self.merge),
             "keyless": self.file_sink(stream.where(f"NOT {HAS_KEY}"), "keyless"),
         }
 
-    def merge(self, deliveries: DataFrame) -> None:
-        self.requests.upsert(newest_deliveries(deliveries, *self.columns))
+    def merge(self, versions: DataFrame) -> None:
+        self.requests.merge(versions, seeded_at=self.requests.table.head().notes.get("seeded_at"))
 
     def result(self) -> DataFrame:
         return self.requests.read().drop("feed_id")

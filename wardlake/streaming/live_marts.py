@@ -14,8 +14,8 @@ from wardlake.models.marts import AREA, with_known_zip
 from wardlake.operators.combine import stack
 from wardlake.session import run_together
 from wardlake.sources.inputs import read_feed
+from wardlake.sources.keyed import KeyedTable
 from wardlake.sources.stored import StoredTable
-from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch, thin_copies
 
 WINDOW_LENGTH = "24 hours"
@@ -32,8 +32,8 @@ class LiveComplaintMart(StreamJob):
     cell = (*AREA, "complaint_type", "is_open")
 
     @cached_property
-    def requests(self) -> UpsertTable:
-        return UpsertTable(self.table("requests"), ["request_id"], NEWEST)
+    def requests(self) -> KeyedTable:
+        return self.keyed_table("requests", ["request_id"], NEWEST)
 
     @cached_property
     def tally(self) -> StoredTable:
@@ -44,25 +44,25 @@ class LiveComplaintMart(StreamJob):
         return self.table("complaints_by_zip")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"mart": each_batch(stream, self.update)}
-
-    def update(self, deliveries: DataFrame) -> None:
-        arrived = (
-            stage_deliveries(deliveries.where(HAS_KEY), "request_id", CURSOR, *AREA, "complaint_type", "closed_at")
+        versions = (
+            stage_deliveries(stream.where(HAS_KEY), "request_id", CURSOR, *AREA, "complaint_type", "closed_at")
             .withColumn("is_open", F.isnull("closed_at"))
             .drop("closed_at")
         )
-        # The tally commits first and notes which upsert it anticipates, so a restart cannot count a batch twice.
+        return {"mart": each_batch(versions, self.update)}
+
+    def update(self, arrived: DataFrame) -> None:
+        # The tally commits first and notes which merge it anticipates, so a restart cannot count a batch twice.
         stored = self.requests.table.head().number
-        if self.tally.head().notes.get("includes_upsert", 0) <= stored:
-            self.tally.replace(self._tally_after(arrived, is_first=not stored), includes_upsert=stored + 1)
-        run_together(self.spark, lambda: self.requests.upsert(arrived), self._publish)
+        if self.tally.head().notes.get("includes_merge", 0) <= stored:
+            self.tally.replace(self._tally_after(arrived, is_first=not stored), includes_merge=stored + 1)
+        run_together(self.spark, lambda: self.requests.merge(arrived), self._publish)
 
     def _tally_after(self, arrived: DataFrame, is_first: bool) -> DataFrame:
         """The tally with each arrived request's stored version withdrawn and its newest version counted."""
         versions, tallies = [arrived.withColumn("is_stored", F.lit(False))], []
         if not is_first:
-            stored = self.requests.read(matching=arrived.select("request_id"))
+            stored = self.requests.matching(arrived, "request_id")
             versions.append(stored.withColumn("is_stored", F.lit(True)))
             tallies.append(self.tally.read())
         newest = f"max(struct({', '.join([*NEWEST, *self.cell])}))"
@@ -95,8 +95,8 @@ class SlidingComplaintCounts(StreamJob):
     """Counts distinct new requests per borough over the last 24 hours, every six hours of event time."""
 
     @cached_property
-    def counts(self) -> UpsertTable:
-        return UpsertTable(self.table("counts"), ["window_start", "borough"])
+    def counts(self) -> KeyedTable:
+        return self.keyed_table("counts", ["window_start", "borough"], block="trunc(date(window_start), 'month')")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # All times within one slide fall in the same periods, so most versions of a request are mere copies here.
@@ -110,7 +110,7 @@ class SlidingComplaintCounts(StreamJob):
             .groupBy("window_start", "window_end", "borough")
             .agg(F.count("*").alias("complaint_count"))
         )
-        return {"counts": each_batch(counts, self.counts.upsert, "update")}
+        return {"counts": each_batch(counts, self.counts.merge, "update")}
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,19 +14,20 @@ from wardlake.functions.periods import MICROS_PER_DAY, micros_between
 from wardlake.models.deliveries import HAS_KEY, NEWEST, stage_deliveries
 from wardlake.models.readers import identified_lots, staged_licenses
 from wardlake.models.staging import STAGED_REQUESTS
-from wardlake.operators.incremental import merge_upsert
 from wardlake.operators.lookup import Lookup
 from wardlake.reports.zips import businesses_per_zip
 from wardlake.session import cached, run_together
 from wardlake.sources.inputs import read_feed
+from wardlake.sources.keyed import KeyedTable
+from wardlake.sources.scratch import passing_scratch
 from wardlake.sources.stored import StoredTable
-from wardlake.sources.upserts import UpsertTable
 from wardlake.streaming.job import StreamJob, each_batch
 
 OVERDUE_DAYS = 30
 LOT_TRAITS = ("year_built", "land_use_code", "assessed_total_value")
 
-_DAY_OF_CURSOR = f"left({CURSOR}, 10)"
+_MINUTE_OF_CURSOR = f"left({CURSOR}, 16)"
+_MONTH_OF_CURSOR = f"left({CURSOR}, 7)"
 
 
 def _join_spans(spans: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -48,31 +49,34 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def status_summaries(versions: DataFrame) -> DataFrame:
     """Each request's first and last status, changes and reopenings, from its distinct versions.
 
-    Versions are summed up per day and the days then per request, so no task orders all versions of a request.
+    Versions are summed up per minute, then per month, then per request. A minute has at most 60,000 cursors and
+    a month fewer minutes, so no task orders more than that, however many versions a request has.
     """
     spans = versions.selectExpr(
         "request_id",
         CURSOR,
-        f"{_DAY_OF_CURSOR} AS day",
+        f"{_MINUTE_OF_CURSOR} AS minute",
+        f"{_MONTH_OF_CURSOR} AS month",
         "1 AS version_count",
         "status AS first_status",
         "status AS last_status",
         "0 AS change_count",
         "0 AS reopen_count",
     )
-    return _join_spans(_join_spans(spans, ["request_id", "day"], CURSOR), ["request_id"], "day")
+    minutes = _join_spans(spans, ["request_id", "month", "minute"], CURSOR)
+    return _join_spans(_join_spans(minutes, ["request_id", "month"], "minute"), ["request_id"], "month")
 
 
 class StatusTracker(StreamJob):
     """Keeps a summary of each request's life. Versions are stored, so a late one takes its proper place."""
 
     @cached_property
-    def versions(self) -> UpsertTable:
-        return UpsertTable(self.table("versions"), ["request_id", CURSOR], ["feed_id"])
+    def versions(self) -> KeyedTable:
+        return self.keyed_table("versions", ["request_id", CURSOR], ["feed_id"])
 
     @cached_property
-    def summaries(self) -> UpsertTable:
-        return UpsertTable(self.table("summaries"), ["request_id"])
+    def summaries(self) -> KeyedTable:
+        return self.keyed_table("summaries", ["request_id"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         versions = stream.where(f"{HAS_KEY} AND status IS NOT NULL").selectExpr(
@@ -81,8 +85,9 @@ class StatusTracker(StreamJob):
         return {"summaries": each_batch(versions, self.update)}
 
     def update(self, arrived: DataFrame) -> None:
-        self.versions.upsert(arrived)
-        self.summaries.upsert(status_summaries(self.versions.read(matching=arrived.select("request_id"))))
+        self.versions.merge(arrived)
+        with cached(status_summaries(self.versions.matching(arrived, "request_id"))) as summaries:
+            self.summaries.merge(summaries)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
@@ -91,19 +96,19 @@ class StatusTracker(StreamJob):
 class OverdueList(StreamJob):
     """Keeps the list of requests that are still open after 30 days, by the clock of the latest arrival.
 
-    The state store holds each request's newest version. Only open requests are tabled, since those alone
-    can become overdue as the clock moves.
+    The state store holds each request's newest version. Open requests wait in one table until the clock moves
+    them to the list, so a batch looks only at those of the last 30 days and at the partitions that it changes.
     """
 
     columns = ("agency", "zip_code", "created_at")
 
     @cached_property
-    def open_requests(self) -> StoredTable:
-        return self.table("open_requests")
+    def waiting(self) -> KeyedTable:
+        return self.keyed_table("waiting_requests", ["request_id"])
 
     @cached_property
-    def overdue(self) -> StoredTable:
-        return self.table("overdue_requests")
+    def overdue(self) -> KeyedTable:
+        return self.keyed_table("overdue_requests", ["request_id"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         staged = STAGED_REQUESTS.expressions(stream.columns, ["request_id", *self.columns, "closed_at"])
@@ -119,37 +124,37 @@ class OverdueList(StreamJob):
         )
         return {"overdue": each_batch(newest, self.update, "update")}
 
+    def _clock(self) -> str | None:
+        return self.overdue.table.head().notes.get("clock")
+
+    @staticmethod
+    def _age(clock: str | None) -> Column:
+        return micros_between("created_at", f"TIMESTAMP_NTZ '{clock}'" if clock else "NULL::timestamp_ntz")
+
     def update(self, changed: DataFrame) -> None:
-        with cached(changed):
-            arrival = changed.agg(F.max("received_at").cast("string")).first()[0]
-            clock = max(filter(None, [arrival, self.open_requests.head().notes.get("clock")]), default=None)
-            rows = changed.where("request_id IS NOT NULL").drop("received_at")
-            if self.open_requests.exists():
-                rows = merge_upsert(self.open_requests.read(), rows, "request_id")
-            still_open = self.open_requests.replace(rows.where("closed_at IS NULL"), clock=clock)
-        self.overdue.replace(
-            still_open.withColumn("clock", F.lit(clock).cast("timestamp_ntz"))
-            .withColumn("age", micros_between("created_at", "clock"))
-            .where(f"age > {OVERDUE_DAYS * MICROS_PER_DAY}")
-            .selectExpr("request_id", *self.columns, f"age div {MICROS_PER_DAY} AS days_open")
-        )
+        arrival = changed.agg(F.max("received_at").cast("string")).first()[0]
+        clock = max(filter(None, [arrival, self._clock()]), default=None)
+        is_open, is_late = F.isnull("closed_at"), self._age(clock) > OVERDUE_DAYS * MICROS_PER_DAY
+        rows = changed.where("request_id IS NOT NULL").drop("received_at")
+        if self.waiting.table.exists():
+            rows = rows.unionByName(self.waiting.read().where(is_late).join(rows, "request_id", "left_anti"))
+        # The list commits first, so after a stop the requests that came due are still found waiting.
+        with cached(rows):
+            self.overdue.merge(rows, is_open & is_late, clock=clock)
+            self.waiting.merge(rows, is_open & ~is_late)
 
     def result(self) -> DataFrame:
-        return self.overdue.read()
+        aged = self.overdue.read().withColumn("age", self._age(self._clock()))
+        return aged.selectExpr("request_id", *self.columns, f"age div {MICROS_PER_DAY} AS days_open")
 
 
 class LotEnrichment(StreamJob):
     """Appends each delivery with its lot's traits and its ZIP's business count.
 
     `lots` has one row per `bbl`; `licenses` are staged. Both are reduced and stored at the first start, not
-    per batch.
+    per batch. Each batch takes just its own lots from there, and finds its own hot ones.
     """
 
-    enriched_schema = (
-        "feed_id bigint, request_id string, zip_code string, lot_found boolean, year_built int,"
-        " land_use_code string, assessed_total_value double, zip_business_count bigint"
-    )
-
     def __init__(
         self,
         spark: SparkSession,
@@ -169,12 +174,23 @@ class LotEnrichment(StreamJob):
             lambda: Lookup(businesses_per_zip(self._licenses), ["zip_code"]),
         )
 
+    @cached_property
+    def enriched(self) -> StoredTable:
+        return self.table("enriched_requests")
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lots, businesses = self._lookups
-        columns = ("request_id", "zip_code", "bbl")
-        history = stage_deliveries(self.arrived(), *columns)
-        with_lots = lots.join(stage_deliveries(stream, *columns), like=history)
-        enriched = businesses.join(with_lots, like=history).selectExpr(
+        deliveries = stage_deliveries(stream, "request_id", "zip_code", "bbl")
+        return {"enriched": deliveries.writeStream.foreachBatch(self.append)}
+
+    def append(self, deliveries: DataFrame, batch_id: int) -> None:
+        if self.enriched.head().notes.get("batch_id") != batch_id:
+            lots, businesses = self._lookups
+            with passing_scratch(self.spark):
+                self.enriched.append(self._enrich(deliveries, lots.narrowed(deliveries), businesses), batch_id=batch_id)
+
+    @staticmethod
+    def _enrich(deliveries: DataFrame, lots: Lookup, businesses: Lookup) -> DataFrame:
+        return businesses.join(lots.join(deliveries, stored=True)).selectExpr(
             "feed_id",
             "request_id",
             "zip_code",
@@ -182,10 +198,9 @@ class LotEnrichment(StreamJob):
             *LOT_TRAITS,
             "IF(zip_code IS NULL, NULL, coalesce(business_count, 0)) AS zip_business_count",
         )
-        return {"enriched": self.file_sink(enriched, "enriched_requests")}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.enriched_schema).parquet(f"{self.root}/enriched_requests")
+        return self.enriched.read()
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
