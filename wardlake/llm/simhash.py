@@ -121,8 +121,8 @@ def near_duplicates(
     prints = materialize(docs.select(id_col, fingerprint(text_col, shingle_words)).toDF("id", "fingerprint"))
     placed = _components(prints, max_bits)
     names = Lookup(placed.groupBy("component").agg(F.min("id").alias("component_id")), ["component"])
-    named = Lookup(names.join(placed).select("fingerprint", "component_id"), ["fingerprint"])
-    return named.join(prints).select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    named = Lookup(names.join(placed, stored=True).select("fingerprint", "component_id"), ["fingerprint"])
+    return named.join(prints, stored=True).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -94,7 +94,7 @@ def site_style_trees(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     shared = settle(layouts.where("pages > 1").join(contents, ["host", "node"], "left"))
     content = F.coalesce(1 - F.col("spread") / base, F.lit(1.0))
     return (
-        site_sizes.join(shared)
+        site_sizes.join(shared, stored=True)
         .where(F.col("pages") >= MIN_SUPPORT * F.col("site_pages"))
         .select(
             "host",
@@ -133,4 +133,5 @@ def extract_main_text(
     nodes = F.to_json(F.collect_list(F.struct("node", *NodeImportance._fields)))
     sites = Lookup(trees.groupBy(F.col("host").alias(host)).agg(nodes.alias(tree)), [host])
     text = F.arrow_udf(_main_texts, "string")(bytes_of(html_col), tree)
-    return sites.join(pages.withColumn(host, host_of(url_col))).withColumn("text", text).drop(host, tree)
+    with_trees = sites.join(pages.withColumn(host, host_of(url_col)), stored=True)
+    return with_trees.withColumn("text", text).drop(host, tree)

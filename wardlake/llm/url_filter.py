@@ -107,7 +107,7 @@ def _with_features(urls: DataFrame, suffixes: Lookup) -> DataFrame:
     lexical = lexical_features(F.col("url"), F.col("host"), F.col("path")).values()
     numbers = [*lexical, F.length("suffix"), F.col("suffix_share"), F.col("suffix_excess")]
     vector = array_to_vector(F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in numbers)))
-    return suffixes.join(urls).withColumn("features", vector)
+    return suffixes.join(urls, stored=True).withColumn("features", vector)
 
 
 def _suffix_statistics(urls: DataFrame) -> Lookup:
