@@ -77,6 +77,13 @@ def test_learned_rules_are_accurate_on_held_out_documents(spark, sample_dir):
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, True] <= 0.15 * outcomes[0, False]
 
 
+def test_rules_learned_from_few_short_documents_keep_long_clean_ones(spark, tiny_dir, sample_dir):
+    rules = learn_quality_rules(read_table(spark, tiny_dir, "documents"), read_table(spark, tiny_dir, "labels"))
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    long_and_clean = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 5000")
+    assert set(rows_of(judge_quality(long_and_clean, rules), "rule")) == {(None,)}
+
+
 def test_the_first_rule_that_holds_rejects_and_kept_rows_are_unchanged(spark):
     loud, long = Rule((Condition("capital_share", True, 0.5),)), Rule((Condition("n_words", True, 20),))
     rules = DecisionList((loud, long))

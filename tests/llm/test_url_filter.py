@@ -55,7 +55,8 @@ def test_the_trees_are_accurate_on_unseen_hosts_and_rules_override_them(spark):
     model = train_url_model(labelled_urls(spark, [*rows[:600], (None, False), ("", None)]))
     held_out = judge_urls(labelled_urls(spark, [*rows[600:], (None, False)]), {}, model).collect()
     assert sum(row.blocked == (row.verdict == "block") for row in held_out) >= 0.97 * 301
-    overridden = judge_urls(labelled_urls(spark, [("http://kalo.test.invalid/a/b", True)]), {"invalid/": "allow"}, model)
+    suspect = labelled_urls(spark, [("http://kalo.test.invalid/a/b", True)])
+    overridden = judge_urls(suspect, {"invalid/": "allow"}, model)
     assert [(row.verdict, row.block_score > 0.5) for row in overridden.collect()] == [("allow", True)]
 
 

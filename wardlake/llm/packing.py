@@ -69,7 +69,7 @@ def plan_batches(
     Each batch holds sequences of one bucket, as many as fit in `batch_tokens` when padded; only a bucket's last
     batch may be short. Batch ids run from 0 without gaps. Sequences are shuffled within their bucket by a hash of
     id and piece, and repeated rows each get a slot. A sequence without tokens stays, with null in all four columns.
-    Only the histogram reaches the driver, and it has at most `batch_tokens` rows.
+    Only the histogram is collected, and it has at most `batch_tokens` rows.
     """
     sequences, length = settle(sequences), F.col("n_tokens")
     counts = sequences.where(length > 0).groupBy(F.least(length, F.lit(batch_tokens + 1))).count()

@@ -70,7 +70,6 @@ def text_statistics(text: Column | str) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
             "n_capitals": characters(r"\p{Lu}"),
             "n_digits": characters("0-9"),
             "n_exclamations": characters("!?"),
@@ -82,7 +81,7 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """What rules may test, from the columns of `text_statistics`."""
+    """What rules may test, from the columns of `text_statistics`. No ratio drifts with a text's length."""
     ratios = {
         "mean_word_length": ("word_chars", "n_words"),
         "symbols_per_word": ("n_symbols", "n_words"),
@@ -90,7 +89,6 @@ def _features() -> dict[str, Column]:
         "words_per_line": ("n_words", "n_lines"),
         "dup_line_share": ("n_dup_lines", "n_lines"),
         "repeat_word_share": ("n_repeat_words", "n_words"),
-        "distinct_word_share": ("n_distinct_words", "n_words"),
         "capital_share": ("n_capitals", "word_chars"),
         "digit_share": ("n_digits", "word_chars"),
     }
