@@ -72,9 +72,9 @@ def _elect_leaders(edges: DataFrame, seed: int) -> Measured:
     return materialize_measured(votes.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
 
 
-def _follow(frame: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+def _follow(frame: DataFrame, column: str, leaders: Lookup, stored: bool = True) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    followed = leaders.join(frame.withColumnRenamed(column, "node"))
+    followed = leaders.join(frame.withColumnRenamed(column, "node"), stored=stored)
     return followed.withColumn(column, F.coalesce("leader", "node")).drop("node", "leader")
 
 
@@ -91,7 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.rows:
         leaders = Lookup(_elect_leaders(remaining.frame, seed=len(passes)), ["node"])
         passes.append(leaders)
-        merged = _follow(_follow(remaining.frame, "a", leaders), "b", leaders).where("a <> b")
+        merged = _follow(_follow(remaining.frame, "a", leaders), "b", leaders, stored=False).where("a <> b")
         remaining = materialize_measured(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     resolved = passes.pop()

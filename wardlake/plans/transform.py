@@ -14,13 +14,7 @@ from wardlake.models.extracts import Extracts, extract_year
 from wardlake.models.readers import merged_batches
 from wardlake.models.staging import STAGED_LICENSES, STAGED_LOTS, STAGED_REQUESTS, StagingModel
 from wardlake.operators.combine import stack
-from wardlake.operators.incremental import (
-    KEYLESS_ROW,
-    high_water_mark,
-    incremental_filter,
-    merge_upsert,
-    number_keyless,
-)
+from wardlake.operators.incremental import KEYLESS_ROW, incremental_filter, merge_upsert, number_keyless
 from wardlake.quality.checks import run_checks
 from wardlake.session import run_together, small_frame
 from wardlake.sources.catalog import publish_view, registered_batches
@@ -44,7 +38,11 @@ def merge_extracts(model: StagingModel, target: DataFrame, raw: DataFrame, first
 
 
 def _last_staged_year(table: StoredTable) -> int | None:
-    return high_water_mark(table.read(), "extract_date") if table.exists() else None
+    return table.head().notes.get("last_year")
+
+
+def _replace_staged(table: StoredTable, rows: DataFrame, **notes: object) -> DataFrame:
+    return table.replace(rows, last_year=F.max("extract_date"), **notes)
 
 
 def merge_staging(model: StagingModel, raw: DataFrame, table: StoredTable) -> DataFrame:
@@ -54,7 +52,8 @@ def merge_staging(model: StagingModel, raw: DataFrame, table: StoredTable) -> Da
     ones, because a resumed load may have added to it. Repeating a merge changes nothing.
     """
     mark = _last_staged_year(table)
-    return table.replace(model.current(raw) if mark is None else merge_extracts(model, table.read(), raw, mark))
+    rows = model.current(raw) if mark is None else merge_extracts(model, table.read(), raw, mark)
+    return _replace_staged(table, rows)
 
 
 def _first_year_to_merge(table: StoredTable, landed: set[tuple[str, str]]) -> int | None:
@@ -83,7 +82,7 @@ def refresh_staging(warehouse: Warehouse, name: str, model: StagingModel, full_r
         else:
             logger.info("%s: merging the years from %d on", name, first_year)
             rows = merge_extracts(model, table.read(), raw, first_year)
-        table.replace(rows, raw_batches=sorted(landed), unpublished=model.carried)
+        _replace_staged(table, rows, raw_batches=sorted(landed), unpublished=model.carried)
     warehouse.publish(name)
     return warehouse.model(name)
 
@@ -178,7 +177,7 @@ def merge_year_by_year(model: StagingModel, raw: DataFrame, table: StoredTable)
     pending = [year for year in extracts.years if mark is None or year >= mark]
     rows = merge_staging(model, extracts.through(pending[0]) if pending else raw, table)
     for year in pending[1:]:
-        rows = table.replace(merge_extracts(model, rows, extracts.of(year), year))
+        rows = _replace_staged(table, merge_extracts(model, rows, extracts.of(year), year))
     return rows
 
 

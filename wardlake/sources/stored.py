@@ -113,9 +113,15 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, batches))
 
     def replace(self, frame: DataFrame, **notes: Any) -> DataFrame:
-        """Make `frame`, which may be derived from this table, its whole content; return the stored rows."""
+        """Make `frame`, which may be derived from this table, its whole content; return the stored rows.
+
+        A note that is an aggregate column is measured while the rows are written.
+        """
         head, batch = self.head(), unique_name("batch")
-        frame.write.parquet(self.folder.path_of(batch))
+        if measures := {name: note for name, note in notes.items() if isinstance(note, Column)}:
+            notes |= write_counted(frame, self.folder.path_of(batch), **measures)
+        else:
+            frame.write.parquet(self.folder.path_of(batch))
         self._own_batches.add(batch)
         self.commit(head, Batches((batch,)), frame.schema, notes)
         return self.read_batches([batch], frame.schema)
