@@ -70,6 +70,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
+            "n_doubled_words": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
             "n_capitals": characters(r"\p{Lu}"),
             "n_digits": characters("0-9"),
             "n_exclamations": characters("!?"),
@@ -89,6 +90,7 @@ def _features() -> dict[str, Column]:
         "words_per_line": ("n_words", "n_lines"),
         "dup_line_share": ("n_dup_lines", "n_lines"),
         "repeat_word_share": ("n_repeat_words", "n_words"),
+        "doubled_word_share": ("n_doubled_words", "n_words"),
         "capital_share": ("n_capitals", "word_chars"),
         "digit_share": ("n_digits", "word_chars"),
     }
@@ -96,6 +98,11 @@ def _features() -> dict[str, Column]:
     return {"n_words": F.col("n_words"), **shares}
 
 
+def _fails_base_rules() -> Column:
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+
+
 def learn_quality_rules(
     docs: DataFrame,
     labels: DataFrame,
@@ -106,24 +113,18 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Rules for rejecting documents, learned from at most `per_class` of those labelled 0 (bad) and 1 (good).
 
-    Examples are weighted back to the classes' true shares. Null labels are ignored, and without both classes the
-    list is empty.
+    Only those that pass the base rules are examples, since the list decides on no others. They are weighted back to
+    the classes' true shares. Null labels are ignored, and without both classes the list is empty.
     """
     sample = with_fields(labelled_sample(docs, labels, label_col, per_class, id_col, text_col), text_statistics("text"))
     features = _features()
-    rows = sorted(sample.select("draw", "label", *features.values()).collect())
-    _, label, *values = np.array(rows, np.float64).reshape(-1, len(features) + 2).T
-    is_bad = label == 0
+    rows = sorted(sample.select("draw", "label", _fails_base_rules(), *features.values()).collect())
+    _, label, failed, *values = np.array(rows, np.float64).reshape(-1, len(features) + 3).T
+    is_bad, is_open = label == 0, failed == 0
     all_bad, all_good = class_sizes(labels, label_col)
     weights = np.where(is_bad, all_bad / max(is_bad.sum(), 1), all_good / max((~is_bad).sum(), 1))
-    return learn_decision_list(dict(zip(features, values)), is_bad, weights)
-
-
-def _verdicts(rules: DecisionList) -> dict[str, Column]:
-    words = F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    rule = rules.first_match(_features())
-    return {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
+    examples = {name: column[is_open] for name, column in zip(features, values)}
+    return learn_decision_list(examples, is_bad[is_open], weights[is_open])
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList, text_col: str = "text") -> DataFrame:
@@ -133,7 +134,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList, text_col: str = "text")
     words in repeated windows. It is kept if it passes them and no learned rule rejects it. Every row is judged on
     its own, repeated or not.
     """
-    return with_fields(docs, text_statistics(text_col)).withColumns(_verdicts(rules))
+    base_failed, rule = _fails_base_rules(), rules.first_match(_features())
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
+    return with_fields(docs, text_statistics(text_col)).withColumns(verdicts)
 
 
 def drop_low_quality(docs: DataFrame, rules: DecisionList, text_col: str = "text") -> DataFrame:
