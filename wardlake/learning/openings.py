@@ -2,7 +2,7 @@
 
 An opening is the first license of a business at a site, and belongs to the nearest lot. Complaints around
 that lot in the year after the opening's quarter are set against the year before. The same change is measured
-at comparison lots of the same borough and size. Nothing has opened near those from the start of the complaint
+at comparison lots of the same land use and size. Nothing has opened near those from the start of the complaint
 data to the end of that second year, so no earlier opening's effect is mistaken for the normal trend.
 
 Businesses open where it is busier, so the comparison is in proportion: the effect is what remains after each
@@ -22,12 +22,13 @@ from wardlake.functions.geo import is_located
 from wardlake.functions.measures import NORMAL_95, ratio
 from wardlake.models.extracts import Extracts
 from wardlake.models.readers import current_requests, identified_lots, staged_licenses
+from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.operators.combine import stack
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import top_per_group
 from wardlake.operators.spatial import POINT, count_within, nearest
 from wardlake.session import map_together, run_together
-from wardlake.sources.inputs import read_raw
+from wardlake.sources.inputs import read_calls, read_raw
 from wardlake.sources.scratch import materialize
 
 NEARBY_METRES = 50
@@ -118,7 +119,7 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame, y
 
     `years` are the calendar years that the requests cover. Openings on one lot in one quarter share its complaints
     equally. Those of the study quarters with no lot in reach, or with no comparison lot, are `unjudged_openings`.
-    The interval treats openings as independent of one another, so it is somewhat narrow where they cluster.
+    Where openings cluster, each takes in some of its neighbours' effect, and the interval is somewhat narrow.
     """
     first_licenses = (
         licenses.where("business_id IS NOT NULL AND license_created_date IS NOT NULL")
@@ -128,7 +129,7 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame, y
         .select(*POINT, "first.license_category", _quarter("first.license_created_date"))
     )
     dated = requests.where(is_located()).select(*POINT, _quarter("created_at")).dropna()
-    kind = "to_json(struct(borough, floor(log(4, greatest(total_units, 1))) AS size)) AS kind"
+    kind = "to_json(struct(land_use_code, floor(log(4, greatest(total_units, 1))) AS size)) AS kind"
     one_per_point = top_per_group(lots.where(is_located()), POINT, ["bbl"], 1).selectExpr("bbl", *POINT, kind)
     openings, complaints, places = map_together(lots.sparkSession, materialize, [first_licenses, dated, one_per_point])
 
@@ -170,7 +171,11 @@ def opening_effects(licenses: DataFrame, requests: DataFrame, lots: DataFrame, y
 
 
 def business_opening_effect(
-    spark: SparkSession, data_dir: str, study_years: int = STUDY_YEARS, last_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study_years: int = STUDY_YEARS,
+    last_year: int | None = None,
+    complaints: str = "requests",
 ) -> DataFrame:
     """Estimate whether new businesses cause complaints nearby, against similar places that had no opening.
 
@@ -178,12 +183,19 @@ def business_opening_effect(
     `_after` are mean yearly complaints within 50 metres, of the openings and of their comparison lots. `effect` is
     the extra complaints per opening and year, with a 95% interval. Trust it only where `pre_trend` is near 0.
     The study covers `study_years` calendar years through `last_year`, by default the year before the newest extract.
+    `complaints` are the service 'requests' or the hotline 'calls'.
     """
+    readers = {
+        "requests": lambda: current_requests(spark, data_dir, "created_at", *POINT),
+        "calls": lambda: STAGED_REQUESTS.stage(read_calls(spark, data_dir), "created_at", *POINT),
+    }
+    if complaints not in readers:
+        raise ValueError(f"complaints must be {' or '.join(readers)}")
     if last_year is None:
         last_year = max(Extracts(read_raw(spark, data_dir, REQUESTS)).years, default=0) - 1
     return opening_effects(
         staged_licenses(spark, data_dir, "business_id", "license_category", "license_created_date", *POINT),
-        current_requests(spark, data_dir, "created_at", *POINT),
-        identified_lots(spark, data_dir, "borough", "total_units", *POINT),
+        readers[complaints](),
+        identified_lots(spark, data_dir, "land_use_code", "total_units", *POINT),
         range(max(last_year - study_years, 0) + 1, min(last_year, MAXYEAR) + 1),
     )

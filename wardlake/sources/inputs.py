@@ -2,9 +2,9 @@
 
 An export has one Parquet table, file or directory, per name: `raw_licenses`, `raw_requests` and `raw_lots`
 (all landed years), `api_pages` (a log of API responses), `request_feed` (request versions as polls deliver
-them) and `resume_tokens` (unfinished loads).
+them) and `resume_tokens` (unfinished loads). It may also have `hotline_calls` (complaints made by phone).
 
-A warehouse root has a lake, which gives the same tables. Only the feed is no part of a lake.
+A warehouse root has a lake, which gives the same tables. The feed and the calls are no part of a lake.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.datasets import DATASETS, REQUESTS, Dataset
+from wardlake.datasets import DATASETS, REQUESTS, Dataset, text_schema
 from wardlake.session import small_frame
 from wardlake.sources.files import Folder
 from wardlake.sources.lake import RAW, RawLake
@@ -72,6 +72,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/request_feed.parquet")
 
 
+def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per complaint phoned to the nuisance hotline, with its raw time and place."""
+    schema = text_schema("created_date", "latitude", "longitude")
+    return spark.read.schema(schema).parquet(f"{data_dir}/hotline_calls.parquet")
+
+
 def read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unfinished load, with the cursor to continue after."""
     if lake := lake_in(spark, data_dir):
