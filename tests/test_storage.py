@@ -90,7 +90,7 @@ def test_a_merge_keeps_the_greatest_version_and_touches_only_its_partition(spark
         path.write_bytes(content)
     assert_rows(table.read().where("label <> 'seed'"), [(1, 9, "new"), (3, 5, "tie")])
     assert table.read().count() == table.read().select("key").distinct().count() == 4999
-    assert len(list(tmp_path.rglob("part-*"))) == 9
+    assert len(list(tmp_path.rglob("part-*"))) == 9 and len(table.unused_batches()) == 1
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

@@ -126,6 +126,16 @@ def test_dedup_keeps_one_whole_delivery_per_version(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/keyless"), feed.where("unique_key IS NULL"))
 
 
+def test_a_backlog_is_taken_in_several_batches(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlake.streaming.job.INBOX_BYTES_PER_PARTITION", 1)
+    (tmp_path / "inbox").mkdir()
+    for number, rows in enumerate(newest_first(odd_dir)):
+        pq.write_table(rows, tmp_path / "inbox" / f"{number}.parquet")
+    job = RequestUpsert(spark, str(tmp_path))
+    job.catch_up()
+    assert job.requests.table.head().number == 2
+
+
 def test_a_replay_leaves_the_session_as_it_was(spark, tiny_dir):
     settings = spark.conf.getAll
     assert_rows(stream_dedup_requests(spark, tiny_dir).drop("feed_id"), run_sql(tiny_dir, VERSIONS)[1])

@@ -69,7 +69,8 @@ class TableLoad:
             return False
         if not self._dataset.has_cursor:
             return landed.land(self._wanted) > 0
-        start = None if token is None else Position(notes.get("last_cursor", token))
+        # An empty token stands for a null cursor as well as for an empty one, and `last_cursor` tells which.
+        start = None if token is None else Position(token or notes.get("last_cursor"))
         end = self._index.end_of_run(start, self._cap)
         if end is not None:
             rows = between(self._rows, self._dataset.cursor, start, end)

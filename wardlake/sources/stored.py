@@ -181,10 +181,12 @@ class StoredTable:
             self.folder.remove(batch if folder in in_use else folder)
 
     def unused_batches(self) -> list[str]:
-        """Paths of superseded and abandoned batches, for a storage retention policy to expire."""
-        used = {batch.partition("/")[0] for batch in self.head().batches}
-        names = [name for name in self.folder.subfolders() if name.startswith("batch_") and name not in used]
-        return [self.folder.path_of(name) for name in names]
+        """Paths of superseded and abandoned batches and partitions, for a storage retention policy to expire."""
+        used = set(self.head().batches)
+        partly_used = {batch.partition("/")[0] for batch in used} - used
+        whole = [name for name in self.folder.subfolders() if name.startswith("batch_") and name not in partly_used]
+        parts = [f"{name}/{part}" for name in sorted(partly_used) for part in self.folder.subfolders(name)]
+        return [self.folder.path_of(name) for name in whole + parts if name not in used]
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:

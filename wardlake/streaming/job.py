@@ -117,19 +117,20 @@ class StreamJob(ABC):
         """An exactly-once Parquet sink in a folder of this job."""
         return stream.writeStream.format("parquet").option("path", f"{self.root}/{name}")
 
-    def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start all queries with the given `DataStreamWriter.trigger` arguments. A backlog takes several batches."""
+    def start(self, split_backlog: bool = True, **trigger: object) -> list[StreamingQuery]:
+        """Start all queries with the given `DataStreamWriter.trigger` arguments."""
         reader = self._stream_session.readStream.schema(self.schema)
-        reader.option("maxBytesPerTrigger", self._partitions * INBOX_BYTES_PER_PARTITION)
+        if split_backlog:
+            reader.option("maxBytesPerTrigger", self._partitions * INBOX_BYTES_PER_PARTITION)
         stream = reader.parquet(self.inbox, recursiveFileLookup=True)
         return [
             sink.option("checkpointLocation", f"{self.root}/{CHECKPOINTS}/{name}").trigger(**trigger).start()
             for name, sink in self.sinks(stream).items()
         ]
 
-    def catch_up(self) -> None:
-        """Process whatever has arrived since the checkpoint, then stop."""
-        with _stopping(self.start(availableNow=True)) as queries:
+    def catch_up(self, split_backlog: bool = True) -> None:
+        """Process whatever has arrived since the checkpoint, by default in batches of bounded size, then stop."""
+        with _stopping(self.start(split_backlog, availableNow=True)) as queries:
             for query in queries:
                 query.awaitTermination()
 
@@ -153,7 +154,8 @@ class StreamJob(ABC):
             rows.write.parquet(inbox.path_of(f"{holding}/empty"))
         for part in parts or ["empty"]:
             inbox.move(f"{holding}/{part}", inbox.path_of(unique_name("delivery")))
-            self.catch_up()
+            # The files of one delivery are in no order, so they must be one batch.
+            self.catch_up(split_backlog=False)
         inbox.remove(holding)
         return self.result()
 
