@@ -92,13 +92,24 @@ def test_importance_by_hand(spark):
     assert_rows(site_style_trees(pages_of(spark, rows)).select("pages", "styles", "presentation", "content"), expected)
 
 
+def article_of(html):
+    return " ".join(words_of(unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", html)[0]))))
+
+
 def test_the_report_gives_each_article(spark, sample_dir):
-    expected = []
-    for page_id, url, html in stored_rows(sample_dir, "pages", "page_id", "url", "html"):
-        text = " ".join(words_of(unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", html)[0]))))
-        expected.append((page_id, url, text, len(text)))
+    pages = stored_rows(sample_dir, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, article_of(html), len(article_of(html))) for page_id, url, html in pages]
     assert_rows(page_texts(spark, sample_dir), expected)
 
 
+def test_the_sample_articles_are_found_without_any_telling_markup(spark, sample_dir):
+    def disguised(html):
+        plain = re.sub(r"(</?)(nav|article|footer)\b", r"\1div", html.replace(' class="ad"', ""))
+        return re.sub(r"(</?)a\b", r"\1span", re.sub(r"(</?)h1\b", r"\1h2", plain))
+
+    rows = [(url, disguised(html), article_of(html)) for url, html in stored_rows(sample_dir, "pages", "url", "html")]
+    assert extract_main_text(pages_of(spark, rows)).where("text = expected").count() >= 0.98 * len(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(pages_of(spark, [])).collect() == []

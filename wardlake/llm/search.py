@@ -21,6 +21,9 @@ from wardlake.sources.scratch import Measured, materialize, materialize_measured
 TREE_VECTORS = 16_384
 BLOCK_QUERIES = 4096
 
+TASK_COMPONENTS = 1 << 22
+"""A tree or a block of queries has about this many components at most, so it holds fewer vectors if they are wide."""
+
 
 def _usable(frame: DataFrame, id_col: str, vector_col: str, number_type: str) -> Measured:
     """One finite vector per id, stored, with the greatest `width`."""
@@ -44,6 +47,11 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _shares(rows: int, width: int, most: int) -> int:
+    """Into how many trees or blocks some vectors are dealt."""
+    return max(rows // most, rows * width // TASK_COMPONENTS) + 1
+
+
 def _all_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
@@ -73,7 +81,8 @@ class VectorIndex:
         """
         number_type = "bigint" if _is_integral(vectors, vector_col) else "double"
         usable = _usable(vectors, id_col, vector_col, number_type)
-        trees, width = usable.rows // tree_vectors + 1, usable.measures["width"] or 0
+        width = usable.measures["width"] or 0
+        trees = _shares(usable.rows, width, tree_vectors)
 
         def build_tree(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("id")
@@ -106,7 +115,7 @@ class VectorIndex:
         if self.number_type == "bigint" and not _is_integral(queries, vector_col):
             raise ValueError("an index of integer vectors takes integer queries")
         usable = _usable(queries, id_col, vector_col, self.number_type)
-        blocks, width = usable.rows // block_queries + 1, self.width
+        blocks, width = _shares(usable.rows, self.width, block_queries), self.width
         score_type = pa.int64() if self.number_type == "bigint" else pa.float64()
         schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
