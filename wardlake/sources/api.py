@@ -54,7 +54,7 @@ FETCH_SCHEMA = (
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Position = dict[str, Any]
+PagePosition = dict[str, Any]
 
 
 class ApiError(RuntimeError):
@@ -163,14 +163,14 @@ class Connection:
             raise ApiError(f"{self._url} gave no usable answer to plan with (status {answer.status})")
         return answer.records
 
-    def row_count(self, position: Position) -> int:
+    def row_count(self, position: PagePosition) -> int:
         """How many rows the API now has at a position."""
         records = self._records_for_planning(f"SELECT count(*) AS row_count{self._where(position)}")
         if not records:
             raise ApiError(f"{self._url} answered a count with no record")
         return int(records[0]["row_count"])
 
-    def nth_row(self, number: int, position: Position) -> tuple[str, str]:
+    def nth_row(self, number: int, position: PagePosition) -> tuple[str, str]:
         """The cursor and id of the row with this number, from 1, at a position."""
         query = f"SELECT {self._order}{self._where(position)} ORDER BY {self._order} LIMIT 1 OFFSET {number - 1}"
         records = self._records_for_planning(query)
@@ -178,14 +178,14 @@ class Connection:
             raise ApiError(f"{self._url} has lost rows while the pull was planned")
         return records[0][self._cursor], records[0][ROW_ID]
 
-    def _above(self, position: Position, bound: str) -> str:
+    def _above(self, position: PagePosition, bound: str) -> str:
         cursor = _quoted(position[bound])
         if f"{bound}_id" not in position:
             return f"({self._cursor} > {cursor})"
         tied = f"{self._cursor} = {cursor} AND {ROW_ID} > {_quoted(position[f'{bound}_id'])}"
         return f"({self._cursor} > {cursor} OR ({tied}))"
 
-    def _where(self, position: Position) -> str:
+    def _where(self, position: PagePosition) -> str:
         conditions = list(self._conditions)
         if "after" in position:
             conditions.append(self._above(position, "after"))
@@ -193,22 +193,22 @@ class Connection:
             conditions.append(f"NOT {self._above(position, 'through')}")
         return f" WHERE {' AND '.join(conditions)}" if conditions else ""
 
-    def _page_query(self, position: Position) -> str:
+    def _page_query(self, position: PagePosition) -> str:
         size = position["end"] - position["offset"] if "end" in position else self._settings.page_size
         offset = f" OFFSET {position['offset']}" if "offset" in position else ""
         return f"SELECT *, {self._order}{self._where(position)} ORDER BY {self._order} LIMIT {size}{offset}"
 
-    def _next_position(self, position: Position, records: list[dict[str, Any]]) -> Position | None:
+    def _next_position(self, position: PagePosition, records: list[dict[str, Any]]) -> PagePosition | None:
         if "offset" not in position:
             return position | {"after": records[-1][self._cursor], "after_id": records[-1][ROW_ID]}
         offset = position["offset"] + len(records)
         return position | {"offset": offset} if offset < position.get("end", 0) else None
 
-    def _ends_early(self, position: Position) -> bool:
+    def _ends_early(self, position: PagePosition) -> bool:
         """Whether an empty page leaves out rows that were planned and that the API still counts."""
         return "end" in position and self.row_count(position) > position["offset"]
 
-    def _follow(self, page_id: int, position: Position | None) -> Iterator[tuple]:
+    def _follow(self, page_id: int, position: PagePosition | None) -> Iterator[tuple]:
         """The responses for one page and for the pages that continue it, up to the first lost one."""
         while position:
             for attempt, (status, body, records) in enumerate(self.ask(self._page_query(position))):

@@ -27,7 +27,7 @@ class PageLanding(StreamJob):
     """Lands each API page once, from its first good response; failed responses go to a side folder.
 
     A year's commit lists its landed pages, so later answers to a page and replayed batches add nothing. The
-    progress of the year's batch load is never touched, so both can work on one lake in turn.
+    progress of the year's batch load is never touched, so both can land one pull's pages in turn.
     """
 
     schema = RESPONSE_SCHEMA
