@@ -55,7 +55,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
     packed = defaultdict(str)
     for row in pack(spark, docs, data_dir).where("batch_id IS NOT NULL").orderBy("piece").collect():
         packed[row.doc_id] += row.text
-    assert packed == {key: text for key, text in texts if key not in sum(dropped, [])} | {401: f"{own},"}
+    untouched = {key: dict(texts)[key] for key in (*range(0, 120, 3), 300, 400, None)}
+    assert packed == untouched | {401: f"{own},"}
 
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
