@@ -36,13 +36,15 @@ def test_random_merge_tables_give_what_merging_gives(seed):
             merges.append([left, right])
             tokens.append(left + right)
     encoder = WordEncoder({token: number for number, token in enumerate(tokens)}, merges, "")
-    for _ in range(100):
-        word = "".join(chance.choices(tokens, k=chance.randint(1, 6)))
-        assert [tokens[each] for each in encoder.encode(word)] == merge_one_by_one(word, merges)
+    words = ["".join(chance.choices(tokens, k=chance.randint(1, 6))) for _ in range(100)]
+    for word, ids in zip(words, encoder.encode(pa.array(words)).to_pylist(), strict=True):
+        assert [tokens[each] for each in ids] == merge_one_by_one(word, merges)
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_odd_texts_match_the_library(spark, name):
+def test_odd_texts_match_the_library(spark, monkeypatch, name):
+    monkeypatch.setattr("wardlake.llm.bpe.PAIR_SLOTS", 1009)
+    monkeypatch.setattr("wardlake.llm.bpe._TEXT_BYTES_AT_ONCE", 5000)
     chance = random.Random(2)
     characters = [chr(code) for code in (*range(0x3100), *range(0x1F300, 0x1F700))] + [" ", "e", "'"] * 1500
     texts = [
@@ -53,6 +55,7 @@ def test_odd_texts_match_the_library(spark, name):
         "</w> w</w>",
         prose(1, 20_000),
         *("".join(chance.choices(characters, k=300)) for _ in range(60)),
+        *(f"a{chr(code)}b {chr(code) * 2}'S 1{chr(code)}!" for code in range(0x260)),
     ] * 2
     bpe, library = Bpe(spark, path_of(name)), Tokenizer.from_file(path_of(name))
     encoded = documents(spark, enumerate(texts)).select("doc_id", bpe.encode("text").alias("ids"))

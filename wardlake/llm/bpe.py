@@ -3,168 +3,233 @@
 A sequence of tokens is the encoding of its text exactly if every two neighbours, encoded on their own, stay those
 two tokens (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). The encoder therefore never replays
 merges. It takes the longest token that is compatible with the one before, and steps back when none leads on.
+Each distinct word of a batch of texts is encoded once, and all of them take their steps together.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Hashable, Iterator
-from itertools import count
+from collections.abc import Iterator
+from itertools import chain, count
 from pathlib import Path
-from typing import Any
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlake.llm.arrays import bounded_slices, byte_slices, offsets_of
-from wardlake.llm.frames import bytes_of
+from wardlake.llm.arrays import bounded_slices, byte_slices, flat_bytes, offsets_of
+from wardlake.llm.frames import text_of
 
-MEMO_ENTRIES = 300_000
-"""The most results that each of a task's tables remembers."""
+PAIR_SLOTS = 1_048_573
+"""The entries of the pair-compatibility table, a prime number. It is filled as pairs turn up."""
 
-_BYTES_AT_ONCE = 1 << 19
-_WORD_END = 0x1000
-"""Added to the code of a word's last symbol, which merges differently from the same byte inside a word."""
+_TEXT_BYTES_AT_ONCE = 8 << 20
+_IDS_AT_ONCE = 1 << 17
 
+_LATIN = re.compile(r"[!-~\xa1-\u024f]+")
 
-class _Memo(dict):
-    """The results of a function, filled on demand and emptied when full."""
+_INNER, _FINAL, _GAP = 0x100, 0x200, 0x300
+"""What the automaton reads: a byte inside a word, a word's last byte where that merges differently, and a gap."""
 
-    def __init__(self, function: Callable[[Any], Any]):
-        super().__init__()
-        self._function = function
+_NONE, _DEAD_END = -1, -2
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        self[key] = value = self._function(key)
-        return value
+_ADDED = b"\xff"
+"""Put before an added token's string, to tell it from a word. No UTF-8 text has this byte."""
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _byte_of_symbol() -> dict[str, int]:
+    """Byte-level files spell printable bytes as themselves, and the others in order from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + index): byte for index, byte in enumerate(others)}
 
 
 class WordEncoder:
-    """Encodes one word of byte symbols. Tokens are numbered by rank: single symbols first, then merges in order."""
+    """Encodes words. Tokens are numbered by rank: single bytes first, then the merges in order."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], suffix: str):
-        self._end_mark = _WORD_END if suffix else 0
+        byte_of = _byte_of_symbol()
         names = [name for name in vocabulary if len(name.removesuffix(suffix)) == 1]
-        spellings = [name if len(name) == 1 else chr(ord(name[0]) + _WORD_END) for name in names]
-        rank_of = dict(zip(names, count()))
-        self._singles = len(names)
-        self._parts = [None] * len(names)
+        spellings = [chr(byte_of[name[0]] + (_INNER if len(name) == 1 else _FINAL)) for name in names]
+        rank_of, parts = dict(zip(names, count())), [(0, 0)] * len(names)
         for left, right in merges:
             if left + right in rank_of or left not in rank_of or right not in rank_of:
                 raise ValueError(f"the merge of {left!r} and {right!r} does not make a new token of earlier ones")
             rank_of[left + right] = len(spellings)
-            self._parts.append((rank_of[left], rank_of[right]))
+            parts.append((rank_of[left], rank_of[right]))
             spellings.append(spellings[rank_of[left]] + spellings[rank_of[right]])
-        self._merged = {parts: rank for rank, parts in enumerate(self._parts) if parts}
-        self._ids = [vocabulary[name] for name in rank_of]
-        self._lengths = list(map(len, spellings))
-        self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, len(self._ids)), len(self._ids)))
-        self._index(spellings)
-
-    def _index(self, spellings: list[str]) -> None:
-        """Build the automaton and each token's longest proper prefix, over the tokens that merges can reach."""
-        reachable = set()
-        for rank, parts in enumerate(self._parts):
-            if not parts or reachable.issuperset(parts) and self._stay_apart(*parts, rank):
-                reachable.add(rank)
-        by_spelling = {spellings[rank]: rank for rank in reachable}
+
+        self._singles, self._size, self._marks_ends = len(names), len(spellings), bool(suffix)
+        self._left_part, self._right_part = np.array(parts).T
+        pairs = self._pair(self._left_part, self._right_part)[self._singles :]
+        self._merge_pairs, self._merge_ranks = np.sort(pairs), np.argsort(pairs) + self._singles
+        self._ids = np.array([vocabulary[name] for name in rank_of], np.int32)
+        self._lengths = np.array([*map(len, spellings), 0])
+        self._verdicts = np.full(PAIR_SLOTS, _NONE)
+        self._index(spellings, parts)
+
+    def _index(self, spellings: list[str], parts: list[tuple[int, int]]) -> None:
+        """Build the automaton of the merged tokens that encoding can reach, and each one's longest proper prefix."""
+        forms = self._stay_apart(self._left_part, self._right_part, np.arange(self._size))
+        reachable = dict(zip(spellings, range(self._singles)))
+        for rank in range(self._singles, self._size):
+            if forms[rank] and all(spellings[part] in reachable for part in parts[rank]):
+                reachable[spellings[rank]] = rank
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._shorter = [None] * len(spellings)
-        for spelling, rank in by_spelling.items():
-            self._automaton.add_word(spelling, rank)
-            prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            self._shorter[rank] = next((by_spelling[each] for each in prefixes if each in by_spelling), None)
+        self._single_of, self._shorter = np.full(_GAP + 1, _NONE, np.int32), np.full(self._size + 1, _NONE)
+        for spelling, rank in reachable.items():
+            if len(spelling) == 1:
+                self._single_of[ord(spelling)] = rank
+            else:
+                self._automaton.add_word(spelling, rank)
+                prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
+                self._shorter[rank] = next(reachable[each] for each in prefixes if each in reachable)
         self._automaton.make_automaton()
 
-    def _stay_apart(self, left: int, right: int, before: int) -> bool:
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * self._size + right
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int) -> np.ndarray:
         """Whether no merge ranked below `before` crosses the edge between two tokens while they are formed.
 
         The later-made token is taken apart step by step. At each step the two pieces at the edge must not merge
         before the piece just undone would have formed; of two merges of one rank, the left one goes first.
         """
-        while self._merged.get((left, right), before) >= before:
-            if left < self._singles and right < self._singles:
-                return True
-            if left > right:
-                before, left = left, self._parts[left][1]
-            else:
-                before, right = right + 1, self._parts[right][0]
-        return False
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word. A position that led nowhere is never entered again, so the time is linear."""
-        lengths, shorter, compatible, size = self._lengths, self._shorter, self._compatible, len(self._ids)
-        longest = [None] * (len(word) + 1)
-        for last, token in self._automaton.iter(word[:-1] + chr(ord(word[-1]) + self._end_mark)):
-            longest[last + 1 - lengths[token]] = token
-
-        tokens, dead_ends, position, token = [], set(), 0, longest[0]
-        while position < len(word):
-            if token is None:
-                dead_ends.add(position)
-                position -= lengths[tokens[-1]]
-                token = shorter[tokens.pop()]
-            elif position + lengths[token] in dead_ends or tokens and not compatible[tokens[-1] * size + token]:
-                token = shorter[token]
-            else:
-                tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-        return [self._ids[token] for token in tokens]
+        apart, asked = np.ones(len(left), bool), np.arange(len(left))
+        while len(asked):
+            pairs = self._pair(left, right)
+            found = np.searchsorted(self._merge_pairs[:-1], pairs)
+            merges = (self._merge_pairs[found] == pairs) & (self._merge_ranks[found] < before)
+            apart[asked[merges]] = False
+            goes_on = ~merges & (np.maximum(left, right) >= self._singles)
+            asked, left, right = asked[goes_on], left[goes_on], right[goes_on]
+            is_left, before = left > right, np.maximum(left, right + 1)
+            left = np.where(is_left, self._right_part[left], left)
+            right = np.where(is_left, right, self._left_part[right])
+        return apart
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`_stay_apart` for any rank, through a table whose entries hold a pair and, in the last bit, its verdict."""
+        pairs = self._pair(left, right)
+        entries = self._verdicts[pairs % PAIR_SLOTS]
+        if len(new := np.flatnonzero(entries >> 1 != pairs)):
+            entries[new] = pairs[new] << 1 | self._stay_apart(left[new], right[new], self._size)
+            self._verdicts[pairs[new] % PAIR_SLOTS] = entries[new]
+        return entries & 1
+
+    def _longest_matches(self, symbols: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each position. Matches come in the order of their ends."""
+        matches = self._automaton.iter(symbols.tobytes().decode("utf-16-le"))
+        lasts, tokens = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        latest = np.full(len(symbols), _NONE, np.int32)
+        np.maximum.at(latest, lasts + 1 - self._lengths[tokens], np.arange(len(tokens), dtype=np.int32))
+        longest = self._single_of[symbols]
+        longest[latest != _NONE] = tokens[latest[latest != _NONE]]
+        return longest
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of non-empty words. A position that led nowhere is never entered again, so the time is linear."""
+        data, offsets = flat_bytes(words)
+        symbols = np.insert(data.astype("<u2") + _INNER, offsets[1:], _GAP)
+        starts = offsets + np.arange(len(offsets))
+        if self._marks_ends:
+            symbols[starts[1:] - 2] += _FINAL - _INNER
+        longest = self._longest_matches(symbols)
+
+        reached_by = np.full(len(symbols), _NONE, np.int32)
+        position, token = starts[:-1], longest[starts[:-1]]
+        while len(position):
+            previous, ahead, is_stuck = reached_by[position], position + self._lengths[token], token == _NONE
+            fits = ~is_stuck & (reached_by[ahead] != _DEAD_END)
+            follows = fits & (previous != _NONE)
+            fits[follows] = self._compatible(previous[follows], token[follows])
+            reached_by[ahead[fits]], reached_by[position[is_stuck]] = token[fits], _DEAD_END
+            token = np.where(fits, longest[ahead], self._shorter[np.where(is_stuck, previous, token)])
+            position = np.where(fits, ahead, position - self._lengths[previous] * is_stuck)
+            is_open = symbols[position] != _GAP
+            position, token = position[is_open], token[is_open]
+
+        ends = np.flatnonzero(reached_by >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(ends, starts).astype(np.int32), self._ids[reached_by[ends]])
+
+
+def _lower_case_word_pattern(settings: dict) -> regex.Pattern | None:
+    """The pattern of a file that only composes and lower-cases a text, and takes the pattern's matches as words."""
+    match settings["normalizer"], settings["pre_tokenizer"]:
+        case (
+            {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+            {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        ):
+            return regex.compile(pattern)
+    return None
+
+
+def _joined(groups: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of all members of some groups, put together group by group."""
+    return pa.ListArray.from_arrays(ids.offsets.take(groups.offsets), ids.values)
 
 
 class TextEncoder:
-    """Encodes whole texts. The file's own normalizer and splitter make the words, and `WordEncoder` their ids."""
+    """Encodes whole texts. The file's own normalizer and splitter make the words, and `WordEncoder` their ids.
+
+    Latin letters are composed already and are the same in every Unicode version, so a stretch of just those is
+    split directly by the file's pattern, which is several times faster.
+    """
 
     def __init__(self, settings: dict):
         model = settings["model"]
         merges = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
-        words = WordEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._words = WordEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         steps = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._added = {each["content"].encode(): _packed([each["id"]]) for each in settings["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-        self._word_ids = _Memo(lambda word: _packed(words.encode(word)))
-        self._chunk_ids = _Memo(self._encode_plain)
-        self._drops_space = not self._split(self._normalize(" \t\n\v\f\r"))
-
-    def _encode_plain(self, text: bytes) -> bytes:
-        words = self._split(self._normalize(text.decode(errors="replace")))
-        return b"".join([self._word_ids[word] for word, _ in words])
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as 32-bit integers. The string of an added token becomes that token."""
-        ids = []
-        for index, part in enumerate(self._around_added.split(text)):
+        self._pattern, self._byte_of = _lower_case_word_pattern(settings), _byte_of_symbol()
+
+        added = {each["content"]: [each["id"]] for each in settings["added_tokens"]}
+        self._added_words = pa.array([_ADDED + content.encode() for content in added], pa.binary())
+        self._added_ids = pa.array(added.values(), pa.list_(pa.int32()))
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._around_added = re.compile(f"({longest_first or '(?!)'})")
+        spaces = " \t\n\v\f\r"
+        self._drops_space = not self._split(self._normalize(spaces)) and set(spaces).isdisjoint("".join(added))
+
+    def _words_of(self, text: str) -> list[str] | list[bytes]:
+        parts = self._around_added.split(text)
+        if len(parts) == 1 and self._pattern and _LATIN.fullmatch(text):
+            return self._pattern.findall(text.lower())
+        words = []
+        for index, part in enumerate(parts):
             if index % 2:
-                ids.append(self._added[part])
-            elif self._drops_space:
-                ids.extend(map(self._chunk_ids.__getitem__, part.split()))
+                words.append(_ADDED + part.encode())
             else:
-                ids.append(self._encode_plain(part))
-        return b"".join(ids)
+                words += [bytes(map(self._byte_of.get, word)) for word, _ in self._split(self._normalize(part))]
+        return words
 
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        words = pa.array(map(self._words_of, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
+        distinct = pa.concat_arrays([self._added_words, words.values]).dictionary_encode()
+        skipped = len(self._added_words)
+        ids = pa.concat_arrays([self._added_ids, self._words.encode(distinct.dictionary[skipped:])])
+        return _joined(words, ids.take(distinct.indices[skipped:]))
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Byte-level files spell printable bytes as themselves, and the others in order from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + index): byte for index, byte in enumerate(others)}
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of texts, none of them null. The string of an added token becomes that token."""
+        if not self._drops_space:
+            return self._encode_each(texts)
+        stretches = pc.ascii_split_whitespace(texts)
+        distinct = stretches.values.dictionary_encode()
+        return _joined(stretches, self._encode_each(distinct.dictionary).take(distinct.indices))
 
 
 class TextDecoder:
@@ -221,12 +286,10 @@ class Bpe:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = TextEncoder(json.loads(file.value))
             for texts in batches:
-                for part in byte_slices(texts, _BYTES_AT_ONCE):
-                    encoded = [encoder.encode(each) for each in texts[part].to_pylist()]
-                    offsets = pa.array(offsets_of([len(each) // 4 for each in encoded]), pa.int32())
-                    yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+                for part in byte_slices(texts, _TEXT_BYTES_AT_ONCE):
+                    yield encoder.encode(texts[part])
 
-        return bpe_encode(bytes_of(text))
+        return bpe_encode(F.make_valid_utf8(text_of(text)))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special ones included; null or no ids give the empty text.
@@ -239,7 +302,7 @@ class Bpe:
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = TextDecoder(json.loads(file.value))
             for sequences in batches:
-                for part in bounded_slices(sequences.value_lengths().to_numpy(), _BYTES_AT_ONCE // 4):
+                for part in bounded_slices(sequences.value_lengths().to_numpy(), _IDS_AT_ONCE):
                     yield decoder.decode(sequences[part])
 
         return bpe_decode(F.coalesce(ids, F.array()).cast("array<int>"))
