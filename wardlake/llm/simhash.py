@@ -99,8 +99,9 @@ def fingerprint_links(
 
 
 def _components(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each distinct `fingerprint` with the least `id` that has it and a name for its `component`."""
-    distinct = materialize_measured(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    """Each distinct `fingerprint` with its `rows`, the least `id` among them and a name for its `component`."""
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize_measured(copies.agg(F.min("id").alias("id"), F.count("*").alias("rows")))
     links = fingerprint_links(distinct.frame, distinct.rows, max_bits)
     placed = distinct.frame.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
     return materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
@@ -120,9 +121,11 @@ def near_duplicates(
     """
     prints = materialize(docs.select(id_col, fingerprint(text_col, shingle_words)).toDF("id", "fingerprint"))
     placed = _components(prints, max_bits)
-    names = Lookup(placed.groupBy("component").agg(F.min("id").alias("component_id")), ["component"])
-    named = Lookup(names.join(placed, stored=True).select("fingerprint", "component_id"), ["fingerprint"])
-    return named.join(prints, stored=True).select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    sizes = placed.groupBy("component").agg(F.min("id").alias("least"), F.sum("rows").alias("size"))
+    # Most documents have no near copy and name their own component, so only the others are looked up.
+    grouped = Lookup(sizes.where("size > 1"), ["component"]).join(placed, "inner", stored=True)
+    named = Lookup(grouped.select("fingerprint", "least"), ["fingerprint"]).join(prints, stored=True)
+    return named.select(F.col("id").alias(id_col), "fingerprint", F.coalesce("least", "id").alias("component_id"))
 
 
 def drop_near_duplicates(
