@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from wardlake.llm.arrays import GOLDEN, changes, flat_bytes, offsets_of, ranges
+from wardlake.llm.arrays import GOLDEN, flat_bytes, offsets_of, ranges
 
 INNER_GRAMS = (4, 5)
 """The lengths in bytes of the character n-grams taken anywhere in a word, which has a space on either side."""
@@ -54,19 +54,23 @@ class Words:
         owners = np.repeat(np.arange(len(self.spellings), dtype=np.int32), np.diff(offsets))
         hashes = np.ones(len(data) + 1, np.uint64)
         for length in range(1, LONGEST_STEM + 1):
-            hashes = hashes[:-1] * GOLDEN + data[length - 1 :]
+            hashes = hashes[:-1]
+            hashes *= GOLDEN
+            hashes += data[length - 1 :]
             if length in INNER_GRAMS:
-                starts = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
-                yield owners[starts], hashes[starts]
+                inside = owners[: len(hashes)] == owners[length - 1 :]
+                yield owners[: len(hashes)][inside], hashes[inside]
             elif length > max(INNER_GRAMS):
                 long_enough = np.flatnonzero(np.diff(offsets) >= length)
                 yield long_enough, hashes[offsets[long_enough]]
 
     def text_counts(self, texts: np.ndarray) -> np.ndarray:
         """For each spelling, in how many of the texts that a mask chooses it occurs."""
-        owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
-        uses = np.sort((owners << 32 | self.tokens)[texts[owners]])
-        return np.bincount(uses[changes(uses)] & 0xFFFFFFFF, minlength=len(self.spellings))
+        counts = np.zeros(len(self.spellings))
+        for text in np.flatnonzero(texts):
+            # An indexed addition counts a repeated index once.
+            counts[self.tokens[self.offsets[text] : self.offsets[text + 1]]] += 1
+        return counts
 
 
 class FeatureIndex:
