@@ -3,6 +3,7 @@
 import json
 import re
 import sqlite3
+import subprocess
 import sys
 from collections import Counter
 from contextlib import closing
@@ -174,6 +175,12 @@ def test_waits_double_and_each_request_has_a_fresh_budget():
     assert "word" not in repr(SETTINGS)
 
 
+def test_a_connection_loads_on_an_executor_without_the_package(tmp_path):
+    task = cloudpickle.dumps(Connection(SETTINGS, REQUESTS, "2026").fetch)
+    load = "import pickle, sys; sys.modules['wardlake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_connections_share_the_rate_limit():
     connection, _, waits = scripted([(200, "[]")] * 2, connections=4, requests_per_second=0.1)
     for query in ("first", "second"):

@@ -54,6 +54,11 @@ class Dataset:
     def has_cursor(self) -> bool:
         return self.cursor is not None
 
+    @property
+    def cursor_key(self) -> str | None:
+        """The API's name for the cursor column."""
+        return API_CURSOR if self.cursor == CURSOR else self.cursor
+
     @property
     def schema(self) -> StructType:
         """The declared schema of the raw table, extract year included."""

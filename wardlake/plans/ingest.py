@@ -24,7 +24,7 @@ from wardlake.session import map_together, small_frame
 from wardlake.sources.inputs import PULL_DATE, read_raw_as_stored, read_responses, read_tokens
 from wardlake.sources.lake import LandedYear, output_lake
 from wardlake.sources.page_log import IS_LOST, PageLog
-from wardlake.sources.pages import Pull, key_for, records_to_table, served_keys, serving_responses
+from wardlake.sources.pages import Pull, records_to_table, served_keys, serving_responses
 from wardlake.sources.warehouse import Warehouse, output_warehouse
 
 PageSource = Callable[[LandedYear], Pull]
@@ -62,7 +62,7 @@ def _new_records(
     """
     dataset, has_records = landed.dataset, F.expr("record_count > 0")
     if after:
-        pull, has_records = replace(pull, cursor_key=key_for(dataset.cursor)), F.col("last_cursor") > after
+        pull, has_records = replace(pull, cursor_key=dataset.cursor_key), F.col("last_cursor") > after
     is_own = F.col("dataset") == dataset.name
     counts = log.add(pull.verdicts.where(is_own), lost=F.expr(f"count_if({IS_LOST})"), to_land=F.count_if(has_records))
     records = None

@@ -31,7 +31,7 @@ from wardlake.datasets import FROM_THE_START, Dataset
 from wardlake.operators.incremental import high_water_mark
 from wardlake.session import small_frame
 from wardlake.sources.lake import LandedYear
-from wardlake.sources.pages import Pull, key_for
+from wardlake.sources.pages import Pull
 
 ROW_ID = ":id"
 """The API's own unique row id. Dataset keys may be null or repeated, so they cannot order a page."""
@@ -122,7 +122,7 @@ class Connection:
         self._settings = settings
         self._url = f"{settings.base_url.rstrip('/')}/{settings.resources[dataset.name]}/query.json"
         self._retries = dataset.retries
-        self._cursor = key_for(dataset.cursor) if dataset.has_cursor else None
+        self._cursor = dataset.cursor_key
         self._order = ", ".join(filter(None, (self._cursor, ROW_ID)))
         created = dataset.created_column
         window = [f"{created} >= '{year}-01-01'", f"{created} < '{int(year) + 1}-01-01'"]
