@@ -58,6 +58,12 @@ def test_unseen_spellings_and_word_order_are_understood(model):
         assert ((scores >= 0.5) == is_toxic).mean() >= 0.93, phrase
 
 
+def test_a_score_does_not_depend_on_the_texts_scored_with_it(model):
+    texts = [prose(number, number) + " grobbix" * (number % 7 == 0) for number in range(500)]
+    alone = [model.score(pa.array([text]))[0] for text in texts[::10]]
+    assert model.score(pa.array(texts))[::10] == pytest.approx(alone, abs=1e-4)
+
+
 def test_an_insult_is_found_anywhere_in_a_very_long_text(spark, model):
     long = prose("long", 30_000)
     clean = [*enumerate(ODD_TEXTS), (None, long), (None, long)]

@@ -12,61 +12,77 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-_DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
-
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Random matrices scaled by their inputs, and zero biases. Gates are stacked as update, reset, candidate."""
-    shapes = {"attention": (hidden, 2 * hidden), "context": (hidden,), "output": (2 * hidden,)}
-    biases = {"output_bias": (1,)}
-    for direction in _DIRECTIONS:
-        shapes |= {f"{direction}_input": (3 * hidden, features), f"{direction}_state": (3 * hidden, hidden)}
-        biases[f"{direction}_bias"] = (3 * hidden, 1)
+    """Random matrices scaled by their inputs, and zero biases.
+
+    The recurrent ones have a layer for each direction, with the gates stacked as update, reset, candidate.
+    """
+    shapes = {
+        "attention": (hidden, 2 * hidden),
+        "context": (hidden,),
+        "output": (2 * hidden,),
+        "from_input": (2, 3 * hidden, features),
+        "from_state": (2, 3 * hidden, hidden),
+    }
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-    weights |= {name: np.zeros(shape) for name, shape in biases.items()}
+    weights |= {"output_bias": np.zeros(1), "gate_bias": np.zeros((2, 3 * hidden, 1))}
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _recur(weights: Weights, direction: str, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """One direction's states, and a function that takes their gradient back. A masked step keeps the state."""
-    from_input, from_state, bias = (weights[f"{direction}_{part}"] for part in ("input", "state", "bias"))
-    order, hidden = _DIRECTIONS[direction], from_state.shape[1]
-    inputs, mask = inputs[order], mask[order]
-    states = np.zeros((len(inputs) + 1, hidden, inputs.shape[1]), inputs.dtype)
+def _facing(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """Two sequences side by side on a new second axis, the second of them reversed."""
+    return np.stack([forward, backward[::-1]], axis=1)
+
+
+def _gates(weights: Weights, inputs: np.ndarray, mask: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The update gate, reset gate, recalled state and candidate state of one step, or of many at once."""
+    hidden = before.shape[-2]
+    driven, recalled = weights["from_input"] @ inputs.mT + weights["gate_bias"], weights["from_state"] @ before
+    opened = sigmoid(driven[..., :-hidden, :] + recalled[..., :-hidden, :])
+    update, reset, recalled = opened[..., :hidden, :] * mask, opened[..., hidden:, :], recalled[..., -hidden:, :]
+    return update, reset, recalled, np.tanh(driven[..., -hidden:, :] + reset * recalled)
 
-    def gates(step: int) -> tuple[np.ndarray, ...]:
-        driven, recalled = from_input @ inputs[step].T + bias, from_state @ states[step]
-        opened = sigmoid(driven[:-hidden] + recalled[:-hidden])
-        update, reset, recalled = opened[:hidden] * mask[step], opened[hidden:], recalled[-hidden:]
-        return update, reset, recalled, np.tanh(driven[-hidden:] + reset * recalled)
 
-    for step in range(len(inputs)):
-        update, _, _, candidate = gates(step)
+def _recur(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The states of both directions, which step together, and a function that takes their gradient back.
+
+    A masked step keeps the state.
+    """
+    steps, windows = mask.shape
+    hidden = weights["from_state"].shape[-1]
+    inputs, mask = _facing(inputs, inputs), _facing(mask, mask)[:, :, None].astype(inputs.dtype)
+    states = np.zeros((steps + 1, 2, hidden, windows), inputs.dtype)
+    for step in range(steps):
+        update, _, _, candidate = _gates(weights, inputs[step], mask[step], states[step])
         states[step + 1] = states[step] + update * (candidate - states[step])
 
-    def back(d_states: np.ndarray, gradients: Weights) -> np.ndarray:
-        d_states, d_state = d_states[order], 0
-        d_driven = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), inputs.dtype)
-        d_recalled = np.empty_like(d_driven)
-        for step in reversed(range(len(inputs))):
-            update, reset, recalled, candidate = gates(step)
-            d_state = d_state + d_states[step]
-            d_candidate = d_state * update * (1 - candidate**2)
-            d_update = d_state * (candidate - states[step]) * update * (1 - update)
-            d_reset = d_candidate * recalled * reset * (1 - reset)
-            d_driven[step] = np.concatenate([d_update, d_reset, d_candidate])
-            d_recalled[step] = np.concatenate([d_update, d_reset, d_candidate * reset])
-            d_state = d_state * (1 - update) + from_state.T @ d_recalled[step]
-        gradients[f"{direction}_input"] = (d_driven @ inputs).sum(axis=0)
-        gradients[f"{direction}_state"] = (d_recalled @ states[:-1].mT).sum(axis=0)
-        gradients[f"{direction}_bias"] = d_driven.sum(axis=(0, 2))[:, None]
-        return (d_driven.mT @ from_input)[order]
-
-    return states[1:][order], back
+    def back(d_outputs: np.ndarray) -> tuple[Weights, np.ndarray]:
+        # The states are known by now, so only the chain from one to the next has to be followed step by step.
+        update, reset, recalled, candidate = _gates(weights, inputs, mask, states[:-1])
+        kept, by_candidate = 1 - update, update * (1 - candidate**2)
+        by_gates = [(candidate - states[:-1]) * update * kept, by_candidate * recalled * reset * (1 - reset)]
+        d_recalled = np.stack([*by_gates, by_candidate * reset], axis=2)
+        d_states, d_later = _facing(*np.split(d_outputs, 2, axis=1)), 0
+        for step in reversed(range(steps)):
+            d_states[step] += d_later
+            d_recalled[step] *= d_states[step, :, None]
+            d_later = d_states[step] * kept[step] + weights["from_state"].mT @ d_recalled[step].reshape(2, -1, windows)
+        d_recalled = d_recalled.reshape(steps, 2, -1, windows)
+        d_driven = np.concatenate([d_recalled[:, :, :-hidden], by_candidate * d_states], axis=2)
+        gradients = {
+            "from_input": (d_driven @ inputs).sum(axis=0),
+            "from_state": (d_recalled @ states[:-1].mT).sum(axis=0),
+            "gate_bias": d_driven.sum(axis=0).sum(axis=-1, keepdims=True),
+        }
+        d_inputs = d_driven.mT @ weights["from_input"]
+        return gradients, d_inputs[:, 0] + d_inputs[::-1, 1]
+
+    return np.concatenate([states[1:, 0], states[:0:-1, 1]], axis=1), back
 
 
 def run_network(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
@@ -74,8 +90,7 @@ def run_network(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple
 
     Every window needs one unmasked step at least.
     """
-    halves, backs = zip(*(_recur(weights, direction, inputs, mask.astype(inputs.dtype)) for direction in _DIRECTIONS))
-    states = np.concatenate(halves, axis=1)
+    states, back_through_time = _recur(weights, inputs, mask)
     keys = np.tanh(weights["attention"] @ states)
     relevance = np.where(mask, weights["context"] @ keys, -np.inf)
     attention = np.exp(relevance - relevance.max(axis=0))
@@ -94,7 +109,8 @@ def run_network(weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> tuple
             "attention": (d_keys @ states.mT).sum(axis=0),
         }
         d_states = attention[:, None] * d_pooled + weights["attention"].T @ d_keys
-        return gradients, sum(each(half, gradients) for each, half in zip(backs, np.split(d_states, 2, axis=1)))
+        recurrent, d_inputs = back_through_time(d_states)
+        return gradients | recurrent, d_inputs
 
     return weights["output"] @ pooled + weights["output_bias"], back
 

@@ -20,8 +20,10 @@ from wardlake.llm.frames import class_sizes, labelled_sample, text_of
 from wardlake.llm.gru import Adam, Weights, initial_weights, run_network, sigmoid
 from wardlake.llm.word_features import FeatureIndex, Words, choose_vocabulary
 
-WINDOW_WORDS = 48
-STRIDE_WORDS = 36
+WINDOW_WORDS = 192
+STRIDE_WORDS = 144
+"""A window spans several sentences, so that words which are harmless alone can be seen to pile up."""
+
 THRESHOLD = 0.5
 
 SAMPLE_PER_CLASS = 2500
@@ -33,9 +35,10 @@ EMBEDDING = 8
 HIDDEN = 8
 
 _TEXTS_PER_STEP = 32
+_MIN_STEPS = 120
 _LEARNING_RATE = 0.03
 _SHRINKAGE = 0.08
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 384
 _BYTES_AT_ONCE = 2 << 20
 
 
@@ -54,8 +57,13 @@ def _sum_rows(targets: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 
 
 def _logits(weights: Weights, vectors: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    parts = np.array_split(tokens, tokens.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1)
-    return np.concatenate([run_network(weights, vectors.take(part, axis=0), part >= 0)[0] for part in parts])
+    """Each window's logit. Windows of similar length run together, and only as far as the longest of them."""
+    lengths = (tokens >= 0).sum(axis=0)
+    logits = np.empty(len(lengths), np.float32)
+    for some in np.array_split(np.argsort(lengths, kind="stable"), len(lengths) // _WINDOWS_AT_ONCE + 1):
+        part = tokens[: lengths[some[-1]]].take(some, axis=1)
+        logits[some] = run_network(weights, vectors.take(part, axis=0), part >= 0)[0]
+    return logits
 
 
 @dataclass(frozen=True)
@@ -95,10 +103,11 @@ class ToxicityModel:
         return gradients | {"embeddings": d_embeddings}
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, odds: float = 1, steps: int = 240) -> ToxicityModel:
+    def fit(cls, texts: pa.Array, labels: np.ndarray, odds: float = 1, passes: int = 2) -> ToxicityModel:
         """Train on texts labelled 0 or 1. Without worded texts of both classes, the model scores everything 0.
 
         Each step sees both classes equally often, so the scores are then shifted to the true `odds` of label 1.
+        There are steps enough for `passes` over the smaller class.
         """
         words = Words.of(texts)
         classes = [np.flatnonzero((labels == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
@@ -110,6 +119,7 @@ class ToxicityModel:
         embeddings[:, 0] = 0.1 * strengths
         model = cls(vocabulary, initial_weights(EMBEDDING, HIDDEN, random) | {"embeddings": embeddings})
         index, optimizer = FeatureIndex(words, vocabulary), Adam(model.weights)
+        steps = max(_MIN_STEPS, passes * min(map(len, classes)) // (_TEXTS_PER_STEP // 2))
         for step in range(steps):
             batch = np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes])
             rate = _LEARNING_RATE * min(1, 2 - 2 * step / steps)
