@@ -20,7 +20,7 @@ from tests.llm.support import (
 from tests.support import assert_rows
 from wardlake.llm.pigeonring import Ring, close_pairs
 from wardlake.llm.queries import simhash_components
-from wardlake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
+from wardlake.llm.simhash import deal_tiles, drop_near_duplicates, fingerprint_links, near_duplicates
 
 
 def plain_fingerprint(text):
@@ -73,11 +73,33 @@ def test_the_chains_from_all_starts_find_exactly_the_close_pairs(max_bits, monke
     assert found == all_links(values, max_bits)
 
 
+def assert_links_connect_the_groups(spark, values, count, max_bits, cell_size):
+    signed = frame_of(spark, [(value - (value >> 63 << 64),) for value in values], fingerprint=pa.int64())
+    links = [(a % 2**64, b % 2**64) for a, b in fingerprint_links(signed, count, max_bits, cell_size).collect()]
+    assert groups_of(values, links) == groups_of(values, all_links(values, max_bits))
+
+
 def test_overfull_cells_are_tiled_without_losing_a_link(spark):
     values = clustered_fingerprints(300)
-    signed = frame_of(spark, [(value - (value >> 63 << 64),) for value in values], fingerprint=pa.int64())
-    links = [(a % 2**64, b % 2**64) for a, b in fingerprint_links(signed, len(values), cell_size=5).collect()]
-    assert groups_of(values, links) == groups_of(values, all_links(values, 4))
+    assert_links_connect_the_groups(spark, values, len(values), max_bits=4, cell_size=5)
+
+
+def test_a_crowd_around_one_fingerprint_is_spread_over_small_tiles(spark, like_a_cluster):
+    values = {0x0F0F * number % 2**24 for number in range(120)}
+    crowd = frame_of(spark, [(value,) for value in values], fingerprint=pa.int64())
+    sizes = deal_tiles(crowd, len(values), Ring(4), cell_size=5).groupBy("start", "cell", "tile").count()
+    assert max(row["count"] for row in sizes.collect()) < len(values) / 3
+    assert_links_connect_the_groups(spark, values, len(values), max_bits=4, cell_size=5)
+
+
+@pytest.mark.parametrize(("count", "max_bits"), [(10**9, 4), (10**13, 4), (10**9, 9), (10**16, 1)])
+def test_the_cells_of_a_huge_corpus_lose_no_link(spark, count, max_bits):
+    assert_links_connect_the_groups(spark, clustered_fingerprints(40), count, max_bits, cell_size=25_000)
+
+
+def test_more_cells_than_a_segment_has_values_cost_few_rows(spark):
+    scattered = spark.range(300_000).selectExpr("xxhash64(id) AS fingerprint")
+    assert deal_tiles(scattered, 300_000, Ring(4), cell_size=3).count() < 11 * 300_000
 
 
 def test_odd_rows_match_brute_force(spark):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -41,6 +42,22 @@ class Ring:
         """The bits in which a chain of `length` segments may differ."""
         return length * self.max_bits // self.segments
 
+    def turn(self, fingerprints: np.ndarray, start: int) -> np.ndarray:
+        """Unsigned fingerprints rotated so that segment `start` comes first."""
+        bits = self.edge(start)
+        return fingerprints << np.uint64(bits) | fingerprints >> np.uint64(-bits % BITS)
+
+    def wildcards(self, start: int, cells: int) -> list[int]:
+        """Bit masks that cut a chain's second segment into slices. Two viable chains are equal outside one of them.
+
+        There are just enough slices for the bits outside each to tell `cells` cells apart, or else one per bit.
+        """
+        bits = self.chain_bits(start + 1, 1)
+        spare = max(self.chain_bits(start, 2) - (cells - 1).bit_length(), 1)
+        slices = -(-bits // spare)
+        edges = (bits * number // slices for number in range(slices + 1))
+        return [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+
 
 def _extend(first: np.ndarray, count: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of chains with the first of each replaced by all its extensions, a bounded number at a time."""

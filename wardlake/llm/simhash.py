@@ -28,7 +28,6 @@ SEED = 42
 CELL_FINGERPRINTS = 25_000
 """The fingerprints that a task searches at once. A cell with several times as many is searched in tiles."""
 
-_MOST_CELLS = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -59,43 +58,54 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 
 def _search_tile(tile: pa.Table, ring: Ring) -> pa.Table:
-    turned, rows = np.unique(tile["turned"].to_numpy().view(np.uint64), return_index=True)
-    values = tile["fingerprint"].to_numpy()[rows]
-    leaders = values[group_leaders(turned, ring, tile["start"][0].as_py())]
+    start, values = tile["start"][0].as_py(), tile["fingerprint"].to_numpy()
+    turned, rows = np.unique(ring.turn(values.view(np.uint64), start), return_index=True)
+    values = values[rows]
+    leaders = values[group_leaders(turned, ring, start)]
     return pa.table({"a": values, "b": leaders}).filter(values != leaders)
 
 
-def fingerprint_links(
-    fingerprints: DataFrame, count: int, max_bits: int = MAX_BITS, cell_size: int = CELL_FINGERPRINTS
-) -> DataFrame:
-    """Edges `a`, `b` that connect just those of `count` distinct fingerprints that links within `max_bits` do.
+def deal_tiles(fingerprints: DataFrame, count: int, ring: Ring, cell_size: int) -> DataFrame:
+    """`count` distinct fingerprints in tiles (`start`, `cell`, `tile`) such that any two that link share one.
 
-    A chain's first segment must be equal, so for each possible start, fingerprints are dealt into cells by that
-    segment. An overfull cell is split into parts, and every two parts meet in a tile, so no link is lost. The
-    table of cell sizes is broadcast: it has at most 65,536 rows per segment.
+    For each possible start, fingerprints are dealt into cells by the chain of two segments, once for each of its
+    wildcards. At the default settings that makes 5 rows of each fingerprint up to a hundred million of them, and
+    15 at twenty billion. A cell that is still overfull is split into parts, and every two parts meet in a tile.
     """
-    if not 0 <= max_bits < BITS:
-        raise ValueError(f"max_bits must be from 0 to {BITS - 1}")
-    ring = Ring(max_bits)
-    cells = min(count // cell_size + 1, _MOST_CELLS)
+    cells = count // cell_size + 1
 
-    def from_segment(start: int) -> Column:
-        bits = ring.edge(start)
+    def places(start: int) -> Iterator[Column]:
+        bits, wildcards = ring.edge(start), ring.wildcards(start, cells)
         turned = F.shiftleft("fingerprint", bits).bitwiseOR(F.shiftrightunsigned("fingerprint", -bits % BITS))
-        cell = F.shiftrightunsigned(turned, BITS - ring.chain_bits(start, 1)) % cells
-        return F.struct(F.lit(start).alias("start"), cell.alias("cell"), turned.alias("turned"))
+        chain = F.shiftrightunsigned(turned, BITS - ring.chain_bits(start, 2))
+        for wildcard in wildcards:
+            cell = F.pmod(F.xxhash64(chain.bitwiseOR(wildcard)), F.lit(cells * len(wildcards)))
+            yield F.struct(F.lit(start).alias("start"), cell.alias("cell"))
 
-    dealt = fingerprints.select("fingerprint", F.inline(F.array(*map(from_segment, range(ring.segments)))))
+    everywhere = F.array(*(place for start in range(ring.segments) for place in places(start)))
+    dealt = fingerprints.select("fingerprint", F.inline(everywhere))
     sizes = dealt.groupBy("start", "cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("parts"))
-    tiles = (
-        dealt.join(F.broadcast(sizes), ["start", "cell"])
+    return (
+        Lookup(sizes.where("parts > 2"), ["start", "cell"])
+        .join(dealt, stored=True)
+        .fillna(1, ["parts"])
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
         .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
         .where("parts = 1 OR part <> other")
         .withColumn("tile", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-        .select("start", "cell", "tile", "turned", "fingerprint")
+        .select("start", "cell", "tile", "fingerprint")
     )
-    return tiles.groupBy("start", "cell", "tile").applyInArrow(lambda tile: _search_tile(tile, ring), "a long, b long")
+
+
+def fingerprint_links(
+    fingerprints: DataFrame, count: int, max_bits: int = MAX_BITS, cell_size: int = CELL_FINGERPRINTS
+) -> DataFrame:
+    """Edges `a`, `b` that connect just those of `count` distinct fingerprints that links within `max_bits` do."""
+    if not 0 <= max_bits < BITS:
+        raise ValueError(f"max_bits must be from 0 to {BITS - 1}")
+    ring = Ring(max_bits)
+    tiles = deal_tiles(fingerprints, count, ring, cell_size).groupBy("start", "cell", "tile")
+    return tiles.applyInArrow(lambda tile: _search_tile(tile, ring), "a long, b long")
 
 
 def _components(prints: DataFrame, max_bits: int) -> DataFrame:
