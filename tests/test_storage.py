@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, raw_frame, rows_of, stopping_at_commit, write_folder
+from tests.support import assert_rows, plan_of, raw_frame, rows_of, stopping_at_commit, write_folder
 from wardlake.datasets import LICENSES, LOTS, REQUESTS, YEAR
 from wardlake.models.staging import STAGED_REQUESTS
 from wardlake.plans.transform import publish_licenses
@@ -93,6 +93,30 @@ def test_a_merge_keeps_the_greatest_version_and_touches_only_its_partition(spark
     assert len(list(tmp_path.rglob("part-*"))) == 9 and len(table.unused_batches()) == 1
 
 
+def test_a_merge_splits_a_large_partition_and_shuffles_stored_rows_once(spark, table, monkeypatch):
+    keyed = KeyedTable(table, 8, ["key"], ["version"], block="key < 0")
+    monkeypatch.setattr("wardlake.sources.stored.ROWS_PER_FILE", 100)
+    monkeypatch.setattr("wardlake.sources.keyed.ROWS_PER_FILE", 100)
+    monkeypatch.setattr("wardlake.sources.keyed.ROWS_PER_TASK", 400)
+    keyed.merge(spark.range(2000).selectExpr("id AS key", "0L AS version"))
+    written = []
+    monkeypatch.setattr(table, "write_partitions", lambda frame, *_, **__: written.append(frame))
+    keyed.merge(spark.range(300).selectExpr("id % 2 AS key", "id AS version"))
+    (merged,) = written
+    assert_rows(merged.drop("part"), [(key, (298 + key) * (key < 2)) for key in range(2000)])
+    assert max(rows_of(merged.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) <= (400,)
+    # One shuffle thins the new rows, and the other brings them together with the stored ones.
+    assert plan_of(merged).partition("\n\n")[0].count("Exchange") == 2
+
+
+def test_an_empty_merge_keeps_the_rows_and_saves_its_notes(spark, table):
+    keyed = KeyedTable(table, 8, ["id"], block="id")
+    keyed.merge(spark.range(3))
+    keyed.merge(spark.range(0), clock=1)
+    assert_rows(table.read(), spark.range(3))
+    assert table.head().notes["clock"] == 1
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

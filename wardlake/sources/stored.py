@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.scratch import scratch_path, write_counted
 
+ROWS_PER_FILE = 1_000_000
+"""The most rows in one file of a partition, so that its number of files bounds its size."""
+
 
 def _numbered(number: int) -> str:
     return f"batch_{number:010d}"
@@ -153,7 +156,7 @@ class StoredTable:
         """
         head = self.head()
         batch = unique_name("batch")
-        frame.write.partitionBy("part").parquet(self.folder.path_of(batch))
+        frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("part").parquet(self.folder.path_of(batch))
         parts = self.folder.subfolders(batch)
         kept = []
         if values is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.session import cached
+from wardlake.session import cached, run_together
 from wardlake.sources.files import Folder, unique_name
 from wardlake.sources.inputs import FEED_SCHEMA
 from wardlake.sources.keyed import KeyedTable
@@ -139,15 +139,18 @@ class StreamJob(ABC):
         with _stopping(self.start(processingTime=interval)):
             self._stream_session.streams.awaitAnyTermination()
 
-    def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Backfill from stored rows: deliver them in arrival order, catching up after each delivery."""
+    def replay(self, rows: DataFrame, *setup: Callable[[], None], deliveries: int = 3) -> DataFrame:
+        """Backfill from stored rows: deliver them in arrival order, catching up after each delivery.
+
+        The `setup` steps run while the deliveries are written, and end before the first one arrives.
+        """
         inbox = Folder(self.spark, self.inbox)
         holding = unique_name("_replay")
         fractions = [step / deliveries for step in range(1, deliveries + 1)]
         bounds = rows.agg(F.percentile_approx(self.arrival_order, fractions)).scalar()
         number = " + ".join(f"int({self.arrival_order} > _bounds[{step}])" for step in range(deliveries))
         dealt = rows.withColumn("_bounds", bounds).withColumn("delivery", F.expr(number)).drop("_bounds")
-        dealt.write.partitionBy("delivery").parquet(inbox.path_of(holding))
+        run_together(self.spark, *setup, lambda: dealt.write.partitionBy("delivery").parquet(inbox.path_of(holding)))
 
         parts = sorted(inbox.subfolders(holding), key=lambda part: int(part.removeprefix("delivery=")))
         if not parts:

@@ -145,5 +145,4 @@ def stream_upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder.
     """
     job = RequestUpsert(spark)
-    job.seed(read_raw(spark, data_dir, REQUESTS))
-    return job.replay(read_feed(spark, data_dir))
+    return job.replay(read_feed(spark, data_dir), partial(job.seed, read_raw(spark, data_dir, REQUESTS)))
