@@ -16,9 +16,9 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from wardlake.llm.html_blocks import Dom
-from wardlake.llm.main_text import main_text
+from wardlake.llm.main_text import NodeImportance, main_text
 from wardlake.llm.queries import page_texts
 from wardlake.llm.style_tree import extract_main_text, site_style_trees
 
@@ -84,6 +84,37 @@ def test_the_site_tree_finds_articles_that_no_single_page_shows(spark):
     assert_clashing_columns_kept(pages)
 
 
+def plain_page(host, number):
+    text = prose(f"plain {number}", 8)
+    return f"https://{host}/plain/{number}", f"<article><p>{text}</p></article>", text
+
+
+def test_a_small_section_of_a_large_host_keeps_its_template(spark):
+    section = [unmarked_page("a.example", number) for number in range(24)]
+    rows = section + [plain_page("a.example", number) for number in range(3000)]
+    pages = extract_main_text(pages_of(spark, rows))
+    assert_rows(pages.select("url", "text"), [(url, expected) for url, _, expected in rows])
+
+
+@pytest.mark.parametrize("trees_given", [False, True])
+def test_a_page_reads_the_same_by_its_own_nodes_as_by_the_whole_tree(spark, like_a_cluster, trees_given):
+    rows = [unmarked_page("a.example", number) for number in range(24)]
+    restyled = [(url, html.replace("class=y", "class=x"), None) for url, html, _ in rows[:8]]
+    rows += [*restyled, *[rows[0]] * 30, *(plain_page("a.example", number) for number in range(2))]
+    pages = pages_of(spark, [*rows, (None, rows[1][1], None)])
+    trees = site_style_trees(pages)
+    site = {node: NodeImportance(*rest) for node, *rest in trees.select("node", *NodeImportance._fields).collect()}
+    expected = [(url, main_text(Dom(html), site).decode()) for url, html, _ in rows] + [(None, alone(rows[1][1]))]
+    assert_rows(extract_main_text(pages, trees if trees_given else None).select("url", "text"), expected)
+
+
+def test_trees_that_are_only_small_on_disk_are_not_broadcast(spark, monkeypatch):
+    pages = pages_of(spark, [("http://a.example", "<div>x</div>" * size, None) for size in range(50, 100)])
+    assert "_salt" not in plan_of(extract_main_text(pages))
+    monkeypatch.setattr("wardlake.operators.lookup.BROADCAST_BYTES", 200_000)
+    assert "_salt" in plan_of(extract_main_text(pages))
+
+
 def test_importance_by_hand(spark):
     bodies = ["<p>one</p>", "<p>two</p>", "<p>six</p><p>ten</p>"]
     rows = [("http://a.example", f"<h2>Same</h2><div>{body}</div>", None) for body in bodies * 2]

@@ -3,7 +3,8 @@
 After Yi, Liu and Li, "Eliminating noisy information in web pages for data mining" (2003). The DOMs of a host's pages
 are merged into one tree. A node that is laid out and worded alike on all pages is template; one whose presentation
 or content varies is important. The merge is an aggregation by host and node, so a host of any size spreads over
-the cluster, and only hashes are shuffled for it.
+the cluster, and only hashes are shuffled for it. A page is given just the nodes that it has itself, so no task
+holds a host's whole tree.
 """
 
 from __future__ import annotations
@@ -24,12 +25,7 @@ from wardlake.llm.main_text import NodeImportance, main_text
 from wardlake.llm.url_filter import host_of
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.ranking import latest_per_key
-
-MIN_SUPPORT = 0.01
-"""The share of a host's pages that a node must be on, two at least, to be part of its layout.
-
-This bounds a host's tree by a hundred times the nodes of its average page, however many pages it has.
-"""
+from wardlake.sources.scratch import materialize_measured
 
 _BYTES_AT_ONCE = 1 << 20
 
@@ -63,16 +59,31 @@ def _outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.array([_outline(_parse(html)) for html in pages[part].to_pylist()], _OUTLINE)
 
 
+def _node_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for pages in batches:
+        for part in byte_slices(pages, _BYTES_AT_ONCE):
+            nodes = [sorted({each.node for each in _parse(html).elements}) for html in pages[part].to_pylist()]
+            yield pa.array(nodes, pa.list_(pa.int64()))
+
+
+def _hosted_outlines(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(bytes_of(html_col)).alias("outline")
+    hosted = pages.where(host_of(url_col) != "").select(host_of(url_col).alias("host"), outline)
+    return hosted.select("host", "outline.*")
+
+
 def site_style_trees(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per `host` and `node` of its layout, with its `pages` and the fields of `NodeImportance`.
+    """One row per `host` and `node` that is on two or more `pages`, with the fields of `NodeImportance`.
 
     Presentation importance is the entropy of the node's styles. Content importance is one minus the mean entropy
     with which its wordings are spread over the pages. Logarithms are to the base of the node's pages plus one, so
     that few pages prove little. Copies of a page count once, and pages without a host take no part.
     """
-    outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(bytes_of(html_col)).alias("outline")
-    hosted = pages.where(host_of(url_col) != "").select(host_of(url_col).alias("host"), outline)
-    distinct = settle(latest_per_key(hosted.select("host", "outline.*"), ["host", "page"], ["styles"]))
+    return _merge_outlines(_hosted_outlines(pages, url_col, html_col))
+
+
+def _merge_outlines(outlines: DataFrame) -> DataFrame:
+    distinct = settle(latest_per_key(outlines, ["host", "page"], ["styles"]))
 
     count, base = F.col("count"), F.log(F.col("pages") + 1)
     layouts = (
@@ -90,24 +101,32 @@ def site_style_trees(pages: DataFrame, url_col: str = "url", html_col: str = "ht
         .groupBy("host", "node")
         .agg(F.sum(size).alias("size"), (F.sum(size * F.log(count)) / F.sum(size)).alias("spread"))
     )
-    site_sizes = Lookup(distinct.groupBy("host").agg(F.count("*").alias("site_pages")), ["host"])
     shared = settle(layouts.where("pages > 1").join(contents, ["host", "node"], "left"))
     content = F.coalesce(1 - F.col("spread") / base, F.lit(1.0))
-    return (
-        site_sizes.join(shared, stored=True)
-        .where(F.col("pages") >= MIN_SUPPORT * F.col("site_pages"))
-        .select(
-            "host",
-            "node",
-            "pages",
-            "styles",
-            F.round((F.log("pages") - F.col("sameness") / F.col("pages")) / base, 6).alias("presentation"),
-            F.round(content, 6).alias("content"),
-            F.round(content * F.coalesce(size, F.lit(0)) / F.col("pages"), 3).alias("novel_bytes"),
-        )
+    return shared.select(
+        "host",
+        "node",
+        "pages",
+        "styles",
+        F.round((F.log("pages") - F.col("sameness") / F.col("pages")) / base, 6).alias("presentation"),
+        F.round(content, 6).alias("content"),
+        F.round(content * F.coalesce(size, F.lit(0)) / F.col("pages"), 3).alias("novel_bytes"),
     )
 
 
+def _page_trees(outlines: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per `host` and `shape`, a hash of a page's sorted nodes, the `tree` of just those nodes as JSON.
+
+    Pages with the same nodes share a row. Shapes whose hashes collide get the nodes of both, which changes no text.
+    """
+    shapes = outlines.select("host", F.sort_array("styles.node").alias("nodes")).distinct()
+    keys = shapes.select("host", F.xxhash64("nodes").alias("shape"), "nodes")
+    keys = keys.select("host", "shape", F.explode("nodes").alias("node"))
+    known = Lookup(trees.select("host", "node", *NodeImportance._fields), ["host", "node"]).join(keys, "inner")
+    tree = F.to_json(F.collect_list(F.struct("node", *NodeImportance._fields)))
+    return known.groupBy("host", "shape").agg(tree.alias("tree"))
+
+
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     @lru_cache(256)
     def read_site(tree: str | None) -> dict[int, NodeImportance]:
@@ -128,10 +147,15 @@ def extract_main_text(
     textless HTML gives the empty text. A page without a host, or alone on its host, is judged by its markup only.
     Repeated rows each get their text. `trees` are those of `site_style_trees`, by default of these same pages.
     """
-    trees = site_style_trees(pages, url_col, html_col) if trees is None else trees
-    host, tree = free_names(pages, "host", "tree")
-    nodes = F.to_json(F.collect_list(F.struct("node", *NodeImportance._fields)))
-    sites = Lookup(trees.groupBy(F.col("host").alias(host)).agg(nodes.alias(tree)), [host])
+    outlines = _hosted_outlines(pages, url_col, html_col)
+    if trees is None:
+        outlines = settle(outlines)
+        trees = _merge_outlines(outlines)
+    host, shape, tree = free_names(pages, "host", "shape", "tree")
+    page_trees = _page_trees(outlines, trees).toDF(host, shape, tree)
+    lookup = Lookup(materialize_measured(page_trees, unpacked_bytes=F.sum(F.octet_length(tree))), [host, shape])
+    # Parsing a page again for its shape spares shuffling the HTML for as long as the shapes can be broadcast.
+    nodes = F.arrow_udf(_node_lists, "array<bigint>")(bytes_of(html_col))
+    with_trees = lookup.join(pages.withColumns({host: host_of(url_col), shape: F.xxhash64(nodes)}), stored=True)
     text = F.arrow_udf(_main_texts, "string")(bytes_of(html_col), tree)
-    with_trees = sites.join(pages.withColumn(host, host_of(url_col)), stored=True)
-    return with_trees.withColumn("text", text).drop(host, tree)
+    return with_trees.withColumn("text", text).drop(host, shape, tree)

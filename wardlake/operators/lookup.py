@@ -19,7 +19,8 @@ class Lookup:
     """A table with one row, or a bounded few, per key; stored once and joined to any number of fact tables.
 
     It is broadcast if its measured rows and bytes allow. Otherwise the facts of each hot key are dealt over
-    as many tasks as they need, and only that key's lookup rows are repeated.
+    as many tasks as they need, and only that key's lookup rows are repeated. A table whose long values may shrink
+    a lot on disk should come with the measure `unpacked_bytes`.
     """
 
     def __init__(self, table: DataFrame | Measured, keys: Sequence[str]):
@@ -27,7 +28,9 @@ class Lookup:
         self.rows = stored.frame
         self._keys = list(keys)
         self._is_small = (
-            stored.rows <= BROADCAST_ROWS and Folder(self.rows.sparkSession, stored.path).size() <= BROADCAST_BYTES
+            stored.rows <= BROADCAST_ROWS
+            and (stored.measures.get("unpacked_bytes") or 0) <= BROADCAST_BYTES
+            and Folder(self.rows.sparkSession, stored.path).size() <= BROADCAST_BYTES
         )
 
     def narrowed(self, facts: DataFrame) -> Lookup:
