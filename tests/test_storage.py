@@ -93,11 +93,9 @@ def test_a_merge_keeps_the_greatest_version_and_touches_only_its_partition(spark
     assert len(list(tmp_path.rglob("part-*"))) == 9 and len(table.unused_batches()) == 1
 
 
-def test_a_merge_splits_a_large_partition_and_shuffles_stored_rows_once(spark, table, monkeypatch):
+def test_a_merge_splits_a_large_partition_and_shuffles_stored_rows_once(spark, table, monkeypatch, like_a_cluster):
     keyed = KeyedTable(table, 8, ["key"], ["version"], block="key < 0")
     monkeypatch.setattr("wardlake.sources.stored.ROWS_PER_FILE", 100)
-    monkeypatch.setattr("wardlake.sources.keyed.ROWS_PER_FILE", 100)
-    monkeypatch.setattr("wardlake.sources.keyed.ROWS_PER_TASK", 400)
     keyed.merge(spark.range(2000).selectExpr("id AS key", "0L AS version"))
     written = []
     monkeypatch.setattr(table, "write_partitions", lambda frame, *_, **__: written.append(frame))

@@ -55,7 +55,8 @@ def run_with_mishaps(make_job, root: Path, deliveries, stop_at: str | None = Non
 @pytest.mark.parametrize(
     ("job", "name", "stop_at"),
     [
-        (LiveComplaintMart, "stream_complaints_by_zip", "/requests"),
+        (LiveComplaintMart, "stream_complaints_by_zip", "/tally"),
+        (LiveComplaintMart, "stream_complaints_by_zip", "/complaints_by_zip"),
         (SlidingComplaintCounts, "stream_sliding_complaint_counts", "/counts"),
         (StatusTracker, "stream_status_changes", "/summaries"),
         (OverdueList, "stream_overdue_requests", "/overdue_requests"),
@@ -67,6 +68,29 @@ def test_live_tables(spark, odd_dir, tmp_path, job, name, stop_at):
     assert_matches_sql(result, odd_dir, statement(name))
 
 
+def test_the_mart_withdraws_versions_that_only_the_state_store_holds(spark, tmp_path):
+    batches = [
+        [("1", "a", "10009"), ("1", "b", "10001"), ("2", None, "10001"), ("3", "a", "10003")],
+        [("1", "a", "10009"), ("2", "a", "10002"), ("3", "a", None)],
+        [("1", "c", "10002"), ("2", "b", "10002"), ("2", None, "10009")],
+    ]
+    root = tmp_path / "job"
+    (root / "inbox").mkdir(parents=True)
+    for number, versions in enumerate(batches):
+        feed = [
+            {"feed_id": 10 * number + at, "unique_key": key, "updated_at": cursor, "incident_zip": zip_code}
+            for at, (key, cursor, zip_code) in enumerate(versions)
+        ]
+        data_dir = write_folder(tmp_path / str(number), request_feed=feed)
+        pq.write_table(pq.read_table(f"{data_dir}/request_feed.parquet"), root / "inbox" / f"{number}.parquet")
+        if number == 1:
+            with stopping_at_commit("/complaints_by_zip"):
+                LiveComplaintMart(spark, str(root)).catch_up()
+        LiveComplaintMart(spark, str(root)).catch_up()
+    assert rows_of(LiveComplaintMart(spark, str(root)).result(), "zip_code", "complaint_count") == [("10002", 2)]
+    assert (root / "_checkpoints/mart/state").is_dir() and not (root / "requests").exists()
+
+
 def test_sliding_counts_take_times_of_any_century(spark, tmp_path):
     times = ["1500-06-01T05:59:59", "1500-06-01", "9998-12-30T23:00:00", "1969-12-31T23:59:59.5"]
     arrival = {"received_at": datetime(2026, 1, 1), "unique_key": "1", "updated_at": "a"}

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from math import ceil
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +10,11 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.combine import stack
 from wardlake.operators.ranking import latest_per_key
-from wardlake.sources.stored import ROWS_PER_FILE, StoredTable
+from wardlake.sources.stored import StoredTable
 
 NEIGHBOURING_REQUESTS = r"regexp_replace(request_id, '[0-9]{1,4}$', '')"
 """Request ids are given out in order, so the recent ones, which change most, share their leading digits."""
 
-ROWS_PER_TASK = 4 * ROWS_PER_FILE
-
 
 class KeyedTable:
     """A stored table with one row per key: the greatest by `order`, and among equals the one merged last.
@@ -43,16 +38,9 @@ class KeyedTable:
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(F.expr(self._block)), F.lit(self._partitions))
 
-    def _touched(self, rows: DataFrame) -> Counter[int]:
-        """How many of the rows belong in each partition."""
-        return Counter(dict(rows.groupBy(self._part()).count().collect()))
-
-    def _dealt(self, rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-        """Rows with their `part`, shuffled so that each partition has as many tasks of its own as its size needs."""
-        edges = [0, *accumulate(ceil(sizes[part] / ROWS_PER_TASK) for part in range(self._partitions))]
-        first, end = (F.expr(f"array({', '.join(map(str, edges))})[int(part) + {step}]") for step in (0, 1))
-        task = first + F.pmod(F.hash(*self._keys), end - first)
-        return rows.withColumn("part", self._part()).withColumn("_task", task).repartitionById(edges[-1] or 1, "_task")
+    def _touched(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows belong in."""
+        return [part for (part,) in rows.select(self._part()).distinct().collect()]
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -75,11 +63,10 @@ class KeyedTable:
             touched, winners = None, newest.withColumn("part", self._part()).hint("rebalance", "part")
         self.table.write_partitions(winners.where(keep), touched, **notes, partitions=self._partitions)
 
-    def _against_stored(self, newest: DataFrame, touched: Counter[int]) -> DataFrame:
+    def _against_stored(self, newest: DataFrame, touched: list[int]) -> DataFrame:
         """The winners among new rows and those stored in the touched partitions, with their `part`."""
-        stored, sizes = self.table.read_partitions(touched), touched.copy()
-        for file in stored.inputFiles():
-            sizes[int(file.split("/")[-2].removeprefix("part="))] += ROWS_PER_FILE
+        stored = self.table.read_partitions(touched)
         versions = stack([newest.withColumn("_is_new", F.lit(True)), stored.withColumn("_is_new", F.lit(False))])
-        dealt = self._dealt(versions, sizes)
-        return latest_per_key(dealt, ["part", "_task", *self._keys], [*self._order, "_is_new"]).drop("_task", "_is_new")
+        # Ranges keep a folder's rows together and split a large folder, without the second shuffle of a rebalance.
+        ranged = versions.withColumn("part", self._part()).repartitionByRange("part", *self._keys)
+        return latest_per_key(ranged, ["part", *self._keys], [*self._order, "_is_new"]).drop("_is_new")

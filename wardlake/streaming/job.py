@@ -52,6 +52,19 @@ def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys)))
 
 
+def thin_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `thin_copies`, but the row that stays is the greatest by `order`, null being least."""
+
+    def is_newest(chunk: pa.Array) -> pa.Array:
+        positions = np.arange(len(chunk))
+        rows = pa.Table.from_struct_array(chunk).append_column("_position", [positions])
+        ranked = rows.sort_by([(name, "descending") for name in order])
+        newest = ranked.group_by(list(keys), use_threads=False).aggregate([("_position", "first")])
+        return pa.array(np.isin(positions, newest["_position_first"]))
+
+    return stream.where(F.arrow_udf(is_newest, "boolean").asNondeterministic()(F.struct(*keys, *order)))
+
+
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however far apart its repeats arrive."""
     return thin_copies(stream, keys).dropDuplicates(list(keys))

@@ -2,39 +2,65 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardlake.datasets import CURSOR
 from wardlake.models.deliveries import HAS_KEY, NEWEST, stage_deliveries
 from wardlake.models.marts import AREA, with_known_zip
 from wardlake.operators.combine import stack
-from wardlake.session import run_together
 from wardlake.sources.inputs import read_feed
 from wardlake.sources.keyed import KeyedTable
 from wardlake.sources.stored import StoredTable
-from wardlake.streaming.job import StreamJob, each_batch, thin_copies
+from wardlake.streaming.job import StreamJob, each_batch, thin_copies, thin_versions
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 
+_CELL = (*AREA, "complaint_type", "is_open")
+_MOVES = ", ".join([*(f"{name} string" for name in _CELL[:-1]), "is_open boolean", "requests bigint"])
+
+_NEIGHBOURS = r"regexp_replace(request_id, '[0-9]{1,3}$', '')"
+"""Requests whose ids differ only in the last three digits share a state entry, which spares a Python call for each."""
+
+
+def _nulls_least(version: list) -> list[tuple]:
+    return [(value is not None, value) for value in version]
+
+
+def _moves(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep each request's newest version in the state, and give the requests that each cell gains or loses by it."""
+    newest, moves = json.loads(state.get[0]) if state.exists else {}, Counter()
+    for arrived in arrivals:
+        for request_id, fields in zip(arrived["request_id"].tolist(), arrived["version"].tolist()):
+            version = list(json.loads(fields).values())
+            if before := newest.get(request_id):
+                if _nulls_least(version) <= _nulls_least(before):
+                    continue
+                moves[tuple(before[len(NEWEST) :])] -= 1
+            moves[tuple(version[len(NEWEST) :])] += 1
+            newest[request_id] = version
+    if moves:
+        state.update((json.dumps(newest),))
+        yield pd.DataFrame([(*cell, change) for cell, change in moves.items()], columns=[*_CELL, "requests"])
+
 
 class LiveComplaintMart(StreamJob):
     """Maintains the complaint mart, moving a request between groups when a correction changes it.
 
-    Each batch withdraws the old versions of its requests from a tally by ZIP, borough, type and state, and
-    adds the new ones. The mart is rebuilt from that tally, never from all requests.
+    The state store holds each request's newest version. Each batch withdraws the old versions of its requests from
+    a tally by ZIP, borough, type and state, and adds the new ones. The mart is rebuilt from that tally, never from
+    all requests.
     """
 
-    cell = (*AREA, "complaint_type", "is_open")
-
-    @cached_property
-    def requests(self) -> KeyedTable:
-        return self.keyed_table("requests", ["request_id"], NEWEST)
-
     @cached_property
     def tally(self) -> StoredTable:
         return self.table("tally")
@@ -47,34 +73,27 @@ class LiveComplaintMart(StreamJob):
         versions = (
             stage_deliveries(stream.where(HAS_KEY), "request_id", CURSOR, *AREA, "complaint_type", "closed_at")
             .withColumn("is_open", F.isnull("closed_at"))
-            .drop("closed_at")
+            .transform(thin_versions, ["request_id"], NEWEST)
+            .select(
+                F.expr(_NEIGHBOURS).alias("neighbours"),
+                "request_id",
+                F.to_json(F.struct(*NEWEST, *_CELL), {"ignoreNullFields": "false"}).alias("version"),
+            )
         )
-        return {"mart": each_batch(versions, self.update)}
-
-    def update(self, arrived: DataFrame) -> None:
-        # The tally commits first and notes which merge it anticipates, so a restart cannot count a batch twice.
-        stored = self.requests.table.head().number
-        if self.tally.head().notes.get("includes_merge", 0) <= stored:
-            self.tally.replace(self._tally_after(arrived, is_first=not stored), includes_merge=stored + 1)
-        run_together(self.spark, lambda: self.requests.merge(arrived), self._publish)
-
-    def _tally_after(self, arrived: DataFrame, is_first: bool) -> DataFrame:
-        """The tally with each arrived request's stored version withdrawn and its newest version counted."""
-        versions, tallies = [arrived.withColumn("is_stored", F.lit(False))], []
-        if not is_first:
-            stored = self.requests.matching(arrived, "request_id")
-            versions.append(stored.withColumn("is_stored", F.lit(True)))
-            tallies.append(self.tally.read())
-        newest = f"max(struct({', '.join([*NEWEST, *self.cell])}))"
-        moves = (
-            stack(versions)
-            .groupBy("request_id")
-            .agg(F.expr(f"{newest} FILTER (WHERE is_stored) AS before"), F.expr(f"{newest} AS after"))
-            .selectExpr("stack(2, before, -1L, after, 1L) AS (version, requests)")
-            .select("version.*", "requests")
+        moves = versions.groupBy("neighbours").applyInPandasWithState(
+            _moves, _MOVES, "newest string", "update", GroupStateTimeout.NoTimeout
         )
-        cells = stack([with_known_zip(moves), *tallies]).groupBy(*self.cell)
-        return cells.agg(F.sum("requests").alias("requests")).where("requests > 0")
+        return {"mart": moves.writeStream.outputMode("update").foreachBatch(self.update)}
+
+    def update(self, moves: DataFrame, batch_id: int) -> None:
+        if self.tally.head().notes.get("batch_id") == batch_id:
+            # A repeated batch is not counted twice, but it must still run for the state store to commit it.
+            moves.write.format("noop").mode("append").save()
+        else:
+            tallies = [self.tally.read()] if self.tally.exists() else []
+            cells = stack([with_known_zip(moves), *tallies]).groupBy(*_CELL)
+            self.tally.replace(cells.agg(F.sum("requests").alias("requests")).where("requests > 0"), batch_id=batch_id)
+        self._publish()
 
     def _publish(self) -> None:
         self.mart.replace(
